@@ -1,18 +1,21 @@
-"""Strict JSON decoding of message payloads."""
+"""Strict JSON decoding of message payloads.
 
-from collections.abc import Callable
+``from_json`` ignores whatever follows the first value, and would load half of a payload that holds
+two. So a payload is parsed as an item of an array, next to a *seal* that it cannot contain: its
+own hash. The seal is found in its place only if the payload is one whole value and nothing more.
+"""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimloom.functions.columns import evaluated_once
 from claimloom.schemas import TEXT, record
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
-ESCAPE_OR_CONTROL = r"[\\\x00-\x1f]"
 
 # Maps every byte to one character and back, so text functions can split invalid UTF-8 unharmed.
 _BYTE_CHARSET = "ISO-8859-1"
@@ -25,43 +28,38 @@ def is_utf8(payload: Column) -> Column:
 
 def is_json(payload: Column) -> Column:
     """Whether the bytes hold exactly one standard JSON value, of any type."""
-    return _parse_sealed(
-        payload, TEXT, lambda _, last, seal: F.coalesce(last.contains(seal), F.lit(False))
-    )
+    seal = _seal(payload)
+    items = F.from_json(_text("[", payload, ',"', seal, '"]'), T.ArrayType(TEXT), STANDARD_JSON)
+    return is_utf8(payload) & F.get(items, 1).eqNullSafe(seal)
 
 
-def parse_object(payload: Column, schema: T.StructType) -> Column:
+def with_json_object(
+    rows: DataFrame, payload: Column, schema: T.StructType, into: str
+) -> DataFrame:
     """Decode bytes that hold exactly one JSON object in UTF-8; anything else gives null.
 
     A wrongly typed field is null and leaves the others intact, except that a text field takes
-    the JSON text of any value.
+    the JSON text of any value. A payload without such a flaw is parsed only once.
     """
-    fields = _parse_sealed(
-        payload,
-        record(schema, _seal=TEXT),
-        lambda value, last, seal: F.when(last["_seal"] == seal, value.dropFields("_seal")),
-    )
-    # A typed parse takes a broken string for one bad field, so such payloads get a second look.
-    suspect = payload.cast("string").rlike(ESCAPE_OR_CONTROL)
-    return F.when(is_utf8(payload) & (~suspect | is_json(payload)), fields)
+    seal = _seal(payload)
+    text = _text('{"items":[{"_seal":"', seal, '"},', payload, ',{"_seal":"', seal, '"}]}')
+    envelope = record(items=T.ArrayType(record(schema, _seal=TEXT)), flaw=TEXT)
+    parsed = F.from_json(text, envelope, {**STANDARD_JSON, "columnNameOfCorruptRecord": "flaw"})
 
+    first, value, last = (F.get(F.col(into)["items"], place) for place in range(3))
+    sealed = (first["_seal"] == seal) & (last["_seal"] == first["_seal"])
+    # A wrong type and a broken string both show up as a flaw; a second parse tells them apart.
+    well_formed = F.col(into)["flaw"].isNull() | is_json(payload)
+    decoded = F.when(sealed & is_utf8(payload) & well_formed, value)
+    return rows.withColumn(into, evaluated_once(parsed)).withColumn(into, evaluated_once(decoded))
 
-def _parse_sealed(
-    payload: Column, item: T.DataType, read: Callable[[Column, Column, Column], Column]
-) -> Column:
-    """Parse ``[payload, seal]`` once and give ``read`` the value, the item after it and the seal.
 
-    ``from_json`` ignores whatever follows the first value. The seal, a hash of the payload, is
-    the second of exactly two items only if the payload is one whole value and nothing more.
-    """
-    seal = F.xxhash64(payload).cast("string")
-    text = F.concat(F.lit("["), payload.cast("string"), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.array(F.from_json(text, T.ArrayType(item), STANDARD_JSON))
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
-    def unpack(items: Column) -> Column:
-        return read(F.get(items, 0), F.when(F.size(items) == 2, F.get(items, 1)), seal)
 
-    return F.transform(parsed, unpack)[0]
+def _text(*pieces: Column | str) -> Column:
+    return F.concat(*[F.lit(piece).cast("string") for piece in pieces])
 
 
 def is_empty_object(payload: Column) -> Column:

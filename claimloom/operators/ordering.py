@@ -97,18 +97,27 @@ class Ordering:
         return replace(moved, cuts=cuts, most_cuts=self.most_cuts * len(amounts))
 
     def mark_hot(self, rows: DataFrame) -> DataFrame:
-        """Add ``HOT``: true for the rows of a cut key, else null."""
-        return self._attach(rows, [HOT])
+        """The first step of ``locate``: add ``HOT``, true for the rows of a cut key, else null."""
+        if not self.has_hot_keys:
+            return rows.withColumn(HOT, F.lit(None).cast("boolean"))
+        if self.keys:
+            return attach_bounded(rows, self.cuts, self.keys)
+        return rows.withColumns({HOT: F.lit(True), _CUTS: self.cuts.select(_CUTS).scalar()})
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add the ``LOCATION_COLUMNS``, which ``window`` partitions and sorts by."""
+        """Add the ``LOCATION_COLUMNS``, which ``window`` partitions and sorts by.
+
+        ``LANE`` is a hash of key and range, salted on a cut. It also sorts faster than ids do,
+        which all begin alike.
+        """
+        rows = rows if HOT in rows.columns else self.mark_hot(rows)
         rows = rows.withColumn(POSITION, self.order)
         if not self.has_hot_keys:
-            whole = {HOT: F.lit(None).cast("boolean"), RANGE: F.lit(None).cast("int")}
-            return rows.withColumns({**whole, LANE: F.xxhash64(F.lit(0), *self.keys)})
+            whole = rows.withColumn(RANGE, F.lit(None).cast("int"))
+            return whole.withColumn(LANE, F.xxhash64(*self.keys, RANGE))
 
         # A binary search, unrolled into projections, counts the cuts below each position.
-        rows, below = self._attach(rows, [HOT, _CUTS]).withColumn(RANGE, F.lit(0)), F.col(RANGE)
+        rows, below = rows.withColumn(RANGE, F.lit(0)), F.col(RANGE)
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = F.get(_CUTS, below + (2**bit - 1)) < F.col(POSITION)
             rows = rows.withColumn(RANGE, F.when(passed, below + 2**bit).otherwise(below))
@@ -125,11 +134,6 @@ class Ordering:
         order = F.desc(POSITION) if descending else F.asc(POSITION)
         return Window.partitionBy(LANE, *self.keys, *ranges).orderBy(order)
 
-    def _attach(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        if self.keys:
-            return attach_bounded(rows, self.cuts.select(*self.keys, *columns), self.keys)
-        return rows.withColumns({name: self.cuts.select(name).scalar() for name in columns})
-
 
 def is_on_cut() -> Column:
     """Whether a located row lies exactly on a cut."""

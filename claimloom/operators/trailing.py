@@ -35,8 +35,8 @@ def trailing_sums(
     if timeline.has_hot_keys:
         delays = [0, *sorted(set(spans.values()))]
         repeats = F.explode(F.when(F.col(HOT), F.lit(delays)).otherwise(F.lit([0])))
-        rows = timeline.mark_hot(rows).withColumn(_DELAY, repeats).drop(HOT)
         timeline = timeline.delayed(F.col(_DELAY), delays)
+        rows = timeline.mark_hot(rows).withColumn(_DELAY, repeats)
     else:
         rows = rows.withColumn(_DELAY, F.lit(0))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import add_up, evaluated_once, flag
-from claimloom.functions.json import parse_object
+from claimloom.functions.json import with_json_object
 from claimloom.functions.time import parse_instant
 from claimloom.schemas import CLAIM
 from claimloom.sources.topics import CLAIMS_TOPIC
@@ -22,11 +22,10 @@ def parse_claims(messages: DataFrame, topic: str = CLAIMS_TOPIC) -> DataFrame:
     Nothing is validated or dropped here: an undecodable payload becomes a row of nulls, so that
     bronze accounts for every delivery.
     """
-    return (
-        messages.where(F.col("topic") == topic)
-        .withColumn("claim", evaluated_once(parse_object(F.col("msg_value"), CLAIM)))
-        .select("message_id", "claim.*", F.col("msg_ts").alias("ingest_ts"))
-    )
+    raw = messages.where(F.col("topic") == topic)
+    fields = [f"claim.{name}" for name in CLAIM.names]
+    decoded = with_json_object(raw, F.col("msg_value"), CLAIM, "claim")
+    return decoded.select("message_id", *fields, F.col("msg_ts").alias("ingest_ts"))
 
 
 def with_event_time(bronze: DataFrame) -> DataFrame:

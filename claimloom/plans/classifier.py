@@ -4,18 +4,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.roc import auc_per_key, score_counts
 from claimloom.schemas import MODEL_INPUTS
-from claimloom.session import shared_folder
+from claimloom.session import checkpointed
 
 SEED = 42
+BINS = 32
 TEST_SHARE = 0.2
 TRAIN, TEST = "train", "test"
 
@@ -57,9 +58,13 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("subset") == TRAIN)
 
 
+class NothingToLearn(ValueError):
+    """There are no labelled rows to train on."""
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted Spark ML pipeline: an assembler, then gradient-boosted trees. Null inputs are 0."""
+    """A fitted Spark ML pipeline: bins, an assembler and gradient-boosted trees."""
 
     pipeline: PipelineModel
 
@@ -70,28 +75,40 @@ class Classifier:
         boosting: Boosting = STANDARD_BOOSTING,
         inputs: Sequence[str] = MODEL_INPUTS,
     ) -> "Classifier":
-        """Learn ``label`` from the inputs. The rows are read several times."""
-        spark, row_count = rows.sparkSession, rows.count()
-        if not row_count:
-            raise ValueError("There are no labelled rows to train on")
-        tasks = max(
-            min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _MIN_ROWS_PER_TASK)),
-            math.ceil(row_count / _MAX_ROWS_PER_TASK),
+        """Learn ``label`` from the inputs, of which a null one counts as 0.
+
+        The trees only ever see which bin a value is in. So the rows are read just twice, to find
+        the bins and to count the rows per combination of them. The hundreds of passes of boosting
+        then run over these weighted combinations, whose number levels off as the table grows.
+        """
+        examples = rows.select(*inputs, "label").fillna(0, list(inputs))
+        bins = _quantile_bins(examples, inputs)
+        patterns = checkpointed(
+            bins.transform(examples).groupBy(*bins.getOutputCols(), "label").count()
+        )
+        assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
+        # Without their metadata the bins count as ordered numbers, not as categories.
+        vectors = assembler.transform(patterns).withMetadata("features", {})
+        trees = GBTClassifier(
+            maxDepth=boosting.max_depth,
+            maxIter=boosting.max_iter,
+            maxBins=BINS + 1,
+            weightCol="count",
+            seed=SEED,
         )
-        # Boosting cuts its ever longer lineage only if the checkpoint folder is set.
-        shared_folder(spark)
-        stages = [
-            VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            GBTClassifier(maxDepth=boosting.max_depth, maxIter=boosting.max_iter, seed=SEED),
-        ]
-        examples = rows.select(*inputs, "label").fillna(0, list(inputs)).repartition(tasks)
-        return cls(Pipeline(stages=stages).fit(examples))
+        return cls(PipelineModel([bins, assembler, trees.fit(_in_even_tasks(vectors))]))
 
     @property
     def inputs(self) -> tuple[str, ...]:
         """The columns that the model reads."""
         return tuple(self.pipeline.stages[0].getInputCols())
 
+    @property
+    def bin_limits(self) -> list[list[float]]:
+        """For each input, the greatest value in each of its bins."""
+        splits = self.pipeline.stages[0].getSplitsArray()
+        return [[math.nextafter(start, -math.inf) for start in starts[1:]] for starts in splits]
+
     @property
     def boosting(self) -> Boosting:
         """The settings that the model was fitted with."""
@@ -111,3 +128,22 @@ class Classifier:
     def holdout_auc(self, rows: DataFrame) -> float | None:
         """The exact area under the ROC curve on the test rows; None if a class is missing."""
         return self.auc_by_subset(rows.where(F.col("subset") == TEST))[TEST]
+
+
+def _quantile_bins(examples: DataFrame, inputs: Sequence[str]) -> Bucketizer:
+    """Bins of about equal size. The least value has its own, so a rare flag is not lost."""
+    quantiles = examples.approxQuantile(list(inputs), [i / BINS for i in range(BINS)], 0.001)
+    if not all(quantiles):
+        raise NothingToLearn("There are no labelled rows to train on")
+    splits = [
+        sorted({-math.inf, *(math.nextafter(value, math.inf) for value in values), math.inf})
+        for values in quantiles
+    ]
+    outputs = [f"{name}_bin" for name in inputs]
+    return Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=outputs)
+
+
+def _in_even_tasks(rows: DataFrame) -> DataFrame:
+    cores, row_count = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
+    worthwhile = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    return rows.repartition(max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK)))

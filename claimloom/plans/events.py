@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions import json
-from claimloom.functions.columns import evaluated_once, first_that_applies
+from claimloom.functions.columns import first_that_applies
 from claimloom.functions.time import MILLISECOND, floor_to, parse_epoch_seconds, parse_instant
 from claimloom.schemas import CLAIM_IDS, DECISION, OUTCOME, TEXT, record
 from claimloom.sources.topics import DECISIONS_TOPIC, OUTCOMES_TOPIC
@@ -69,8 +69,8 @@ def decode_events(messages: DataFrame, topics: Mapping[str, EventKind] = EVENT_T
         "bad_number": F.coalesce(*numbers).isNull(),
     }
     return (
-        messages.withColumn("kind", first_that_applies(kinds))
-        .withColumn("payload", evaluated_once(json.parse_object(value, _PAYLOAD)))
+        _with_payload(messages)
+        .withColumn("kind", first_that_applies(kinds))
         .withColumn("reason", first_that_applies(reasons))
     )
 
@@ -99,10 +99,9 @@ def decode_lines(messages: DataFrame, kind: EventKind, sent_time: bool) -> DataF
         sent = F.col("payload.ts")
         time = F.coalesce(parse_instant(sent), parse_epoch_seconds(sent), time)
     broken = F.col("payload").isNull() | kind.number_value().isNull()
-    return (
-        messages.withColumn("line", F.explode(json.payload_lines(F.col("msg_value"))))
-        .withColumn("payload", evaluated_once(json.parse_object(F.col("line"), _PAYLOAD)))
-        .select(*kind.columns(time), "message_id", "msg_ts", broken.alias("broken"))
+    lines = messages.withColumn("msg_value", F.explode(json.payload_lines(F.col("msg_value"))))
+    return _with_payload(lines).select(
+        *kind.columns(time), "message_id", "msg_ts", broken.alias("broken")
     )
 
 
@@ -136,5 +135,8 @@ def published_decisions(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     fields = {name: payload[name] for name in DECISION.names}
     fields.update(ts=parse_instant(payload["ts"]), risk_score=payload["risk_score"].cast("double"))
-    decoded = evaluated_once(json.parse_object(F.col("msg_value"), _PAYLOAD))
-    return messages.withColumn("payload", decoded).withColumns(fields).drop("payload")
+    return _with_payload(messages).withColumns(fields).drop("payload")
+
+
+def _with_payload(messages: DataFrame) -> DataFrame:
+    return json.with_json_object(messages, F.col("msg_value"), _PAYLOAD, "payload")

@@ -64,6 +64,7 @@ class ModelRegistry:
         self._versions = VersionedTable(spark, table_path(path, "model_versions"))
         self._trees = AppendTable(spark, table_path(path, "model_trees"), MODEL_TREE)
         self._runs = AppendTable(spark, table_path(path, "training_runs"), TRAINING_RUN)
+        self._last_loaded: tuple[int, TreeEnsemble] | None = None
 
     def versions(self) -> DataFrame:
         """One row per model and version."""
@@ -101,11 +102,13 @@ class ModelRegistry:
         return version
 
     def ensemble(self, run_id: int) -> TreeEnsemble:
-        """A version's stored trees, ready to score."""
-        ensemble = TreeEnsemble.load(self.trees().where(F.col("run_id") == run_id), MODEL_INPUTS)
-        if ensemble is None:
-            raise MissingModel(f"Run {run_id} has no stored trees")
-        return ensemble
+        """A version's stored trees, ready to score. A stream asks for the same ones many times."""
+        if self._last_loaded is None or self._last_loaded[0] != run_id:
+            loaded = TreeEnsemble.load(self.trees().where(F.col("run_id") == run_id), MODEL_INPUTS)
+            if loaded is None:
+                raise MissingModel(f"Run {run_id} has no stored trees")
+            self._last_loaded = (run_id, loaded)
+        return self._last_loaded[1]
 
     def production(self, name: str = MODEL_NAME) -> TreeEnsemble:
         """The trees of the model's highest version in Production."""
@@ -187,12 +190,14 @@ def production_terms(versions: DataFrame) -> DataFrame:
 
 
 def _saved_trees(spark: SparkSession, run: dict, classifier: Classifier) -> DataFrame:
-    """Rows of the tree table from a saved pipeline, in which each tree's nodes count from 0."""
+    """Rows of the tree table from a saved pipeline, with its tests of bins as tests of values."""
     nodes = spark.read.parquet(f"{run['model_path']}/stages/*/data").select("treeID", "nodeData.*")
-    is_leaf = F.col("leftChild") < 0
+    feature = F.when(F.col("leftChild") >= 0, F.col("split.featureIndex"))
+    last_left_bin = F.get("split.leftCategoriesOrThreshold", 0).cast("int")
+    threshold = F.get(F.get(F.lit(classifier.bin_limits), feature), last_left_bin)
     node = F.struct(
-        F.when(is_leaf, LEAF).otherwise(F.col("split.featureIndex")).alias("feature"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+        F.coalesce(feature, F.lit(LEAF)).alias("feature"),
+        F.coalesce(threshold, F.lit(0.0)).alias("threshold"),
         F.col("leftChild").alias("left_child"),
         F.col("rightChild").alias("right_child"),
         "prediction",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.time import EPOCH, HOUR, micros, period_number, period_start
+from claimloom.functions.time import EPOCH, HOUR, micros, period_number, period_start, utc_day
 from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.gold import between
 from claimloom.plans.views import ALL_VIEWS, MODEL_VIEWS, FeatureView
@@ -113,10 +113,12 @@ def hourly_snapshots(
 def backfill_snapshots(
     spark: SparkSession, gold: str, output: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Write all hourly snapshots of gold, each in a folder named by its hours since 1970."""
+    """Write all hourly snapshots of gold, each in a folder like ``snapshot_hour=2025-06-30T12``."""
     snapshots = hourly_snapshots(read_table(spark, gold), lookback)
     table = VersionedTable(spark, output, partition_by="snapshot_hour")
-    table.replace(snapshots.withColumn("snapshot_hour", period_number("snapshot_ts", HOUR)))
+    hour_of_day = F.pmod(period_number("snapshot_ts", HOUR), F.lit(24))
+    name = F.concat(utc_day("snapshot_ts"), F.lit("T"), F.lpad(hour_of_day, 2, "0"))
+    table.replace(snapshots.withColumn("snapshot_hour", name))
     return table.read()
 
 

@@ -17,4 +17,9 @@ def defined_queries() -> list[str]:
 def definition(name: str) -> str:
     """The statement of a query, with its fragments filled in."""
     text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda found: definition(f"shared/{found[1]}"), text).strip()
+    return re.sub(r"\$\{(\w+)\}", lambda found: fragment(found[1]), text).strip()
+
+
+def fragment(name: str) -> str:
+    """A shared piece of SQL, with the fragments that it uses filled in."""
+    return definition(f"shared/{name}")

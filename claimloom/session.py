@@ -12,22 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the state of streaming windows and joins on disk, not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("claimloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings wherever none is made. No result depends on them."""
+    builder = SparkSession.builder.appName("claimloom").config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

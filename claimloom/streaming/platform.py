@@ -1,5 +1,6 @@
 """The whole platform as one job, for an outside scheduler to call as often as it likes."""
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import DAY, EPOCH, HOUR, micros
-from claimloom.plans.classifier import STANDARD_BOOSTING, Boosting
+from claimloom.plans.classifier import STANDARD_BOOSTING, Boosting, NothingToLearn
 from claimloom.plans.events import DECISIONS, OUTCOMES
 from claimloom.plans.registry import MODEL_NAME, PRODUCTION, ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
@@ -24,6 +25,8 @@ from claimloom.streaming.events import EventTables, load_events
 from claimloom.streaming.runner import finish
 from claimloom.streaming.serving import stream_scores
 
+logger = logging.getLogger(__name__)
+
 # What a cycle did and how long that took, and the state in which it left the platform.
 CYCLE = record(
     cycle_ts=TIME,
@@ -131,8 +134,12 @@ class Platform:
     def _retrain(self, gold: DataFrame, due: datetime) -> None:
         registry = ModelRegistry(self.spark, self.path("registry"))
         known = gold.where(F.col("event_ts") < F.lit(due))
-        train_version(known, registry, MODEL_NAME, self.boosting)
-        registry.promote_highest(MODEL_NAME, due)
+        try:
+            train_version(known, registry, MODEL_NAME, self.boosting)
+        except NothingToLearn as error:
+            logger.warning("The retraining due at %s is skipped: %s", due, error)
+        else:
+            registry.promote_highest(MODEL_NAME, due)
 
     def _gold(self) -> DataFrame:
         gold = streamed_gold(self.spark, self.path("gold")).read()

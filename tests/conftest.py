@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -41,6 +42,11 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

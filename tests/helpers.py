@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -35,7 +36,9 @@ def frame(spark, schema, rows):
 def deliver(folder, schema, rows):
     """Add a Parquet file to a folder and return the folder's path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    hidden = Path(folder) / "_arriving"
+    pq.write_table(arrow_table(schema, rows), hidden)
+    hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 
 
@@ -103,6 +106,15 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
+def pairwise_auc(scored):
+    """The area under the ROC curve of ``(score, is_positive)`` pairs, by comparing all of them."""
+    scored = list(scored)
+    positives, negatives = ([s for s, label in scored if label == wanted] for wanted in (1, 0))
+    if not positives or not negatives:
+        return None
+    return float(np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
+
+
 def _in_utc(value):
     if not isinstance(value, datetime):
         return value
