@@ -1,7 +1,7 @@
 """Small expression helpers shared by all plans."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,12 +23,17 @@ def non_empty(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of one or more columns of the same row."""
     return reduce(operator.add, terms)
 
 
-def first_that_applies(conditions: dict[str, Column]) -> Column:
+def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null. Later ones are not evaluated."""
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
 

@@ -1,4 +1,6 @@
-"""Distinct counts of bounded size, which can be merged across days and kept as stream state."""
+"""Summaries of bounded size that can be merged: distinct counts and quantiles."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql import functions as F
 # Sketches of 2**13 registers have a standard error of about 1.2%.
 _SKETCH_BITS = 13
 
+_PARTITIONS_PER_MERGE = 512
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values."""
@@ -17,3 +21,19 @@ def distinct_estimate(sketch: Column) -> Column:
     """The number of distinct values in a sketch, whatever the order in which they came."""
     # A union discards the order-dependent running estimate and leaves only the registers to count.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def merge_group() -> Column:
+    """A further grouping key, so that no task merges a sketch from every input partition."""
+    return F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE).alias("merge_group")
+
+
+def quantile_sketch(value: Column, size: int) -> Column:
+    """Aggregate: a KLL sketch of the non-null values, accurate to about ``3 / size`` in rank."""
+    return F.kll_sketch_agg_double(value.cast("double"), size)
+
+
+def merged_quantiles(sketch: Column, count: Column, shares: Sequence[float], size: int) -> Column:
+    """Aggregate: the quantiles of several sketches, each of ``count`` values; null without any."""
+    merged = F.kll_merge_agg_double(sketch, size)
+    return F.when(F.sum(count) > 0, F.kll_sketch_get_quantile_double(merged, F.lit(list(shares))))

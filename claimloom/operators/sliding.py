@@ -69,13 +69,12 @@ class SlidingWindows:
 
     def _around(self, key: str, values: Mapping[str, Column]) -> Column:
         """The sums of the windows around a pane; item ``i`` ends ``i`` panes after this one."""
-        frames = [
-            _along_panes(key).rangeBetween(ahead + 1 - self.panes, ahead)
-            for ahead in range(self.panes)
-        ]
-        return F.array(
-            *[F.struct(*[F.sum(name).over(frame).alias(name) for name in values]) for frame in frames]
-        )
+
+        def sums(ahead: int) -> Column:
+            frame = _along_panes(key).rangeBetween(ahead + 1 - self.panes, ahead)
+            return F.struct(*[F.sum(name).over(frame).alias(name) for name in values])
+
+        return F.array(*map(sums, range(self.panes)))
 
     def _bounds(self) -> list[Column]:
         end = F.col(_PANE) + F.col(_AHEAD) + 1

@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import or_zero
 from claimloom.functions.time import micros, period_number
 from claimloom.operators.ordering import HOT, LOCATION_COLUMNS, Ordering
-from claimloom.operators.running import AFTER, UP_TO, Running, accumulate, running, total
+from claimloom.operators.running import AFTER, BEFORE, UP_TO, Running, accumulate, running, total
 
 _DELAY, _PERIOD, _ECHO = "_delay", "_period", "_echo"
 
 
 def trailing_sums(
-    rows: DataFrame, timeline: Ordering, sums: Mapping[str, tuple[Column, timedelta]]
+    rows: DataFrame,
+    timeline: Ordering,
+    sums: Mapping[str, tuple[Column, timedelta]],
+    include_current: bool = True,
 ) -> DataFrame:
     """Add, for each name, the sum of a value over a horizon; 0 if the window has no value.
 
+    Without ``include_current``, the window stops short of the row's own instant.
+
     A sum is the running total less what has left the window. An uncut key reads the second part
     from an older stretch of the same window. In a hot key that stretch may lie in another range,
     so its rows are repeated, negated, at the instant when they leave. The values should add up
     exactly, as counts and ``money.exact_parts`` do.
     """
+    frame = UP_TO if include_current else BEFORE
     spans = {name: micros(horizon) for name, (_, horizon) in sums.items()}
-    if min(spans.values()) <= 0:
-        raise ValueError("A horizon must be longer than zero")
+    leaves_after = {name: span + frame.reach for name, span in spans.items()}
+    if min(leaves_after.values()) <= 0:
+        raise ValueError("A horizon is too short to hold any instant")
     if timeline.has_hot_keys:
-        delays = [0, *sorted(set(spans.values()))]
+        delays = [0, *sorted(set(leaves_after.values()))]
         repeats = F.explode(F.when(F.col(HOT), F.lit(delays)).otherwise(F.lit([0])))
         timeline = timeline.delayed(F.col(_DELAY), delays)
         rows = timeline.mark_hot(rows).withColumn(_DELAY, repeats)
@@ -42,7 +49,7 @@ def trailing_sums(
 
     delay = F.col(_DELAY)
     changes = {
-        name: F.when(delay == 0, value).when(delay == spans[name], -value)
+        name: F.when(delay == 0, value).when(delay == leaves_after[name], -value)
         for name, (value, _) in sums.items()
     }
     expired = {
@@ -56,7 +63,7 @@ def trailing_sums(
         for name, gone in zip(sums, expired)
     }
     located = timeline.locate(rows).withColumns(changes).withColumns(expired)
-    totals = accumulate(located, timeline, {name: total(F.col(name)) for name in sums})
+    totals = accumulate(located, timeline, {name: total(F.col(name), frame) for name in sums})
     return totals.where(delay == 0).withColumns(in_window).drop(_DELAY, *expired, *LOCATION_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from claimloom.functions.risk import logistic
 LEAF = -1
 
 # A model becomes part of the query plan, so its size is checked before it is fetched.
-MAX_NODES = 200_000
+MAX_NODES = 60_000
 
 # Adds nothing, but a higher-order function keeps the projection out of whole-stage code
 # generation. There, all trees would share one method that is too large for the JIT compiler.
@@ -41,46 +42,70 @@ class TreeEnsemble:
 
     def score(self, rows: DataFrame, into: str = "risk_score") -> DataFrame:
         """Add the probability of the positive class. A null input counts as 0."""
-        return self._add(rows, {into: logistic(self._log_odds(lambda walk: walk[-1].prediction))})
 
-    def explain(self, rows: DataFrame, into: str = "contributions") -> DataFrame:
-        """Add a map from each input to its share of the log-odds.
+        def log_odds(tree: Row) -> str:
+            return _branches(tree, lambda walk: _double(2 * tree.weight * walk[-1].prediction))
+
+        score = logistic(_sum([log_odds(tree) for tree in self.trees]))
+        return self._with_inputs(rows).select(*rows.drop(into).columns, score.alias(into))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row per input, ``feature``, with its ``contribution`` to the log-odds.
 
         Every move down a tree changes the prediction, and the change is credited to the input
-        that was tested.
+        that was tested. Each tree is walked once; its leaf then settles all of the credits.
         """
+        leaves, terms = {}, [[] for _ in self.inputs]
+        for number, tree in enumerate(self.trees):
+            leaf, walks = _numbered_leaf(tree)
+            leaves[f"_leaf{number}"] = _sum([leaf]).cast("int")
+            for feature, of_feature in enumerate(terms):
+                by_leaf = [2 * tree.weight * _credit(walk, feature) for walk in walks]
+                if any(by_leaf):
+                    table = ", ".join(map(_double, by_leaf))
+                    of_feature.append(f"get(array({table}), _leaf{number})")
+        shares = {f"_share{feature}": _sum(of_feature) for feature, of_feature in enumerate(terms)}
+        by_input = F.map_from_arrays(F.lit(list(self.inputs)), F.array(*shares))
+        credited = self._with_inputs(rows).withColumns(leaves).withColumns(shares)
+        return credited.select(*rows.columns, F.explode(by_input).alias("feature", "contribution"))
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        numbered = enumerate(self.inputs)
+        return rows.withColumns({f"_x{i}": or_zero(name).cast("double") for i, name in numbered})
+
+
+def _branches(tree: Row, at_leaf: Callable[[Walk], str]) -> str:
+    """A tree as nested SQL conditions, with ``at_leaf`` of each walk where that walk ends."""
+
+    def descend(walk: Walk) -> str:
+        node = walk[-1]
+        if node.feature == LEAF:
+            return at_leaf(walk)
+        left = descend((*walk, tree.nodes[node.left_child]))
+        right = descend((*walk, tree.nodes[node.right_child]))
+        return f"if(_x{node.feature} <= {_double(node.threshold)}, {left}, {right})"
+
+    return descend((tree.nodes[0],))
+
+
+def _numbered_leaf(tree: Row) -> tuple[str, list[Walk]]:
+    """SQL for the number of a row's walk through a tree, and the walks in that numbering."""
+    walks = []
+
+    def next_number(walk: Walk) -> str:
+        walks.append(walk)
+        return str(len(walks) - 1)
+
+    return _branches(tree, next_number), walks
+
+
+def _credit(walk: Walk, feature: int) -> float:
+    moves = ((parent, child) for parent, child in pairwise(walk) if parent.feature == feature)
+    return sum(child.prediction - parent.prediction for parent, child in moves)
+
 
-        def credit(feature: int) -> Callable[[Walk], float]:
-            return lambda walk: sum(
-                child.prediction - parent.prediction
-                for parent, child in zip(walk, walk[1:])
-                if parent.feature == feature
-            )
-
-        shares = [self._log_odds(credit(feature)) for feature in range(len(self.inputs))]
-        return self._add(rows, {into: F.map_from_arrays(F.lit(list(self.inputs)), F.array(*shares))})
-
-    def _add(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        inputs = {f"_x{i}": or_zero(name).cast("double") for i, name in enumerate(self.inputs)}
-        return rows.withColumns(inputs).withColumns(columns).drop(*inputs)
-
-    def _log_odds(self, value_of: Callable[[Walk], float]) -> Column:
-        """Twice the weighted sum, over the trees, of a value of the row's walk."""
-
-        def descend(tree: Row, walk: Walk) -> str:
-            node = walk[-1]
-            if node.feature == LEAF:
-                return _double(2 * tree.weight * value_of(walk))
-            left, right = (
-                descend(tree, (*walk, tree.nodes[child]))
-                for child in (node.left_child, node.right_child)
-            )
-            if left == right:
-                return left
-            return f"if(_x{node.feature} <= {_double(node.threshold)}, {left}, {right})"
-
-        terms = [descend(tree, (tree.nodes[0],)) for tree in self.trees]
-        return F.expr(_balanced_sum([*terms, _SEPARATE_METHODS]))
+def _sum(terms: Sequence[str]) -> Column:
+    return F.expr(_balanced_sum([*terms, _SEPARATE_METHODS]))
 
 
 def _double(value: float) -> str:

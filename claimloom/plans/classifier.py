@@ -122,7 +122,8 @@ class Classifier:
 
     def auc_by_subset(self, rows: DataFrame) -> dict[str, float | None]:
         """The exact area under the ROC curve on the train and on the test rows."""
-        counts = score_counts(self.score(rows), ["subset"], F.col("risk_score"), F.col("label") == 1)
+        scored = self.score(rows)
+        counts = score_counts(scored, ["subset"], F.col("risk_score"), F.col("label") == 1)
         return {TRAIN: None, TEST: None, **dict(auc_per_key(counts, ["subset"]).collect())}
 
     def holdout_auc(self, rows: DataFrame) -> float | None:

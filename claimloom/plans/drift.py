@@ -1,12 +1,12 @@
 """Distributions of scores and model inputs, and their drift away from a baseline period."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import or_zero
+from claimloom.functions.columns import named, or_zero
 from claimloom.functions.histograms import (
     cdf_gap,
     edge_bin,
@@ -16,6 +16,7 @@ from claimloom.functions.histograms import (
     stability_index,
 )
 from claimloom.functions.risk import is_probability
+from claimloom.functions.sketches import merge_group, merged_quantiles, quantile_sketch
 from claimloom.functions.time import utc_day
 from claimloom.operators.quantiles import ranked_values, value_at_rank
 from claimloom.schemas import MODEL_INPUTS
@@ -63,60 +64,86 @@ def daily_score_drift(log: DataFrame, baseline_end: datetime) -> DataFrame:
 
 
 def daily_feature_drift(
-    gold: DataFrame,
-    baseline_end: datetime,
-    features: Sequence[str] = MODEL_INPUTS,
-    bins: int = FEATURE_BINS,
+    gold: DataFrame, baseline_end: datetime, features: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
-    """Per feature and day, the drift over bins that divide the baseline into equal parts."""
-    edges = _quantile_edges(gold.where(F.col("event_ts") < F.lit(baseline_end)), features, bins)
-    binned = gold.dropna(subset="event_ts").select(
-        _day_after("event_ts", baseline_end).alias("event_day"),
-        *[edge_bin(F.col(name), edges.get(name, [])).alias(name) for name in features],
-    )
+    """Per feature and day, how far its values have moved from those before ``baseline_end``."""
+    edges = quantile_edges(gold.where(F.col("event_ts") < F.lit(baseline_end)), features)
+    day = _day_after("event_ts", baseline_end)
+    dated = gold.dropna(subset="event_ts").withColumn("event_day", day)
+    return binned_drift(dated, "event_day", edges)
+
+
+def served_input_drift(gold: DataFrame, served: DataFrame) -> DataFrame:
+    """Per model input and day, how far the values served to requests lie from gold's.
+
+    Both are taken as the model sees them, so a feature that the store lacks shows as a surplus of
+    zeros, which no comparison of gold with itself can reveal.
+    """
+    trained = gold.select(*MODEL_INPUTS).fillna(0)
+    scored = served.select(*MODEL_INPUTS, utc_day("received_ts").alias("request_day")).fillna(0)
+    both = scored.unionByName(trained, allowMissingColumns=True)
+    return binned_drift(both, "request_day", quantile_edges(trained, MODEL_INPUTS))
+
+
+def binned_drift(rows: DataFrame, period: str, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """For each column in ``edges``, the drift of every period from the rows with a null period."""
+    bins = named({name: edge_bin(F.col(name), edges[name]) for name in edges})
     histograms = (
-        binned.unpivot("event_day", list(features), "feature", "bin")
+        rows.select(period, *bins)
+        .unpivot(period, list(edges), "feature", "bin")
         .dropna(subset="bin")
-        .groupBy("feature", "event_day")
-        .agg(histogram(F.col("bin"), bins).alias("counts"))
+        .groupBy("feature", period)
+        .agg(histogram(F.col("bin"), max(map(len, edges.values())) + 1).alias("counts"))
     )
-    return _against_baseline(histograms, "feature", "event_day")
+    return _against_baseline(histograms, "feature", period)
 
 
 def feature_profile(
     gold: DataFrame,
     features: Sequence[str] = MODEL_INPUTS,
     percents: Sequence[int] = PROFILE_PERCENTS,
-    accuracy: int = 2_000,
+    sketch_size: int = 4_096,
 ) -> DataFrame:
-    """Quantiles of each feature from one scan, within ``1 / accuracy`` in rank."""
-    shares = [percent / 100 for percent in percents]
-    profiles = [
-        F.struct(
+    """Estimated quantiles and exact counts of each feature, from one scan."""
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.count(name).alias("values"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+            quantile_sketch(F.col(name), sketch_size).alias("sketch"),
+        ).alias(name)
+
+    def profile(name: str) -> Column:
+        part, shares = F.col(name), [percent / 100 for percent in percents]
+        return F.struct(
             F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("estimates"),
+            or_zero(F.sum(part["values"])).alias("value_count"),
+            or_zero(F.sum(part["nulls"])).alias("null_count"),
+            merged_quantiles(part["sketch"], part["values"], shares, sketch_size).alias("found"),
         )
-        for name in features
-    ]
-    estimate = F.get("estimates", F.col("position")).alias("estimate")
+
     return (
-        gold.agg(F.array(*profiles).alias("profiles"))
+        gold.groupBy(merge_group())
+        .agg(*map(summary, features))
+        .agg(F.array(*map(profile, features)).alias("profiles"))
         .select(F.inline("profiles"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "quantile_percent"))
-        .select("feature", "quantile_percent", "value_count", "null_count", estimate)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "quantile_percent"))
+        .withColumn("estimate", F.get("found", F.col("place")))
+        .select("feature", "quantile_percent", "value_count", "null_count", "estimate")
     )
 
 
-def _quantile_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+def quantile_edges(
+    rows: DataFrame, features: Sequence[str], bins: int = FEATURE_BINS
+) -> dict[str, list[float]]:
     """Each feature's distinct exact quantiles: fewer than ``bins`` numbers per feature."""
     numbers = rows.select(*[F.col(name).cast("double") for name in features])
     values = numbers.unpivot([], list(features), "feature", "number").dropna()
     ranks = [F.ceil(F.col("value_count") * part / bins) for part in range(1, bins)]
     edges = F.array_distinct(F.array(*map(value_at_rank, ranks)))
     ranked = ranked_values(values, ["feature"], F.col("number"))
-    return dict(ranked.groupBy("feature").agg(edges).collect())
+    found = dict(ranked.groupBy("feature").agg(edges).collect())
+    return {name: found.get(name, []) for name in features}
 
 
 def _day_after(time: str, baseline_end: datetime) -> Column:

@@ -18,25 +18,23 @@ from claimloom.sources.tables import no_rows, read_table
 # Scores are kept this far from 0 and 1, so that one confident mistake has a finite loss.
 _SCORE_MARGIN = 1e-15
 
-# Each evaluated version adds its trees and one scan of gold to the plan.
-MAX_VERSIONS = 200
+# Each version adds its trees to the query plan, so many versions are scored in several jobs.
+VERSIONS_PER_JOB = 8
 
 
 def evaluate_versions(gold: DataFrame, registry: ModelRegistry, versions: DataFrame) -> DataFrame:
     """Those of ``versions`` that have trees, with their quality on the labelled gold rows."""
     stored = versions.join(registry.trees(), "run_id", "left_semi")
-    runs = [row.run_id for row in stored.select("run_id").take(MAX_VERSIONS + 1)]
-    if len(runs) > MAX_VERSIONS:
-        raise ValueError(f"At most {MAX_VERSIONS} versions can be evaluated at once")
+    runs = [row.run_id for row in stored.select("run_id").collect()]
 
-    def scores_of(run_id: int) -> DataFrame:
-        scored = registry.ensemble(run_id).score(labelled(gold))
-        return scored.select(F.lit(run_id).cast("long").alias("run_id"), "risk_score", "label")
-
-    nothing = no_rows(gold.sparkSession, record(run_id=LONG, risk_score=DOUBLE, label=INT))
-    scores = reduce(DataFrame.unionByName, map(scores_of, runs), nothing)
-    counts = score_counts(scores, ["run_id"], F.col("risk_score"), F.col("label") == 1)
+    def count_scores(first: int) -> DataFrame:
+        scores = no_rows(gold.sparkSession, record(run_id=LONG, risk_score=DOUBLE, label=INT))
+        for run_id in runs[first : first + VERSIONS_PER_JOB]:
+            scored = registry.ensemble(run_id).score(labelled(gold))
+            scores = scores.union(scored.select(F.lit(run_id), "risk_score", "label"))
+        return score_counts(scores, ["run_id"], F.col("risk_score"), F.col("label") == 1)
 
+    counts = reduce(DataFrame.union, map(count_scores, range(0, len(runs) or 1, VERSIONS_PER_JOB)))
     positives, negatives = F.col("positives"), F.col("negatives")
     score = F.least(F.greatest("score", F.lit(_SCORE_MARGIN)), F.lit(1 - _SCORE_MARGIN))
     loss = -F.sum(positives * F.log(score) + negatives * F.log(1 - score))
@@ -102,5 +100,4 @@ def reasons(gold: DataFrame, model: TreeEnsemble, thresholds: Thresholds = SERVI
     """For every claim that is not approved, each input's ``contribution`` to the log-odds."""
     scored = model.score(gold).withColumn("risk_score", evaluated_once(F.col("risk_score")))
     explained = model.explain(scored.where(F.col("risk_score") >= thresholds.review))
-    shares = F.explode("contributions").alias("feature", "contribution")
-    return explained.select("claim_id", "event_ts", "risk_score", shares)
+    return explained.select("claim_id", "event_ts", "risk_score", "feature", "contribution")

@@ -7,7 +7,7 @@ ends at its claim, so no feature depends on anything that happened later.
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import flag, or_zero
@@ -60,6 +60,7 @@ def with_activity(
     entity: str,
     by_entity: Ordering,
     horizons: Mapping[str, timedelta] = SHORT_HORIZONS,
+    include_current: bool = True,
     **also_count: Column,
 ) -> DataFrame:
     """Add one entity's trailing claim count, amount sum and mean; all are 0 for a null id.
@@ -75,7 +76,7 @@ def with_activity(
         for suffix, horizon in horizons.items()
         for name, value in {**counts, **parts}.items()
     }
-    claims = trailing_sums(claims, by_entity, sums)
+    claims = trailing_sums(claims, by_entity, sums, include_current)
     for suffix in horizons:
         summed = {name: f"{entity}_{name}_{suffix}" for name in parts}
         amount = from_parts(F.col(summed["cents"]), F.col(summed["rest"]))
@@ -88,14 +89,22 @@ def with_activity(
 
 
 def with_trailing_features(
-    claims: DataFrame, horizons: Mapping[str, timedelta] = SHORT_HORIZONS, **also_count: Column
+    claims: DataFrame,
+    horizons: Mapping[str, timedelta] = SHORT_HORIZONS,
+    include_current: bool = True,
+    **also_count: Column,
 ) -> DataFrame:
-    """The claims that have an ``event_ts``, with member and provider features: two shuffles."""
+    """The claims that have an ``event_ts``, with member and provider features: two shuffles.
+
+    Without ``include_current`` a claim sees only earlier ones, as a request does in the store.
+    """
     row_count = claims.count()
     featured = claims
     for entity in ENTITY_MEASURES:
         by_entity = timeline(claims, f"{entity}_id", row_count=row_count)
-        featured = with_activity(featured, entity, by_entity, horizons, **also_count)
+        featured = with_activity(
+            featured, entity, by_entity, horizons, include_current, **also_count
+        )
     return featured.dropna(subset="event_ts")
 
 
@@ -127,8 +136,10 @@ def backfill_gold(spark: SparkSession, bronze: str, gold: str) -> dict[str, int]
     """Rebuild the whole gold table from bronze, and count the rows written and left out."""
     claims, table = read_table(spark, bronze), gold_table(spark, gold)
     unmerged = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
-    table.replace(_stored(build_gold(claims).withColumns(unmerged)))
-    written = table.read().count()
+    counted = Observation()
+    rows = _stored(build_gold(claims).withColumns(unmerged))
+    table.replace(rows.observe(counted, F.count("*").alias("rows")))
+    written = counted.get.get("rows", 0)
     return {"gold_rows": written, "rows_without_time": claims.count() - written}
 
 

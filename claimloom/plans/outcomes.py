@@ -27,7 +27,8 @@ def latest_decisions(decisions: DataFrame, *also_keep: str) -> DataFrame:
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     """Each claim's last outcome, which overrules earlier ones."""
-    latest = greatest_per_key(identified(outcomes), ["claim_id"], ["ts", "outcome", "payout_amount"])
+    order = ["ts", "outcome", "payout_amount"]
+    latest = greatest_per_key(identified(outcomes), ["claim_id"], order)
     return latest.withColumnRenamed("ts", "outcome_ts")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import flag, or_zero
 from claimloom.functions.risk import DECLINE, is_adverse, smoothed_rate
+from claimloom.operators.asof import asof_join
 from claimloom.operators.components import component_roots
 from claimloom.operators.joins import join_aggregate
 from claimloom.operators.ordering import Ordering, timeline
@@ -14,6 +15,8 @@ from claimloom.session import checkpointed
 
 FRAUD = "FRAUD_CONFIRMED"
 
+_COUNTS = ("settled_claims", "adverse_claims")
+
 
 def scorecard(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each provider's volume, declines and payouts, ranked by smoothed fraud rate."""
@@ -42,38 +45,70 @@ def with_outcome_risk(requests: DataFrame, decisions: DataFrame, outcomes: DataF
     Outcomes become changes to the provider's two counts. Those are merged with the requests into
     one timeline and summed up, so a request is never paired with the claims behind its numbers.
     """
-    billed = identified(decisions).where(F.col("provider_id") != "")
-    changes = join_aggregate(
-        _outcome_changes(outcomes), billed.select("claim_id", "provider_id").distinct(), ["claim_id"]
-    )
+    named = identified(decisions).where(F.col("provider_id") != "")
+    billed = checkpointed(named.select("claim_id", "provider_id").distinct())
+    changes = checkpointed(_outcome_changes(outcomes))
+    crowded = checkpointed(_crowded_claims(billed, changes, requests.count()))
+    any_crowded = not crowded.isEmpty()
+    ordinary = changes.join(crowded, "claim_id", "left_anti") if any_crowded else changes
+
+    per_provider = ordinary.join(billed, "claim_id").select("provider_id", "ts", *_COUNTS)
     merged = requests.withColumns({"ts": F.col("received_ts"), "_asks": F.lit(True)}).unionByName(
-        checkpointed(changes.drop("claim_id")), allowMissingColumns=True
+        checkpointed(per_provider), allowMissingColumns=True
     )
-    counts = {name: total(F.col(name), BEFORE) for name in ("settled_claims", "adverse_claims")}
+    counts = {name: total(F.col(name), BEFORE) for name in _COUNTS}
+    rated = running(merged, timeline(merged, "provider_id", "ts"), counts).where("_asks")
+    if any_crowded:
+        more = _counts_by_lookup(
+            requests, billed.join(crowded, "claim_id"), changes.join(crowded, "claim_id")
+        )
+        sums = {name: or_zero(name) + or_zero(F.col("more")[name]) for name in _COUNTS}
+        rated = rated.join(more, "request_id", "left").withColumns(sums)
     risk = smoothed_rate(F.col("adverse_claims"), F.col("settled_claims"))
-    return (
-        running(merged, timeline(merged, "provider_id", "ts"), counts)
-        .where("_asks")
-        .fillna(0, [*counts])
-        .select(*requests.columns, *counts, risk.alias("provider_risk"))
-    )
+    return rated.fillna(0, _COUNTS).select(*requests.columns, *_COUNTS, risk.alias("provider_risk"))
 
 
 def _outcome_changes(outcomes: DataFrame) -> DataFrame:
     """The instants at which a claim becomes settled, adverse or, on a reversal, paid again."""
     named = identified(outcomes)
-    states = named.groupBy("ts", "claim_id").agg(F.max("outcome").alias("outcome"))
-    adverse = flag(is_adverse())
-    before = {"before": maximum(F.struct("ts", adverse.alias("adverse")), BEFORE)}
+    states = (
+        named.groupBy("ts", "claim_id")
+        .agg(F.max("outcome").alias("outcome"))
+        .select("claim_id", "ts", flag(is_adverse()).alias("adverse"))
+    )
+    before = {"before": maximum(F.struct("ts", "adverse"), BEFORE)}
     changes = running(states, timeline(named, "claim_id", "ts"), before).select(
-        "claim_id",
-        "ts",
+        *states.columns,
         flag(F.col("before").isNull()).alias("settled_claims"),
-        (adverse - or_zero("before.adverse")).alias("adverse_claims"),
+        (F.col("adverse") - or_zero("before.adverse")).alias("adverse_claims"),
     )
     return changes.where("settled_claims != 0 OR adverse_claims != 0")
 
 
+def _crowded_claims(billed: DataFrame, changes: DataFrame, request_count: int) -> DataFrame:
+    """Claims, such as a placeholder id, with both many providers and many reversals.
+
+    Handing each change to each provider would take more rows than there are requests.
+    """
+    providers, turns = (
+        rows.groupBy("claim_id").agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        for name, rows in {"providers": billed, "turns": changes}.items()
+    )
+    too_many = F.col("providers") > request_count / F.col("turns")
+    return providers.join(turns, "claim_id").where(too_many).select("claim_id")
+
+
+def _counts_by_lookup(requests: DataFrame, billed: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per request, ``more``: the two counts over a few claims, each of which it looks up itself."""
+    just_before = F.timestamp_micros(F.unix_micros("received_ts") - 1).alias("just_before")
+    asked = requests.select("request_id", "provider_id", just_before).join(billed, "provider_id")
+    known = asof_join(asked, changes, "claim_id", "just_before", ["ts", "adverse"], "state")
+    counts = F.struct(
+        F.count("state").alias("settled_claims"), F.sum("state.adverse").alias("adverse_claims")
+    )
+    return known.groupBy("request_id").agg(counts.alias("more"))
+
+
 def rings(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every member and provider of a confirmed fraud, with the ring that such claims tie them to.
 

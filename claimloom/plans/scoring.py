@@ -5,6 +5,8 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,22 @@ def serving_model(registry: ModelRegistry, name: str = MODEL_NAME) -> RiskModel:
     """The model's Production version, or the fallback formula, so that claims get an answer."""
     try:
         return production_model(registry, name)
-    except MissingModel as error:
+    except (MissingModel, AnalysisException) as error:
         logger.warning("Scoring with the fallback formula: %s", error)
-        return FALLBACK
+    except Py4JJavaError as error:
+        # Any other failure, such as a cancelled job, says nothing about the model.
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        logger.warning("Scoring with the fallback formula: %s is damaged", registry.folder.path)
+    return FALLBACK
 
 
 def validated(requests: DataFrame) -> DataFrame:
     """Fill in the defaults and add ``reject_reason``, which is null for an acceptable request."""
     reasons = {f"missing_{field}": F.col(field).isNull() for field in REQUIRED_FIELDS}
     reasons["bad_amount"] = F.col("claim_amount") <= -1
-    return requests.fillna(REQUEST_DEFAULTS).withColumn("reject_reason", first_that_applies(reasons))
+    completed = requests.fillna(REQUEST_DEFAULTS)
+    return completed.withColumn("reject_reason", first_that_applies(reasons))
 
 
 def accepted(requests: DataFrame) -> DataFrame:

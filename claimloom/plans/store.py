@@ -20,6 +20,7 @@ _KEY = ("feature_view", "entity_id")
 
 # Amounts keep their full precision until they are served, because they also break ties.
 _VALUES = record(claim_count_30m=LONG, claim_amount_sum_30m=DOUBLE, claim_amount_avg_30m=DOUBLE)
+_RECENCY = ("event_ts", "claim_id", *_VALUES.names)
 
 # Of two rows with the same time, the one that was offered earlier has the higher seniority.
 _MOST_SENIOR, _LEAST_SENIOR = 2**62, -(2**62)
@@ -90,7 +91,7 @@ def snapshot_views(spark: SparkSession, gold: str, output: str, end: datetime) -
         view.check(history)
     offers = _offers(history.where(F.col("event_ts") <= F.lit(end)), ALL_VIEWS)
     table = VersionedTable(spark, output, partition_by="feature_view")
-    table.replace(_served(greatest_per_key(offers, _KEY, ["event_ts", "claim_id", *_VALUES.names])))
+    table.replace(_served(greatest_per_key(offers, _KEY, _RECENCY)))
     return table.read()
 
 
@@ -106,7 +107,7 @@ def hourly_snapshots(
         .withColumn("snapshot_ts", period_start(F.col("hour"), HOUR))
         .where(F.col("snapshot_ts") >= time)
     )
-    newest = greatest_per_key(seen, ["snapshot_ts", *_KEY], ["event_ts", "claim_id", *_VALUES.names])
+    newest = greatest_per_key(seen, ["snapshot_ts", *_KEY], _RECENCY)
     return _served(newest, "snapshot_ts")
 
 

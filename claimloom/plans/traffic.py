@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import non_empty
+from claimloom.functions.columns import named, non_empty
 from claimloom.functions.risk import (
     APPROVE,
     DECLINE,
@@ -16,6 +16,7 @@ from claimloom.functions.risk import (
     decide,
     is_probability,
 )
+from claimloom.functions.sketches import merge_group, merged_quantiles, quantile_sketch
 from claimloom.functions.time import (
     DAY,
     HOUR,
@@ -40,34 +41,40 @@ def decision_counts() -> list[Column]:
     return [F.count_if(F.col("decision") == value).alias(name) for name, value in names.items()]
 
 
-def hourly_rates(log: DataFrame) -> DataFrame:
-    """Approval, review and rejection rates per hour."""
+def rates_per_period(log: DataFrame, period: timedelta = HOUR) -> DataFrame:
+    """Approval, review and rejection rates per period."""
     rates = {"approve_rate": "approved", "review_rate": "reviewed", "decline_rate": "declined"}
     return (
-        log.groupBy(_hour())
+        log.groupBy(floor_to("ts", period).alias("period_start"))
         .agg(F.count("*").alias("predictions"), *decision_counts())
         .withColumns({rate: F.col(count) / F.col("predictions") for rate, count in rates.items()})
     )
 
 
-def hourly_traffic(log: DataFrame) -> DataFrame:
-    """Requests and distinct members and providers per hour. A silent hour shows as zeros."""
-    hour = period_number("ts", HOUR)
-    busy = log.groupBy(hour.alias("hour")).agg(
-        F.count("*").alias("requests"),
-        (F.count("*") / HOUR.total_seconds()).alias("requests_per_second"),
-        F.count_distinct(non_empty("member_id")).alias("members"),
-        F.count_distinct(non_empty("provider_id")).alias("providers"),
+def traffic_per_period(log: DataFrame, period: timedelta = HOUR) -> DataFrame:
+    """Requests and distinct members and providers per period. A silent one shows as zeros."""
+    number = period_number("ts", period)
+    figures = {
+        "requests": F.count("*"),
+        "requests_per_second": F.count("*") / period.total_seconds(),
+        "members": F.count_distinct(non_empty("member_id")),
+        "providers": F.count_distinct(non_empty("provider_id")),
+    }
+    busy = log.groupBy(number.alias("number")).agg(*named(figures))
+    return (
+        log.agg(F.sequence(F.min(number), F.max(number)).alias("numbers"))
+        .select(F.explode("numbers").alias("number"))
+        .join(busy, "number", "left")
+        .fillna(0)
+        .select(period_start(F.col("number"), period).alias("period_start"), *figures)
     )
-    span = log.agg(F.sequence(F.min(hour), F.max(hour)).alias("hours"))
-    hours = span.select(F.explode("hours").alias("hour")).join(busy, "hour", "left").fillna(0)
-    return hours.select(period_start(F.col("hour"), HOUR).alias("hour_start"), *busy.columns[1:])
 
 
-def hourly_latency(log: DataFrame) -> DataFrame:
-    """The exact mean, percentiles and maximum of scoring latency per hour."""
-    ranked = ranked_values(log.select(_hour(), "latency_ms"), ["hour_start"], F.col("latency_ms"))
-    return ranked.groupBy("hour_start").agg(
+def latency_per_period(log: DataFrame, period: timedelta = HOUR) -> DataFrame:
+    """The exact mean, percentiles and maximum of scoring latency per period."""
+    periods = log.withColumn("period_start", floor_to("ts", period))
+    ranked = ranked_values(periods, ["period_start"], F.col("latency_ms"))
+    return ranked.groupBy("period_start").agg(
         F.sum("frequency").alias("predictions"),
         (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("latency_avg"),
         *[quantile(share).alias(name) for name, share in LATENCY_PERCENTILES.items()],
@@ -75,14 +82,22 @@ def hourly_latency(log: DataFrame) -> DataFrame:
     )
 
 
-def estimated_latency(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Latency percentiles per model, day, both and neither, within ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("latency_ms", list(LATENCY_PERCENTILES.values()), accuracy)
-    groups = log.withColumn("log_day", utc_day("ts")).cube("model_uri", "log_day")
-    return groups.agg(
-        F.count("*").alias("predictions"),
-        *[estimates[i].alias(name) for i, name in enumerate(LATENCY_PERCENTILES)],
-        F.max("latency_ms").alias("latency_max"),
+def estimated_latency(log: DataFrame, sketch_size: int = 16_384) -> DataFrame:
+    """Estimated latency percentiles per model and day, per model, per day and overall.
+
+    The log is sketched once, per model and day; the totals are merged from those sketches.
+    """
+    finest = log.groupBy("model_uri", utc_day("ts").alias("log_day"), merge_group()).agg(
+        F.count("*").alias("rows"),
+        quantile_sketch(F.col("latency_ms"), sketch_size).alias("sketch"),
+        F.max("latency_ms").alias("slowest"),
+    )
+    shares = list(LATENCY_PERCENTILES.values())
+    estimates = merged_quantiles(F.col("sketch"), F.col("rows"), shares, sketch_size)
+    return finest.cube("model_uri", "log_day").agg(
+        F.sum("rows").alias("predictions"),
+        *[estimates[place].alias(name) for place, name in enumerate(LATENCY_PERCENTILES)],
+        F.max("slowest").alias("latency_max"),
     )
 
 
@@ -98,7 +113,7 @@ def decline_alerts(
     log: DataFrame, baseline: timedelta = DAY, alert_above: float = ALERT_Z_SCORE
 ) -> DataFrame:
     """Per model and hour, whether its decline rate is far above that of the hours before."""
-    hours = log.groupBy("model_uri", _hour()).agg(
+    hours = log.groupBy("model_uri", floor_to("ts", HOUR).alias("hour_start")).agg(
         F.count("*").alias("predictions"), *decision_counts()
     )
     before = (
@@ -167,7 +182,3 @@ def _terms_of_service(versions: DataFrame) -> DataFrame:
     )
     by_number = versions.select(uri(F.col("version_no").cast("string")), "version_no").distinct()
     return by_stage.unionByName(by_number, allowMissingColumns=True)
-
-
-def _hour() -> Column:
-    return floor_to("ts", HOUR).alias("hour_start")

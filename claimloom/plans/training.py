@@ -55,7 +55,8 @@ def train_model(
     boosting: Boosting = STANDARD_BOOSTING,
 ) -> DataFrame:
     """Train the risk classifier on gold and register it as a new version, unpromoted."""
-    return train_version(read_table(spark, gold), ModelRegistry(spark, registry), model_name, boosting)
+    models = ModelRegistry(spark, registry)
+    return train_version(read_table(spark, gold), models, model_name, boosting)
 
 
 def retrain_model(

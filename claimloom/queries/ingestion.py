@@ -38,5 +38,5 @@ def current_claims_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's label by the suspicion rules, next to the label that it came with."""
-    labelled = with_rule_label(load(spark, data_dir, "bronze_claims"))
-    return labelled.select("claim_id", "ingest_ts", "rule_hits", "rule_label", "label_should_decline")
+    claims = with_rule_label(load(spark, data_dir, "bronze_claims"))
+    return claims.select("claim_id", "ingest_ts", "rule_hits", "rule_label", "label_should_decline")

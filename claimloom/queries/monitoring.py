@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans import drift, traffic
+from claimloom.plans.scoring import request_inputs
 from claimloom.queries import BASELINE_END
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
@@ -15,17 +16,17 @@ from claimloom.streaming.runner import finish
 
 def decision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval, review and rejection rates per hour."""
-    return traffic.hourly_rates(_log(spark, data_dir))
+    return _hourly(traffic.rates_per_period(_log(spark, data_dir)))
 
 
 def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct members and providers per hour, silent hours included."""
-    return traffic.hourly_traffic(_log(spark, data_dir))
+    return _hourly(traffic.traffic_per_period(_log(spark, data_dir)))
 
 
 def latency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean, percentiles and maximum of latency per hour."""
-    return traffic.hourly_latency(_log(spark, data_dir))
+    return _hourly(traffic.latency_per_period(_log(spark, data_dir)))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,13 @@ def feature_drift(
     return drift.daily_feature_drift(load(spark, data_dir, "gold_history"), baseline_end)
 
 
+def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far the inputs that requests are scored on lie from those in gold."""
+    requests = load(spark, data_dir, "score_requests")
+    served = request_inputs(requests, load(spark, data_dir, "online_features"))
+    return drift.served_input_drift(load(spark, data_dir, "gold_history"), served)
+
+
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each model input."""
     return drift.feature_profile(load(spark, data_dir, "gold_history"))
@@ -100,5 +108,9 @@ def score_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.drift_table(spark, work).read().drop("cdf_gap")
 
 
+def _hourly(figures: DataFrame) -> DataFrame:
+    return figures.withColumnRenamed("period_start", "hour_start")
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "inference_logs")

@@ -18,11 +18,13 @@ from claimloom.streaming.platform import Platform, due_times
 _INPUTS = {"claim_messages": "msg_ts", "score_requests": "received_ts", "event_messages": "msg_ts"}
 
 
-def scheduled_platform_run(spark: SparkSession, data_dir: str, start: datetime = AS_OF) -> DataFrame:
+def scheduled_platform_run(
+    spark: SparkSession, data_dir: str, start: datetime = AS_OF
+) -> DataFrame:
     """One day of the platform, with a row per cycle: its jobs, their timing and the table sizes.
 
     The platform takes over the stored tables. Its streams are restarted for each of three cycles,
-    which end after the first hour, at the nightly retraining, and after a day with all that is left.
+    which end after the first hour, at the nightly retraining, and after a day with the rest.
     """
     work = scratch_folder(spark, "platform")
     feeds = [

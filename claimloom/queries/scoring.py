@@ -32,7 +32,8 @@ def fallback_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions on the raw claim messages, by way of bronze and gold."""
     messages, output = table_path(data_dir, "claim_messages"), scratch_folder(spark, "decisions")
-    return scoring.decide_messages(spark, messages, data_dir, output).select("message_id", *_DECIDED)
+    decided = scoring.decide_messages(spark, messages, data_dir, output)
+    return decided.select("message_id", *_DECIDED)
 
 
 def gold_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all waiting requests, scored in one batch."""
-    requests, store = table_path(data_dir, "score_requests"), table_path(data_dir, "online_features")
-    output = scratch_folder(spark, "scoring")
+    requests = table_path(data_dir, "score_requests")
+    store, output = table_path(data_dir, "online_features"), scratch_folder(spark, "scoring")
     return scoring.score_requests(spark, requests, store, data_dir, output, "waiting")
 
 

@@ -5,7 +5,8 @@ SELECT ingest_ts::DATE AS ingest_day, count(*) AS row_count,
   count(*) - count(provider_id) AS missing_provider_id,
   count(*) - count(claim_amount) AS missing_claim_amount,
   count(*) - count(event_ts) AS unreadable_time,
-  count(claim_id || member_id || policy_id || provider_id || claim_amount || event_ts) AS valid_rows,
+  count(claim_id || member_id || policy_id || provider_id || claim_amount || event_ts)
+    AS valid_rows,
   count(*) FILTER (blank) AS blank_rows,
   count(*) FILTER (NOT blank AND delivery > 1) AS repeated_rows
 FROM (

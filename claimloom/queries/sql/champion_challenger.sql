@@ -10,5 +10,6 @@ SELECT a.decision AS champion_decision, b.decision AS challenger_decision, count
   sum(claim_amount) AS amount_sum, avg(a.risk_score) AS champion_score_avg,
   avg(b.risk_score) AS challenger_score_avg
 FROM inputs JOIN decided a USING (x) JOIN decided b USING (x)
-WHERE a.run_id = (SELECT champion FROM contenders) AND b.run_id = (SELECT challenger FROM contenders)
+WHERE a.run_id = (SELECT champion FROM contenders)
+  AND b.run_id = (SELECT challenger FROM contenders)
 GROUP BY ALL

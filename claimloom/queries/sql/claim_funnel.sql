@@ -1,4 +1,5 @@
-SELECT ingest_day, count(*) AS claims, count(*) FILTER (l) AS logged, count(*) FILTER (d) AS decided,
+SELECT ingest_day, count(*) AS claims, count(*) FILTER (l) AS logged,
+  count(*) FILTER (d) AS decided,
   count(*) FILTER (o) AS settled, count(*) FILTER (l AND d AND o) AS completed,
   count(*) FILTER (NOT (l OR d OR o)) AS untouched
 FROM (

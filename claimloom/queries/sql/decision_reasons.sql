@@ -8,9 +8,7 @@ credits AS (
 SELECT claim_id, event_ts, tree_score AS risk_score, feature, coalesce(credit, 0) AS contribution
 FROM (
   SELECT *, unnest(range(8)) AS tested,
-    unnest(['log_claim_amount', 'is_api', 'no_attachments', 'member_claim_count_30m',
-      'member_claim_amount_sum_30m', 'member_claim_amount_avg_30m', 'provider_claim_count_30m',
-      'provider_claim_amount_avg_30m']) AS feature
+    unnest(${input_names}) AS feature
   FROM inputs JOIN scores USING (x)
   WHERE tree_score >= 0.90)
 LEFT JOIN credits USING (x, tested)

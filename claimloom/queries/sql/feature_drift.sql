@@ -4,14 +4,6 @@ WITH observed AS (
       log_claim_amount, is_api, no_attachments, COLUMNS('_30m$')
     FROM ${gold} WHERE event_ts IS NOT NULL)
   UNPIVOT (value FOR subject IN (COLUMNS(* EXCLUDE (period))))),
-deciles AS (
-  SELECT subject,
-    list_distinct([sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)]) AS edges
-  FROM (
-    SELECT subject, list(value ORDER BY value) AS sorted
-    FROM observed WHERE period IS NULL GROUP BY subject)),
-binned AS (
-  SELECT subject, period, coalesce(len([edge FOR edge IN edges IF edge < value]), 0) AS bin
-  FROM observed LEFT JOIN deciles USING (subject)),
+${decile_bins},
 ${drift}
 SELECT subject AS feature, period AS event_day, baseline_rows, current_rows, psi, cdf_gap FROM drift

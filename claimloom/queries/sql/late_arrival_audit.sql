@@ -7,5 +7,6 @@ FROM (
     (max(epoch_us(event_ts)) OVER earlier - epoch_us(event_ts)) / 60e6 AS lag_minutes
   FROM ${bronze}
   WHERE event_ts <= ingest_ts
-  WINDOW earlier AS (ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+  WINDOW earlier AS (
+    ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 GROUP BY 1, 2

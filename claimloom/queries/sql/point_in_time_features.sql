@@ -5,7 +5,8 @@ WITH history AS (
 found AS (
   SELECT request_id, h.*
   FROM (
-    SELECT request_id, received_ts, unnest(['member_features', 'provider_features']) AS feature_view,
+    SELECT request_id, received_ts,
+      unnest(['member_features', 'provider_features']) AS feature_view,
       unnest([member_id, provider_id]) AS entity_id
     FROM ${requests}) r
   ASOF JOIN history h

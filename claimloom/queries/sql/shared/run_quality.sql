@@ -1,5 +1,6 @@
 -- The quality on labelled gold of each run in the relation "runs".
-inputs AS (SELECT label = 1 AS positive, ${input_list} AS x FROM gold_history WHERE label IN (0, 1)),
+inputs AS (
+  SELECT label = 1 AS positive, ${input_list} AS x FROM gold_history WHERE label IN (0, 1)),
 ${tree_scores},
 quality AS (
   SELECT run_id, count(*) AS row_count, count(*) FILTER (positive) AS positives, ${auc} AS auc,

@@ -3,5 +3,6 @@ windowed AS (
   SELECT *, window_start + INTERVAL 30 MINUTE AS window_end
   FROM (
     SELECT *,
-      time_bucket(INTERVAL 5 MINUTE, event_ts) - unnest(range(6)) * INTERVAL 5 MINUTE AS window_start
+      time_bucket(INTERVAL 5 MINUTE, event_ts) - unnest(range(6)) * INTERVAL 5 MINUTE
+        AS window_start
     FROM claims))

@@ -54,6 +54,13 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("request_id", "member_event_ts", "provider_event_ts", *feature_names())
 
 
+def point_in_time_policy_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the activity of its policy that was valid when it came."""
+    requests, gold = load(spark, data_dir, "score_requests"), load(spark, data_dir, "gold_history")
+    found = views.with_historical_features(requests, gold, [views.POLICY_VIEW])
+    return found.select("request_id", "policy_event_ts", *views.POLICY_VIEW.columns)
+
+
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of requests that find each feature in the store."""
     requests = load(spark, data_dir, "score_requests")

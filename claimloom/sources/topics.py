@@ -41,7 +41,8 @@ def subscribe(
 def publish(messages: DataFrame, destination: str, batch: str) -> None:
     """Send a named batch of messages: exactly once to a folder, at least once to Kafka."""
     if str(destination).startswith(_KAFKA):
-        to_kafka_records(messages).write.save(format="kafka", mode="append", **_brokers(destination))
+        records = to_kafka_records(messages)
+        records.write.save(format="kafka", mode="append", **_brokers(destination))
     else:
         AppendTable(messages.sparkSession, destination, MESSAGE).append(messages, batch)
 

@@ -39,7 +39,9 @@ def ingest_claims(
     return to_folder(parse_claims(messages, topic).select(*BRONZE.names), bronze, checkpoint, every)
 
 
-def with_arrival(bronze: DataFrame, lateness: timedelta, settled_before: int | None = None) -> DataFrame:
+def with_arrival(
+    bronze: DataFrame, lateness: timedelta, settled_before: int | None = None
+) -> DataFrame:
     """Prepare claims and add ``arrival``, one of ``ARRIVALS``; only ``on_time`` claims count.
 
     A claim is judged by its own arrival time, so the verdict does not depend on the batch that it

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.columns import non_empty
 from claimloom.functions.sketches import distinct_estimate, distinct_sketch
-from claimloom.functions.time import EPOCH, HOUR, MINUTE, interval
+from claimloom.functions.time import EPOCH, HOUR, MINUTE, interval, period_number
 from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.drift import drift_measures, score_histograms
 from claimloom.plans.events import DECISIONS, accepted_events, decode_events
@@ -118,19 +118,28 @@ def match_outcomes(
     past its hour. The rows have the shape of ``MATCHED_OUTCOME``.
     """
 
-    def events(stream: DataFrame, time: str) -> DataFrame:
-        timed = identified(stream).where(F.col("ts") > F.lit(EPOCH)).withColumnRenamed("ts", time)
-        return timed.withWatermark(time, interval(lateness))
+    def events(stream: DataFrame, time: str, periods_back: list[int]) -> DataFrame:
+        return (
+            identified(stream)
+            .where(F.col("ts") > F.lit(EPOCH))
+            .withColumn("back", F.explode(F.lit(periods_back)))
+            .withColumn("period", period_number("ts", within) - F.col("back"))
+            .withColumnRenamed("ts", time)
+            .withWatermark(time, interval(lateness))
+        )
 
-    decided = events(follow(spark, decisions, DECISION), "decision_ts")
-    settled = events(follow(spark, outcomes, OUTCOME), "outcome_ts")
+    # The join is also keyed by the decision's hour, which is the outcome's or the one before. So a
+    # busy claim's state is divided, and a row is compared only with rows that are near in time.
+    decided = events(follow(spark, decisions, DECISION), "decision_ts", [0])
+    settled = events(follow(spark, outcomes, OUTCOME), "outcome_ts", [0, 1])
+    partners = {"claim_id": "settled_claim", "period": "settled_period"}
     deadline = F.col("decision_ts") + F.expr(f"INTERVAL {interval(within)}")
     follows = [
-        F.col("claim_id") == F.col("settled_claim"),
+        *[F.col(key) == F.col(partner) for key, partner in partners.items()],
         F.col("outcome_ts") >= F.col("decision_ts"),
         F.col("outcome_ts") <= deadline,
     ]
-    matched = decided.join(settled.withColumnRenamed("claim_id", "settled_claim"), follows, "left")
+    matched = decided.join(settled.withColumnsRenamed(partners), follows, "left")
     return to_folder(matched.select(*MATCHED_OUTCOME.names), output, checkpoint, every)
 
 

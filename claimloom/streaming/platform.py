@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import DAY, EPOCH, HOUR, micros
@@ -15,7 +15,7 @@ from claimloom.plans.classifier import STANDARD_BOOSTING, Boosting, NothingToLea
 from claimloom.plans.events import DECISIONS, OUTCOMES
 from claimloom.plans.registry import MODEL_NAME, PRODUCTION, ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
-from claimloom.plans.store import OnlineStore
+from claimloom.plans.store import LOOKBACK, OnlineStore
 from claimloom.plans.training import RETRAIN_AT, train_version
 from claimloom.schemas import BRONZE, DOUBLE, GOLD, INT, LONG, ONLINE_FEATURES, TIME, record
 from claimloom.session import side_by_side
@@ -76,8 +76,8 @@ class Platform:
     def run_cycle(self, now: datetime) -> None:
         """Let all streams catch up side by side, then run what fell due since the last cycle.
 
-        Every missed hourly refresh is made up for; of missed retrainings, only the last is. A
-        cycle is recorded at its end, so the next call completes one that was stopped.
+        One longer lookback makes up for all missed refreshes; of missed retrainings, the last is
+        run. A cycle is recorded at its end, so the next call completes one that was stopped.
         """
         done = self.cycles.batches()
         since = datetime.fromisoformat(self.cycles.note(done[-1])["now"]) if done else now - HOUR
@@ -90,30 +90,28 @@ class Platform:
         refreshes = due_times(since, now, HOUR)
         retrainings = due_times(since, now, DAY, RETRAIN_AT)[-1:]
         seconds = self._side_by_side(
-            feature_seconds=[self._build_features],
-            scoring_seconds=[self._answer_requests],
-            loading_seconds=[partial(self._load_events, self.events, "events")],
+            feature_seconds=self._build_features,
+            scoring_seconds=self._answer_requests,
+            loading_seconds=partial(self._load_events, self.events, "events"),
         )
-        gold = self._gold()
         seconds |= self._side_by_side(
-            refresh_seconds=[partial(store.refresh, gold, due) for due in refreshes],
-            training_seconds=[partial(self._retrain, gold, due) for due in retrainings],
+            refresh_seconds=partial(self._refresh, store, refreshes) if refreshes else None,
+            training_seconds=partial(self._retrain, retrainings[0]) if retrainings else None,
         )
-        done = {"cycle_ts": now, "store_refreshes": len(refreshes), "retrainings": len(retrainings)}
-        cycle = single_row(self.spark, CYCLE, **done, **seconds).withColumns(self._state())
+        work = {"cycle_ts": now, "store_refreshes": len(refreshes), "retrainings": len(retrainings)}
+        cycle = single_row(self.spark, CYCLE, **work, **seconds).withColumns(self._state())
         self.cycles.append(cycle, f"{micros(now - EPOCH):020d}", {"now": now.isoformat()})
 
-    def _side_by_side(self, **lanes: Sequence[Callable[[], None]]) -> dict[str, float]:
-        """Run the lanes concurrently, the jobs of each in turn, and time every lane."""
+    def _side_by_side(self, **jobs: Callable[[], None] | None) -> dict[str, float]:
+        """Run the jobs that are given concurrently, and time each one."""
 
-        def run(jobs: Sequence[Callable[[], None]]) -> float:
+        def timed(job: Callable[[], None]) -> float:
             started = time.monotonic()
-            for job in jobs:
-                job()
+            job()
             return time.monotonic() - started
 
-        runs = [partial(run, jobs) for jobs in lanes.values()]
-        return dict(zip(lanes, side_by_side(self.spark, runs)))
+        runs = {name: partial(timed, job) for name, job in jobs.items() if job}
+        return dict(zip(runs, side_by_side(self.spark, list(runs.values()))))
 
     def _build_features(self) -> None:
         bronze, gold = self.path("bronze"), self.path("gold")
@@ -131,9 +129,12 @@ class Platform:
     def _load_events(self, source: str, name: str) -> None:
         finish(load_events(self.spark, source, self.path("events"), self._checkpoint(name)))
 
-    def _retrain(self, gold: DataFrame, due: datetime) -> None:
+    def _refresh(self, store: OnlineStore, due: Sequence[datetime]) -> None:
+        store.refresh(self._gold(), due[-1], lookback=due[-1] - due[0] + LOOKBACK)
+
+    def _retrain(self, due: datetime) -> None:
         registry = ModelRegistry(self.spark, self.path("registry"))
-        known = gold.where(F.col("event_ts") < F.lit(due))
+        known = self._gold().where(F.col("event_ts") < F.lit(due))
         try:
             train_version(known, registry, MODEL_NAME, self.boosting)
         except NothingToLearn as error:
@@ -147,7 +148,7 @@ class Platform:
             return gold.unionByName(read_table(self.spark, self.earlier_gold).select(*GOLD.names))
         return gold
 
-    def _state(self) -> dict:
+    def _state(self) -> dict[str, Column]:
         events = EventTables(self.spark, self.path("events"))
         log = ScoringOutput(self.spark, self.path("scoring")).log.read()
         tables = {
@@ -158,10 +159,10 @@ class Platform:
             "outcome_rows": events.events(OUTCOMES).read(),
         }
         versions = ModelRegistry(self.spark, self.path("registry")).versions()
-        serving = versions.where((F.col("model_name") == MODEL_NAME) & (F.col("stage") == PRODUCTION))
+        serving = (F.col("model_name") == MODEL_NAME) & (F.col("stage") == PRODUCTION)
         return {
             **{name: table.agg(F.count("*")).scalar() for name, table in tables.items()},
-            "production_version": serving.agg(F.max("version_no")).scalar(),
+            "production_version": versions.where(serving).agg(F.max("version_no")).scalar(),
             "latency_p95_ms": log.agg(F.percentile_approx("latency_ms", 0.95)).scalar(),
         }
 

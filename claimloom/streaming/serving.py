@@ -93,8 +93,9 @@ def _decide_as_promoted(
     terms = production_terms(registry.versions()).where(
         (F.col("model_name") == name) & (since <= F.lit(last)) & (until > F.lit(first))
     )
+    during_batch = terms.select("run_id", "version_no", since, until).collect()
     decided, unserved = [], inputs
-    for run_id, version_no, start, end in terms.select("run_id", "version_no", since, until).collect():
+    for run_id, version_no, start, end in during_batch:
         try:
             trees = registry.ensemble(run_id)
         except MissingModel as error:

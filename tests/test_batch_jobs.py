@@ -11,10 +11,11 @@ from claimloom.plans import gold, housekeeping, scoring, store
 from claimloom.plans.claims import parse_claims
 from claimloom.plans.current_claims import merge_current_claims
 from claimloom.plans.quality import validate_bronze
-from claimloom.plans.registry import MissingModel
+from claimloom.plans.registry import MissingModel, ModelRegistry
 from claimloom.queries.events import decision_messages_publish
+from claimloom.queries.feedback import provider_outcome_risk
 from claimloom.queries.scoring import score_requests_batch
-from claimloom.schemas import BRONZE, GOLD, INFERENCE_LOG, MESSAGE, REQUEST
+from claimloom.schemas import BRONZE, DECISION, GOLD, INFERENCE_LOG, MESSAGE, OUTCOME, REQUEST
 from claimloom.sources.tables import load, read_table, table_path
 from claimloom.sources.topics import read_messages
 from tests.helpers import (
@@ -119,7 +120,8 @@ def test_faulty_claims_are_quarantined_with_their_faults(spark, tmp_path):
 
 def test_quarantined_messages_keep_their_bytes(spark, awkward_tables, tmp_path):
     source = table_path(awkward_tables, "event_messages")
-    kept = column(housekeeping.quarantine_messages(spark, source, tmp_path), "message_id", "msg_value")
+    quarantined = housekeeping.quarantine_messages(spark, source, tmp_path)
+    kept = column(quarantined, "message_id", "msg_value")
     sent = column(stored_rows(awkward_tables, "event_messages"), "message_id", "msg_value")
     assert kept and kept.items() <= sent.items()
 
@@ -154,6 +156,26 @@ def test_republished_messages_decode_to_the_log(spark, awkward_tables):
     assert_same_rows(published, expected)
 
 
+def test_outcome_risk_with_a_claim_of_many_providers_and_reversals(spark, tmp_path):
+    billed = [("shared", f"p{n}") for n in range(8)] + [(f"own{n}", f"p{n}") for n in range(4, 10)]
+    turns = [(name, minute) for name, _ in billed[7:] for minute in range(len(name))]
+    tables = {
+        ("decision_events", DECISION): [{"claim_id": c, "provider_id": p} for c, p in billed],
+        ("outcome_events", OUTCOME): [
+            {"claim_id": name, "ts": at(minute), "outcome": ("PAID", "DENIED")[minute % 2]}
+            for name, minute in turns
+        ],
+        ("score_requests", REQUEST): [
+            {"request_id": n, "provider_id": f"p{n % 11}", "received_ts": at(n % 7)}
+            for n in range(40)
+        ],
+    }
+    for (name, schema), rows in tables.items():
+        deliver(table_path(tmp_path, name), schema, rows)
+    expected = defined_rows(tmp_path, "provider_outcome_risk")
+    assert_same_rows(provider_outcome_risk(spark, tmp_path), expected)
+
+
 def test_a_refresh_replaces_only_with_strictly_newer_rows(spark, tmp_path):
     def refresh(claim_id, minutes, count, end):
         row = {"claim_id": claim_id, "member_id": "m1", "event_ts": at(minutes)}
@@ -201,7 +223,7 @@ def test_scoring_falls_back_without_a_model_and_answers_once(spark, empty_tables
     requests = deliver(tmp_path / "requests", REQUEST, [request, {**request, "member_id": None}])
     features, output = table_path(empty_tables, "online_features"), str(tmp_path / "out")
     for _ in range(2):
-        answers = scoring.score_requests(spark, requests, features, tmp_path / "none", output, "run")
+        answers = scoring.score_requests(spark, requests, features, tmp_path / "none", output, "1")
     (answer,) = answers.collect()
     assert (answer.model_uri, answer.decision) == ("fallback", "REVIEW")
     assert answer.risk_score == pytest.approx(0.962502, abs=1e-6)
@@ -210,6 +232,12 @@ def test_scoring_falls_back_without_a_model_and_answers_once(spark, empty_tables
     assert [row.reject_reason for row in written.rejected.read().collect()] == ["missing_member_id"]
 
 
+def test_a_damaged_registry_leaves_the_fallback(spark, tmp_path):
+    # Deliberately not Parquet.
+    (tmp_path / "model_versions.parquet").write_text("made up for the test")
+    assert scoring.serving_model(ModelRegistry(spark, tmp_path)) is scoring.FALLBACK
+
+
 def test_batch_predictions_need_a_production_model(spark, awkward_tables, tmp_path):
     history = table_path(awkward_tables, "gold_history")
     for name in ("unserved", "unknown"):

@@ -1,4 +1,4 @@
-"""Training, the registry and the experiments, judged by held-out accuracy and by round trips."""
+"""Training, the registry and the experiments, checked by held-out accuracy and by reloading."""
 
 import math
 from collections import defaultdict
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators import trees
-from claimloom.plans import experiments
+from claimloom.plans import evaluation, experiments
 from claimloom.plans.classifier import Boosting, Classifier, NothingToLearn, labelled, with_subset
 from claimloom.plans.registry import MissingModel, ModelRegistry
 from claimloom.plans.training import retrain_model
@@ -120,6 +120,20 @@ def test_an_oversized_model_is_not_fetched(spark, awkward_tables, monkeypatch):
         ModelRegistry(spark, awkward_tables).production()
 
 
+def test_versions_can_be_evaluated_in_several_jobs(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(evaluation, "VERSIONS_PER_JOB", 4)
+    expected = defined_rows(awkward_tables, "stored_model_evaluation")
+    assert_same_rows(training.stored_model_evaluation(spark, awkward_tables), expected)
+
+
+def test_a_second_gated_promotion_changes_nothing(spark, awkward_tables, tmp_path):
+    registry, states = ModelRegistry(spark, awkward_tables).copy_to(tmp_path), []
+    for _ in range(2):
+        states.append(sorted(registry.versions().collect()))
+        evaluation.promote_if_better(spark, table_path(awkward_tables, "gold_history"), tmp_path)
+    assert states[0] != states[1] == sorted(registry.versions().collect())
+
+
 def test_a_new_model_ranks_unseen_claims(spark, tables):
     rows = rows_of(training.train_and_score_new_claims(spark, tables))
     assert len(rows) == len(defined_rows(tables, "gold_features_backfill"))
@@ -184,8 +198,8 @@ def test_both_feature_sets_rank_the_last_days(spark, tables):
     gold = defined_rows(tables, "gold_features_backfill")
     assert len(rows) == sum(row["label"] in (0, 1) for row in gold)
     assert all((row["subset"] == "test") == (row["event_ts"] >= training.TEST_FROM) for row in rows)
-    base, extended = (auc_of(held_out(rows), score=name) for name in ("base_score", "extended_score"))
-    assert 0.8 <= base < extended
+    test = held_out(rows)
+    assert 0.8 <= auc_of(test, score="base_score") < auc_of(test, score="extended_score")
 
 
 @pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
@@ -204,7 +218,8 @@ def test_the_refitted_fallback_equals_newtons_method(spark, request, folder):
 
 
 def test_the_fallback_is_not_refitted_without_both_classes(spark, empty_tables):
-    assert set(column(training.fallback_refit(spark, empty_tables), "term", "fitted_weight").values()) == {None}
+    terms = training.fallback_refit(spark, empty_tables).collect()
+    assert [term.fitted_weight for term in terms] == [None] * 5
 
 
 @pytest.mark.parametrize("folder", ["tables", "awkward_tables", "empty_tables"])

@@ -17,7 +17,17 @@ from claimloom.operators.ordering import LANE, MIN_RANGE_ROWS_SETTING, Ordering,
 from claimloom.operators.previous import previous_values
 from claimloom.operators.quantiles import quantile, ranked_values
 from claimloom.operators.roc import auc_per_key, score_counts
-from claimloom.operators.running import AFTER, ALL, BEFORE, FROM, UP_TO, maximum, minimum, running, total
+from claimloom.operators.running import (
+    AFTER,
+    ALL,
+    BEFORE,
+    FROM,
+    UP_TO,
+    maximum,
+    minimum,
+    running,
+    total,
+)
 from claimloom.operators.sliding import SlidingWindows
 from claimloom.operators.trailing import trailing_aggregates, trailing_sums
 from claimloom.schemas import LONG, TEXT, TIME, record
@@ -85,13 +95,18 @@ def test_running_without_a_key(rows):
     assert column(ranked, "id", "rank") == {row["id"]: row["id"] + 1 for row in ROWS}
 
 
-def test_trailing_sums_over_two_horizons(rows):
+@pytest.mark.parametrize("include_current", [True, False])
+def test_trailing_sums_over_two_horizons(rows, include_current):
     horizons = {"short": 5 * MINUTE, "long": 30 * MINUTE}
     sums = {name: (F.col("value"), horizon) for name, horizon in horizons.items()}
-    result = trailing_sums(rows, timeline(rows, "key"), sums)
+    result = trailing_sums(rows, timeline(rows, "key"), sums, include_current)
     assert result.columns == [*SCHEMA.names, *horizons]
+
+    def within(horizon):
+        return lambda age: 0 < age / horizon < 1 or (include_current and not age)
+
     for name, horizon in horizons.items():
-        expected = {r["id"]: sum(values_seen(r, lambda age: 0 <= age / horizon < 1)) for r in ROWS}
+        expected = {row["id"]: sum(values_seen(row, within(horizon))) for row in ROWS}
         assert column(result, "id", name) == expected
 
 

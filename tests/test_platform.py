@@ -49,8 +49,9 @@ def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_p
 
     history = [claim(f"c{n}", 0, 10.0 * n, label_should_decline=n // 20) for n in range(40)]
     topic = [message(number, "claims_raw", fields) for number, fields in enumerate(history)]
-    claims, events = deliver(tmp_path / "raw", MESSAGE, topic), deliver(tmp_path / "in", MESSAGE, [])
-    platform = Platform(spark, claims, ask(1), events, str(tmp_path / "root"), boosting=Boosting(2, 2))
+    claims = deliver(tmp_path / "claims", MESSAGE, topic)
+    events, root = deliver(tmp_path / "events", MESSAGE, []), str(tmp_path / "root")
+    platform = Platform(spark, claims, ask(1), events, root, boosting=Boosting(2, 2))
     platform.run_cycle(at(60))
     store = OnlineStore(spark, platform.path("store")).read()
     assert column(store, "entity_id", "claim_count_30m") == {"m1": 40, "p1": 40}
@@ -76,7 +77,8 @@ def test_options_are_converted():
     parse = cli.build_parser().parse_args
     scoring = parse(f"stream-scores {locations} --thresholds strict --every 90s".split())
     assert (scoring.thresholds, scoring.every) == (STRICT, timedelta(seconds=90))
-    nightly = parse("retrain-model --gold g --registry m --boosting 3,20 --at 2025-06-30T12:00".split())
+    settings = "--boosting 3,20 --at 2025-06-30T12:00"
+    nightly = parse(f"retrain-model --gold g --registry m {settings}".split())
     assert (nightly.boosting, nightly.at, nightly.min_auc) == (Boosting(3, 20), at(), None)
 
 
@@ -87,5 +89,6 @@ def test_a_job_from_the_command_line(spark, tmp_path, capsys):
 
 
 def test_a_query_from_the_command_line(spark, small_tables, tmp_path):
-    cli.main(["query", "--name=decision_rates", f"--data-dir={small_tables}", f"--output={tmp_path}"])
+    locations = [f"--data-dir={small_tables}", f"--output={tmp_path}"]
+    cli.main(["query", "--name=decision_rates", *locations])
     assert_same_rows(read_table(spark, tmp_path), defined_rows(small_tables, "decision_rates"))

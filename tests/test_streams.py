@@ -156,7 +156,8 @@ def test_event_loader(spark, paths, arriving, expected):
         wanted = [row for row in expected("event_loader_stream") if row["kind"] == kind.name]
         assert_same_rows(written, [{name: row[name] for name in written.columns} for row in wanted])
     bad = [row for row in expected("event_message_quarantine") if row["reason"] != "other_topic"]
-    assert column(tables.skipped.read(), "message_id", "reason") == column(bad, "message_id", "reason")
+    reported = column(tables.skipped.read(), "message_id", "reason")
+    assert reported == column(bad, "message_id", "reason")
 
 
 def test_line_loaders_share_a_folder(spark, paths, arriving, expected, awkward_tables):
@@ -226,13 +227,13 @@ def test_online_store(spark, paths, arriving, expected, awkward_tables):
 
 def test_log_and_messages_agree_across_a_failure_and_a_promotion(spark, paths, awkward_tables):
     source, output, checkpoint = paths
-    registry = ModelRegistry(spark, awkward_tables).copy_to(f"{output}-registry")
-    store = table_path(awkward_tables, "online_features")
+    store, models = table_path(awkward_tables, "online_features"), f"{output}-registry"
+    registry = ModelRegistry(spark, awkward_tables).copy_to(models)
 
     def score(request_id):
         request = {**claim("c", 0), "request_id": request_id, "received_ts": at()}
         deliver(source, REQUEST, [request])
-        finish(serving.stream_scores(spark, source, store, registry.folder.path, output, checkpoint))
+        finish(serving.stream_scores(spark, source, store, models, output, checkpoint))
 
     with failing_to_publish("decision_messages"):
         score(1)

@@ -39,7 +39,8 @@ def test_a_batch_is_appended_once_and_whole(spark, tmp_path, pairs):
         table.append(failing_midway(spark), "second")
     assert table.batches() == ["first"]
     table.append(pairs((2, 2)), "second")
-    assert content(table.read()) == content(read_table(spark, tmp_path / "table")) == [(1, 1), (2, 2)]
+    assert content(table.read()) == [(1, 1), (2, 2)]
+    assert content(read_table(spark, tmp_path / "table")) == [(1, 1), (2, 2)]
     assert table.note("first") == {"rows": 1}
 
 
