@@ -43,13 +43,15 @@ class Ordering:
     """Keys, a non-null sort expression, and the cuts of the hot keys.
 
     Cuts affect only the balance of work, never a result. An ordering that was sampled from one
-    DataFrame can therefore be used on others that are spread alike.
+    DataFrame can therefore be used on others that are spread alike. ``most_cuts`` is the largest
+    number of cuts in one key, and ``has_floods`` tells whether the ties on a cut outweigh a range.
     """
 
     keys: tuple[str, ...]
     order: Column
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_floods: bool = False
 
     @classmethod
     def sample(
@@ -73,12 +75,14 @@ class Ordering:
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(POSITION)))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys, F.lit(True).alias(HOT))
-            .agg(F.sort_array(F.collect_set(POSITION)).alias(_CUTS))
+            .agg(F.sort_array(F.collect_set(POSITION)).alias(_CUTS), F.count("*").alias("picks"))
             .toArrow()
         )
         if not cuts.num_rows:
             return cls(tuple(keys), order)
-        return cls(tuple(keys), order, spark.createDataFrame(cuts), max(map(len, cuts[_CUTS])))
+        distinct = [len(of_key) for of_key in cuts[_CUTS]]
+        table = spark.createDataFrame(cuts.drop_columns("picks"))
+        return cls(tuple(keys), order, table, max(distinct), distinct != cuts["picks"].to_pylist())
 
     @property
     def has_hot_keys(self) -> bool:
@@ -125,8 +129,8 @@ class Ordering:
         rows = rows.withColumn(RANGE, F.when(F.col(HOT), 2 * below + on_a_cut)).drop(_CUTS)
 
         # Unlike a random salt, the input partition is the same when a lost task runs again.
-        salt = F.when(is_on_cut(), F.spark_partition_id())
-        return rows.withColumn(LANE, F.xxhash64(*self.keys, RANGE, salt))
+        salt = [F.when(is_on_cut(), F.spark_partition_id())] if self.has_floods else []
+        return rows.withColumn(LANE, F.xxhash64(*self.keys, RANGE, *salt))
 
     def window(self, descending: bool = False) -> WindowSpec:
         """A window over one range of located rows, or over the whole of an uncut key."""

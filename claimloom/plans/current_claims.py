@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.plans.claims import parse_claims, with_event_time
-from claimloom.sources.tables import UpsertTable, read_table
+from claimloom.sources.tables import UpsertTable, read_spread
 
 # A claim's versions are ranked by these columns in turn.
 _VERSION_ORDER = (
@@ -35,8 +35,8 @@ def merge_current_claims(spark: SparkSession, bronze: str, messages: str, output
     """
     table = UpsertTable(spark, output, _merge_versions)
     if not table.exists():
-        table.upsert(_versions(read_table(spark, bronze), "kept"))
-    table.upsert(_versions(parse_claims(read_table(spark, messages)), "inserted"))
+        table.upsert(_versions(read_spread(spark, bronze), "kept"))
+    table.upsert(_versions(parse_claims(read_spread(spark, messages)), "inserted"))
     return table.read()
 
 

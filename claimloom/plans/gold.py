@@ -4,10 +4,11 @@ The batch backfill, the incremental merge and the gold stream share these defini
 ends at its claim, so no feature depends on anything that happened later.
 """
 
+import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import flag, or_zero
@@ -18,7 +19,9 @@ from claimloom.operators.trailing import trailing_sums
 from claimloom.plans.claims import parse_claims, timed, with_event_time
 from claimloom.schemas import GOLD, LONG, TEXT, record
 from claimloom.session import checkpointed
-from claimloom.sources.tables import VersionedTable, read_table
+from claimloom.sources.tables import VersionedTable, read_spread, read_table
+
+logger = logging.getLogger(__name__)
 
 HORIZON = 30 * MINUTE
 SHORT_HORIZONS = {"30m": HORIZON}
@@ -136,11 +139,11 @@ def backfill_gold(spark: SparkSession, bronze: str, gold: str) -> dict[str, int]
     """Rebuild the whole gold table from bronze, and count the rows written and left out."""
     claims, table = read_table(spark, bronze), gold_table(spark, gold)
     unmerged = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
-    counted = Observation()
-    rows = _stored(build_gold(claims).withColumns(unmerged))
-    table.replace(rows.observe(counted, F.count("*").alias("rows")))
-    written = counted.get.get("rows", 0)
-    return {"gold_rows": written, "rows_without_time": claims.count() - written}
+    table.replace(_stored(build_gold(claims).withColumns(unmerged)))
+    written = table.read().count()
+    counts = {"gold_rows": written, "rows_without_time": claims.count() - written}
+    logger.info("Backfilled %s: %s", gold, counts)
+    return counts
 
 
 def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
@@ -152,7 +155,7 @@ def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
     table = gold_table(spark, gold)
     stored = table.read()
     own_columns = [name for name in GOLD.names if name not in feature_names()]
-    claims = timed(prepared(parse_claims(read_table(spark, messages))))
+    claims = timed(prepared(parse_claims(read_spread(spark, messages))))
     offered = checkpointed(claims.select(*own_columns, "message_id"))
     merged_before = _on_days(stored, _days_reached(offered)).dropna(subset="message_id")
     new = checkpointed(offered.join(merged_before, "message_id", "left_anti"))

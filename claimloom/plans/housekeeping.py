@@ -7,20 +7,20 @@ from claimloom.functions.columns import first_that_applies, non_empty
 from claimloom.functions.time import EPOCH, utc_day
 from claimloom.plans.events import EVENT_ORDER, decode_events, encode_decisions, skipped_messages
 from claimloom.schemas import DECISION
-from claimloom.sources.tables import VersionedTable, read_table, save
+from claimloom.sources.tables import VersionedTable, read_spread, read_table, save
 from claimloom.sources.topics import DECISIONS_TOPIC, publish
 
 
 def quarantine_messages(spark: SparkSession, messages: str, quarantine: str) -> DataFrame:
     """Store every message that the event loader would skip, with its bytes and the reason."""
-    return save(skipped_messages(decode_events(read_table(spark, messages))), quarantine)
+    return save(skipped_messages(decode_events(read_spread(spark, messages))), quarantine)
 
 
 def republish_decisions(
     spark: SparkSession, log: str, destination: str, run_name: str, topic: str = DECISIONS_TOPIC
 ) -> None:
     """Refill the decision topic from the prediction log. A folder takes each run name once."""
-    messages = encode_decisions(read_table(spark, log), F.monotonically_increasing_id(), topic)
+    messages = encode_decisions(read_spread(spark, log), F.monotonically_increasing_id(), topic)
     publish(messages, destination, run_name)
 
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import evaluated_once, or_zero
+from claimloom.functions.columns import or_zero
 from claimloom.functions.time import MINUTE, micros, utc_day
 from claimloom.operators.ordering import Ordering
 from claimloom.operators.running import BEFORE, maximum, running
 from claimloom.plans.claims import timed, with_event_time
 from claimloom.schemas import BRONZE, CLAIM
-from claimloom.sources.tables import read_table, save
+from claimloom.sources.tables import read_spread, save
 
 # Each fault, and the column that is null in a row that has it.
 FAULTS = {
@@ -26,25 +26,31 @@ FAULTS = {
 ALLOWANCES_IN_MINUTES = (1, 5, 15, 60, 1440)
 
 
-def with_faults(bronze: DataFrame) -> DataFrame:
-    """Add ``faults``, the names of the row's faults; it is empty for a valid row."""
-    found = [F.when(F.col(column).isNull(), fault) for fault, column in FAULTS.items()]
-    faults = evaluated_once(F.array_compact(F.array(*found)))
-    return with_event_time(bronze).select(*BRONZE.names, faults.alias("faults"))
+def valid_claims(bronze: DataFrame) -> DataFrame:
+    """The bronze rows without any of the ``FAULTS``."""
+    return with_event_time(bronze).dropna(subset=list(FAULTS.values())).select(*BRONZE.names)
 
 
-def quality_report(checked: DataFrame) -> DataFrame:
-    """Faults, blank rows and repeats per arrival day, for rows from ``with_faults``.
+def faulty_claims(bronze: DataFrame) -> DataFrame:
+    """The other bronze rows, with the names of their ``faults``."""
+    found = [F.when(F.isnull(column), fault) for fault, column in FAULTS.items()]
+    faulty = with_event_time(bronze).where(F.coalesce(*found).isNotNull())
+    return faulty.select(*BRONZE.names, F.array_compact(F.array(*found)).alias("faults"))
+
+
+def quality_report(valid: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Faults, blank rows and repeats per arrival day.
 
     Of rows that are equal in all claim fields, the first to arrive is the original. The others
     count as repeats on their own days.
     """
-    blank = ~F.array_contains(F.array(*[F.col(name).isNotNull() for name in CLAIM.names]), True)
+    checked = valid.unionByName(faulty, allowMissingColumns=True)
+    blank = F.least(*map(F.isnull, CLAIM.names))
     day = utc_day("ingest_ts").alias("ingest_day")
     counts = checked.groupBy(day).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.array_contains("faults", fault)).alias(fault) for fault in FAULTS],
-        F.count_if(_is_valid()).alias("valid_rows"),
+        F.count_if(F.isnull("faults")).alias("valid_rows"),
         F.count_if(blank).alias("blank_rows"),
     )
     originals = (
@@ -61,10 +67,9 @@ def quality_report(checked: DataFrame) -> DataFrame:
 
 def validate_bronze(spark: SparkSession, bronze: str, valid: str, quarantine: str) -> DataFrame:
     """Write the valid bronze rows and the faulty ones to separate tables, and report on both."""
-    checked = with_faults(read_table(spark, bronze))
-    passed = save(checked.where(_is_valid()).drop("faults"), valid)
-    failed = save(checked.where(~_is_valid()), quarantine)
-    return quality_report(failed.unionByName(passed.withColumn("faults", F.array())))
+    claims = read_spread(spark, bronze)
+    passed, failed = save(valid_claims(claims), valid), save(faulty_claims(claims), quarantine)
+    return quality_report(passed, failed)
 
 
 def lateness_report(
@@ -95,7 +100,3 @@ def lateness_report(
         .select("ingest_day", F.inline("allowances"))
         .withColumn("late_share", F.col("late_rows") / F.col("row_count"))
     )
-
-
-def _is_valid() -> Column:
-    return F.size("faults") == 0

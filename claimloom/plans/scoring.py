@@ -20,7 +20,7 @@ from claimloom.plans.registry import MODEL_NAME, PRODUCTION, MissingModel, Model
 from claimloom.plans.store import OnlineStore
 from claimloom.plans.views import with_stored_features
 from claimloom.schemas import CLAIM_IDS, INFERENCE_LOG, INT, LONG, REQUEST, TEXT, record
-from claimloom.sources.tables import AppendTable, read_table, save
+from claimloom.sources.tables import AppendTable, read_spread, read_table, save
 from claimloom.sources.topics import publish
 
 logger = logging.getLogger(__name__)
@@ -107,19 +107,18 @@ class ScoringOutput:
         self.rejected = AppendTable(spark, f"{path}/rejected", record(REQUEST, reject_reason=TEXT))
         self.decisions = decisions or f"{path}/decision_messages"
 
-    def answer(self, requests: DataFrame, batch: str, decide_all: Callable[[], DataFrame]) -> None:
-        """Decide a named batch of requests and write all outputs, or finish an earlier attempt.
+    def write(self, requests: DataFrame, decided: DataFrame, batch: str) -> None:
+        """Write all outputs for a named batch of requests, or finish an earlier attempt.
 
         Messages are made from the written log. After a failure they therefore repeat what was
-        logged, even if the model or the store has changed since.
+        logged, even if the model or the store has changed since. A request's latency runs from
+        the start of the job that looks up and scores its batch.
         """
-        if not self.log.has(batch):
-            picked_up = time.time()
-            timing = {
-                "ts": floor_to("received_ts", MILLISECOND),
-                "latency_ms": _milliseconds_since(picked_up),
-            }
-            self.log.append(decide_all().withColumns(timing), batch)
+        timing = {
+            "ts": floor_to("received_ts", MILLISECOND),
+            "latency_ms": _milliseconds_since(time.time()),
+        }
+        self.log.append(decided.withColumns(timing), batch)
         self.rejected.append(rejected(requests), batch)
         publish(encode_decisions(self.log.read(batch), F.col("request_id")), self.decisions, batch)
 
@@ -152,14 +151,10 @@ def score_requests(
 
     Running again under the same ``run_name`` completes a stopped run and doubles nothing.
     """
-    pending = read_table(spark, requests)
-
-    def decide_all() -> DataFrame:
-        model = serving_model(ModelRegistry(spark, registry), model_name)
-        return model.decide(request_inputs(pending, OnlineStore(spark, store).read()), thresholds)
-
-    answers = ScoringOutput(spark, output, decisions)
-    answers.answer(pending, run_name, decide_all)
+    pending, answers = read_spread(spark, requests), ScoringOutput(spark, output, decisions)
+    inputs = request_inputs(pending, OnlineStore(spark, store).read())
+    model = serving_model(ModelRegistry(spark, registry), model_name)
+    answers.write(pending, model.decide(inputs, thresholds), run_name)
     return answers.log.read(run_name).select(*RESPONSE_COLUMNS)
 
 
@@ -173,7 +168,7 @@ def predict_gold(
 ) -> DataFrame:
     """Write the Production model's score, class and decision for every gold row."""
     model = production_model(ModelRegistry(spark, registry), model_name)
-    return save(_predictions(model.decide(read_table(spark, gold), thresholds)), output)
+    return save(_predictions(model.decide(read_spread(spark, gold), thresholds)), output)
 
 
 def predict_bronze(
@@ -210,7 +205,7 @@ def decide_messages(
     Each stage reads what the one before has written and replaces its own table, so the job can
     simply be run again after a stop.
     """
-    bronze = save(parse_claims(read_table(spark, messages)), f"{output}/bronze")
+    bronze = save(parse_claims(read_spread(spark, messages)), f"{output}/bronze")
     gold = save(build_gold(bronze, "message_id"), f"{output}/gold")
     model = serving_model(ModelRegistry(spark, registry), model_name)
     return save(model.decide(gold, thresholds), f"{output}/decisions")

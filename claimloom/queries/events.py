@@ -52,8 +52,8 @@ def event_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event messages that are left after dropping redeliveries from the stream."""
     work = scratch_folder(spark, "first-deliveries")
-    messages = Feed(load(spark, data_dir, "event_messages"), "msg_ts", f"{work}/topics")
-    for _ in replay([messages]):
+    messages = Feed(table_path(data_dir, "event_messages"), "msg_ts", f"{work}/topics")
+    for _ in replay(spark, [messages]):
         finish(events.drop_redeliveries(spark, messages.path, f"{work}/kept", f"{work}/checkpoint"))
     kept = events.first_deliveries(spark, f"{work}/kept").read()
     return kept.select("message_id", "topic", "msg_ts")

@@ -1,7 +1,5 @@
 """Queries that compute features from bronze."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans import behaviour, gold, reach, windows
@@ -13,8 +11,6 @@ from claimloom.sources.tables import load, read_table, table_path
 from claimloom.streaming.claims import read_windows, stream_gold, stream_windows, streamed_gold
 from claimloom.streaming.runner import finish
 
-logger = logging.getLogger(__name__)
-
 _CLAIM = ("claim_id", "member_id", "provider_id", "event_ts")
 _MEMBER_CLAIM = ("claim_id", "member_id", "event_ts")
 
@@ -22,8 +18,7 @@ _MEMBER_CLAIM = ("claim_id", "member_id", "event_ts")
 def gold_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, rebuilt from all of bronze."""
     output = scratch_folder(spark, "gold")
-    counts = gold.backfill_gold(spark, table_path(data_dir, "bronze_claims"), output)
-    logger.info("Gold backfill: %s", counts)
+    gold.backfill_gold(spark, table_path(data_dir, "bronze_claims"), output)
     return read_table(spark, output).select(*GOLD.names)
 
 
@@ -39,8 +34,8 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after bronze has been streamed in its order of arrival."""
     work = scratch_folder(spark, "gold-stream")
-    bronze = _bronze_feed(spark, data_dir, work)
-    for _ in replay([bronze]):
+    bronze = _bronze_feed(data_dir, work)
+    for _ in replay(spark, [bronze]):
         finish(stream_gold(spark, bronze.path, f"{work}/gold", f"{work}/checkpoint"))
     return streamed_gold(spark, f"{work}/gold").read()
 
@@ -126,13 +121,13 @@ def _claims(spark: SparkSession, data_dir: str, *known: str) -> DataFrame:
     return with_event_time(load(spark, data_dir, "bronze_claims").dropna(subset=list(known)))
 
 
-def _bronze_feed(spark: SparkSession, data_dir: str, work: str) -> Feed:
-    return Feed(load(spark, data_dir, "bronze_claims"), "ingest_ts", f"{work}/bronze")
+def _bronze_feed(data_dir: str, work: str) -> Feed:
+    return Feed(table_path(data_dir, "bronze_claims"), "ingest_ts", f"{work}/bronze")
 
 
 def _closed_windows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     work = scratch_folder(spark, f"{entity}-windows")
-    bronze = _bronze_feed(spark, data_dir, work)
-    for _ in replay([bronze]):
+    bronze = _bronze_feed(data_dir, work)
+    for _ in replay(spark, [bronze]):
         finish(stream_windows(spark, bronze.path, entity, f"{work}/windows", f"{work}/checkpoint"))
     return read_windows(spark, entity, f"{work}/windows")

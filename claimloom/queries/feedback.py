@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.plans import outcomes, performance, providers
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
-from claimloom.sources.tables import load
+from claimloom.sources.tables import load, table_path
 from claimloom.streaming.monitors import MATCHED_OUTCOME, match_outcomes
 from claimloom.streaming.runner import finish
 
@@ -23,10 +23,10 @@ def decision_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_outcome_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions with the outcomes that followed within an hour, matched as two streams."""
     work = scratch_folder(spark, "matches")
-    decisions, settled = _events(spark, data_dir)
-    feeds = [Feed(decisions, "ts", f"{work}/decisions"), Feed(settled, "ts", f"{work}/outcomes")]
+    tables = ("decision_events", "outcome_events")
+    feeds = [Feed(table_path(data_dir, name), "ts", f"{work}/{name}") for name in tables]
     sources = [feed.path for feed in feeds]
-    for _ in replay(feeds):
+    for _ in replay(spark, feeds):
         finish(match_outcomes(spark, *sources, f"{work}/matches", f"{work}/checkpoint"))
     return spark.read.schema(MATCHED_OUTCOME).parquet(f"{work}/matches")
 

@@ -93,8 +93,8 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute dashboard after the prediction log has been streamed."""
     work = scratch_folder(spark, "dashboard")
-    log = Feed(_log(spark, data_dir), "ts", f"{work}/log")
-    for _ in replay([log]):
+    log = Feed(table_path(data_dir, "inference_logs"), "ts", f"{work}/log")
+    for _ in replay(spark, [log]):
         finish(monitors.stream_dashboard(spark, log.path, f"{work}/figures", f"{work}/checkpoint"))
     return monitors.dashboard_table(spark, f"{work}/figures").read()
 
@@ -102,8 +102,8 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly drift of the scores in the decision topic, against the prediction log."""
     work, log = scratch_folder(spark, "score-drift"), table_path(data_dir, "inference_logs")
-    messages = Feed(load(spark, data_dir, "event_messages"), "msg_ts", f"{work}/topics")
-    for _ in replay([messages]):
+    messages = Feed(table_path(data_dir, "event_messages"), "msg_ts", f"{work}/topics")
+    for _ in replay(spark, [messages]):
         finish(monitors.stream_score_drift(spark, messages.path, log, work, f"{work}/checkpoint"))
     return monitors.drift_table(spark, work).read().drop("cdf_gap")
 

@@ -11,7 +11,7 @@ from claimloom.plans.training import RETRAIN_AT
 from claimloom.queries import AS_OF
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
-from claimloom.sources.tables import load, table_path
+from claimloom.sources.tables import table_path
 from claimloom.streaming.platform import Platform, due_times
 
 # The platform's three inputs, each with its column of arrival times.
@@ -28,7 +28,7 @@ def scheduled_platform_run(
     """
     work = scratch_folder(spark, "platform")
     feeds = [
-        Feed(load(spark, data_dir, name), arrival, f"{work}/inputs/{name}")
+        Feed(table_path(data_dir, name), arrival, f"{work}/inputs/{name}")
         for name, arrival in _INPUTS.items()
     ]
     platform = Platform(
@@ -42,6 +42,6 @@ def scheduled_platform_run(
     copy_registry(spark, data_dir, platform.path("registry"))
 
     ends = sorted({start + HOUR, *due_times(start, start + DAY, DAY, RETRAIN_AT), start + DAY})
-    for period in replay(feeds, ends[:-1]):
+    for period in replay(spark, feeds, ends[:-1]):
         platform.run_cycle(ends[period])
     return platform.cycles.read()

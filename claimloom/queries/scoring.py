@@ -8,7 +8,7 @@ from claimloom.plans.gold import build_gold
 from claimloom.plans.registry import MODEL_NAME, ModelRegistry
 from claimloom.schemas import DECISION
 from claimloom.session import scratch_folder
-from claimloom.sources.tables import load, table_path
+from claimloom.sources.tables import load, read_spread, table_path
 from claimloom.sources.topics import read_messages
 from claimloom.streaming.runner import finish
 from claimloom.streaming.serving import stream_scores
@@ -80,7 +80,7 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each input contributes to every score that the Production model does not approve."""
     model = ModelRegistry(spark, data_dir).production()
-    return evaluation.reasons(load(spark, data_dir, "gold_history"), model)
+    return evaluation.reasons(read_spread(spark, table_path(data_dir, "gold_history")), model)
 
 
 def _answer_as_stream(

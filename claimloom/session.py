@@ -29,7 +29,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings wherever none is made. No result depends on them."""
-    builder = SparkSession.builder.appName("claimloom").config(map=dict(settings or {}))
+    # Recording the Python call site of every expression slows down each micro-batch noticeably.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("claimloom").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:

@@ -29,6 +29,10 @@ class Folder:
         """Whether the location is a single file."""
         return self._file_system.isFile(self._hadoop_path)
 
+    def file_bytes(self) -> int:
+        """The size of the single file at this location; 0 if it is anything else."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen() if self.is_file() else 0
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():

@@ -10,39 +10,42 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import EPOCH, micros
 from claimloom.sources.files import Folder
+from claimloom.sources.tables import read_spread, read_table
 
 ROWS_PER_CORE_AND_PERIOD = 250_000
 MAX_PERIODS = 1_000
 _PERIOD = "period"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Feed:
-    """Stored rows, their column of arrival times, and the new folder in which they reappear."""
+    """A stored table, its column of arrival times, and the new folder where its rows reappear."""
 
-    rows: DataFrame
+    table: str
     arrival: str
     path: str
 
 
-def replay(feeds: Sequence[Feed], ends: Sequence[datetime] | None = None) -> Iterator[int]:
+def replay(
+    spark: SparkSession, feeds: Sequence[Feed], ends: Sequence[datetime] | None = None
+) -> Iterator[int]:
     """Release the rows up to each of ``ends``, then the rest, and yield each period's number.
 
     The caller lets its job catch up after each. By default the periods are of about equal size.
     """
-    ends = _period_ends(feeds[0]) if ends is None else ends
-    folders = [Folder(feed.rows.sparkSession, feed.path) for feed in feeds]
+    ends = _period_ends(spark, feeds) if ends is None else ends
+    folders = [Folder(spark, feed.path) for feed in feeds]
     limits = F.lit([micros(end - EPOCH) for end in ends]).cast("array<long>")
     for feed, folder in zip(feeds, folders):
         arrival = F.unix_micros(feed.arrival)
         period = F.size(F.filter(limits, lambda limit: limit < arrival))
-        waiting = (folder / "_waiting").path
-        feed.rows.withColumn(_PERIOD, period).write.parquet(waiting, partitionBy=_PERIOD)
+        rows = read_spread(spark, feed.table).withColumn(_PERIOD, period)
+        rows.write.parquet((folder / "_waiting").path, partitionBy=_PERIOD)
 
     for number in range(len(ends) + 1):
         name = f"{_PERIOD}={number}"
@@ -52,10 +55,12 @@ def replay(feeds: Sequence[Feed], ends: Sequence[datetime] | None = None) -> Ite
         yield number
 
 
-def _period_ends(feed: Feed) -> list[datetime]:
-    cores = feed.rows.sparkSession.sparkContext.defaultParallelism
-    wanted = math.ceil(feed.rows.count() / (cores * ROWS_PER_CORE_AND_PERIOD))
+def _period_ends(spark: SparkSession, feeds: Sequence[Feed]) -> list[datetime]:
+    """The earliest of the feeds' quantiles of arrival, so the last period has rows of each."""
+    arrivals = [read_table(spark, feed.table).select(F.unix_micros(feed.arrival)) for feed in feeds]
+    rows_per_period = spark.sparkContext.defaultParallelism * ROWS_PER_CORE_AND_PERIOD
+    wanted = math.ceil(sum(times.count() for times in arrivals) / rows_per_period)
     periods = min(max(wanted, 2), MAX_PERIODS)
-    arrivals = feed.rows.select(F.unix_micros(feed.arrival).alias("at"))
-    ends = arrivals.approxQuantile("at", [i / periods for i in range(1, periods)], 0.1 / periods)
-    return [EPOCH + timedelta(microseconds=int(end)) for end in sorted(set(ends))]
+    shares = [number / periods for number in range(1, periods)]
+    quantiles = [times.toDF("at").approxQuantile("at", shares, 0.1 / periods) for times in arrivals]
+    return sorted({EPOCH + timedelta(microseconds=min(ends)) for ends in zip(*quantiles)})

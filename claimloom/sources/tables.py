@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.session import scratch_folder
 from claimloom.sources.files import Folder
 
 _BATCH, _VERSION = "batch=", "version="
-_NOTE, _MANIFEST = "_note.json", "_manifest.json"
+_NOTE, _MANIFEST, _CHANGES = "_note.json", "_manifest.json", "_changes"
+_REWRITE_AT_SHARE = 0.25
+_MIN_BYTES_PER_TASK, _ROW_GROUP_BYTES = 2**19, 2**27
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +34,24 @@ def has_table(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a versioned table, or else plain Parquet."""
     table = VersionedTable(spark, path)
-    return table.read() if table.version() else spark.read.parquet(str(path))
+    version = table.version()
+    if not version:
+        return spark.read.parquet(str(path))
+    if (table.folder / f"{_CHANGES}/{version}").exists():
+        raise ValueError(f"{path} has unmerged changes; read it as the UpsertTable that it is")
+    return table.read(version)
+
+
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """``read_table`` for jobs that do costly work on each row before any shuffle."""
+    return _spread(read_table(spark, path), Folder(spark, path))
+
+
+def _spread(rows: DataFrame, location: Folder) -> DataFrame:
+    """Deal a lone file that has too few row groups to keep all cores busy out to them."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, location.file_bytes()
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +75,7 @@ def follow(
         return reader.parquet(location.path)
     # The file source takes a folder or a pattern, but no plain file name.
     parent, slash, name = location.path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _spread(reader.parquet(f"{parent}{slash}{{{name}}}"), location)
 
 
 def single_row(spark: SparkSession, schema: StructType, **values: Any) -> DataFrame:
@@ -196,12 +216,20 @@ def save(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
     return table.read()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a scratch table, which unlike a checkpoint can be read by column."""
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class UpsertTable:
     """A table with one row per key, where an upsert writes only the rows that it brings.
 
     ``merge`` reduces rows to one per key, whatever their order and however often one occurs;
     that makes an upsert safe to repeat. Changes wait beside the base table and are merged on
-    reading, until ``compact_after`` of them are folded into a new base.
+    reading. Every ``compact_after`` upserts they are merged with one another, and the base is
+    rewritten only when they have grown to a quarter of it.
     """
 
     def __init__(
@@ -211,6 +239,7 @@ class UpsertTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ) -> None:
+        self.spark = spark
         self.base = VersionedTable(spark, path)
         self.merge = merge
         self.compact_after = compact_after
@@ -221,25 +250,33 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table, creating it if need be."""
-        version = self.base.version()
+        version, merged = self.base.version(), self.merge(rows)
         if not version:
-            self.base.replace(self.merge(rows))
+            self.base.replace(merged)
             return
-        merged = self.merge(rows)
-        changes = self._changes(version, merged.schema)
+        changes = AppendTable(self.spark, self._changes(version).path, merged.schema)
         changes.append(merged, uuid.uuid4().hex)
-        if len(changes.batches()) >= self.compact_after:
+        if len(changes.batches()) < self.compact_after:
+            return
+        if changes.read().count() >= _REWRITE_AT_SHARE * self.base.read().count():
             self.base.replace(self.read())
+            return
+        with self._changes(version, ahead=1).drafted() as draft:
+            AppendTable(self.spark, draft.path, merged.schema).append(
+                self.merge(changes.read()), "earlier"
+            )
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The merged rows. ``narrow`` may pick whole keys first, so that only those are merged."""
         version = self.base.version()
         base = self.base.read(version)
-        changes = self._changes(version, base.schema)
+        changes = AppendTable(self.spark, self._changes(version).path, base.schema)
         if not changes.batches():
             return narrow(base)
         return self.merge(narrow(base.unionByName(changes.read())))
 
-    def _changes(self, version: int, schema: StructType) -> AppendTable:
-        folder = self.base.folder
-        return AppendTable(folder.spark, f"{folder.path}/_changes/{version}", schema)
+    def _changes(self, version: int, ahead: int = 0) -> Folder:
+        """The newest of the numbered folders of changes to a base, or one after it."""
+        folder = self.base.folder / f"{_CHANGES}/{version}"
+        newest = max((int(name) for name in folder.names() if name.isdigit()), default=0)
+        return folder / str(newest + ahead)

@@ -61,14 +61,15 @@ def stream_scores(
     answers = ScoringOutput(spark, output, decisions)
     online, models = OnlineStore(spark, store), ModelRegistry(spark, registry)
 
-    def decide_all(inputs: DataFrame) -> DataFrame:
-        if by_promotion_time:
-            return _decide_as_promoted(inputs, models, model_name, thresholds)
-        return serving_model(models, model_name).decide(inputs, thresholds)
-
     def answer(pending: DataFrame, batch: Batch) -> None:
-        with cached(request_inputs(pending, _store_rows_for(pending, online))) as inputs:
-            answers.answer(pending, batch.name, lambda: decide_all(inputs))
+        inputs = request_inputs(pending, _store_rows_for(pending, online))
+        if not by_promotion_time:
+            model = serving_model(models, model_name)
+            answers.write(pending, model.decide(inputs, thresholds), batch.name)
+            return
+        with cached(inputs):
+            decided = _decide_as_promoted(inputs, models, model_name, thresholds)
+            answers.write(pending, decided, batch.name)
 
     stream = follow(spark, requests, REQUEST, batch_bytes(spark))
     return for_each_batch(stream, answer, checkpoint, every)

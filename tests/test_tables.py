@@ -81,25 +81,32 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert target.read_json("writer.json") == "fast"
 
 
-def test_upserts_merge_alike_before_and_after_compaction(spark, tmp_path, pairs):
+@pytest.mark.parametrize("stored_keys, rewrites", [(1, 3), (100, 0)])
+def test_upserts_rewrite_the_base_only_for_many_changes(
+    spark, tmp_path, pairs, stored_keys, rewrites
+):
     def highest(rows):
         return greatest_per_key(rows, ["key"], ["value"])
 
-    table, expected = UpsertTable(spark, tmp_path, highest, compact_after=2), {}
-    for key, value in [(1, 5), (2, 1), (1, 3), (1, 3), (2, 8), (3, 0)]:
+    table = UpsertTable(spark, tmp_path, highest, compact_after=2)
+    expected = dict.fromkeys(range(stored_keys), 2)
+    table.upsert(pairs(*expected.items()))
+    for key, value in [(1, 5), (2, 1), (1, 3), (1, 3), (2, 8), (300, 0), (0, 9)]:
         table.upsert(pairs((key, value)))
         expected[key] = max(value, expected.get(key, value))
         assert content(table.read()) == sorted(expected.items())
-    assert table.base.version() == 3
+    assert table.base.version() == 1 + rewrites
+    with pytest.raises(ValueError, match="unmerged"):
+        read_table(spark, tmp_path)
 
 
 def test_a_replay_releases_every_row_in_order_and_ties_together(spark, tmp_path):
     schema = record(key=LONG, arrived=TIME)
-    rows = frame(spark, schema, [{"key": key, "arrived": at(key)} for key in (9, 1, 5, 5, 2)])
-    feed = Feed(rows, "arrived", str(tmp_path / "feed"))
+    rows = [{"key": key, "arrived": at(key)} for key in (9, 1, 5, 5, 2)]
+    feed = Feed(deliver(tmp_path / "table", schema, rows), "arrived", str(tmp_path / "feed"))
     seen = [
         sorted(row.key for row in spark.read.parquet(feed.path).collect())
-        for _ in replay([feed], [at(1), at(5), at(6)])
+        for _ in replay(spark, [feed], [at(1), at(5), at(6)])
     ]
     assert seen == [[1], [1, 2, 5, 5], [1, 2, 5, 5], [1, 2, 5, 5, 9]]
 
