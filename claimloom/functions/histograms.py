@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import add_up, flag
-
 # An empty bin counts as this share, which keeps the stability index finite.
 SMALLEST_SHARE = 1e-6
 
@@ -17,8 +15,16 @@ def score_bin(score: Column, bins: int) -> Column:
 
 
 def edge_bin(value: Column, edges: Sequence[float]) -> Column:
-    """How many edges lie strictly below the value; null for a null value."""
-    return F.when(value.isNotNull(), add_up([F.lit(0), *(flag(value > edge) for edge in edges)]))
+    """How many of the ascending edges lie strictly below the value; null for a null value."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        above = search(middle + 1, high)
+        return F.when(value > edges[middle], above).otherwise(search(low, middle))
+
+    return F.when(value.isNotNull(), search(0, len(edges)))
 
 
 def histogram(bin_number: Column, bins: int) -> Column:

@@ -19,6 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import evaluated_once
 from claimloom.operators.joins import attach_bounded
 
 POSITION, HOT, RANGE, LANE = "_position", "_hot", "_range", "_lane"
@@ -126,7 +127,9 @@ class Ordering:
             passed = F.get(_CUTS, below + (2**bit - 1)) < F.col(POSITION)
             rows = rows.withColumn(RANGE, F.when(passed, below + 2**bit).otherwise(below))
         on_a_cut = F.get(_CUTS, below).eqNullSafe(F.col(POSITION)).cast("int")
-        rows = rows.withColumn(RANGE, F.when(F.col(HOT), 2 * below + on_a_cut)).drop(_CUTS)
+        # Catalyst must not look into the search: inlined, it would triple in size with each step.
+        number = evaluated_once(F.when(F.col(HOT), 2 * below + on_a_cut))
+        rows = rows.withColumn(RANGE, number).drop(_CUTS)
 
         # Unlike a random salt, the input partition is the same when a lost task runs again.
         salt = [F.when(is_on_cut(), F.spark_partition_id())] if self.has_floods else []

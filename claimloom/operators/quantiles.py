@@ -1,14 +1,16 @@
-"""Exact order statistics of groups that are too large for one task."""
+"""Order statistics of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordering import Ordering
 from claimloom.operators.running import ALL, running, total
 from claimloom.session import checkpointed
 
+_CELLS_PER_E_FOLD = 2048
+
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per key and distinct ``value``, ready for the aggregates below.
@@ -39,3 +41,41 @@ def quantile(share: float) -> Column:
     lower, upper = value_at_rank(F.floor(position) + 1), value_at_rank(F.ceil(position) + 1)
     between = lower + F.max(position - F.floor(position)) * (upper - lower)
     return F.when(lower == upper, lower).otherwise(between)
+
+
+def as_long_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null values of numeric columns, as rows of ``(feature, number)``."""
+    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    return numbers.unpivot([], list(columns), "feature", "number").dropna()
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each column, the distinct values that divide it into ``parts`` equal parts."""
+    ranks = [F.ceil(F.col("value_count") * part / parts) for part in range(1, parts)]
+    edges = F.array_distinct(F.array(*map(value_at_rank, ranks)))
+    ranked = ranked_values(as_long_table(rows, columns), ["feature"], F.col("number"))
+    found = dict(ranked.groupBy("feature").agg(edges).collect())
+    return {name: found.get(name, []) for name in columns}
+
+
+def coarse_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each column with values, about its extremes and what divides it into ``parts``.
+
+    Values are counted on a fine logarithmic grid, whose size does not depend on the number of
+    rows. That takes one scan like a sketch, but always gives the same answer.
+    """
+    number = F.col("number")
+    cell = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _CELLS_PER_E_FOLD)
+    cells = (
+        as_long_table(rows, columns)
+        .groupBy("feature", cell)
+        .agg(F.count("*").alias("rows"), F.max(number).alias("top"))
+    )
+    column = Window.partitionBy("feature")
+    share = F.sum("rows").over(column.orderBy("top")) / F.sum("rows").over(column)
+    edges = (
+        cells.withColumn("part", F.floor(share * parts))
+        .groupBy("feature", "part")
+        .agg(F.min("top").alias("edge"))
+    )
+    return dict(edges.groupBy("feature").agg(F.sort_array(F.collect_list("edge"))).collect())

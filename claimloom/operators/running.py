@@ -92,12 +92,15 @@ def _within_range(name: str, column: Running, ordering: Ordering) -> Column:
 
 def _carried(name: str, column: Running, ordering: Ordering) -> Column:
     """What a range's rows cannot see in their own task. For rows on a cut, that is everything."""
-    direction = F.desc(RANGE) if column.frame.descending else F.asc(RANGE)
-    ranges = Window.partitionBy(*ordering.keys).orderBy(direction)
-    carried = column.aggregate(name).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+
+    def ranges_before(descending: bool) -> Column:
+        direction = F.desc(RANGE) if descending else F.asc(RANGE)
+        ranges = Window.partitionBy(*ordering.keys).orderBy(direction)
+        return column.aggregate(name).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+
+    carried = ranges_before(column.frame.descending)
     if column.frame.reach >= Window.currentRow:
         carried = column.combine(carried, F.when(is_on_cut(), F.col(name)))
     if column.frame == ALL:
-        later = column.aggregate(name).over(ranges.rowsBetween(1, Window.unboundedFollowing))
-        carried = column.combine(carried, later)
+        carried = column.combine(carried, ranges_before(descending=True))
     return carried

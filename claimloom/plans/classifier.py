@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.quantiles import coarse_quantiles
 from claimloom.operators.roc import auc_per_key, score_counts
 from claimloom.schemas import MODEL_INPUTS
 from claimloom.session import checkpointed
@@ -79,7 +80,7 @@ class Classifier:
 
         The trees only ever see which bin a value is in. So the rows are read just twice, to find
         the bins and to count the rows per combination of them. The hundreds of passes of boosting
-        then run over these weighted combinations, whose number levels off as the table grows.
+        then run over these weighted combinations, which grow more slowly than the table.
         """
         examples = rows.select(*inputs, "label").fillna(0, list(inputs))
         bins = _quantile_bins(examples, inputs)
@@ -88,7 +89,7 @@ class Classifier:
         )
         assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
         # Without their metadata the bins count as ordered numbers, not as categories.
-        vectors = assembler.transform(patterns).withMetadata("features", {})
+        vectors = assembler.transform(_in_even_tasks(patterns)).withMetadata("features", {})
         trees = GBTClassifier(
             maxDepth=boosting.max_depth,
             maxIter=boosting.max_iter,
@@ -96,7 +97,7 @@ class Classifier:
             weightCol="count",
             seed=SEED,
         )
-        return cls(PipelineModel([bins, assembler, trees.fit(_in_even_tasks(vectors))]))
+        return cls(PipelineModel([bins, assembler, trees.fit(vectors)]))
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -133,18 +134,20 @@ class Classifier:
 
 def _quantile_bins(examples: DataFrame, inputs: Sequence[str]) -> Bucketizer:
     """Bins of about equal size. The least value has its own, so a rare flag is not lost."""
-    quantiles = examples.approxQuantile(list(inputs), [i / BINS for i in range(BINS)], 0.001)
-    if not all(quantiles):
+    limits = coarse_quantiles(examples, inputs, BINS)
+    if not limits:
         raise NothingToLearn("There are no labelled rows to train on")
     splits = [
-        sorted({-math.inf, *(math.nextafter(value, math.inf) for value in values), math.inf})
-        for values in quantiles
+        sorted({-math.inf, *(math.nextafter(limit, math.inf) for limit in limits[name]), math.inf})
+        for name in inputs
     ]
     outputs = [f"{name}_bin" for name in inputs]
     return Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=outputs)
 
 
 def _in_even_tasks(rows: DataFrame) -> DataFrame:
+    """Lay rows out by their content alone, so that the same rows give the same model."""
     cores, row_count = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
     worthwhile = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    return rows.repartition(max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK)))
+    tasks = max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)

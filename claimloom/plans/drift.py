@@ -18,7 +18,7 @@ from claimloom.functions.histograms import (
 from claimloom.functions.risk import is_probability
 from claimloom.functions.sketches import merge_group, merged_quantiles, quantile_sketch
 from claimloom.functions.time import utc_day
-from claimloom.operators.quantiles import ranked_values, value_at_rank
+from claimloom.operators.quantiles import exact_quantiles
 from claimloom.schemas import MODEL_INPUTS
 
 SCORE_BINS = 20
@@ -67,10 +67,10 @@ def daily_feature_drift(
     gold: DataFrame, baseline_end: datetime, features: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
     """Per feature and day, how far its values have moved from those before ``baseline_end``."""
-    edges = quantile_edges(gold.where(F.col("event_ts") < F.lit(baseline_end)), features)
+    baseline = gold.where(F.col("event_ts") < F.lit(baseline_end))
     day = _day_after("event_ts", baseline_end)
     dated = gold.dropna(subset="event_ts").withColumn("event_day", day)
-    return binned_drift(dated, "event_day", edges)
+    return binned_drift(dated, "event_day", exact_quantiles(baseline, features, FEATURE_BINS))
 
 
 def served_input_drift(gold: DataFrame, served: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def served_input_drift(gold: DataFrame, served: DataFrame) -> DataFrame:
     trained = gold.select(*MODEL_INPUTS).fillna(0)
     scored = served.select(*MODEL_INPUTS, utc_day("received_ts").alias("request_day")).fillna(0)
     both = scored.unionByName(trained, allowMissingColumns=True)
-    return binned_drift(both, "request_day", quantile_edges(trained, MODEL_INPUTS))
+    return binned_drift(both, "request_day", exact_quantiles(trained, MODEL_INPUTS, FEATURE_BINS))
 
 
 def binned_drift(rows: DataFrame, period: str, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -133,19 +133,6 @@ def feature_profile(
     )
 
 
-def quantile_edges(
-    rows: DataFrame, features: Sequence[str], bins: int = FEATURE_BINS
-) -> dict[str, list[float]]:
-    """Each feature's distinct exact quantiles: fewer than ``bins`` numbers per feature."""
-    numbers = rows.select(*[F.col(name).cast("double") for name in features])
-    values = numbers.unpivot([], list(features), "feature", "number").dropna()
-    ranks = [F.ceil(F.col("value_count") * part / bins) for part in range(1, bins)]
-    edges = F.array_distinct(F.array(*map(value_at_rank, ranks)))
-    ranked = ranked_values(values, ["feature"], F.col("number"))
-    found = dict(ranked.groupBy("feature").agg(edges).collect())
-    return {name: found.get(name, []) for name in features}
-
-
 def _day_after(time: str, baseline_end: datetime) -> Column:
     """The day of a row, or null if it belongs to the baseline."""
     return F.when(F.col(time) >= F.lit(baseline_end), utc_day(time))

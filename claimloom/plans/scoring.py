@@ -20,7 +20,7 @@ from claimloom.plans.registry import MODEL_NAME, PRODUCTION, MissingModel, Model
 from claimloom.plans.store import OnlineStore
 from claimloom.plans.views import with_stored_features
 from claimloom.schemas import CLAIM_IDS, INFERENCE_LOG, INT, LONG, REQUEST, TEXT, record
-from claimloom.sources.tables import AppendTable, read_spread, read_table, save
+from claimloom.sources.tables import AppendTable, read_spread, read_table, save, table_path
 from claimloom.sources.topics import publish
 
 logger = logging.getLogger(__name__)
@@ -103,9 +103,10 @@ class ScoringOutput:
 
     def __init__(self, spark: SparkSession, path: str, decisions: str | None = None) -> None:
         logged = record(INFERENCE_LOG, request_id=LONG, version_no=INT)
-        self.log = AppendTable(spark, f"{path}/inference_log", logged, EVENT_ORDER)
-        self.rejected = AppendTable(spark, f"{path}/rejected", record(REQUEST, reject_reason=TEXT))
-        self.decisions = decisions or f"{path}/decision_messages"
+        self.log = AppendTable(spark, table_path(path, "inference_logs"), logged, EVENT_ORDER)
+        refused = record(REQUEST, reject_reason=TEXT)
+        self.rejected = AppendTable(spark, table_path(path, "rejected_requests"), refused)
+        self.decisions = decisions or table_path(path, "decision_messages")
 
     def write(self, requests: DataFrame, decided: DataFrame, batch: str) -> None:
         """Write all outputs for a named batch of requests, or finish an earlier attempt.

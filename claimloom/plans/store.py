@@ -12,7 +12,7 @@ from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.gold import between
 from claimloom.plans.views import ALL_VIEWS, MODEL_VIEWS, FeatureView
 from claimloom.schemas import DOUBLE, LONG, ONLINE_FEATURES, TEXT, record
-from claimloom.sources.tables import UpsertTable, VersionedTable, read_table
+from claimloom.sources.tables import UpsertTable, VersionedTable, read_table, table_path
 
 LOOKBACK = 2 * HOUR
 
@@ -70,6 +70,11 @@ class OnlineStore:
         return _served(narrow(read_table(self.spark, self.path)))
 
 
+def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the online store from a folder of tables."""
+    return OnlineStore(spark, table_path(data_dir, "online_features")).read()
+
+
 def seed_store(spark: SparkSession, features: str, store: str) -> None:
     """Start an online store from a table of feature values."""
     OnlineStore(spark, store).seed(OnlineStore(spark, features).read())

@@ -20,6 +20,8 @@ def window_values() -> dict[str, Column]:
 
 def window_features(entity: str, prefix: str = "") -> dict[str, Column]:
     """An entity's features from the summed ``window_values``, found under ``prefix``."""
+    if entity not in ENTITY_MEASURES:
+        raise ValueError(f"The entity must be one of {list(ENTITY_MEASURES)}, not {entity!r}")
     measures = {
         "claim_count": F.col(f"{prefix}claims"),
         "claim_amount_sum": F.col(f"{prefix}amount"),

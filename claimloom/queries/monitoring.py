@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans import drift, traffic
 from claimloom.plans.scoring import request_inputs
+from claimloom.plans.store import load_store
 from claimloom.queries import BASELINE_END
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
@@ -81,7 +82,7 @@ def feature_drift(
 def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the inputs that requests are scored on lie from those in gold."""
     requests = load(spark, data_dir, "score_requests")
-    served = request_inputs(requests, load(spark, data_dir, "online_features"))
+    served = request_inputs(requests, load_store(spark, data_dir))
     return drift.served_input_drift(load(spark, data_dir, "gold_history"), served)
 
 

@@ -1,6 +1,7 @@
 """The query that runs the whole platform over the unread messages and requests."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from claimloom.plans.registry import copy_registry
 from claimloom.plans.store import seed_store
 from claimloom.plans.training import RETRAIN_AT
 from claimloom.queries import AS_OF
-from claimloom.session import scratch_folder
+from claimloom.session import checkpointed, scratch_folder
 from claimloom.sources.replay import Feed, replay
 from claimloom.sources.tables import table_path
 from claimloom.streaming.platform import Platform, due_times
@@ -38,10 +39,12 @@ def scheduled_platform_run(
         earlier_bronze=table_path(data_dir, "bronze_claims"),
         earlier_gold=table_path(data_dir, "gold_history"),
     )
-    seed_store(spark, table_path(data_dir, "online_features"), platform.path("store"))
-    copy_registry(spark, data_dir, platform.path("registry"))
+    seed_store(spark, table_path(data_dir, "online_features"), platform.path("online_features"))
+    copy_registry(spark, data_dir, platform.root)
 
     ends = sorted({start + HOUR, *due_times(start, start + DAY, DAY, RETRAIN_AT), start + DAY})
+    statuses = []
     for period in replay(spark, feeds, ends[:-1]):
         platform.run_cycle(ends[period])
-    return platform.cycles.read()
+        statuses.append(checkpointed(platform.status()))
+    return reduce(DataFrame.unionByName, statuses)

@@ -6,6 +6,7 @@ from claimloom.plans import evaluation, scoring
 from claimloom.plans.events import published_decisions
 from claimloom.plans.gold import build_gold
 from claimloom.plans.registry import MODEL_NAME, ModelRegistry
+from claimloom.plans.store import load_store
 from claimloom.schemas import DECISION
 from claimloom.session import scratch_folder
 from claimloom.sources.tables import load, read_spread, table_path
@@ -72,7 +73,7 @@ def model_swap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which decisions would change if the newest version replaced the one in Production."""
     registry, requests = ModelRegistry(spark, data_dir), load(spark, data_dir, "score_requests")
-    inputs = scoring.request_inputs(requests, load(spark, data_dir, "online_features"))
+    inputs = scoring.request_inputs(requests, load_store(spark, data_dir))
     challenger = registry.ensemble(registry.highest(MODEL_NAME).run_id)
     return evaluation.decision_changes(inputs, registry.production(), challenger)
 

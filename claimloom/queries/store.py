@@ -43,7 +43,7 @@ def hourly_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the stored features that had not expired when it came."""
     requests = load(spark, data_dir, "score_requests")
-    found = views.with_fresh_features(requests, load(spark, data_dir, "online_features"))
+    found = views.with_fresh_features(requests, store.load_store(spark, data_dir))
     return found.select("request_id", "member_status", "provider_status", *feature_names())
 
 
@@ -64,12 +64,12 @@ def point_in_time_policy_features(spark: SparkSession, data_dir: str) -> DataFra
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of requests that find each feature in the store."""
     requests = load(spark, data_dir, "score_requests")
-    return store_health.coverage(requests, load(spark, data_dir, "online_features"))
+    return store_health.coverage(requests, store.load_store(spark, data_dir))
 
 
 def online_store_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per view, the keys that are fresh, expired, behind gold or absent."""
-    stored = load(spark, data_dir, "online_features")
+    stored = store.load_store(spark, data_dir)
     return store_health.freshness(stored, load(spark, data_dir, "gold_history"), now)
 
 

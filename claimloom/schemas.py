@@ -105,3 +105,18 @@ TREE_NODE = record(
 MODEL_TREE = record(
     tree_id=LONG, run_id=LONG, tree_no=INT, weight=DOUBLE, nodes=T.ArrayType(TREE_NODE)
 )
+
+# The tables that the named queries read. The jobs write theirs under the same names.
+TABLES = {
+    "claim_messages": MESSAGE,
+    "event_messages": MESSAGE,
+    "bronze_claims": BRONZE,
+    "gold_history": GOLD,
+    "online_features": ONLINE_FEATURES,
+    "score_requests": REQUEST,
+    "inference_logs": INFERENCE_LOG,
+    "decision_events": DECISION,
+    "outcome_events": OUTCOME,
+    "model_versions": MODEL_VERSION,
+    "model_trees": MODEL_TREE,
+}

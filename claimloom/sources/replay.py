@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.histograms import edge_bin
 from claimloom.functions.time import EPOCH, micros
 from claimloom.sources.files import Folder
 from claimloom.sources.tables import read_spread, read_table
@@ -40,10 +41,9 @@ def replay(
     """
     ends = _period_ends(spark, feeds) if ends is None else ends
     folders = [Folder(spark, feed.path) for feed in feeds]
-    limits = F.lit([micros(end - EPOCH) for end in ends]).cast("array<long>")
+    limits = [micros(end - EPOCH) for end in ends]
     for feed, folder in zip(feeds, folders):
-        arrival = F.unix_micros(feed.arrival)
-        period = F.size(F.filter(limits, lambda limit: limit < arrival))
+        period = edge_bin(F.unix_micros(feed.arrival), limits)
         rows = read_spread(spark, feed.table).withColumn(_PERIOD, period)
         rows.write.parquet((folder / "_waiting").path, partitionBy=_PERIOD)
 

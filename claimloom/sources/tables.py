@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.schemas import TABLES
 from claimloom.session import scratch_folder
 from claimloom.sources.files import Folder
 
@@ -55,8 +56,8 @@ def _spread(rows: DataFrame, location: Folder) -> DataFrame:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table from a folder of tables."""
-    return read_table(spark, table_path(data_dir, name))
+    """Read the declared columns of one of the ``schemas.TABLES`` from a folder of tables."""
+    return read_table(spark, table_path(data_dir, name)).select(*TABLES[name].names)
 
 
 def follow(
@@ -71,6 +72,8 @@ def follow(
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     location = Folder(spark, path)
+    if location.names(_VERSION):
+        raise ValueError(f"{path} is a versioned table; a stream would repeat it with each version")
     if not location.is_file():
         return reader.parquet(location.path)
     # The file source takes a folder or a pattern, but no plain file name.

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimloom.functions.time import MINUTE, floor_to, micros, period_number
 from claimloom.plans.events import (
@@ -22,7 +23,7 @@ from claimloom.plans.events import (
 from claimloom.plans.outcomes import identified
 from claimloom.schemas import LONG, MESSAGE, TEXT, TIME, record
 from claimloom.session import cached
-from claimloom.sources.tables import AppendTable, UpsertTable, read_table
+from claimloom.sources.tables import AppendTable, UpsertTable, read_table, table_path
 from claimloom.sources.topics import DECISIONS_TOPIC, OUTCOMES_TOPIC, subscribe
 from claimloom.streaming.runner import Batch, batch_bytes, for_each_batch
 from claimloom.streaming.settling import PENDING, SettlingTable
@@ -41,22 +42,24 @@ class TooManyBrokenLines(RuntimeError):
 
 
 class EventTables:
-    """The tables that the event loaders keep under one folder."""
+    """What the event loaders keep in a folder of tables."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.skipped = AppendTable(spark, f"{path}/skipped", record(MESSAGE, reason=TEXT))
+        self.skipped = self._table("skipped_messages", record(MESSAGE, reason=TEXT))
 
     def events(self, kind: EventKind) -> AppendTable:
         """Decisions or outcomes, each with the message that it came from, if any."""
         schema = record(kind.schema, message_id=LONG)
-        return AppendTable(self.spark, f"{self.path}/{kind.name}_events", schema, EVENT_ORDER)
+        return self._table(f"{kind.name}_events", schema, *EVENT_ORDER)
 
     def broken_lines(self, kind: EventKind) -> AppendTable:
         """How many lines each batch skipped, by minute of arrival."""
-        schema = record(minute=TIME, lines=LONG)
-        return AppendTable(self.spark, f"{self.path}/broken_{kind.name}_lines", schema)
+        return self._table(f"broken_{kind.name}_lines", record(minute=TIME, lines=LONG))
+
+    def _table(self, name: str, schema: StructType, *sort_by: str) -> AppendTable:
+        return AppendTable(self.spark, table_path(self.path, name), schema, sort_by)
 
 
 def load_events(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import DAY, EPOCH, HOUR, micros
@@ -17,9 +17,16 @@ from claimloom.plans.registry import MODEL_NAME, PRODUCTION, ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import LOOKBACK, OnlineStore
 from claimloom.plans.training import RETRAIN_AT, train_version
-from claimloom.schemas import BRONZE, DOUBLE, GOLD, INT, LONG, ONLINE_FEATURES, TIME, record
+from claimloom.schemas import BRONZE, DOUBLE, GOLD, INT, ONLINE_FEATURES, TIME, record
 from claimloom.session import side_by_side
-from claimloom.sources.tables import AppendTable, has_table, no_rows, read_table, single_row
+from claimloom.sources.tables import (
+    AppendTable,
+    has_table,
+    no_rows,
+    read_table,
+    single_row,
+    table_path,
+)
 from claimloom.streaming.claims import ingest_claims, stream_gold, streamed_gold
 from claimloom.streaming.events import EventTables, load_events
 from claimloom.streaming.runner import finish
@@ -27,7 +34,7 @@ from claimloom.streaming.serving import stream_scores
 
 logger = logging.getLogger(__name__)
 
-# What a cycle did and how long that took, and the state in which it left the platform.
+# What a cycle did and how long that took.
 CYCLE = record(
     cycle_ts=TIME,
     store_refreshes=INT,
@@ -37,13 +44,6 @@ CYCLE = record(
     loading_seconds=DOUBLE,
     refresh_seconds=DOUBLE,
     training_seconds=DOUBLE,
-    bronze_rows=LONG,
-    gold_rows=LONG,
-    predictions=LONG,
-    decision_rows=LONG,
-    outcome_rows=LONG,
-    production_version=INT,
-    latency_p95_ms=DOUBLE,
 )
 
 
@@ -51,8 +51,8 @@ CYCLE = record(
 class Platform:
     """Three inputs, the ``root`` of all tables and checkpoints, and any history from before.
 
-    ``root/store`` and ``root/registry`` may be filled beforehand. Otherwise scoring starts with
-    the fallback formula and no features.
+    The root is a folder of tables, so the named queries can report on it. Its online store and
+    registry may be filled beforehand; otherwise scoring starts with the fallback formula.
     """
 
     spark: SparkSession
@@ -66,7 +66,7 @@ class Platform:
 
     def path(self, name: str) -> str:
         """The location of one of the platform's tables."""
-        return f"{self.root}/{name}"
+        return table_path(self.root, name)
 
     @property
     def cycles(self) -> AppendTable:
@@ -83,7 +83,7 @@ class Platform:
         since = datetime.fromisoformat(self.cycles.note(done[-1])["now"]) if done else now - HOUR
         if now <= since:
             return
-        store = OnlineStore(self.spark, self.path("store"))
+        store = OnlineStore(self.spark, self.path("online_features"))
         if not store.table.exists():
             store.seed(no_rows(self.spark, ONLINE_FEATURES))
 
@@ -99,9 +99,31 @@ class Platform:
             training_seconds=partial(self._retrain, retrainings[0]) if retrainings else None,
         )
         work = {"cycle_ts": now, "store_refreshes": len(refreshes), "retrainings": len(retrainings)}
-        cycle = single_row(self.spark, CYCLE, **work, **seconds).withColumns(self._state())
+        cycle = single_row(self.spark, CYCLE, **work, **seconds)
         self.cycles.append(cycle, f"{micros(now - EPOCH):020d}", {"now": now.isoformat()})
 
+    def status(self) -> DataFrame:
+        """The last cycle, with the sizes of the tables, the model in Production and its latency."""
+        events = EventTables(self.spark, self.root)
+        log = ScoringOutput(self.spark, self.root).log.read()
+        tables = {
+            "bronze_rows": self.spark.read.schema(BRONZE).parquet(self.path("bronze_claims")),
+            "gold_rows": streamed_gold(self.spark, self.path("gold_history")).read(),
+            "store_rows": OnlineStore(self.spark, self.path("online_features")).read(),
+            "predictions": log,
+            "decision_rows": events.events(DECISIONS).read(),
+            "outcome_rows": events.events(OUTCOMES).read(),
+        }
+        versions = ModelRegistry(self.spark, self.root).versions()
+        serving = (F.col("model_name") == MODEL_NAME) & (F.col("stage") == PRODUCTION)
+        figures = {
+            **{name: table.agg(F.count("*")) for name, table in tables.items()},
+            "production_version": versions.where(serving).agg(F.max("version_no")),
+            "latency_avg_ms": log.agg(F.avg("latency_ms")),
+        }
+        last_cycle = self.cycles.read(self.cycles.batches()[-1])
+        return last_cycle.withColumns({name: value.scalar() for name, value in figures.items()})
+
     def _side_by_side(self, **jobs: Callable[[], None] | None) -> dict[str, float]:
         """Run the jobs that are given concurrently, and time each one."""
 
@@ -114,26 +136,25 @@ class Platform:
         return dict(zip(runs, side_by_side(self.spark, list(runs.values()))))
 
     def _build_features(self) -> None:
-        bronze, gold = self.path("bronze"), self.path("gold")
+        bronze, gold = self.path("bronze_claims"), self.path("gold_history")
         finish(ingest_claims(self.spark, self.claims, bronze, self._checkpoint("bronze")))
         finish(stream_gold(self.spark, bronze, gold, self._checkpoint("gold"), self.earlier_bronze))
 
     def _answer_requests(self) -> None:
-        store, registry, output = map(self.path, ("store", "registry", "scoring"))
-        checkpoint = self._checkpoint("scoring")
-        finish(stream_scores(self.spark, self.requests, store, registry, output, checkpoint))
-        published = ScoringOutput(self.spark, output).decisions
+        store, checkpoint = self.path("online_features"), self._checkpoint("scoring")
+        finish(stream_scores(self.spark, self.requests, store, self.root, self.root, checkpoint))
+        published = ScoringOutput(self.spark, self.root).decisions
         if has_table(self.spark, published):
             self._load_events(published, "own_decisions")
 
     def _load_events(self, source: str, name: str) -> None:
-        finish(load_events(self.spark, source, self.path("events"), self._checkpoint(name)))
+        finish(load_events(self.spark, source, self.root, self._checkpoint(name)))
 
     def _refresh(self, store: OnlineStore, due: Sequence[datetime]) -> None:
         store.refresh(self._gold(), due[-1], lookback=due[-1] - due[0] + LOOKBACK)
 
     def _retrain(self, due: datetime) -> None:
-        registry = ModelRegistry(self.spark, self.path("registry"))
+        registry = ModelRegistry(self.spark, self.root)
         known = self._gold().where(F.col("event_ts") < F.lit(due))
         try:
             train_version(known, registry, MODEL_NAME, self.boosting)
@@ -143,31 +164,13 @@ class Platform:
             registry.promote_highest(MODEL_NAME, due)
 
     def _gold(self) -> DataFrame:
-        gold = streamed_gold(self.spark, self.path("gold")).read()
+        gold = streamed_gold(self.spark, self.path("gold_history")).read()
         if self.earlier_gold:
             return gold.unionByName(read_table(self.spark, self.earlier_gold).select(*GOLD.names))
         return gold
 
-    def _state(self) -> dict[str, Column]:
-        events = EventTables(self.spark, self.path("events"))
-        log = ScoringOutput(self.spark, self.path("scoring")).log.read()
-        tables = {
-            "bronze_rows": self.spark.read.schema(BRONZE).parquet(self.path("bronze")),
-            "gold_rows": streamed_gold(self.spark, self.path("gold")).read(),
-            "predictions": log,
-            "decision_rows": events.events(DECISIONS).read(),
-            "outcome_rows": events.events(OUTCOMES).read(),
-        }
-        versions = ModelRegistry(self.spark, self.path("registry")).versions()
-        serving = (F.col("model_name") == MODEL_NAME) & (F.col("stage") == PRODUCTION)
-        return {
-            **{name: table.agg(F.count("*")).scalar() for name, table in tables.items()},
-            "production_version": versions.where(serving).agg(F.max("version_no")).scalar(),
-            "latency_p95_ms": log.agg(F.percentile_approx("latency_ms", 0.95)).scalar(),
-        }
-
     def _checkpoint(self, name: str) -> str:
-        return self.path(f"checkpoints/{name}")
+        return f"{self.root}/checkpoints/{name}"
 
 
 def due_times(

@@ -15,20 +15,6 @@ from claimloom import schemas
 from claimloom.functions.time import EPOCH
 from tests.helpers import arrow_table, at, message
 
-SCHEMAS = {
-    "bronze_claims": schemas.BRONZE,
-    "claim_messages": schemas.MESSAGE,
-    "event_messages": schemas.MESSAGE,
-    "gold_history": schemas.GOLD,
-    "online_features": schemas.ONLINE_FEATURES,
-    "score_requests": schemas.REQUEST,
-    "inference_logs": schemas.INFERENCE_LOG,
-    "decision_events": schemas.DECISION,
-    "outcome_events": schemas.OUTCOME,
-    "model_versions": schemas.MODEL_VERSION,
-    "model_trees": schemas.MODEL_TREE,
-}
-
 ODD_IDS = ["", " x", "X", "x", "\u00e9", "e\u0301", "\uff21", "\U0001f600", "long" * 90]
 CLAIMS = [f"c{number}" for number in range(70)] + ODD_IDS
 MEMBERS = ["hot"] * 12 + [f"m{number}" for number in range(12)] + ODD_IDS
@@ -263,7 +249,7 @@ class Awkward(random.Random):
 
 def write_awkward_tables(folder, seed=1):
     """Write all tables. They share the seed, so the log and the decisions mostly agree."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in schemas.TABLES.items():
         rows = getattr(Awkward(seed), name)()
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return str(folder)
@@ -271,7 +257,7 @@ def write_awkward_tables(folder, seed=1):
 
 def write_empty_tables(folder):
     """Write the models, and all other tables without rows."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in schemas.TABLES.items():
         rows = getattr(Awkward(1), name)() if name.startswith("model_") else []
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return str(folder)

@@ -92,6 +92,12 @@ def test_a_model_scores_alike_fitted_saved_and_as_stored_trees(spark, awkward_ta
         assert_same_rows(loaded.score(gold).select("claim_id", "risk_score"), expected)
 
 
+def test_the_same_rows_give_the_same_model_in_any_layout(spark, tables):
+    gold = labelled(load(spark, tables, "gold_history"))
+    one, other = (Classifier.fit(rows, QUICK) for rows in (gold, gold.repartition(7)))
+    assert_same_rows(one.score(gold), other.score(gold), tolerance=0)
+
+
 def test_a_rare_flag_can_be_learned(spark):
     rows = spark.range(2000).selectExpr("int(id >= 10) AS common", "int(id < 10) AS label")
     scored = Classifier.fit(rows, QUICK, ["common"]).score(rows)

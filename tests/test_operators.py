@@ -217,6 +217,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_groups(spark, tiny_r
     assert located.groupBy(LANE).count().agg(F.max("count")).first()[0] < 0.06 * 60_000
 
 
+def test_as_many_cuts_as_on_a_large_cluster(spark, tiny_ranges, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.ordering.RANGES_PER_PARTITION", 10_000)
+    rows = spark.range(60_000).selectExpr("'hot' AS key", "id", "timestamp_seconds(id) AS event_ts")
+    by_time = timeline(rows, "key")
+    assert by_time.most_cuts == 20_000
+    counted = trailing_sums(rows, by_time, {"in_window": (F.lit(1), MINUTE)})
+    assert counted.where("in_window = least(id + 1, 60)").count() == 60_000
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

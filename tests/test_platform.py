@@ -10,7 +10,8 @@ from claimloom.functions.risk import STRICT
 from claimloom.functions.time import DAY, HOUR
 from claimloom.plans.classifier import Boosting
 from claimloom.plans.scoring import ScoringOutput
-from claimloom.plans.store import OnlineStore
+from claimloom.plans.store import load_store
+from claimloom.queries.catalog import QUERIES
 from claimloom.queries.platform import scheduled_platform_run
 from claimloom.schemas import BRONZE, MESSAGE, REQUEST
 from claimloom.sources.tables import read_table
@@ -39,7 +40,7 @@ def test_a_day_of_the_platform_loses_and_doubles_nothing(spark, small_tables):
     assert last.predictions == len(defined_rows(small_tables, "score_requests_stream"))
     assert last.decision_rows == kinds.count("decision") + last.predictions
     assert last.outcome_rows == kinds.count("outcome")
-    assert last.latency_p95_ms > 0
+    assert last.latency_avg_ms > 0
 
 
 def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_path):
@@ -53,7 +54,7 @@ def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_p
     events, root = deliver(tmp_path / "events", MESSAGE, []), str(tmp_path / "root")
     platform = Platform(spark, claims, ask(1), events, root, boosting=Boosting(2, 2))
     platform.run_cycle(at(60))
-    store = OnlineStore(spark, platform.path("store")).read()
+    store = load_store(spark, root)
     assert column(store, "entity_id", "claim_count_30m") == {"m1": 40, "p1": 40}
 
     platform.run_cycle(at(hours=14))
@@ -61,9 +62,17 @@ def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_p
     ask(2)
     platform.run_cycle(at(1, hours=14))
     assert platform.cycles.read().count() == 3
-    log = ScoringOutput(spark, platform.path("scoring")).log.read()
+    log = ScoringOutput(spark, root).log.read()
     assert column(log, "request_id", "version_no") == {1: None, 2: 1}
 
+    # The reports work on the platform's own tables.
+    served = column(QUERIES["served_version_report"](spark, root), "model_uri", "predictions")
+    assert served == {"fallback": 1, "models:/claim-risk/Production": 1}
+    assert QUERIES["log_decision_reconciliation"](spark, root).isEmpty()
+    assert QUERIES["claim_funnel"](spark, root).first().claims == 40
+    keys = column(QUERIES["online_store_freshness"](spark, root), "feature_view", "stored_keys")
+    assert keys == {"member_features": 1, "provider_features": 1}
+
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_command_has_help(job, capsys):

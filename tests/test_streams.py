@@ -15,13 +15,12 @@ from claimloom.plans.registry import ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import OnlineStore, seed_store
 from claimloom.queries.definitions import fragment
-from claimloom.schemas import BRONZE, DECISION, MESSAGE, OUTCOME, REQUEST
+from claimloom.schemas import BRONZE, DECISION, MESSAGE, OUTCOME, REQUEST, TABLES
 from claimloom.sources.files import Folder
 from claimloom.sources.tables import table_path
 from claimloom.sources.topics import read_messages
 from claimloom.streaming import claims, events, monitors, serving
 from claimloom.streaming.runner import finish
-from tests.awkward import SCHEMAS
 from tests.helpers import (
     assert_same_rows,
     at,
@@ -49,7 +48,7 @@ def arriving(awkward_tables):
         rows = stored_rows(awkward_tables, name)[::-1]
         rows.sort(key=lambda row: row.get(order_by, 0))
         for start, end in pairwise(len(rows) * number // count for number in range(count + 1)):
-            yield deliver(folder, SCHEMAS[name], rows[start:end])
+            yield deliver(folder, TABLES[name], rows[start:end])
 
     return pieces
 

@@ -9,7 +9,14 @@ from claimloom.schemas import LONG, TIME, record
 from claimloom.session import scratch_folder, shared_folder
 from claimloom.sources.files import Folder
 from claimloom.sources.replay import Feed, replay
-from claimloom.sources.tables import AppendTable, UpsertTable, VersionedTable, read_table, save
+from claimloom.sources.tables import (
+    AppendTable,
+    UpsertTable,
+    VersionedTable,
+    follow,
+    read_table,
+    save,
+)
 from claimloom.sources.topics import from_kafka_records, to_kafka_records
 from tests.helpers import at, deliver, frame
 
@@ -72,6 +79,12 @@ def test_foreign_data_is_not_taken_over(spark, tmp_path, pairs):
     assert content(read_table(spark, tmp_path)) == [(1, 1)]
 
 
+def test_a_versioned_table_cannot_be_followed(spark, tmp_path, pairs):
+    save(pairs((1, 1)), tmp_path)
+    with pytest.raises(ValueError, match="versioned"):
+        follow(spark, tmp_path, PAIR)
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     target = Folder(spark, tmp_path / "result")
     with pytest.raises(FileExistsError), target.drafted() as slow:
