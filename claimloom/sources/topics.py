@@ -34,7 +34,13 @@ def subscribe(
     """
     if not str(source).startswith(_KAFKA):
         return follow(spark, source, MESSAGE, batch_bytes).where(F.col("topic").isin(*topics))
-    options = {**_brokers(source), "subscribe": ",".join(topics), "startingOffsets": start_at}
+    options = {
+        **_brokers(source),
+        "subscribe": ",".join(topics),
+        "startingOffsets": start_at,
+        # A topic with few partitions, or one busy partition, is still read by all cores.
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
     return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
 

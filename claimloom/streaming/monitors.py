@@ -115,7 +115,8 @@ def match_outcomes(
     """Pair each decision with every outcome of its claim that follows within an hour.
 
     A decision that finds none is appended with null outcome columns once both streams have moved
-    past its hour. The rows have the shape of ``MATCHED_OUTCOME``.
+    past its hour; after a restart, that is noticed when both have delivered a row again. The rows
+    have the shape of ``MATCHED_OUTCOME``.
     """
 
     def events(stream: DataFrame, time: str, periods_back: list[int]) -> DataFrame:
