@@ -43,7 +43,7 @@ def quantile(share: float) -> Column:
     return F.when(lower == upper, lower).otherwise(between)
 
 
-def as_long_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _as_long_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values of numeric columns, as rows of ``(feature, number)``."""
     numbers = rows.select(*[F.col(name).cast("double") for name in columns])
     return numbers.unpivot([], list(columns), "feature", "number").dropna()
@@ -53,7 +53,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict
     """For each column, the distinct values that divide it into ``parts`` equal parts."""
     ranks = [F.ceil(F.col("value_count") * part / parts) for part in range(1, parts)]
     edges = F.array_distinct(F.array(*map(value_at_rank, ranks)))
-    ranked = ranked_values(as_long_table(rows, columns), ["feature"], F.col("number"))
+    ranked = ranked_values(_as_long_table(rows, columns), ["feature"], F.col("number"))
     found = dict(ranked.groupBy("feature").agg(edges).collect())
     return {name: found.get(name, []) for name in columns}
 
@@ -67,7 +67,7 @@ def coarse_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dic
     number = F.col("number")
     cell = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _CELLS_PER_E_FOLD)
     cells = (
-        as_long_table(rows, columns)
+        _as_long_table(rows, columns)
         .groupBy("feature", cell)
         .agg(F.count("*").alias("rows"), F.max(number).alias("top"))
     )

@@ -76,28 +76,8 @@ class Classifier:
         boosting: Boosting = STANDARD_BOOSTING,
         inputs: Sequence[str] = MODEL_INPUTS,
     ) -> "Classifier":
-        """Learn ``label`` from the inputs, of which a null one counts as 0.
-
-        The trees only ever see which bin a value is in. So the rows are read just twice, to find
-        the bins and to count the rows per combination of them. The hundreds of passes of boosting
-        then run over these weighted combinations, which grow more slowly than the table.
-        """
-        examples = rows.select(*inputs, "label").fillna(0, list(inputs))
-        bins = _quantile_bins(examples, inputs)
-        patterns = checkpointed(
-            bins.transform(examples).groupBy(*bins.getOutputCols(), "label").count()
-        )
-        assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
-        # Without their metadata the bins count as ordered numbers, not as categories.
-        vectors = assembler.transform(_in_even_tasks(patterns)).withMetadata("features", {})
-        trees = GBTClassifier(
-            maxDepth=boosting.max_depth,
-            maxIter=boosting.max_iter,
-            maxBins=BINS + 1,
-            weightCol="count",
-            seed=SEED,
-        )
-        return cls(PipelineModel([bins, assembler, trees.fit(vectors)]))
+        """Learn ``label`` from the inputs, of which a null one counts as 0."""
+        return TrainingSet(rows, inputs).fit(boosting)
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -132,6 +112,36 @@ class Classifier:
         return self.auc_by_subset(rows.where(F.col("subset") == TEST))[TEST]
 
 
+class TrainingSet:
+    """Labelled rows, reduced to what the trees can tell apart.
+
+    The trees only ever see which bin a value is in. So the rows are read just twice, to find the
+    bins and to count the rows per combination of them. The hundreds of passes of boosting then run
+    over these weighted combinations, which grow more slowly than the table.
+    """
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> None:
+        examples = rows.select(*inputs, "label").fillna(0, list(inputs))
+        bins = _quantile_bins(examples, inputs)
+        counted = bins.transform(examples).groupBy(*bins.getOutputCols(), "label").count()
+        assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
+        vectors = assembler.transform(_in_even_tasks(checkpointed(counted)))
+        self._stages = [bins, assembler]
+        # Without their metadata the bins count as ordered numbers, not as categories.
+        self._vectors = vectors.withMetadata("features", {})
+
+    def fit(self, boosting: Boosting) -> Classifier:
+        """Fit one classifier; several settings can share the set."""
+        trees = GBTClassifier(
+            maxDepth=boosting.max_depth,
+            maxIter=boosting.max_iter,
+            maxBins=BINS + 1,
+            weightCol="count",
+            seed=SEED,
+        )
+        return Classifier(PipelineModel([*self._stages, trees.fit(self._vectors)]))
+
+
 def _quantile_bins(examples: DataFrame, inputs: Sequence[str]) -> Bucketizer:
     """Bins of about equal size. The least value has its own, so a rare flag is not lost."""
     limits = coarse_quantiles(examples, inputs, BINS)

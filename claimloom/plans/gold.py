@@ -6,14 +6,14 @@ ends at its claim, so no feature depends on anything that happened later.
 
 import logging
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import flag, or_zero
 from claimloom.functions.money import exact_parts, from_parts
-from claimloom.functions.time import DAY, MINUTE, utc_day
+from claimloom.functions.time import DAY, MINUTE, period_number, utc_day
 from claimloom.operators.ordering import Ordering, timeline
 from claimloom.operators.trailing import trailing_sums
 from claimloom.plans.claims import parse_claims, timed, with_event_time
@@ -47,6 +47,10 @@ def feature_names(horizons: Mapping[str, timedelta] = SHORT_HORIZONS) -> list[st
     ]
 
 
+# The gold columns that come from the claim itself.
+OWN_COLUMNS = tuple(name for name in GOLD.names if name not in feature_names())
+
+
 def with_row_features(claims: DataFrame) -> DataFrame:
     """Add the model inputs that depend on the claim alone, for training and scoring alike."""
     return claims.withColumns(
@@ -112,7 +116,7 @@ def with_trailing_features(
 
 
 def prepared(bronze: DataFrame) -> DataFrame:
-    """Add to bronze rows all the gold columns that need no other row."""
+    """Add to bronze rows the ``OWN_COLUMNS`` that they lack."""
     return with_row_features(with_event_time(bronze)).withColumn(
         "label", F.col("label_should_decline")
     )
@@ -154,21 +158,19 @@ def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
     """
     table = gold_table(spark, gold)
     stored = table.read()
-    own_columns = [name for name in GOLD.names if name not in feature_names()]
     claims = timed(prepared(parse_claims(read_spread(spark, messages))))
-    offered = checkpointed(claims.select(*own_columns, "message_id"))
-    merged_before = _on_days(stored, _days_reached(offered)).dropna(subset="message_id")
+    offered = checkpointed(claims.select(*OWN_COLUMNS, "message_id"))
+    merged_before = stored.where(_is_on(_days_reached(offered))).dropna(subset="message_id")
     new = checkpointed(offered.join(merged_before, "message_id", "left_anti"))
     days = _days_reached(new)
     if not days:
         return
 
     # The last half hour of the day before is read too, since it lies in the first windows.
-    context = _on_days(stored, days | {day - DAY for day in days if day > date.min}).where(
-        F.col("event_day").isin(days) | utc_day(F.col("event_ts") + F.lit(HORIZON)).isin(days)
-    )
+    eve = _is_on({day - 1 for day in days}) & _last_day_reached().isin(days)
     old_and_new = (
-        context.drop(*feature_names())
+        stored.where(_is_on(days) | eve)
+        .drop(*feature_names())
         .withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     )
@@ -178,18 +180,23 @@ def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
         .otherwise(F.col("merge_action"))
     )
     rebuilt = with_trailing_features(old_and_new, new=F.col("is_new"))
-    table.replace_partitions(_on_days(_stored(rebuilt.withColumn("merge_action", action)), days))
+    merged = _stored(rebuilt.withColumn("merge_action", action))
+    table.replace_partitions(merged.where(_is_on(days)))
 
 
 def _stored(gold: DataFrame) -> DataFrame:
     return gold.select(*GOLD.names, *_LINEAGE.names, utc_day("event_ts").alias("event_day"))
 
 
-def _days_reached(claims: DataFrame) -> set[date]:
-    """The days with a window that holds one of the claims; the calendar bounds their number."""
-    ends = F.array(utc_day("event_ts"), utc_day(F.col("event_ts") + F.lit(HORIZON)))
+def _days_reached(claims: DataFrame) -> set[int]:
+    """The numbers of the days with a window that holds a claim; the calendar bounds the set."""
+    ends = F.array(period_number("event_ts", DAY), _last_day_reached())
     return {row[0] for row in claims.select(F.explode(ends)).distinct().collect()}
 
 
-def _on_days(gold: DataFrame, days: set[date]) -> DataFrame:
-    return gold.where(F.col("event_day").isin(days))
+def _last_day_reached() -> Column:
+    return period_number(F.col("event_ts") + F.lit(HORIZON), DAY)
+
+
+def _is_on(days: set[int]) -> Column:
+    return F.unix_date("event_day").isin(days)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import flag, or_zero
+from claimloom.functions.columns import flag, named, or_zero
 from claimloom.functions.histograms import score_bin
 from claimloom.functions.risk import DECLINE, is_adverse, is_probability
 from claimloom.operators.isotonic import isotonic_rates
@@ -35,9 +35,8 @@ def model_summary(pairs: DataFrame) -> DataFrame:
         "caught": F.count_if(declined & is_adverse()),
     }
     score = F.when(is_probability() & settled, F.col("risk_score"))
-    per_score = [measure.alias(name) for name, measure in measures.items()]
     return auc_per_key(
-        score_counts(pairs, _MODEL, score, is_adverse(), *per_score),
+        score_counts(pairs, _MODEL, score, is_adverse(), *named(measures)),
         _MODEL,
         *[F.sum(name).alias(name) for name in ("claims", "pending", "adverse", "payout_sum")],
         F.try_divide(F.sum("caught"), F.sum("declined")).alias("decline_precision"),

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.columns import evaluated_once, first_that_applies
+from claimloom.functions.columns import evaluated_once, first_that_applies, named
 from claimloom.functions.time import MINUTE, interval, micros
 from claimloom.plans.claims import parse_claims
-from claimloom.plans.gold import HORIZON, feature_names, prepared, with_trailing_features
+from claimloom.plans.gold import HORIZON, OWN_COLUMNS, prepared, with_trailing_features
 from claimloom.plans.windows import WINDOWS, window_features, window_values
 from claimloom.schemas import BRONZE, GOLD
 from claimloom.session import cached
@@ -75,7 +75,6 @@ def stream_gold(
     carried along and recomputed, together with the 30 minutes of claims that its window needs.
     """
     table = streamed_gold(spark, gold)
-    own_columns = [name for name in GOLD.names if name not in feature_names()]
     event, on_time = F.unix_micros("event_ts"), F.col("arrival") == "on_time"
 
     def add_batch(rows: DataFrame, batch: Batch) -> None:
@@ -83,7 +82,7 @@ def stream_gold(
             return
         carried, note = table.carried_into(batch)
         settled_before = note.get("settled_before")
-        arrivals = with_arrival(rows, lateness, settled_before).select(*own_columns, "arrival")
+        arrivals = with_arrival(rows, lateness, settled_before).select(*OWN_COLUMNS, "arrival")
         with cached(arrivals):
             newest = F.max(F.when(on_time, event))
             frontier = F.greatest(newest - micros(lateness), F.lit(settled_before).cast("long"))
@@ -91,7 +90,7 @@ def stream_gold(
             logger.info("Gold batch %s: %s", batch.number, dict(zip(ARRIVALS, counts)))
             totals = {name: note.get(name, 0) + count for name, count in zip(ARRIVALS, counts)}
 
-            new = arrivals.where(on_time).select(*own_columns, F.lit(True).alias(PENDING))
+            new = arrivals.where(on_time).select(*OWN_COLUMNS, F.lit(True).alias(PENDING))
             claims = carried.select(*new.columns).unionByName(new)
             with cached(with_trailing_features(claims)) as featured:
                 table.commit(
@@ -143,7 +142,7 @@ def _windows(claims: DataFrame, entity: str) -> DataFrame:
             f"{entity}_id",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            *[value.alias(name) for name, value in window_features(entity).items()],
+            *named(window_features(entity)),
         )
     )
 

@@ -55,6 +55,7 @@ class SettlingTable:
 
     def read(self) -> DataFrame:
         """The settled rows, and the pending ones as they stand."""
+        # A batch that lands while the files are listed would show its rows as settled and pending.
         while True:
             batches, settled = self.settled.batches(), self.settled.read()
             if batches == self.settled.batches():

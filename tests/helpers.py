@@ -6,6 +6,7 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -106,6 +107,14 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
+def assert_sorted_within_files(table):
+    assert table.inputFiles()
+    for uri in table.inputFiles():
+        rows = pq.ParquetFile(urlparse(uri).path).read().to_pylist()
+        order = [(row["claim_id"], row["ts"]) for row in rows]
+        assert order == sorted(order)
+
+
 def pairwise_auc(scored):
     """The area under the ROC curve of ``(score, is_positive)`` pairs, by comparing all of them."""
     scored = list(scored)

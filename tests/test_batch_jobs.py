@@ -2,9 +2,7 @@
 
 import json
 from pathlib import Path
-from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 
 from claimloom.plans import gold, housekeeping, scoring, store
@@ -20,6 +18,7 @@ from claimloom.sources.tables import load, read_table, table_path
 from claimloom.sources.topics import read_messages
 from tests.helpers import (
     assert_same_rows,
+    assert_sorted_within_files,
     at,
     claim,
     column,
@@ -32,13 +31,6 @@ from tests.helpers import (
 )
 
 
-def assert_sorted_within_files(table):
-    for uri in table.inputFiles():
-        rows = pq.ParquetFile(urlparse(uri).path).read().to_pylist()
-        order = [(row["claim_id"], row["ts"]) for row in rows]
-        assert order == sorted(order)
-
-
 def test_gold_features_worked_by_hand(spark):
     claims = [
         claim("first", 0, 100.00, "m1", "p1"),
@@ -99,6 +91,15 @@ def test_a_merge_repairs_windows_across_midnight(spark, tmp_path):
     assert counts == {"two nights ago": 1, "last night": 2, "late": 1, "tonight": 2}
 
 
+def test_a_merge_takes_a_claim_dated_at_the_end_of_the_calendar(spark, tmp_path):
+    placeholder = [message(1, "claims_raw", claim("undated", 0, submit_ts="9999-12-31T23:59:59"))]
+    output = str(tmp_path / "gold")
+    gold.backfill_gold(spark, deliver(tmp_path / "bronze", BRONZE, [claim("a", 0)]), output)
+    gold.merge_into_gold(spark, deliver(tmp_path / "topic", MESSAGE, placeholder), output)
+    actions = column(read_table(spark, output).drop("event_ts"), "claim_id", "merge_action")
+    assert actions == {"a": None, "undated": "inserted"}
+
+
 def test_current_claims_do_not_depend_on_order_or_repeats(spark, awkward_tables, tmp_path):
     messages, bronze = stored_rows(awkward_tables, "claim_messages"), "bronze_claims"
     for number, part in enumerate([messages[1::2], messages[::2], messages]):

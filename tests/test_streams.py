@@ -23,6 +23,7 @@ from claimloom.streaming import claims, events, monitors, serving
 from claimloom.streaming.runner import finish
 from tests.helpers import (
     assert_same_rows,
+    assert_sorted_within_files,
     at,
     claim,
     column,
@@ -152,6 +153,7 @@ def test_event_loader(spark, paths, arriving, expected):
     tables = events.EventTables(spark, paths[1])
     for kind in (DECISIONS, OUTCOMES):
         written = tables.events(kind).read()
+        assert_sorted_within_files(written)
         wanted = [row for row in expected("event_loader_stream") if row["kind"] == kind.name]
         assert_same_rows(written, [{name: row[name] for name in written.columns} for row in wanted])
     bad = [row for row in expected("event_message_quarantine") if row["reason"] != "other_topic"]
@@ -167,6 +169,7 @@ def test_line_loaders_share_a_folder(spark, paths, arriving, expected, awkward_t
         finish(events.load_outcome_lines(spark, source, output, f"{checkpoint}/outcomes", stored))
     for kind in (DECISIONS, OUTCOMES):
         written = events.EventTables(spark, output).events(kind).read().drop("message_id")
+        assert_sorted_within_files(written)
         assert_same_rows(written, expected(f"{kind.name}_topic_load"))
 
 
