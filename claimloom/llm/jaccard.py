@@ -51,54 +51,65 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     Every row is kept. Rows with a repeated or null id are compared like all others; a component
     in which every id is null has a null ``component_id``.
     """
+    members, links = _components(docs, width, percent)
+    documents = with_details(
+        docs,
+        _text_key(),
+        members,
+        lambda text: {
+            "n_shingles": F.coalesce(text["size"], F.lit(0)),
+            "component_id": F.coalesce(text["component_id"], "doc_id"),
+        },
+    )
+    return NearDuplicates(documents, links)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """Keep every row without words, and of each component one row with its ``component_id``."""
+    members, _ = _components(docs, width, percent)
+    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("key"))
+    # Most texts occur once and lead their component, so only the others need to be looked up.
+    in_doubt = materialized(members.where(~F.col("leads") | (F.col("copies") > 1)))
+    first_copies = (
+        rows.join(in_doubt.where("leads"), "key")
+        .where(F.col("row")["doc_id"].eqNullSafe(F.col("component_id")))
+        .dropDuplicates(["key"])
+    )
+    kept = rows.join(in_doubt, "key", "left_anti").select("row").union(first_copies.select("row"))
+    return kept.select("row.*")
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _components(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct text with words, of which one in each component ``leads``; and links."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     prepare_workers(docs.sparkSession)
-    digest = F.unhex(F.sha2("text", 256))
     texts = materialized(
         docs.groupBy("text")
-        .agg(F.min("doc_id").alias("first_id"))
-        .withColumns({"key": digest, "size": shingle_count("text", width)})
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"key": _text_key(), "size": shingle_count("text", width)})
         .withColumn("node", F.monotonically_increasing_id())
     ).where(F.col("size") > 0)
     links, roots = _connect(_ordered_sets(texts, width, percent), percent)
 
-    members = texts.join(roots, "node", "left").select(
-        "key", "size", "first_id", F.coalesce("root", "node").alias("group")
-    )
-    least_ids = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    documents = with_details(
-        docs,
-        digest,
-        join_aggregate(members, least_ids, ["group"]).select("key", "size", "component_id"),
-        lambda text: {
-            "n_shingles": F.coalesce(text["size"], F.lit(0)),
-            "component_id": F.coalesce(text["component_id"], "doc_id"),
-        },
+    members = texts.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    precedence = F.struct(F.col("first_id").isNull(), "first_id", "key")
+    leaders = members.groupBy("group").agg(F.min(precedence).alias("leader"))
+    members = join_aggregate(members, leaders, ["group"]).select(
+        "key",
+        "size",
+        "copies",
+        F.col("leader.first_id").alias("component_id"),
+        (F.col("leader.key") == F.col("key")).alias("leads"),
     )
     for side, name in (("left", "doc_id"), ("right", "other_id")):
         ids = texts.select(F.col("node").alias(side), F.col("first_id").alias(name))
         links = links.join(ids, side)
-    return NearDuplicates(documents, links.select("doc_id", "other_id", "jaccard"))
-
-
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep one row of each component, that with the least id, and every row without words.
-
-    Of several rows with that id, the one with the least text stays. Rows without an id cannot be
-    told apart from their copies, and go.
-    """
-    whole = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("rest"))
-    marked = find_near_duplicates(whole, width, percent).documents
-    first = (
-        marked.where(F.col("doc_id") == F.col("component_id"))
-        .groupBy("doc_id")
-        .agg(F.min_by(F.struct("text", "rest"), F.coalesce("text", F.lit(""))).alias("row"))
-    )
-    row = F.col("row")
-    return first.select(
-        *((row if name == "text" else row["rest"])[name].alias(name) for name in docs.columns)
-    )
+    return members, links.select("doc_id", "other_id", "jaccard")
 
 
 def _ordered_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:

@@ -31,6 +31,35 @@ from claimloom.sources.tables import read_spread, read_table, table_path
 QUALITY_THRESHOLD = 0.3
 END_OF_DOCUMENT_ID = 2
 
+# What ``texts_without_boilerplate`` returns, stated for DuckDB.
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+WITH pages AS (
+    SELECT DISTINCT source, text, md5(text) AS page FROM documents WHERE text IS NOT NULL
+), split AS (
+    SELECT source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (SELECT source, page, string_split(text, chr(10)) AS parts FROM pages)
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM split
+), counted AS (
+    SELECT *,
+        count(DISTINCT page) OVER (PARTITION BY source, bare) AS line_pages,
+        count(DISTINCT page) OVER (PARTITION BY source) AS host_pages
+    FROM lines
+), cleaned AS (
+    SELECT source, page, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+        coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT is_dropped), '') AS text
+    FROM (
+        SELECT *, bare <> '' AND line_pages >= 5 AND line_pages / host_pages > 0.02 AS is_dropped
+        FROM counted
+    )
+    GROUP BY source, page
+)
+SELECT d.doc_id, d.source, coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped, 0) AS n_dropped,
+    c.text
+FROM documents d
+LEFT JOIN cleaned c ON c.source IS NOT DISTINCT FROM d.source AND c.page = md5(d.text)
+"""
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """Where a vocabulary is."""
