@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import or_zero
 from claimloom.functions.risk import logistic
+from claimloom.operators.tree_tables import LEAF, TreeTables
 
-LEAF = -1
-
-# A model becomes part of the query plan, so its size is checked before it is fetched.
-MAX_NODES = 60_000
+# A model of up to this many nodes becomes part of the query plan. A larger one is walked as arrays.
+MAX_PLAN_NODES = 20_000
 
 # Adds nothing, but a higher-order function keeps the projection out of whole-stage code
 # generation. There, all trees would share one method that is too large for the JIT compiler.
@@ -30,13 +29,13 @@ class TreeEnsemble:
     inputs: tuple[str, ...]
 
     @classmethod
-    def load(cls, trees: DataFrame, inputs: Sequence[str]) -> "TreeEnsemble | None":
+    def load(cls, trees: DataFrame, inputs: Sequence[str]) -> "Trees | None":
         """Fetch one model's rows of a tree table; None if there are none."""
         nodes = trees.agg(F.sum(F.size("nodes"))).first()[0]
         if not nodes:
             return None
-        if nodes > MAX_NODES:
-            raise ValueError(f"The model has {nodes} nodes; at most {MAX_NODES} can be served")
+        if nodes > MAX_PLAN_NODES:
+            return TreeTables(trees, inputs)
         fetched = trees.select("tree_no", "tree_id", "weight", "nodes").collect()
         return cls(tuple(sorted(fetched, key=lambda tree: tree[:2])), tuple(inputs))
 
@@ -74,6 +73,9 @@ class TreeEnsemble:
         return rows.withColumns({f"_x{i}": or_zero(name).cast("double") for i, name in numbered})
 
 
+Trees = TreeEnsemble | TreeTables
+
+
 def _branches(tree: Row, at_leaf: Callable[[Walk], str]) -> str:
     """A tree as nested SQL conditions, with ``at_leaf`` of each walk where that walk ends."""
 
