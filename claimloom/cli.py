@@ -67,6 +67,7 @@ JOBS = (
     experiments.tune_model,
     experiments.backtest_retraining,
     experiments.compare_feature_sets,
+    experiments.score_extended,
     scoring.split_requests,
     scoring.score_requests,
     serving.stream_scores,

@@ -1,25 +1,61 @@
 """Sums of money that are exact, so that running totals can be subtracted from one another."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import or_zero
+from claimloom.functions.columns import add_up, or_zero
 
 _LARGEST_PLAIN_AMOUNT = 1e9
 
+# Amounts from 2**59 up are whole numbers. They fall into bands of 32 binary orders of magnitude,
+# each of which fits a decimal once it is scaled down by a power of two.
+_OUTSIZED_BITS, _BAND_BITS = 59, 32
+_OUTSIZED = 2.0**_OUTSIZED_BITS
+
+
+def is_amount(amount: Column) -> Column:
+    """Whether a value is a finite number."""
+    return F.abs(amount) < float("inf")
+
+
+def outsized_bands(rows: DataFrame, name: str = "claim_amount") -> list[int]:
+    """The bands that a column's values need: 31 at most, and none for realistic amounts.
+
+    Parquet's statistics rule such values out, so usually no row has to be read.
+    """
+    amount = F.col(name)
+    outsized = rows.where((amount >= _OUTSIZED) | (amount <= -_OUTSIZED)).where(is_amount(amount))
+    return sorted(outsized.agg(F.collect_set(_band(amount))).first()[0])
+
 
-def exact_parts(amount: Column) -> tuple[Column, Column]:
-    """An amount as ``(cents, rest)``, of which at most one is non-null.
+def exact_parts(amount: Column, bands: Sequence[int] = ()) -> list[Column]:
+    """An amount as its cents, a rest and one part per band, of which at most one is non-null.
 
     Whole cents add up exactly in fast double arithmetic. The rare amount that is huge or has
-    finer digits takes the slower decimal ``rest``. NaN and magnitudes from 1e24 up are no
-    amounts, and give two nulls.
+    finer digits takes a slower decimal. NaN and infinities are no amounts, and give only nulls.
     """
-    cents = F.rint(amount * 100)
+    cents, is_outsized = F.rint(amount * 100), F.abs(amount) >= _OUTSIZED
     plain = (F.abs(amount) < _LARGEST_PLAIN_AMOUNT) & (cents / 100 == amount)
-    return F.when(plain, cents), F.when(~plain, amount.try_cast("decimal(34,10)"))
+    rest = F.when(~plain & ~is_outsized, amount.try_cast("decimal(28,10)"))
+    scaled = [
+        F.when(is_outsized & (_band(amount) == band), amount / _unit(band)).try_cast("decimal(28,0)")
+        for band in bands
+    ]
+    return [F.when(plain, cents), rest, *scaled]
+
+
+def from_parts(cents: Column, rest: Column, *scaled: Column, bands: Sequence[int] = ()) -> Column:
+    """The amount that sums of the parts stand for; 0 if all are null."""
+    outsized = [or_zero(part.cast("double")) * _unit(band) for part, band in zip(scaled, bands)]
+    return add_up([*reversed(outsized), or_zero(rest.cast("double")), or_zero(cents) / 100])
+
+
+def _band(amount: Column) -> Column:
+    bits = F.greatest(F.log2(F.abs(amount)) - _OUTSIZED_BITS, F.lit(0.0))
+    return (bits / _BAND_BITS).try_cast("int")
 
 
-def from_parts(cents: Column, rest: Column) -> Column:
-    """The amount that sums of the two parts stand for; 0 if both are null."""
-    return or_zero(cents) / 100 + or_zero(rest.cast("double"))
+def _unit(band: int) -> float:
+    return 2.0 ** (_BAND_BITS * band)

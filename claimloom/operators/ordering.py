@@ -147,9 +147,13 @@ def is_on_cut() -> Column:
     return F.coalesce(F.col(RANGE) % 2 == 1, F.lit(False))
 
 
+def time_order(time: str) -> Column:
+    """A time as a sort expression, in microseconds. Rows without a time come first."""
+    return F.coalesce(F.unix_micros(time), F.lit(_BEFORE_ALL_TIME))
+
+
 def timeline(
     rows: DataFrame, key: str, time: str = "event_ts", row_count: int | None = None
 ) -> Ordering:
-    """The ordering of each key's rows by time, in microseconds. Rows without a time come first."""
-    at = F.coalesce(F.unix_micros(time), F.lit(_BEFORE_ALL_TIME))
-    return Ordering.sample(rows, [key], at, row_count)
+    """The ordering of each key's rows by time."""
+    return Ordering.sample(rows, [key], time_order(time), row_count)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import attach_bounded
 from claimloom.operators.ordering import HOT, LOCATION_COLUMNS, RANGE, Ordering, is_on_cut
 
+_CARRIED = "_carried_"
+
 
 @dataclass(frozen=True)
 class Frame:
@@ -56,8 +58,13 @@ def running(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Running])
     return accumulate(ordering.locate(rows), ordering, columns).drop(*LOCATION_COLUMNS)
 
 
-def accumulate(located: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
-    """``running`` for rows that the ordering has located already."""
+def accumulate(
+    located: DataFrame,
+    ordering: Ordering,
+    columns: Mapping[str, Running],
+    carries: DataFrame | None = None,
+) -> DataFrame:
+    """``running`` for rows that are located already, and whose ``carry_table`` may be at hand."""
     values = located.withColumns({name: column.value for name, column in columns.items()})
     within_range = values.withColumns(
         {name: _within_range(name, column, ordering) for name, column in columns.items()}
@@ -65,23 +72,26 @@ def accumulate(located: DataFrame, ordering: Ordering, columns: Mapping[str, Run
     if not ordering.has_hot_keys:
         return within_range
 
-    carried = {name: f"_carried_{name}" for name in columns}
-    range_keys = [*ordering.keys, RANGE]
-    per_range = (
-        values.where(F.col(HOT))
-        .groupBy(*range_keys)
-        .agg(*[column.aggregate(name).alias(name) for name, column in columns.items()])
-        .withColumns(
-            {carried[name]: _carried(name, column, ordering) for name, column in columns.items()}
-        )
-        .drop(*columns)
-    )
+    carries = carry_table(located, ordering, columns) if carries is None else carries
     combined = {
-        name: column.combine(F.when(~is_on_cut(), F.col(name)), F.col(carried[name]))
+        name: column.combine(F.when(~is_on_cut(), F.col(name)), F.col(_CARRIED + name))
         for name, column in columns.items()
     }
-    attached = attach_bounded(within_range, per_range, range_keys)
-    return attached.withColumns(combined).drop(*carried.values())
+    attached = attach_bounded(within_range, carries, [*ordering.keys, RANGE])
+    return attached.withColumns(combined).drop(*(_CARRIED + name for name in columns))
+
+
+def carry_table(located: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
+    """One row for each range of a hot key, with what the other ranges add to its aggregates."""
+    carried = {_CARRIED + name: _carried(name, column, ordering) for name, column in columns.items()}
+    return (
+        located.where(F.col(HOT))
+        .withColumns({name: column.value for name, column in columns.items()})
+        .groupBy(*ordering.keys, RANGE)
+        .agg(*[column.aggregate(name).alias(name) for name, column in columns.items()])
+        .withColumns(carried)
+        .drop(*columns)
+    )
 
 
 def _within_range(name: str, column: Running, ordering: Ordering) -> Column:

@@ -11,19 +11,34 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import or_zero
+from claimloom.functions.columns import evaluated_once, flag, or_zero
 from claimloom.functions.time import micros, period_number
-from claimloom.operators.ordering import HOT, LOCATION_COLUMNS, Ordering
-from claimloom.operators.running import AFTER, BEFORE, UP_TO, Running, accumulate, running, total
+from claimloom.operators.ordering import HOT, LOCATION_COLUMNS, Ordering, time_order
+from claimloom.operators.running import (
+    AFTER,
+    ALL,
+    BEFORE,
+    UP_TO,
+    Running,
+    accumulate,
+    carry_table,
+    maximum,
+    minimum,
+    total,
+)
 
 _DELAY, _PERIOD, _ECHO = "_delay", "_period", "_echo"
+_KEY, _KEY_NUMBER = "_key", "_key_number"
+
+Sums = Mapping[str, tuple[Column, timedelta]]
 
 
 def trailing_sums(
     rows: DataFrame,
     timeline: Ordering,
-    sums: Mapping[str, tuple[Column, timedelta]],
+    sums: Sums,
     include_current: bool = True,
+    carries: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each name, the sum of a value over a horizon; 0 if the window has no value.
 
@@ -34,9 +49,58 @@ def trailing_sums(
     so its rows are repeated, negated, at the instant when they leave. The values should add up
     exactly, as counts and ``money.exact_parts`` do.
     """
+    located, timeline, totals = _changes(rows, timeline, sums, include_current)
+    expired = {
+        f"_expired_{name}": F.sum(name).over(
+            timeline.window().rangeBetween(Window.unboundedPreceding, -micros(horizon))
+        )
+        for name, (_, horizon) in sums.items()
+    }
+    in_window = {
+        name: or_zero(name) - or_zero(F.when(F.col(HOT).isNull(), F.col(gone)))
+        for name, gone in zip(sums, expired)
+    }
+    summed = accumulate(located.withColumns(expired), timeline, totals, carries)
+    originals = summed.where(F.col(_DELAY) == 0)
+    return originals.withColumns(in_window).drop(_DELAY, *expired, *LOCATION_COLUMNS)
+
+
+def trailing_sums_by_keys(
+    rows: DataFrame,
+    keys: Mapping[str, str],
+    sums: Sums,
+    include_current: bool = True,
+    time: str = "event_ts",
+) -> DataFrame:
+    """The rows that have a time, with ``PREFIX_NAME`` for each sum and each ``keys[PREFIX]``.
+
+    The keys share one sample and, if any is hot, one narrow pass for their carry tables. So
+    however many there are, the rows are read three times at most.
+    """
+
+    def stacked(table: DataFrame) -> DataFrame:
+        return table.select("*", F.posexplode(F.array(*keys.values())).alias(_KEY_NUMBER, _KEY))
+
+    timeline = Ordering.sample(stacked(rows), [_KEY_NUMBER, _KEY], time_order(time), rows.count())
+    rows, carries = rows.withColumn(time, evaluated_once(F.col(time))).dropna(subset=time), None
+    if timeline.has_hot_keys:
+        per_range = carry_table(*_changes(stacked(rows), timeline, sums, include_current))
+        carries = rows.sparkSession.createDataFrame(per_range.toArrow())
+    for number, (prefix, key) in enumerate(keys.items()):
+        keyed = rows.withColumnRenamed(key, _KEY).withColumn(_KEY_NUMBER, F.lit(number))
+        names = {_KEY: key, **{name: f"{prefix}_{name}" for name in sums}}
+        summed = trailing_sums(keyed, timeline, sums, include_current, carries)
+        rows = summed.drop(_KEY_NUMBER, *(f"{prefix}_{name}" for name in sums))
+        rows = rows.withColumnsRenamed(names)
+    return rows
+
+
+def _changes(
+    rows: DataFrame, timeline: Ordering, sums: Sums, include_current: bool
+) -> tuple[DataFrame, Ordering, dict[str, Running]]:
+    """Located rows with what each adds to or takes from the sums, their order, and the totals."""
     frame = UP_TO if include_current else BEFORE
-    spans = {name: micros(horizon) for name, (_, horizon) in sums.items()}
-    leaves_after = {name: span + frame.reach for name, span in spans.items()}
+    leaves_after = {name: micros(horizon) + frame.reach for name, (_, horizon) in sums.items()}
     if min(leaves_after.values()) <= 0:
         raise ValueError("A horizon is too short to hold any instant")
     if timeline.has_hot_keys:
@@ -52,19 +116,8 @@ def trailing_sums(
         name: F.when(delay == 0, value).when(delay == leaves_after[name], -value)
         for name, (value, _) in sums.items()
     }
-    expired = {
-        f"_expired_{name}": F.sum(name).over(
-            timeline.window().rangeBetween(Window.unboundedPreceding, -span)
-        )
-        for name, span in spans.items()
-    }
-    in_window = {
-        name: or_zero(name) - or_zero(F.when(F.col(HOT).isNull(), F.col(gone)))
-        for name, gone in zip(sums, expired)
-    }
-    located = timeline.locate(rows).withColumns(changes).withColumns(expired)
-    totals = accumulate(located, timeline, {name: total(F.col(name), frame) for name in sums})
-    return totals.where(delay == 0).withColumns(in_window).drop(_DELAY, *expired, *LOCATION_COLUMNS)
+    totals = {name: total(F.col(name), frame) for name in sums}
+    return timeline.locate(rows).withColumns(changes), timeline, totals
 
 
 def trailing_aggregates(
@@ -73,12 +126,15 @@ def trailing_aggregates(
     horizon: timedelta,
     columns: Mapping[str, Running],
     time: str = "event_ts",
+    **deviations: Column,
 ) -> DataFrame:
     """Add trailing aggregates that cannot be had by subtraction, such as minima and maxima.
 
     Time is divided into periods of one horizon. A window is the head of the row's own period and
     the tail of the one before, so each row is echoed into the next period, and every period is
     scanned once forwards for the heads and once backwards for the tails. Rows need a time.
+
+    Each further keyword adds the sample standard deviation of its value; null below two values.
     """
     echoed = rows.withColumn(_ECHO, F.explode(F.lit([0, 1]))).withColumn(
         _PERIOD, period_number(time, horizon) + F.col(_ECHO)
@@ -87,10 +143,40 @@ def trailing_aggregates(
     ordering = Ordering.sample(echoed, [key, _PERIOD], offset)
 
     own = F.col(_ECHO) == 0
-    heads, tails, whole = {}, {}, {}
+    anchors, partial, whole = {}, {}, {}
     for name, column in columns.items():
-        heads[name] = replace(column, value=F.when(own, column.value), frame=UP_TO)
-        tails[f"_tail_{name}"] = replace(column, value=F.when(~own, column.value), frame=AFTER)
-        whole[name] = column.combine(F.col(name), F.col(f"_tail_{name}"))
-    scanned = running(echoed, ordering, {**heads, **tails})
-    return scanned.where(own).withColumns(whole).drop(_ECHO, _PERIOD, *tails)
+        partial[f"_head_{name}"] = replace(column, value=F.when(own, column.value), frame=UP_TO)
+        partial[f"_tail_{name}"] = replace(column, value=F.when(~own, column.value), frame=AFTER)
+        whole[name] = column.combine(F.col(f"_head_{name}"), F.col(f"_tail_{name}"))
+    for name, value in deviations.items():
+        placed = F.when(value.isNotNull(), F.struct(offset, value.alias("value")))
+        halves = {f"_head_{name}": (own, UP_TO, minimum), f"_tail_{name}": (~own, AFTER, maximum)}
+        for half, (is_inside, frame, outermost) in halves.items():
+            anchors[f"{half}_anchor"] = outermost(F.when(is_inside, placed), ALL)
+            distance = F.when(is_inside, value - F.col(f"{half}_anchor.value"))
+            terms = {"count": flag(distance.isNotNull()), "sum": distance, "squares": distance**2}
+            partial |= {f"{half}_{kind}": total(term, frame) for kind, term in terms.items()}
+        whole[name] = _deviation(*halves)
+
+    located = ordering.locate(echoed)
+    anchored = accumulate(located, ordering, anchors) if anchors else located
+    scanned = accumulate(anchored, ordering, partial).where(own).withColumns(whole)
+    return scanned.drop(_ECHO, _PERIOD, *LOCATION_COLUMNS, *anchors, *partial)
+
+
+def _deviation(head: str, tail: str) -> Column:
+    """Merge the count, mean and squared deviations of a window's halves, as Chan et al. do.
+
+    A half is measured from a value that every such half of its period contains: the first for
+    heads, the last for tails. So no large and nearly equal sums cancel, whatever the magnitude.
+    """
+
+    def moments(half: str) -> tuple[Column, Column, Column]:
+        mean = F.try_divide(f"{half}_sum", f"{half}_count")
+        squares = F.col(f"{half}_squares") - mean * F.col(f"{half}_sum")
+        return or_zero(f"{half}_count").cast("double"), mean, or_zero(squares)
+
+    (n, head_mean, head_squares), (m, tail_mean, tail_squares) = moments(head), moments(tail)
+    gap = F.col(f"{head}_anchor.value") - F.col(f"{tail}_anchor.value") + (head_mean - tail_mean)
+    squares = head_squares + tail_squares + or_zero(F.try_divide(gap**2 * n * m, n + m))
+    return F.when(n + m >= 2, F.sqrt(F.greatest(squares, F.lit(0.0)) / (n + m - 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import evaluated_once
 from claimloom.functions.risk import SERVING, Thresholds, decide
 from claimloom.operators.roc import auc_per_key, score_counts
-from claimloom.operators.trees import TreeEnsemble
+from claimloom.operators.trees import Trees
 from claimloom.plans.classifier import labelled
 from claimloom.plans.registry import PRODUCTION, ModelRegistry
 from claimloom.schemas import DOUBLE, INT, LONG, record
@@ -18,7 +18,7 @@ from claimloom.sources.tables import no_rows, read_table
 # Scores are kept this far from 0 and 1, so that one confident mistake has a finite loss.
 _SCORE_MARGIN = 1e-15
 
-# Each version adds its trees to the query plan, so many versions are scored in several jobs.
+# Each version adds its trees to the query plan, so one scan of gold serves only so many.
 VERSIONS_PER_JOB = 8
 
 
@@ -29,9 +29,12 @@ def evaluate_versions(gold: DataFrame, registry: ModelRegistry, versions: DataFr
 
     def count_scores(first: int) -> DataFrame:
         scores = no_rows(gold.sparkSession, record(run_id=LONG, risk_score=DOUBLE, label=INT))
-        for run_id in runs[first : first + VERSIONS_PER_JOB]:
-            scored = registry.ensemble(run_id).score(labelled(gold))
-            scores = scores.union(scored.select(F.lit(run_id), "risk_score", "label"))
+        scored, names = labelled(gold), list(map(str, runs[first : first + VERSIONS_PER_JOB]))
+        for name in names:
+            scored = registry.ensemble(int(name)).score(scored, name)
+        if names:
+            stacked = scored.unpivot("label", names, "run_id", "risk_score")
+            scores = stacked.withColumn("run_id", F.col("run_id").cast("long"))
         return score_counts(scores, ["run_id"], F.col("risk_score"), F.col("label") == 1)
 
     counts = reduce(DataFrame.union, map(count_scores, range(0, len(runs) or 1, VERSIONS_PER_JOB)))
@@ -79,8 +82,8 @@ def promote_if_better(spark: SparkSession, gold: str, registry: str) -> DataFram
 
 def decision_changes(
     inputs: DataFrame,
-    champion: TreeEnsemble,
-    challenger: TreeEnsemble,
+    champion: Trees,
+    challenger: Trees,
     thresholds: Thresholds = SERVING,
 ) -> DataFrame:
     """Requests and their amounts by the decisions that two models would make on them."""
@@ -96,7 +99,7 @@ def decision_changes(
     )
 
 
-def reasons(gold: DataFrame, model: TreeEnsemble, thresholds: Thresholds = SERVING) -> DataFrame:
+def reasons(gold: DataFrame, model: Trees, thresholds: Thresholds = SERVING) -> DataFrame:
     """For every claim that is not approved, each input's ``contribution`` to the log-odds."""
     scored = model.score(gold).withColumn("risk_score", evaluated_once(F.col("risk_score")))
     explained = model.explain(scored.where(F.col("risk_score") >= thresholds.review))

@@ -5,21 +5,23 @@ ends at its claim, so no feature depends on anything that happened later.
 """
 
 import logging
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from claimloom.functions.columns import flag, or_zero
-from claimloom.functions.money import exact_parts, from_parts
-from claimloom.functions.time import DAY, MINUTE, period_number, utc_day
-from claimloom.operators.ordering import Ordering, timeline
-from claimloom.operators.trailing import trailing_sums
-from claimloom.plans.claims import parse_claims, timed, with_event_time
+from claimloom.functions.columns import evaluated_once, first_that_applies, flag, or_zero
+from claimloom.functions.money import exact_parts, from_parts, is_amount, outsized_bands
+from claimloom.functions.time import DAY, EPOCH, MINUTE, micros, period_number, utc_day
+from claimloom.operators.trailing import trailing_sums_by_keys
+from claimloom.plans.claims import parse_claims, with_event_time
 from claimloom.schemas import GOLD, LONG, TEXT, record
 from claimloom.session import checkpointed
-from claimloom.sources.tables import VersionedTable, read_spread, read_table
+from claimloom.sources.files import Folder
+from claimloom.sources.tables import Partitions, RewritableTable, read_spread, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,8 +35,13 @@ ENTITY_MEASURES = {
     "provider": ("claim_count", "claim_amount_avg"),
 }
 
-# Stored with each gold row: the message that a merge made it from, and what a merge last did to it.
-_LINEAGE = record(message_id=LONG, merge_action=TEXT)
+# How a claim's arrival relates to its own time. The gold stream takes only the last kind.
+ARRIVALS = ("without_time", "future_dated", "late", "on_time")
+
+# Stored with each gold row: the job that loaded it, the message that a merge made it from, and
+# what a merge last did to it.
+_LINEAGE = record(loaded_by=TEXT, message_id=LONG, merge_action=TEXT)
+_STORED = record(GOLD, **{f.name: f.dataType for f in _LINEAGE}, event_day=DateType())
 
 
 def feature_names(horizons: Mapping[str, timedelta] = SHORT_HORIZONS) -> list[str]:
@@ -64,35 +71,38 @@ def with_row_features(claims: DataFrame) -> DataFrame:
 
 def with_activity(
     claims: DataFrame,
-    entity: str,
-    by_entity: Ordering,
+    entities: Sequence[str],
     horizons: Mapping[str, timedelta] = SHORT_HORIZONS,
     include_current: bool = True,
     **also_count: Column,
 ) -> DataFrame:
-    """Add one entity's trailing claim count, amount sum and mean; all are 0 for a null id.
+    """The claims that have an ``event_ts``, with each entity's trailing count, amount sum and mean.
 
-    Each further keyword adds a trailing count of the claims that meet its condition.
+    All are 0 for a null id. Each further keyword adds a trailing count of the claims that meet its
+    condition.
     """
-    cents, rest = exact_parts(F.col("claim_amount"))
-    parts = {"cents": cents, "rest": rest, "amounts": flag(cents.isNotNull() | rest.isNotNull())}
+    amount, bands = F.col("claim_amount"), outsized_bands(claims)
+    parts = {f"part{number}": part for number, part in enumerate(exact_parts(amount, bands))}
     counts = {"claim_count": F.lit(1), **{name: flag(test) for name, test in also_count.items()}}
-    known = F.col(f"{entity}_id").isNotNull()
     sums = {
-        f"{entity}_{name}_{suffix}": (F.when(known, value), horizon)
+        f"{name}_{suffix}": (value, horizon)
         for suffix, horizon in horizons.items()
-        for name, value in {**counts, **parts}.items()
+        for name, value in {**counts, **parts, "amounts": flag(is_amount(amount))}.items()
     }
-    claims = trailing_sums(claims, by_entity, sums, include_current)
-    for suffix in horizons:
-        summed = {name: f"{entity}_{name}_{suffix}" for name in parts}
-        amount = from_parts(F.col(summed["cents"]), F.col(summed["rest"]))
-        features = {
-            f"{entity}_claim_amount_sum_{suffix}": amount,
-            f"{entity}_claim_amount_avg_{suffix}": or_zero(F.try_divide(amount, summed["amounts"])),
-        }
-        claims = claims.withColumns(features).drop(*summed.values())
-    return claims
+    keys = {entity: f"{entity}_id" for entity in entities}
+    features, spent = {}, []
+    for entity in entities:
+        for suffix in horizons:
+            *summed, amounts = (f"{entity}_{name}_{suffix}" for name in (*parts, "amounts"))
+            total = from_parts(*map(F.col, summed), bands=bands)
+            measures = {name: F.col(f"{entity}_{name}_{suffix}") for name in counts}
+            measures.update(claim_amount_sum=total, claim_amount_avg=F.try_divide(total, amounts))
+            for name, value in measures.items():
+                is_known = F.col(keys[entity]).isNotNull()
+                features[f"{entity}_{name}_{suffix}"] = or_zero(F.when(is_known, value))
+            spent += [*summed, amounts]
+    totals = trailing_sums_by_keys(claims, keys, sums, include_current)
+    return totals.withColumns(features).drop(*spent)
 
 
 def with_trailing_features(
@@ -105,14 +115,7 @@ def with_trailing_features(
 
     Without ``include_current`` a claim sees only earlier ones, as a request does in the store.
     """
-    row_count = claims.count()
-    featured = claims
-    for entity in ENTITY_MEASURES:
-        by_entity = timeline(claims, f"{entity}_id", row_count=row_count)
-        featured = with_activity(
-            featured, entity, by_entity, horizons, include_current, **also_count
-        )
-    return featured.dropna(subset="event_ts")
+    return with_activity(claims, list(ENTITY_MEASURES), horizons, include_current, **also_count)
 
 
 def prepared(bronze: DataFrame) -> DataFrame:
@@ -122,14 +125,49 @@ def prepared(bronze: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival(bronze: DataFrame, lateness: timedelta) -> DataFrame:
+    """Prepare claims and add ``arrival``, one of ``ARRIVALS``.
+
+    A claim is judged by its own arrival time, so the verdict does not depend on the batch that it
+    falls in, and one claim dated in the future cannot make the others late.
+    """
+    event, arrived = F.unix_micros("event_ts"), F.unix_micros("ingest_ts")
+    tests = [event.isNull(), event > arrived, event < arrived - micros(lateness), F.lit(True)]
+    claims = prepared(bronze).withColumn("event_ts", evaluated_once(F.col("event_ts")))
+    return claims.withColumn("arrival", first_that_applies(dict(zip(ARRIVALS, tests))))
+
+
 def build_gold(bronze: DataFrame, *also_keep: str) -> DataFrame:
     """One gold row per bronze row with a readable time."""
     return with_trailing_features(prepared(bronze)).select(*GOLD.names, *also_keep)
 
 
-def gold_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Gold as the batch jobs store it, by day of the event."""
-    return VersionedTable(spark, path, partition_by="event_day")
+def gold_table(spark: SparkSession, path: str) -> RewritableTable:
+    """The one table, by day of the event, that the backfill, the stream and the merge write."""
+    return RewritableTable(spark, path, partition_by="event_day", schema=_STORED)
+
+
+def as_stored(gold: DataFrame, loaded_by: str) -> DataFrame:
+    """Gold rows with the table's columns. Those without a lineage are ``loaded_by`` this job."""
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in _LINEAGE if f.name not in gold.columns}
+    filled = {"loaded_by": F.coalesce("loaded_by", F.lit(loaded_by)), "event_day": utc_day("event_ts")}
+    return gold.withColumns(absent).withColumns(filled).select(*_STORED.names)
+
+
+def on_days(days: range | set[int]) -> Partitions:
+    """Pick the partitions of numbered days."""
+    return lambda day: int(np.datetime64(day.replace("%2B", "")).astype(int)) in days
+
+
+def days_between(start: int, end: int) -> range:
+    """The numbers of the days that a closed range of microseconds touches."""
+    return range(start // micros(DAY), end // micros(DAY) + 1)
+
+
+def read_gold(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """At least the rows of a range of time and of their windows; other days are not listed."""
+    days = days_between(micros(start - HORIZON - EPOCH), micros(end - EPOCH))
+    return read_table(spark, path, on_days(days))
 
 
 def between(gold: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -140,36 +178,47 @@ def between(gold: DataFrame, start: Column, end: Column) -> DataFrame:
 
 
 def backfill_gold(spark: SparkSession, bronze: str, gold: str) -> dict[str, int]:
-    """Rebuild the whole gold table from bronze, and count the rows written and left out."""
+    """Rebuild the whole gold table from bronze, and count the rows written and left out.
+
+    A gold stream that follows the same bronze goes on with the claims that arrived later.
+    """
     claims, table = read_table(spark, bronze), gold_table(spark, gold)
-    unmerged = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
-    table.replace(_stored(build_gold(claims).withColumns(unmerged)))
+    row_count, newest = claims.agg(F.count("*"), F.max(F.unix_micros("ingest_ts"))).first()
+    note = {"backfilled_until": {Folder(spark, bronze).uri(): newest}}
+    table.replace(as_stored(build_gold(claims), "backfill"), note)
     written = table.read().count()
-    counts = {"gold_rows": written, "rows_without_time": claims.count() - written}
+    counts = {"gold_rows": written, "rows_without_time": row_count - written}
     logger.info("Backfilled %s: %s", gold, counts)
     return counts
 
 
-def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
-    """Add claim messages to a backfilled gold table and repair the rows that they change.
+def merge_into_gold(
+    spark: SparkSession, messages: str, gold: str, skip_streamed: bool = True
+) -> None:
+    """Add claim messages to the gold table and repair the rows that they change.
 
     A late claim enters the windows of the next 30 minutes' claims of its member and provider.
-    Only the days that hold such rows are rewritten, and messages merged before are skipped.
+    Only the days that hold such rows are rewritten, and messages merged before are skipped. If a
+    stream feeds the table, ``skip_streamed`` also leaves it the claims that arrived on time.
     """
     table = gold_table(spark, gold)
-    stored = table.read()
-    claims = timed(prepared(parse_claims(read_spread(spark, messages))))
-    offered = checkpointed(claims.select(*OWN_COLUMNS, "message_id"))
-    merged_before = stored.where(_is_on(_days_reached(offered))).dropna(subset="message_id")
+    lateness = table.note().get("lateness") if skip_streamed else None
+    left_out = ["without_time"] if lateness is None else ["without_time", "on_time"]
+    parsed = parse_claims(read_spread(spark, messages))
+    claims = with_arrival(parsed, timedelta(microseconds=lateness or 0))
+    offered = claims.where(~F.col("arrival").isin(left_out))
+    offered = checkpointed(offered.select(*OWN_COLUMNS, "message_id"))
+    merged_before = table.read(on_days(_days_reached(offered))).dropna(subset="message_id")
     new = checkpointed(offered.join(merged_before, "message_id", "left_anti"))
     days = _days_reached(new)
     if not days:
         return
 
     # The last half hour of the day before is read too, since it lies in the first windows.
-    eve = _is_on({day - 1 for day in days}) & _last_day_reached().isin(days)
+    eves = {day - 1 for day in days}
     old_and_new = (
-        stored.where(_is_on(days) | eve)
+        table.read(on_days(days | eves))
+        .where(_is_on(days) | _last_day_reached().isin(days))
         .drop(*feature_names())
         .withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -180,12 +229,8 @@ def merge_into_gold(spark: SparkSession, messages: str, gold: str) -> None:
         .otherwise(F.col("merge_action"))
     )
     rebuilt = with_trailing_features(old_and_new, new=F.col("is_new"))
-    merged = _stored(rebuilt.withColumn("merge_action", action))
-    table.replace_partitions(merged.where(_is_on(days)))
-
-
-def _stored(gold: DataFrame) -> DataFrame:
-    return gold.select(*GOLD.names, *_LINEAGE.names, utc_day("event_ts").alias("event_day"))
+    merged = as_stored(rebuilt.withColumn("merge_action", action), "repair")
+    table.update(merged.where(_is_on(days)), provisional=table.provisional().where(~_is_on(days)))
 
 
 def _days_reached(claims: DataFrame) -> set[int]:

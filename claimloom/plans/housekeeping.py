@@ -7,7 +7,7 @@ from claimloom.functions.columns import first_that_applies, non_empty
 from claimloom.functions.time import EPOCH, utc_day
 from claimloom.plans.events import EVENT_ORDER, decode_events, encode_decisions, skipped_messages
 from claimloom.schemas import DECISION
-from claimloom.sources.tables import VersionedTable, read_spread, read_table, save
+from claimloom.sources.tables import RewritableTable, read_spread, read_table, save
 from claimloom.sources.topics import DECISIONS_TOPIC, publish
 
 
@@ -45,8 +45,8 @@ def compact_log(spark: SparkSession, log: str, output: str) -> DataFrame:
 
     Only the days that occur in ``log`` are replaced.
     """
-    table = VersionedTable(spark, output, partition_by="log_day", sort_by=EVENT_ORDER)
-    table.replace_partitions(read_table(spark, log).withColumn("log_day", utc_day("ts")))
+    table = RewritableTable(spark, output, partition_by="log_day", sort_by=EVENT_ORDER)
+    table.update(read_table(spark, log).withColumn("log_day", utc_day("ts")))
     compacted = table.read()
     days = compacted.groupBy("log_day").agg(
         F.count("*").alias("predictions"),

@@ -1,13 +1,14 @@
 """The model registry: training runs, numbered versions, their stages and their trees."""
 
+import re
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.trees import LEAF, TreeEnsemble
+from claimloom.operators.trees import LEAF, TreeEnsemble, Trees
 from claimloom.plans.classifier import Classifier
 from claimloom.schemas import (
     DOUBLE,
@@ -33,6 +34,7 @@ from claimloom.sources.tables import (
 
 MODEL_NAME = "claim-risk"
 UNSTAGED, PRODUCTION, ARCHIVED = "None", "Production", "Archived"
+PRODUCTION_URI = f"models:/{MODEL_NAME}/{PRODUCTION}"
 
 TRAINING_RUN = record(
     run_id=LONG,
@@ -64,7 +66,7 @@ class ModelRegistry:
         self._versions = VersionedTable(spark, table_path(path, "model_versions"))
         self._trees = AppendTable(spark, table_path(path, "model_trees"), MODEL_TREE)
         self._runs = AppendTable(spark, table_path(path, "training_runs"), TRAINING_RUN)
-        self._last_loaded: tuple[int, TreeEnsemble] | None = None
+        self._last_loaded: tuple[int, Trees] | None = None
 
     def versions(self) -> DataFrame:
         """One row per model and version."""
@@ -93,15 +95,23 @@ class ModelRegistry:
 
     def highest(self, name: str, stage: str | None = None) -> Row:
         """The model's highest version, or its highest in one stage."""
-        versions = self.versions().where(F.col("model_name") == name)
-        if stage:
-            versions = versions.where(F.col("stage") == stage)
+        return self._highest(name, F.col("stage") == stage if stage else F.lit(True), stage)
+
+    def resolve(self, uri: str) -> Row:
+        """The version that ``models:/NAME/NUMBER`` or ``models:/NAME/STAGE`` stands for."""
+        name, choice = parse_model_uri(uri)
+        if re.fullmatch("[0-9]{1,9}", choice):
+            return self._highest(name, F.col("version_no") == int(choice), choice)
+        return self.highest(name, choice)
+
+    def _highest(self, name: str, is_wanted: Column, wanted: str | None) -> Row:
+        versions = self.versions().where((F.col("model_name") == name) & is_wanted)
         version = versions.orderBy(F.desc("version_no"), F.desc("run_id")).first()
         if version is None:
-            raise MissingModel(f"Model {name} has no version in {stage or 'any stage'}")
+            raise MissingModel(f"Model {name} has no version {wanted or 'at all'}")
         return version
 
-    def ensemble(self, run_id: int) -> TreeEnsemble:
+    def ensemble(self, run_id: int) -> Trees:
         """A version's stored trees, ready to score. A stream asks for the same ones many times."""
         if self._last_loaded is None or self._last_loaded[0] != run_id:
             loaded = TreeEnsemble.load(self.trees().where(F.col("run_id") == run_id), MODEL_INPUTS)
@@ -110,22 +120,33 @@ class ModelRegistry:
             self._last_loaded = (run_id, loaded)
         return self._last_loaded[1]
 
-    def production(self, name: str = MODEL_NAME) -> TreeEnsemble:
+    def production(self, name: str = MODEL_NAME) -> Trees:
         """The trees of the model's highest version in Production."""
         return self.ensemble(self.highest(name, PRODUCTION).run_id)
 
     def classifier(self, run_id: int) -> Classifier:
         """The Spark ML pipeline that a run saved."""
+        return Classifier(PipelineModel.load(self._model_path(run_id)))
+
+    def run_table(self, run_id: int, name: str) -> DataFrame:
+        """A table that a run saved with its model."""
+        return self.spark.read.parquet(f"{self._model_path(run_id)}/tables/{name}")
+
+    def _model_path(self, run_id: int) -> str:
         run = self.runs().where(F.col("run_id") == run_id).first()
         if run is None:
             raise MissingModel(f"Run {run_id} has no saved pipeline")
-        return Classifier(PipelineModel.load(run.model_path))
+        return run.model_path
 
-    def record_run(self, purpose: str, classifier: Classifier, auc: float | None) -> dict:
-        """Save a fitted model with its settings and its measured quality; return the run's row."""
+    def record_run(
+        self, purpose: str, classifier: Classifier, auc: float | None, **tables: DataFrame
+    ) -> dict:
+        """Save a model with its settings, its quality and any tables that its inputs come from."""
         run_id = uuid.uuid4().int % 2**62
         saved = self.folder / f"models/{run_id}"
         classifier.pipeline.save(saved.path)
+        for name, rows in tables.items():
+            rows.write.parquet(f"{saved.path}/tables/{name}")
         run = {
             "run_id": run_id,
             "purpose": purpose,
@@ -174,6 +195,13 @@ class ModelRegistry:
         self._versions.replace(changed.select(*MODEL_VERSION.names))
 
 
+def parse_model_uri(uri: str) -> tuple[str, str]:
+    """The name of a model, and the number or stage of one of its versions."""
+    if not (parts := re.fullmatch("models:/(.+)/([^/]+)", uri)):
+        raise ValueError(f"Expected models:/NAME/NUMBER or models:/NAME/STAGE, not {uri!r}")
+    return parts[1], parts[2]
+
+
 def copy_registry(spark: SparkSession, source: str, registry: str) -> None:
     """Start a model registry from a folder that holds version and tree tables."""
     ModelRegistry(spark, source).copy_to(registry)

@@ -7,19 +7,20 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import first_that_applies, flag
 from claimloom.functions.risk import SERVING, Thresholds, decide, fallback_score
 from claimloom.functions.time import MILLISECOND, floor_to
 from claimloom.plans.claims import parse_claims
-from claimloom.plans.events import EVENT_ORDER, encode_decisions
+from claimloom.plans.events import EVENT_ORDER, FEATURES_VERSION, encode_decisions
 from claimloom.plans.gold import build_gold, with_row_features
-from claimloom.plans.registry import MODEL_NAME, PRODUCTION, MissingModel, ModelRegistry
+from claimloom.plans.registry import PRODUCTION_URI, MissingModel, ModelRegistry
 from claimloom.plans.store import OnlineStore
 from claimloom.plans.views import with_stored_features
 from claimloom.schemas import CLAIM_IDS, INFERENCE_LOG, INT, LONG, REQUEST, TEXT, record
+from claimloom.session import cached
 from claimloom.sources.tables import AppendTable, read_spread, read_table, save, table_path
 from claimloom.sources.topics import publish
 
@@ -54,17 +55,16 @@ class RiskModel:
 FALLBACK = RiskModel("fallback", None, lambda rows: rows.withColumn("risk_score", fallback_score()))
 
 
-def production_model(registry: ModelRegistry, name: str = MODEL_NAME) -> RiskModel:
-    """The model's Production version; fails if that version or its trees are missing."""
-    version = registry.highest(name, PRODUCTION)
-    trees = registry.ensemble(version.run_id)
-    return RiskModel(f"models:/{name}/{PRODUCTION}", version.version_no, trees.score)
+def registered_model(registry: ModelRegistry, uri: str = PRODUCTION_URI) -> RiskModel:
+    """The version or stage that a URI names; fails if that version or its trees are missing."""
+    version = registry.resolve(uri)
+    return RiskModel(uri, version.version_no, registry.ensemble(version.run_id).score)
 
 
-def serving_model(registry: ModelRegistry, name: str = MODEL_NAME) -> RiskModel:
-    """The model's Production version, or the fallback formula, so that claims get an answer."""
+def serving_model(registry: ModelRegistry, uri: str = PRODUCTION_URI) -> RiskModel:
+    """The version or stage that a URI names, or the fallback formula, so claims get an answer."""
     try:
-        return production_model(registry, name)
+        return registered_model(registry, uri)
     except (MissingModel, AnalysisException) as error:
         logger.warning("Scoring with the fallback formula: %s", error)
     except Py4JJavaError as error:
@@ -101,33 +101,39 @@ def request_inputs(requests: DataFrame, store: DataFrame) -> DataFrame:
 class ScoringOutput:
     """Where answers go: the prediction log, the decision topic and the rejected requests."""
 
-    def __init__(self, spark: SparkSession, path: str, decisions: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        decisions: str | None = None,
+        features_version: str = FEATURES_VERSION,
+    ) -> None:
         logged = record(INFERENCE_LOG, request_id=LONG, version_no=INT)
-        self.log = AppendTable(spark, table_path(path, "inference_logs"), logged, EVENT_ORDER)
+        self.log = AppendTable(spark, table_path(path, "inference_logs"), logged, EVENT_ORDER, "ts")
         refused = record(REQUEST, reject_reason=TEXT)
         self.rejected = AppendTable(spark, table_path(path, "rejected_requests"), refused)
         self.decisions = decisions or table_path(path, "decision_messages")
+        self.features_version = features_version
 
-    def write(self, requests: DataFrame, decided: DataFrame, batch: str) -> None:
+    def write(self, requests: DataFrame, decided: DataFrame, batch: str, picked_up: float) -> None:
         """Write all outputs for a named batch of requests, or finish an earlier attempt.
 
         Messages are made from the written log. After a failure they therefore repeat what was
         logged, even if the model or the store has changed since. A request's latency runs from
-        the start of the job that looks up and scores its batch.
+        ``picked_up``, by the monotonic clock, until its whole batch has been decided.
         """
-        timing = {
-            "ts": floor_to("received_ts", MILLISECOND),
-            "latency_ms": _milliseconds_since(time.time()),
-        }
-        self.log.append(decided.withColumns(timing), batch)
+        if not self.log.has(batch):
+            stamped = decided.withColumn("ts", floor_to("received_ts", MILLISECOND))
+            logged = [name for name in self.log.schema.names if name != "latency_ms"]
+            with cached(stamped.select(*logged)) as answers:
+                answers.count()
+                latency = F.lit(1000 * (time.monotonic() - picked_up))
+                self.log.append(answers.withColumn("latency_ms", latency), batch)
         self.rejected.append(rejected(requests), batch)
-        publish(encode_decisions(self.log.read(batch), F.col("request_id")), self.decisions, batch)
-
-
-def _milliseconds_since(start: float) -> Column:
-    """By the clock at the moment when each row is scored; ``current_timestamp`` is per query."""
-    now = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("double")
-    return F.greatest(now - start * 1000, F.lit(0.0))
+        messages = encode_decisions(
+            self.log.read(batch), F.col("request_id"), features_version=self.features_version
+        )
+        publish(messages, self.decisions, batch)
 
 
 def split_requests(spark: SparkSession, requests: str, output: str) -> DataFrame:
@@ -145,17 +151,19 @@ def score_requests(
     output: str,
     run_name: str,
     decisions: str | None = None,
-    model_name: str = MODEL_NAME,
+    model_uri: str = PRODUCTION_URI,
+    features_version: str = FEATURES_VERSION,
     thresholds: Thresholds = SERVING,
 ) -> DataFrame:
     """Answer a table of requests; log each prediction and publish each decision.
 
     Running again under the same ``run_name`` completes a stopped run and doubles nothing.
     """
-    pending, answers = read_spread(spark, requests), ScoringOutput(spark, output, decisions)
+    picked_up, pending = time.monotonic(), read_spread(spark, requests)
+    answers = ScoringOutput(spark, output, decisions, features_version)
     inputs = request_inputs(pending, OnlineStore(spark, store).read())
-    model = serving_model(ModelRegistry(spark, registry), model_name)
-    answers.write(pending, model.decide(inputs, thresholds), run_name)
+    model = serving_model(ModelRegistry(spark, registry), model_uri)
+    answers.write(pending, model.decide(inputs, thresholds), run_name, picked_up)
     return answers.log.read(run_name).select(*RESPONSE_COLUMNS)
 
 
@@ -164,11 +172,11 @@ def predict_gold(
     gold: str,
     registry: str,
     output: str,
-    model_name: str = MODEL_NAME,
+    model_uri: str = PRODUCTION_URI,
     thresholds: Thresholds = SERVING,
 ) -> DataFrame:
-    """Write the Production model's score, class and decision for every gold row."""
-    model = production_model(ModelRegistry(spark, registry), model_name)
+    """Write a registered model's score, class and decision for every gold row."""
+    model = registered_model(ModelRegistry(spark, registry), model_uri)
     return save(_predictions(model.decide(read_spread(spark, gold), thresholds)), output)
 
 
@@ -177,11 +185,11 @@ def predict_bronze(
     bronze: str,
     registry: str,
     output: str,
-    model_name: str = MODEL_NAME,
+    model_uri: str = PRODUCTION_URI,
     thresholds: Thresholds = SERVING,
 ) -> DataFrame:
-    """Compute the features of stored claims and write the Production model's decisions."""
-    model = production_model(ModelRegistry(spark, registry), model_name)
+    """Compute the features of stored claims and write a registered model's decisions."""
+    model = registered_model(ModelRegistry(spark, registry), model_uri)
     gold = build_gold(read_table(spark, bronze))
     return save(_predictions(model.decide(gold, thresholds)), output)
 
@@ -198,7 +206,7 @@ def decide_messages(
     messages: str,
     registry: str,
     output: str,
-    model_name: str = MODEL_NAME,
+    model_uri: str = PRODUCTION_URI,
     thresholds: Thresholds = SERVING,
 ) -> DataFrame:
     """Take raw claim messages through bronze and gold to a table of decisions.
@@ -208,5 +216,5 @@ def decide_messages(
     """
     bronze = save(parse_claims(read_spread(spark, messages)), f"{output}/bronze")
     gold = save(build_gold(bronze, "message_id"), f"{output}/gold")
-    model = serving_model(ModelRegistry(spark, registry), model_name)
+    model = serving_model(ModelRegistry(spark, registry), model_uri)
     return save(model.decide(gold, thresholds), f"{output}/decisions")

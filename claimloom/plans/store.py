@@ -1,21 +1,29 @@
 """The online store: the newest feature values of every entity, one row per view and id."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import EPOCH, HOUR, micros, period_number, period_start, utc_day
 from claimloom.operators.latest import greatest_per_key
-from claimloom.plans.gold import between
+from claimloom.plans.gold import read_gold
 from claimloom.plans.views import ALL_VIEWS, MODEL_VIEWS, FeatureView
 from claimloom.schemas import DOUBLE, LONG, ONLINE_FEATURES, TEXT, record
-from claimloom.sources.tables import UpsertTable, VersionedTable, read_table, table_path
+from claimloom.sources.tables import RewritableTable, UpsertTable, read_table, table_path
 
 LOOKBACK = 2 * HOUR
 
+# The store is partitioned into this many buckets of ids, and its files are sorted by id.
+BUCKETS = 16
+
+# Up to this many ids are handed to the Parquet reader, which then skips all other pages. More are
+# broadcast, up to a size, and beyond that the store is joined whole.
+MAX_PUSHED_IDS, MAX_BROADCAST_ID_BYTES = 1000, 32 * 2**20
+_BYTES_PER_ROW = 32
+
 _KEY = ("feature_view", "entity_id")
 
 # Amounts keep their full precision until they are served, because they also break ties.
@@ -32,7 +40,9 @@ class OnlineStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.table = UpsertTable(spark, path, _newest_offers)
+        self.table = UpsertTable(
+            spark, path, _newest_offers, partition_by="bucket", sort_by=["entity_id"]
+        )
 
     def seed(self, features: DataFrame) -> None:
         """Load rows of ``schemas.ONLINE_FEATURES``, such as another store's."""
@@ -40,34 +50,45 @@ class OnlineStore:
         origin = {"claim_id": F.lit(None).cast(TEXT), "seniority": F.lit(_MOST_SENIOR)}
         self.table.upsert(features.select(*_KEY, "event_ts", *values).withColumns(origin))
 
-    def offer(
+    def offer(self, gold: DataFrame, views: Sequence[FeatureView] = MODEL_VIEWS) -> None:
+        """Upsert each entity's newest row. All such offers count as one, whatever their order."""
+        self.table.upsert(_offers(gold, views).withColumn("seniority", F.lit(_LEAST_SENIOR)))
+
+    def refresh(
         self,
         gold: DataFrame,
+        end: datetime,
+        lookback: timedelta = LOOKBACK,
         views: Sequence[FeatureView] = MODEL_VIEWS,
-        at: datetime | None = None,
     ) -> None:
-        """Upsert each entity's newest row. Offers without a time ``at`` count as one offer."""
-        seniority = -micros(at - EPOCH) if at else _LEAST_SENIOR
-        self.table.upsert(_offers(gold, views).withColumn("seniority", F.lit(seniority).cast(LONG)))
-
-    def refresh(self, gold: DataFrame, end: datetime, lookback: timedelta = LOOKBACK) -> None:
-        """Offer the gold rows of the ``lookback`` up to ``end``, both ends included."""
-        for view in MODEL_VIEWS:
+        """Offer the views' values of the ``lookback`` up to ``end``, both ends included."""
+        for view in views:
             view.check(gold)
-        self.offer(between(gold, F.lit(end - lookback), F.lit(end)), at=end)
+        offers = _offers(gold, views, F.lit(end - lookback), F.lit(end))
+        self.table.upsert(offers.withColumn("seniority", F.lit(-micros(end - EPOCH)).cast(LONG)))
 
-    def read(self, ids: DataFrame | None = None) -> DataFrame:
-        """The served rows, or only those whose ``entity_id`` is in ``ids``.
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The served rows, of which ``narrow`` may pick some ids before any are merged.
 
         A plain Parquet table of ``schemas.ONLINE_FEATURES`` can be read as a store too.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if ids is None else rows.join(ids, "entity_id", "left_semi")
-
         if self.table.exists():
             return _served(self.table.read(narrow))
-        return _served(narrow(read_table(self.spark, self.path)))
+        return _served(narrow(read_table(self.spark, self.path).withColumn("bucket", _bucket())))
+
+    def read_for(self, requests: DataFrame, views: Sequence[FeatureView] = MODEL_VIEWS) -> DataFrame:
+        """At least the rows of the requests' entities, at a cost that follows their number."""
+        keys = F.array(*[view.key for view in views])
+        ids = requests.select(F.explode(keys).alias("entity_id")).dropna()
+        size = F.sum(F.octet_length("entity_id") + _BYTES_PER_ROW)
+        id_count, id_bytes = ids.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+        if id_bytes > MAX_BROADCAST_ID_BYTES:
+            return self.read()
+        if id_count > MAX_PUSHED_IDS:
+            return self.read(lambda rows: rows.join(F.broadcast(ids), "entity_id", "left_semi"))
+        buckets, listed = ids.agg(F.collect_set(_bucket()), F.collect_set("entity_id")).first()
+        is_wanted = F.col("bucket").isin(buckets) & F.col("entity_id").isin(listed)
+        return self.read(lambda rows: rows.where(is_wanted))
 
 
 def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +102,16 @@ def seed_store(spark: SparkSession, features: str, store: str) -> None:
 
 
 def refresh_store(
-    spark: SparkSession, gold: str, store: str, end: datetime, lookback: timedelta = LOOKBACK
+    spark: SparkSession,
+    gold: str,
+    store: str,
+    end: datetime,
+    lookback: timedelta = LOOKBACK,
+    with_policies: bool = False,
 ) -> DataFrame:
     """The hourly job: upsert the newest gold features of the last hours into the online store."""
-    online = OnlineStore(spark, store)
-    online.refresh(read_table(spark, gold), end, lookback)
+    online, views = OnlineStore(spark, store), ALL_VIEWS if with_policies else MODEL_VIEWS
+    online.refresh(read_gold(spark, gold, end - lookback, end), end, lookback, views)
     return online.read()
 
 
@@ -95,7 +121,7 @@ def snapshot_views(spark: SparkSession, gold: str, output: str, end: datetime) -
     for view in ALL_VIEWS:
         view.check(history)
     offers = _offers(history.where(F.col("event_ts") <= F.lit(end)), ALL_VIEWS)
-    table = VersionedTable(spark, output, partition_by="feature_view")
+    table = RewritableTable(spark, output, partition_by="feature_view")
     table.replace(_served(greatest_per_key(offers, _KEY, _RECENCY)))
     return table.read()
 
@@ -121,19 +147,20 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Write all hourly snapshots of gold, each in a folder like ``snapshot_hour=2025-06-30T12``."""
     snapshots = hourly_snapshots(read_table(spark, gold), lookback)
-    table = VersionedTable(spark, output, partition_by="snapshot_hour")
+    table = RewritableTable(spark, output, partition_by="snapshot_hour")
     hour_of_day = F.pmod(period_number("snapshot_ts", HOUR), F.lit(24))
     name = F.concat(utc_day("snapshot_ts"), F.lit("T"), F.lpad(hour_of_day, 2, "0"))
     table.replace(snapshots.withColumn("snapshot_hour", name))
     return table.read()
 
 
-def _offers(gold: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
+def _offers(gold: DataFrame, views: Sequence[FeatureView], *time_range: Column) -> DataFrame:
     """The history of several views in the store's shape, with null for a field a view lacks."""
 
     def offers_of(view: FeatureView) -> DataFrame:
         sources = dict(zip(view.fields.names, map(F.col, view.columns)))
-        return view.history(gold).select(
+        history = view.history_between(gold, *time_range) if time_range else view.history(gold)
+        return history.select(
             F.lit(view.name).alias("feature_view"),
             F.col(view.key).alias("entity_id"),
             "event_ts",
@@ -145,7 +172,12 @@ def _offers(gold: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
 
 
 def _newest_offers(offers: DataFrame) -> DataFrame:
-    return greatest_per_key(offers, _KEY, ["event_ts", "seniority", "claim_id", *_VALUES.names])
+    newest = greatest_per_key(offers, _KEY, ["event_ts", "seniority", "claim_id", *_VALUES.names])
+    return newest.withColumn("bucket", _bucket())
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("entity_id"), BUCKETS).cast("int")
 
 
 def _served(rows: DataFrame, *leading: str) -> DataFrame:

@@ -109,5 +109,5 @@ def train_and_decide(
     models = ModelRegistry(spark, registry)
     classifier = Classifier.fit(labelled(read_table(spark, gold)), boosting)
     models.register(model_name, classifier, auc=None)
-    models.promote_highest(model_name)
-    return predict_bronze(spark, bronze, registry, output, model_name)
+    promoted = f"models:/{model_name}/{models.promote_highest(model_name)}"
+    return predict_bronze(spark, bronze, registry, output, promoted)

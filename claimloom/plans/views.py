@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.functions.time import HOUR, seconds_between
+from claimloom.functions.time import HOUR, micros, seconds_between
 from claimloom.operators.asof import asof_join
 from claimloom.plans.behaviour import with_policy_activity
+from claimloom.plans.gold import HORIZON, between
 from claimloom.schemas import FLOAT, LONG, record
 
 
@@ -19,7 +20,7 @@ class FeatureView:
     """An entity's served fields and their lifetime.
 
     Gold holds each field under the entity's prefix. A view whose fields are not in gold names
-    the columns that it is ``derived_from`` and how to ``derive`` them.
+    the columns that it is ``derived_from``, how to ``derive`` them, and how far that ``looks_back``.
     """
 
     entity: str
@@ -27,6 +28,7 @@ class FeatureView:
     lifetime: timedelta = HOUR
     derived_from: tuple[str, ...] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
+    looks_back: timedelta = timedelta(0)
 
     @property
     def name(self) -> str:
@@ -65,6 +67,11 @@ class FeatureView:
         rows = gold.where(F.col(self.key).isNotNull() & F.col("event_ts").isNotNull())
         return (self.derive(rows) if self.derive else rows).select(self.key, *self.recency)
 
+    def history_between(self, gold: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The ``history`` in a closed range of time, from no more of gold than it depends on."""
+        needed = between(gold, start - F.lit(self.looks_back), end)
+        return self.history(needed).where(F.col("event_ts") >= start)
+
     def stored(self, store: DataFrame) -> DataFrame:
         """The view's rows of the online store, under the names that they have on a request."""
         rows = store.where(F.col("feature_view") == self.name)
@@ -120,11 +127,15 @@ def with_historical_features(
     views: Sequence[FeatureView] = MODEL_VIEWS,
     time: str = "received_ts",
 ) -> DataFrame:
-    """Attach the newest values in gold that were alive at each request's time."""
+    """Attach the newest values in gold that were alive at each request's time.
+
+    Only the stretch of gold that can be alive for some request is read.
+    """
+    first, last = requests.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     for view in views:
-        matched = asof_join(
-            requests, view.history(gold), view.key, time, view.recency, "_match", view.lifetime
-        )
+        bounds = ((first or 0) - micros(view.lifetime), last or 0)
+        history = view.history_between(gold, *(F.timestamp_micros(F.lit(at)) for at in bounds))
+        matched = asof_join(requests, history, view.key, time, view.recency, "_match", view.lifetime)
         values = {name: F.col("_match")[name] for name in view.columns}
         values[view.time_column] = F.col("_match.event_ts")
         requests = matched.withColumns(values).drop("_match")

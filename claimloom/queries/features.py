@@ -8,7 +8,7 @@ from claimloom.schemas import GOLD
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
 from claimloom.sources.tables import load, read_table, table_path
-from claimloom.streaming.claims import read_windows, stream_gold, stream_windows, streamed_gold
+from claimloom.streaming.claims import read_windows, stream_gold, stream_windows
 from claimloom.streaming.runner import finish
 
 _CLAIM = ("claim_id", "member_id", "provider_id", "event_ts")
@@ -37,7 +37,7 @@ def gold_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze_feed(data_dir, work)
     for _ in replay(spark, [bronze]):
         finish(stream_gold(spark, bronze.path, f"{work}/gold", f"{work}/checkpoint"))
-    return streamed_gold(spark, f"{work}/gold").read()
+    return gold.gold_table(spark, f"{work}/gold").read().select(*GOLD.names)
 
 
 def long_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from claimloom.plans import outcomes, performance, providers
 from claimloom.session import scratch_folder
 from claimloom.sources.replay import Feed, replay
 from claimloom.sources.tables import load, table_path
-from claimloom.streaming.monitors import MATCHED_OUTCOME, match_outcomes
+from claimloom.streaming.monitors import match_outcomes, outcome_matches
 from claimloom.streaming.runner import finish
 
 
@@ -28,7 +28,7 @@ def decision_outcome_join_stream(spark: SparkSession, data_dir: str) -> DataFram
     sources = [feed.path for feed in feeds]
     for _ in replay(spark, feeds):
         finish(match_outcomes(spark, *sources, f"{work}/matches", f"{work}/checkpoint"))
-    return spark.read.schema(MATCHED_OUTCOME).parquet(f"{work}/matches")
+    return outcome_matches(spark, f"{work}/matches").settled.read()
 
 
 def claim_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,25 @@
-"""The query that runs the whole platform over the unread messages and requests."""
+"""Queries that run many jobs together over the unread messages and requests."""
 
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimloom.functions.time import DAY, HOUR
+from claimloom.functions.time import DAY, EPOCH, HOUR, period_number
+from claimloom.plans.gold import backfill_gold, merge_into_gold
 from claimloom.plans.registry import copy_registry
-from claimloom.plans.store import seed_store
-from claimloom.plans.training import RETRAIN_AT
+from claimloom.plans.store import refresh_store, seed_store
+from claimloom.plans.training import RETRAIN_AT, train_model
+from claimloom.plans.views import MODEL_VIEWS
 from claimloom.queries import AS_OF
+from claimloom.schemas import GOLD
 from claimloom.session import checkpointed, scratch_folder
 from claimloom.sources.replay import Feed, replay
-from claimloom.sources.tables import table_path
+from claimloom.sources.tables import load, read_table, table_path
+from claimloom.streaming.claims import ingest_claims, stream_gold
 from claimloom.streaming.platform import Platform, due_times
+from claimloom.streaming.runner import finish
 
 # The platform's three inputs, each with its column of arrival times.
 _INPUTS = {"claim_messages": "msg_ts", "score_requests": "received_ts", "event_messages": "msg_ts"}
@@ -24,8 +30,9 @@ def scheduled_platform_run(
 ) -> DataFrame:
     """One day of the platform, with a row per cycle: its jobs, their timing and the table sizes.
 
-    The platform takes over the stored tables. Its streams are restarted for each of three cycles,
-    which end after the first hour, at the nightly retraining, and after a day with the rest.
+    The platform takes over the stored tables. Its streams are restarted for each cycle. One ends
+    after the first hour, at the nightly retraining, before every hour in which a request arrives,
+    so that it meets the store as just refreshed, and after a day with the rest.
     """
     work = scratch_folder(spark, "platform")
     feeds = [
@@ -42,9 +49,45 @@ def scheduled_platform_run(
     seed_store(spark, table_path(data_dir, "online_features"), platform.path("online_features"))
     copy_registry(spark, data_dir, platform.root)
 
-    ends = sorted({start + HOUR, *due_times(start, start + DAY, DAY, RETRAIN_AT), start + DAY})
+    received = F.col("received_ts")
+    of_day = load(spark, data_dir, "score_requests").where(
+        (received > F.lit(start + HOUR)) & (received < F.lit(start + DAY))
+    )
+    hours = of_day.select(period_number(received, HOUR)).distinct().collect()
+    retrainings = due_times(start, start + DAY, DAY, RETRAIN_AT)
+    ends = sorted({start + HOUR, *retrainings, *(EPOCH + n * HOUR for (n,) in hours), start + DAY})
     statuses = []
     for period in replay(spark, feeds, ends[:-1]):
         platform.run_cycle(ends[period])
         statuses.append(checkpointed(platform.status()))
     return reduce(DataFrame.unionByName, statuses)
+
+
+def gold_table_lifecycle(
+    spark: SparkSession, data_dir: str, end: datetime = AS_OF + DAY
+) -> DataFrame:
+    """One gold table after a backfill, a stream and a merge of the late claims have written it.
+
+    The store is then refreshed and a model trained from it. Each row shows the times that are
+    stored for its member and provider, and how many rows the training used.
+    """
+    work, messages = scratch_folder(spark, "gold-lifecycle"), table_path(data_dir, "claim_messages")
+    bronze, gold, store, registry = (f"{work}/{n}" for n in ("bronze", "gold", "store", "registry"))
+    backfill_gold(spark, table_path(data_dir, "bronze_claims"), gold)
+    topic = Feed(messages, "msg_ts", f"{work}/topic")
+    for _ in replay(spark, [topic]):
+        finish(ingest_claims(spark, topic.path, bronze, f"{work}/checkpoints/bronze"))
+        finish(stream_gold(spark, bronze, gold, f"{work}/checkpoints/gold"))
+    merge_into_gold(spark, messages, gold)
+
+    seed_store(spark, table_path(data_dir, "online_features"), store)
+    refreshed = refresh_store(spark, gold, store, end)
+    copy_registry(spark, data_dir, registry)
+    used_rows = train_model(spark, gold, registry).count()
+
+    rows, stored_times = read_table(spark, gold), [f"{v.entity}_stored_ts" for v in MODEL_VIEWS]
+    for view, name in zip(MODEL_VIEWS, stored_times):
+        times = view.stored(refreshed).select(view.key, F.col(view.time_column).alias(name))
+        rows = rows.join(times, view.key, "left")
+    used = F.lit(used_rows).cast("long").alias("used_rows")
+    return rows.select(*GOLD.names, "loaded_by", *stored_times, used)

@@ -1,14 +1,18 @@
 """Queries that score and decide claims."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.plans import evaluation, scoring
-from claimloom.plans.events import published_decisions
+from claimloom.plans.events import FEATURES_VERSION, published_decisions
 from claimloom.plans.gold import build_gold
 from claimloom.plans.registry import MODEL_NAME, ModelRegistry
 from claimloom.plans.store import load_store
 from claimloom.schemas import DECISION
-from claimloom.session import scratch_folder
+from claimloom.session import scratch_folder, side_by_side
 from claimloom.sources.tables import load, read_spread, table_path
 from claimloom.sources.topics import read_messages
 from claimloom.streaming.runner import finish
@@ -23,6 +27,14 @@ _DECIDED = (
     "decision",
 )
 
+# A pinned version, a trial, a rollback and another model, each with its features version.
+DEPLOYMENTS = {
+    "models:/claim-risk/12": "fv-8",
+    "models:/claim-risk/Staging": "fv-8",
+    "models:/claim-risk/Archived": "fv-7",
+    "models:/claim-risk-lab/Production": FEATURES_VERSION,
+}
+
 
 def fallback_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored claim, scored and decided by the fallback formula."""
@@ -57,6 +69,29 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(spark, requests, store, data_dir, output, "waiting")
 
 
+def score_by_model_uri(
+    spark: SparkSession, data_dir: str, deployments: Mapping[str, str] = DEPLOYMENTS
+) -> DataFrame:
+    """What several deployments, each serving the model that it names, publish for all requests."""
+    requests, store = (table_path(data_dir, name) for name in ("score_requests", "online_features"))
+
+    def deploy(uri: str, features_version: str) -> DataFrame:
+        output = scratch_folder(spark, "deployment")
+        served = {"model_uri": uri, "features_version": features_version}
+        scoring.score_requests(spark, requests, store, data_dir, output, "waiting", **served)
+        answers = scoring.ScoringOutput(spark, output)
+        sent = published_decisions(read_messages(spark, answers.decisions))
+        versions = answers.log.read().select("request_id", "version_no")
+        return sent.join(versions, F.col("message_id") == F.col("request_id")).select(
+            F.lit(uri).alias("requested_uri"),
+            *("request_id", "claim_id", "version_no", "model_version", "features_version"),
+            *("risk_score", "decision"),
+        )
+
+    runs = [partial(deploy, *deployment) for deployment in deployments.items()]
+    return reduce(DataFrame.unionByName, side_by_side(spark, runs))
+
+
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that are published when the requests are scored as a stream."""
     answers = _answer_as_stream(spark, data_dir, by_promotion_time=False)

@@ -1,11 +1,4 @@
 SELECT ${served_offer}
-FROM (
-  FROM ${offers}
-  UNION ALL
-  SELECT 'policy_features', policy_id, event_ts, claim_id, count(*) OVER p,
-    coalesce(sum(claim_amount) OVER p, 0), NULL
-  FROM ${gold}
-  WHERE policy_id IS NOT NULL
-  WINDOW p AS (PARTITION BY policy_id ${last_30_minutes}))
+FROM (FROM ${offers} UNION ALL FROM ${policy_offers})
 WHERE event_ts <= TIMESTAMP '2025-06-30 12:00:00'
 QUALIFY row_number() OVER (PARTITION BY feature_view, entity_id ${newest_offer_first}) = 1

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.plans import store, store_health, views
 from claimloom.plans.gold import feature_names
 from claimloom.queries import AS_OF
 from claimloom.session import scratch_folder
-from claimloom.sources.tables import load, table_path
+from claimloom.sources.tables import load, read_table, table_path
 from claimloom.streaming.runner import finish
 from claimloom.streaming.serving import stream_into_store
 
@@ -47,16 +48,31 @@ def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("request_id", "member_status", "provider_status", *feature_names())
 
 
+def policy_view_serving(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -> DataFrame:
+    """Each request's member, provider and policy, looked up after a refresh of all three views."""
+    copy, gold = scratch_folder(spark, "store"), table_path(data_dir, "gold_history")
+    store.seed_store(spark, table_path(data_dir, "online_features"), copy)
+    refreshed = store.refresh_store(spark, gold, copy, end, with_policies=True)
+    requests = load(spark, data_dir, "score_requests")
+    values = ["member_claim_count_30m", "provider_claim_count_30m", *views.POLICY_VIEW.columns]
+    return views.with_fresh_features(requests, refreshed, views.ALL_VIEWS).select(
+        "request_id",
+        *(f"{view.entity}_status" for view in views.ALL_VIEWS),
+        *values,
+        F.coalesce(*values).isNotNull().alias("any_feature"),
+    )
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the gold features that were valid when it came."""
     requests = load(spark, data_dir, "score_requests")
-    found = views.with_historical_features(requests, load(spark, data_dir, "gold_history"))
+    found = views.with_historical_features(requests, _gold(spark, data_dir))
     return found.select("request_id", "member_event_ts", "provider_event_ts", *feature_names())
 
 
 def point_in_time_policy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the activity of its policy that was valid when it came."""
-    requests, gold = load(spark, data_dir, "score_requests"), load(spark, data_dir, "gold_history")
+    requests, gold = load(spark, data_dir, "score_requests"), _gold(spark, data_dir)
     found = views.with_historical_features(requests, gold, [views.POLICY_VIEW])
     return found.select("request_id", "policy_event_ts", *views.POLICY_VIEW.columns)
 
@@ -76,3 +92,8 @@ def online_store_freshness(spark: SparkSession, data_dir: str, now: datetime = A
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feature, the gap between the values trained on and those served hourly."""
     return store_health.serving_skew(load(spark, data_dir, "gold_history"))
+
+
+def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with its partition column, if it has one, so that whole days can be skipped."""
+    return read_table(spark, table_path(data_dir, "gold_history"))

@@ -1,9 +1,13 @@
 """Folders on any Hadoop file system, and how a finished one is published."""
 
+import copy
 import json
+import time
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,7 +23,9 @@ class Folder:
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child, suffix = copy.copy(self), f"/{name}".rstrip("/")
+        child.path, child._hadoop_path = self.path + suffix, self._hadoop_path.suffix(suffix)
+        return child
 
     def uri(self) -> str:
         """The absolute location, with the scheme of its file system."""
@@ -33,16 +39,20 @@ class Folder:
         """Whether the location is a single file."""
         return self._file_system.isFile(self._hadoop_path)
 
-    def file_bytes(self) -> int:
-        """The size of the single file at this location; 0 if it is anything else."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen() if self.is_file() else 0
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this location, and their bytes."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        # The listing crosses from the JVM as one text, not with several calls for each entry.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def read_json(self, name: str) -> Any:
@@ -75,3 +85,18 @@ class Folder:
         draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         yield draft
         draft.publish_as(self)
+
+
+class Leftovers:
+    """Working folders that this run of a stream has made, which go once no one can need them."""
+
+    def __init__(self, keep_for: timedelta) -> None:
+        self._keep_for = keep_for.total_seconds()
+        self._made: deque[tuple[Folder, float]] = deque()
+
+    def add(self, folder: Folder) -> None:
+        """Note a new folder, and remove those whose successor has been there for ``keep_for``."""
+        self._made.append((folder, time.monotonic()))
+        while len(self._made) > 2 and time.monotonic() - self._made[1][1] >= self._keep_for:
+            outdated, _ = self._made.popleft()
+            outdated._file_system.delete(outdated._hadoop_path, True)

@@ -56,7 +56,7 @@ def replay(
 
 
 def _period_ends(spark: SparkSession, feeds: Sequence[Feed]) -> list[datetime]:
-    """The earliest of the feeds' quantiles of arrival, so the last period has rows of each."""
+    """The earliest of the feeds' quantiles of arrival."""
     arrivals = [read_table(spark, feed.table).select(F.unix_micros(feed.arrival)) for feed in feeds]
     rows_per_period = spark.sparkContext.defaultParallelism * ROWS_PER_CORE_AND_PERIOD
     wanted = math.ceil(sum(times.count() for times in arrivals) / rows_per_period)

@@ -2,25 +2,39 @@
 
 Spark writes the files into a draft folder, and one rename publishes it. Like a streaming
 checkpoint, this needs a file system with atomic renames, and one writer per table at a time.
+
+Results are plain Parquet folders that are appended to or rewritten through a ``journal``. What
+scoring reads while other jobs change it, such as the registry and the store, is versioned instead.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.functions.time import utc_day
 from claimloom.schemas import TABLES
 from claimloom.session import scratch_folder
 from claimloom.sources.files import Folder
+from claimloom.sources.journal import BATCH, Journal, write_parquet
 
-_BATCH, _VERSION = "batch=", "version="
-_NOTE, _MANIFEST, _CHANGES = "_note.json", "_manifest.json", "_changes"
+_APPENDS, _REWRITES, _VERSIONS, _CHANGES = "_appends", "_rewrites", "_versions", "_changes"
+_SCHEMA, _PROVISIONAL, _DAY = "_schema.json", "provisional", "day"
 _REWRITE_AT_SHARE = 0.25
 _MIN_BYTES_PER_TASK, _ROW_GROUP_BYTES = 2**19, 2**27
 
+# Picks partitions by their values, as they are spelled in the names of their folders.
+Partitions = Callable[[str], bool]
+
+
+def every_partition(value: str) -> bool:
+    """Pick all partitions."""
+    return True
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the named one."""
@@ -28,19 +42,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a location holds anything that Spark would read."""
-    return any(name[0] not in "_." for name in Folder(spark, path).names())
+    """Whether a location holds anything that ``read_table`` would read."""
+    names = Folder(spark, path).names()
+    return any(name[0] not in "_." for name in names) or _written_table(spark, path) is not None
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a versioned table, or else plain Parquet."""
-    table = VersionedTable(spark, path)
-    version = table.version()
-    if not version:
+def read_table(spark: SparkSession, path: str, partitions: Partitions = every_partition) -> DataFrame:
+    """Read plain Parquet or any table of this module. ``partitions`` may spare some listing."""
+    table = _written_table(spark, path)
+    if table is None:
         return spark.read.parquet(str(path))
-    if (table.folder / f"{_CHANGES}/{version}").exists():
+    if isinstance(table, RewritableTable):
+        return table.read(partitions)
+    if isinstance(table, VersionedTable) and (table.folder / f"{_CHANGES}/{table.version()}").exists():
         raise ValueError(f"{path} has unmerged changes; read it as the UpsertTable that it is")
-    return table.read(version)
+    return table.read()
+
+
+def _written_table(
+    spark: SparkSession, path: str
+) -> "AppendTable | RewritableTable | VersionedTable | None":
+    folder = Folder(spark, path)
+    hidden = folder.names("_")
+    if _REWRITES in hidden and (table := RewritableTable(spark, path)).number:
+        return table
+    if _VERSIONS in hidden and (table := VersionedTable(spark, path)).version():
+        return table
+    if _APPENDS in hidden and (batches := Journal(folder, _APPENDS).entries()):
+        schema = Journal(folder, _APPENDS).facts(batches[-1])["schema"]
+        return AppendTable(spark, path, StructType.fromJson(schema))
+    return None
 
 
 def read_spread(spark: SparkSession, path: str) -> DataFrame:
@@ -49,10 +80,10 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, location: Folder) -> DataFrame:
-    """Deal a lone file that has too few row groups to keep all cores busy out to them."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, location.file_bytes()
+    """Deal a table that has too few files and row groups to keep all cores busy out to them."""
+    cores, (files, size) = rows.sparkSession.sparkContext.defaultParallelism, location.extent()
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > max(files, size // _ROW_GROUP_BYTES) else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,13 +97,14 @@ def follow(
     """Read a Parquet file, or the files that arrive in a folder, as a stream.
 
     ``batch_bytes`` divides a backlog into batches in file order. Leave it out if the order of
-    arrival matters, so that files which were published together stay together.
+    arrival matters, so that files which were published together stay together. The rows of a
+    table that is rewritten arrive again with each rewrite.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     location = Folder(spark, path)
-    if location.names(_VERSION):
+    if location.names(_VERSIONS):
         raise ValueError(f"{path} is a versioned table; a stream would repeat it with each version")
     if not location.is_file():
         return reader.parquet(location.path)
@@ -92,71 +124,189 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return single_row(spark, schema).limit(0)
 
 
-def _write(
-    rows: DataFrame, folder: Folder, partition_by: str | None, sort_by: Sequence[str]
-) -> None:
-    partitions = [partition_by] if partition_by else []
-    if partition_by:
-        # Gathers each partition's rows into few files, and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", partition_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partitions, *sort_by)
-    rows.write.parquet(folder.path, partitionBy=partitions)
+def _read_folders(table: Folder, folders: Iterable[str], schema: StructType) -> DataFrame:
+    if not (paths := [f"{table.path}/{folder}" for folder in folders]):
+        return no_rows(table.spark, schema)
+    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    return reader.parquet(*paths).select(*schema.names)
 
 
 class AppendTable:
-    """A table that grows by named batches, each in a folder ``batch=NAME`` and added only once.
+    """A table that grows by named batches, each of which is added only once.
 
-    Any Parquet reader can read the table's folder, and ``follow`` can stream it.
+    With ``by_day_of``, it is partitioned by the UTC day of that column. Any Parquet reader can
+    read the table's folder, and ``follow`` can stream it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sort_by: Sequence[str] = (),
+        by_day_of: str | None = None,
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.sort_by = sort_by
+        self.by_day_of = by_day_of
+        self._journal = Journal(self.folder, _APPENDS)
 
     def batches(self) -> list[str]:
         """The sorted names of the batches."""
-        return [name.removeprefix(_BATCH) for name in self.folder.names(_BATCH)]
+        return self._journal.entries()
 
     def has(self, batch: str) -> bool:
-        """Whether the batch was added."""
-        return self._folder_of(batch).exists()
+        """Whether the batch was added; if so, all of its rows are in place afterwards."""
+        if not batch or "/" in batch:
+            raise ValueError(f"{batch!r} cannot be the name of a batch")
+        return self._journal.facts(batch) is not None
 
     def append(self, rows: DataFrame, batch: str, note: dict[str, Any] | None = None) -> None:
         """Add a batch and a small note about it, unless the table has that batch already."""
         if self.has(batch):
             return
-        with self._folder_of(batch).drafted() as draft:
-            _write(rows.select(*self.schema.names), draft, None, self.sort_by)
-            if note is not None:
-                draft.write_json(_NOTE, note)
+        days = [utc_day(self.by_day_of).alias(_DAY)] if self.by_day_of else []
+        rows = rows.select(*self.schema.names, *days)
+        with self._journal.recording(batch) as entry:
+            folders = entry.add(rows, batch, _DAY if days else None, self.sort_by)
+            entry.facts = {"schema": self.schema.jsonValue(), "folders": folders, "note": note}
 
     def note(self, batch: str) -> dict[str, Any]:
         """The note that was added with a batch."""
-        return self._folder_of(batch).read_json(_NOTE)
+        return self._journal.facts(batch)["note"]
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         spark = self.folder.spark
-        if batch is None and not self.folder.exists():
+        if batch is not None:
+            return _read_folders(self.folder, self._journal.facts(batch)["folders"], self.schema)
+        if not self.folder.exists():
             return no_rows(spark, self.schema)
-        folder = self.folder if batch is None else self._folder_of(batch)
-        return spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
+        return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def _folder_of(self, batch: str) -> Folder:
-        if not batch or "/" in batch:
-            raise ValueError(f"{batch!r} cannot be the name of a batch")
-        return self.folder / f"{_BATCH}{batch}"
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. No other day is even listed."""
+        folders = (f"{_DAY}={day}" for day in days)
+        present = [folder for folder in folders if (self.folder / folder).exists()]
+        return _read_folders(self.folder, present, self.schema)
+
+
+class RewritableTable:
+    """A table in which any Parquet reader finds each current row once, however often it changed.
+
+    An instance stands for the table as it was when the instance was made or last wrote. If another
+    job has changed it since, writing fails. Rewriting a partition disturbs the jobs that are
+    reading it; adding rows and replacing *provisional* ones does not, if they use ``read``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        schema: StructType | None = None,
+    ) -> None:
+        self.folder = Folder(spark, path)
+        self.sort_by = sort_by
+        self._journal = Journal(self.folder, _REWRITES)
+        self._facts = {"partition_by": partition_by, "schema": schema and schema.jsonValue()}
+        self.number = max(map(int, self._journal.entries()), default=0)
+        if self.number:
+            self._facts = self._journal.facts(str(self.number))
+        self.partition_by = partition_by or self._facts["partition_by"]
+
+    def note(self) -> dict[str, Any]:
+        """The note of the last change."""
+        return self._facts.get("note", {})
+
+    def read(self, partitions: Partitions = every_partition) -> DataFrame:
+        """The rows of the picked partitions, and all provisional ones."""
+        settled = self.settled(partitions)
+        return settled.unionByName(self.provisional()) if self._facts.get(_PROVISIONAL) else settled
+
+    def settled(self, partitions: Partitions = every_partition) -> DataFrame:
+        """The rows of the picked partitions that are not provisional."""
+        return _read_folders(self.folder, self._settled_folders(partitions), self._schema())
+
+    def provisional(self) -> DataFrame:
+        """The provisional rows, from a copy that stays in place when they are replaced."""
+        spark = self.folder.spark
+        if not self._facts.get(_PROVISIONAL):
+            return no_rows(spark, self._schema())
+        return spark.read.schema(self._schema()).parquet((self.provisional_folder() / "copy").path)
+
+    def provisional_folder(self) -> Folder:
+        """Where all that is kept of the current provisional rows will be once they are replaced."""
+        return self.folder / f"{_REWRITES}/{self.number}/{_PROVISIONAL}"
+
+    def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
+        """Make ``rows`` the table's content."""
+        self.update(rows, every_partition, note=note or {})
+
+    def update(
+        self,
+        rows: DataFrame,
+        replaced: Partitions | None = None,
+        provisional: DataFrame | None = None,
+        note: dict[str, Any] | None = None,
+    ) -> None:
+        """Add ``rows`` in place of some partitions, by default of those that occur in them.
+
+        ``provisional`` takes the place of all provisional rows. The note stays unless one is given.
+        """
+        if not self.number and has_table(self.folder.spark, self.folder.path):
+            raise FileExistsError(f"{self.folder.path} holds data that another kind of job wrote")
+        name, layout = str(self.number + 1), (self.partition_by, self.sort_by)
+        with self._journal.recording(name) as entry:
+            added = {_partition_value(folder) for folder in entry.add(rows, name, *layout)}
+            entry.retire(self._settled_folders(replaced or added.__contains__))
+            shown = self._facts.get(_PROVISIONAL, [])
+            entry.retire(shown, into=f"{_REWRITES}/{self.number}/{_PROVISIONAL}")
+            entry.facts = {
+                "schema": rows.schema.jsonValue(),
+                "partition_by": self.partition_by,
+                "note": self.note() if note is None else note,
+            }
+            if provisional is not None:
+                write_parquet(provisional, entry.draft / f"{_PROVISIONAL}/copy")
+                entry.facts[_PROVISIONAL] = entry.add(provisional, f"{name}-{_PROVISIONAL}", *layout)
+        self.number, self._facts = self.number + 1, entry.facts
+
+    def _schema(self) -> StructType:
+        if not self._facts["schema"]:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        return StructType.fromJson(self._facts["schema"])
+
+    def _settled_folders(self, partitions: Partitions) -> list[str]:
+        parents = [""]
+        if self._facts["partition_by"]:
+            stored = self.folder.names(f"{self._facts['partition_by']}=")
+            parents = [f"{name}/" for name in stored if partitions(_partition_value(name))]
+        return [
+            parent + name
+            for parent in parents
+            for name in (self.folder / parent).names(BATCH)
+            if (number := name.removeprefix(BATCH)).isdigit() and int(number) <= self.number
+        ]
+
+
+def _partition_value(folder: str) -> str:
+    return folder.partition("/")[0].partition("=")[2]
+
+
+def save(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` and read it back."""
+    table = RewritableTable(rows.sparkSession, path, sort_by=sort_by)
+    table.replace(rows)
+    return table.read()
 
 
 class VersionedTable:
-    """A table that is replaced, whole or by partition, by publishing a folder ``version=N``.
+    """A table that is replaced whole, while its readers go on with the version that they began.
 
-    A manifest in each version lists the folders that make up the table at that point. Earlier
-    versions stay, so running readers are not disturbed and a job can read what it replaces.
+    The versions are hidden, so that a plain Parquet reader cannot see them all at once.
     """
 
     def __init__(
@@ -172,51 +322,23 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        numbers = (int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION))
-        return max(numbers, default=0)
+        return max(map(int, filter(str.isdigit, (self.folder / _VERSIONS).names())), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        manifest = self._manifest(version or self.version())
-        schema = StructType.fromJson(manifest["schema"])
-        if not manifest["folders"]:
-            return no_rows(self.folder.spark, schema)
-        paths = [f"{self.folder.path}/{name}" for name in manifest["folders"].values()]
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        if not (version := version or self.version()):
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        folder = self.folder / f"{_VERSIONS}/{version}"
+        return _read_folders(folder, [""], StructType.fromJson(folder.read_json(_SCHEMA)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        self._publish(rows, self.version(), {})
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``; the others keep their files."""
-        if not self.partition_by:
-            raise ValueError(f"{self.folder.path} is not partitioned")
         current = self.version()
-        self._publish(rows, current, self._manifest(current)["folders"] if current else {})
-
-    def _publish(self, rows: DataFrame, current: int, kept: dict[str, str]) -> None:
         if not current and has_table(self.folder.spark, self.folder.path):
             raise FileExistsError(f"{self.folder.path} holds data that is not a versioned table")
-        name = f"{_VERSION}{current + 1}"
-        with (self.folder / name).drafted() as draft:
-            _write(rows, draft, self.partition_by, self.sort_by)
-            parts = draft.names(f"{self.partition_by}=") if self.partition_by else [""]
-            folders = {**kept, **{part: f"{name}/{part}" for part in parts}}
-            draft.write_json(_MANIFEST, {"schema": rows.schema.jsonValue(), "folders": folders})
-
-    def _manifest(self, version: int) -> dict[str, Any]:
-        if not version:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        return (self.folder / f"{_VERSION}{version}").read_json(_MANIFEST)
-
-
-def save(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the versioned table at ``path`` and read it back."""
-    table = VersionedTable(rows.sparkSession, path, sort_by=sort_by)
-    table.replace(rows)
-    return table.read()
+        with (self.folder / f"{_VERSIONS}/{current + 1}").drafted() as draft:
+            write_parquet(rows, draft, self.partition_by, self.sort_by)
+            draft.write_json(_SCHEMA, rows.schema.jsonValue())
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -241,9 +363,11 @@ class UpsertTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.base = VersionedTable(spark, path)
+        self.base = VersionedTable(spark, path, partition_by, sort_by)
         self.merge = merge
         self.compact_after = compact_after
 
@@ -257,7 +381,8 @@ class UpsertTable:
         if not version:
             self.base.replace(merged)
             return
-        changes = AppendTable(self.spark, self._changes(version).path, merged.schema)
+        layout = (merged.schema, self.base.sort_by)
+        changes = AppendTable(self.spark, self._changes(version).path, *layout)
         changes.append(merged, uuid.uuid4().hex)
         if len(changes.batches()) < self.compact_after:
             return
@@ -265,9 +390,8 @@ class UpsertTable:
             self.base.replace(self.read())
             return
         with self._changes(version, ahead=1).drafted() as draft:
-            AppendTable(self.spark, draft.path, merged.schema).append(
-                self.merge(changes.read()), "earlier"
-            )
+            compacted = AppendTable(self.spark, draft.path, *layout)
+            compacted.append(self.merge(changes.read()), "earlier")
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The merged rows. ``narrow`` may pick whole keys first, so that only those are merged."""

@@ -19,6 +19,8 @@ OUTCOMES_TOPIC = "claims_outcomes"
 
 _KAFKA = "kafka://"
 _OFFSET_BITS = 48
+# Kafka limits a batch by its messages, of which a claim or an event takes less than this.
+_BYTES_PER_MESSAGE = 1024
 
 
 def subscribe(
@@ -34,6 +36,14 @@ def subscribe(
     """
     if not str(source).startswith(_KAFKA):
         return follow(spark, source, MESSAGE, batch_bytes).where(F.col("topic").isin(*topics))
+    options = kafka_options(spark, source, topics, batch_bytes, start_at)
+    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+
+
+def kafka_options(
+    spark: SparkSession, source: str, topics: Sequence[str], batch_bytes: int | None, start_at: str
+) -> dict[str, str | int]:
+    """The options of a Kafka subscription."""
     options = {
         **_brokers(source),
         "subscribe": ",".join(topics),
@@ -41,7 +51,9 @@ def subscribe(
         # A topic with few partitions, or one busy partition, is still read by all cores.
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
-    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+    if batch_bytes:
+        options["maxOffsetsPerTrigger"] = max(1, batch_bytes // _BYTES_PER_MESSAGE)
+    return options
 
 
 def publish(messages: DataFrame, destination: str, batch: str) -> None:

@@ -2,27 +2,46 @@
 
 import logging
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.columns import evaluated_once, first_that_applies, named
+from claimloom.functions.columns import named
 from claimloom.functions.time import MINUTE, interval, micros
 from claimloom.plans.claims import parse_claims
-from claimloom.plans.gold import HORIZON, OWN_COLUMNS, prepared, with_trailing_features
+from claimloom.plans.gold import (
+    ARRIVALS,
+    HORIZON,
+    OWN_COLUMNS,
+    as_stored,
+    between,
+    days_between,
+    feature_names,
+    gold_table,
+    on_days,
+    prepared,
+    with_arrival,
+    with_trailing_features,
+)
 from claimloom.plans.windows import WINDOWS, window_features, window_values
-from claimloom.schemas import BRONZE, GOLD
+from claimloom.schemas import BRONZE
 from claimloom.session import cached
-from claimloom.sources.tables import follow, no_rows
+from claimloom.sources.files import Folder, Leftovers
+from claimloom.sources.tables import RewritableTable, follow, no_rows
 from claimloom.sources.topics import CLAIMS_TOPIC, subscribe
-from claimloom.streaming.runner import Batch, batch_bytes, for_each_batch, to_folder
-from claimloom.streaming.settling import PENDING, SettlingTable
+from claimloom.streaming.runner import (
+    KEEP_STATE_FOR,
+    Batch,
+    batch_bytes,
+    for_each_batch,
+    to_folder,
+)
 
 logger = logging.getLogger(__name__)
 
 LATENESS = 5 * MINUTE
-ARRIVALS = ("without_time", "future_dated", "late", "on_time")
 
 
 def ingest_claims(
@@ -39,27 +58,6 @@ def ingest_claims(
     return to_folder(parse_claims(messages, topic).select(*BRONZE.names), bronze, checkpoint, every)
 
 
-def with_arrival(
-    bronze: DataFrame, lateness: timedelta, settled_before: int | None = None
-) -> DataFrame:
-    """Prepare claims and add ``arrival``, one of ``ARRIVALS``; only ``on_time`` claims count.
-
-    A claim is judged by its own arrival time, so the verdict does not depend on the batch that it
-    falls in, and one claim dated in the future cannot make the others late. ``settled_before``,
-    in microseconds, matters only if bronze is read out of order.
-    """
-    event, arrived = F.unix_micros("event_ts"), F.unix_micros("ingest_ts")
-    earliest = F.greatest(arrived - micros(lateness), F.lit(settled_before).cast("long"))
-    tests = [event.isNull(), event > arrived, event < earliest, F.lit(True)]
-    claims = prepared(bronze).withColumn("event_ts", evaluated_once(F.col("event_ts")))
-    return claims.withColumn("arrival", first_that_applies(dict(zip(ARRIVALS, tests))))
-
-
-def streamed_gold(spark: SparkSession, path: str) -> SettlingTable:
-    """The table that ``stream_gold`` writes. Its note counts all ``ARRIVALS`` so far."""
-    return SettlingTable(spark, path, GOLD)
-
-
 def stream_gold(
     spark: SparkSession,
     bronze: str,
@@ -71,42 +69,71 @@ def stream_gold(
 ) -> StreamingQuery:
     """Follow the bronze folder and write a gold row for every claim that arrives on time.
 
-    A claim's features are final once no earlier claim can arrive any more. Until then it is
-    carried along and recomputed, together with the 30 minutes of claims that its window needs.
+    The table may have been backfilled or merged into; its rows are the history of the new ones.
+    The claims of the last ``lateness`` are provisional, as earlier ones may still arrive. The
+    table's note counts all ``ARRIVALS`` so far, and under ``last_batch`` those of that batch.
     """
-    table = streamed_gold(spark, gold)
-    event, on_time = F.unix_micros("event_ts"), F.col("arrival") == "on_time"
+    leftovers, on_time = Leftovers(KEEP_STATE_FOR), F.col("arrival") == "on_time"
+    backfilled_until = gold_table(spark, gold).note().get("backfilled_until", {})
+
+    def unread(path: str) -> DataFrame:
+        claims, newest = follow(spark, path, BRONZE), backfilled_until.get(Folder(spark, path).uri())
+        return claims if newest is None else claims.where(F.unix_micros("ingest_ts") > newest)
 
     def add_batch(rows: DataFrame, batch: Batch) -> None:
-        if table.settled.has(batch.name):
+        table = gold_table(spark, gold)
+        note = table.note()
+        if note.get("stream", batch.stream) != batch.stream:
+            raise FileExistsError(f"{gold} belongs to another checkpoint")
+        if note.get("batch") == batch.number:
             return
-        carried, note = table.carried_into(batch)
-        settled_before = note.get("settled_before")
-        arrivals = with_arrival(rows, lateness, settled_before).select(*OWN_COLUMNS, "arrival")
-        with cached(arrivals):
-            newest = F.max(F.when(on_time, event))
-            frontier = F.greatest(newest - micros(lateness), F.lit(settled_before).cast("long"))
-            settled_before, *counts = arrivals.agg(frontier, *_arrival_counts()).first()
-            logger.info("Gold batch %s: %s", batch.number, dict(zip(ARRIVALS, counts)))
-            totals = {name: note.get(name, 0) + count for name, count in zip(ARRIVALS, counts)}
-
-            new = arrivals.where(on_time).select(*OWN_COLUMNS, F.lit(True).alias(PENDING))
-            claims = carried.select(*new.columns).unionByName(new)
-            with cached(with_trailing_features(claims)) as featured:
-                table.commit(
-                    batch,
-                    featured,
-                    final=event < F.lit(settled_before),
-                    carry=event + micros(HORIZON) > F.lit(settled_before),
-                    note={**totals, "settled_before": settled_before},
-                )
-
-    stream = follow(spark, bronze, BRONZE)
-    if earlier_bronze:
-        stream = stream.unionByName(follow(spark, earlier_bronze, BRONZE))
+        with cached(with_arrival(rows, lateness).select(*OWN_COLUMNS, "arrival")) as arrivals:
+            event = F.when(on_time, F.unix_micros("event_ts"))
+            first, last, *found = arrivals.agg(F.min(event), F.max(event), *_arrival_counts()).first()
+            counts = dict(zip(ARRIVALS, found))
+            logger.info("Gold batch %s: %s", batch.number, counts)
+            note = note | {name: note.get(name, 0) + count for name, count in counts.items()}
+            note |= {"stream": batch.stream, "batch": batch.number, "last_batch": counts}
+            note["lateness"] = micros(lateness)
+            if first is None:
+                table.update(table.provisional().limit(0), None, table.provisional(), note)
+            else:
+                _add_claims(table, arrivals.where(on_time), first, last, lateness, note)
+        leftovers.add(table.provisional_folder())
+
+    stream = unread(bronze).unionByName(unread(earlier_bronze)) if earlier_bronze else unread(bronze)
     return for_each_batch(stream, add_batch, checkpoint, every)
 
 
+def _add_claims(
+    table: RewritableTable,
+    claims: DataFrame,
+    first: int,
+    last: int,
+    lateness: timedelta,
+    note: dict[str, Any],
+) -> None:
+    """Add claims from the microseconds ``first`` to ``last``, and redo the rows that they reach.
+
+    In a stream that arrives in order these are all provisional, so no settled row is rewritten.
+    """
+    start, end = first - micros(HORIZON), last + micros(HORIZON)
+    since, changed_from, until, settles_before = (
+        F.timestamp_micros(F.lit(time)) for time in (start, first, end, last - micros(lateness))
+    )
+    nearby = table.settled(on_days(days_between(start, end)))
+    reached = between(nearby, changed_from, until).select(F.unix_date("event_day"))
+    reopened = on_days({row[0] for row in reached.distinct().collect()})
+
+    is_changed = F.col("event_ts").between(changed_from, until)
+    history = between(nearby.unionByName(table.provisional()), since, until).drop(*feature_names())
+    featured = with_trailing_features(history.unionByName(claims, allowMissingColumns=True))
+    unchanged = table.settled(reopened).unionByName(table.provisional()).where(~is_changed)
+    with cached(as_stored(featured.where(is_changed), "stream").unionByName(unchanged)) as rows:
+        settles = F.col("event_ts") < settles_before
+        table.update(rows.where(settles), reopened, rows.where(~settles), note)
+
+
 def stream_windows(
     spark: SparkSession,
     bronze: str,
@@ -118,12 +145,12 @@ def stream_windows(
 ) -> StreamingQuery:
     """Append each member's or provider's sliding windows as the watermark closes them.
 
-    Every batch reports its ``ARRIVALS`` as the observed metrics ``arrivals``.
+    Each batch's ``ARRIVALS``, and what the watermark dropped, are stored in ``_counts`` of the output.
     """
     arrivals = with_arrival(follow(spark, bronze, BRONZE), lateness)
     counted = arrivals.observe("arrivals", *_arrival_counts()).where(F.col("arrival") == "on_time")
     windows = _windows(counted.withWatermark("event_ts", interval(lateness)), entity)
-    return to_folder(windows, output, checkpoint, every)
+    return to_folder(windows, output, checkpoint, every, counts=f"{output}/_counts")
 
 
 def read_windows(spark: SparkSession, entity: str, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from claimloom.functions.time import MINUTE, floor_to, micros, period_number
+from claimloom.functions.time import MINUTE, floor_to, micros, period_number, utc_day
 from claimloom.plans.events import (
     DECISIONS,
     EVENT_ORDER,
@@ -42,24 +42,24 @@ class TooManyBrokenLines(RuntimeError):
 
 
 class EventTables:
-    """What the event loaders keep in a folder of tables."""
+    """What the event loaders keep in a folder of tables, each partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.skipped = self._table("skipped_messages", record(MESSAGE, reason=TEXT))
+        self.skipped = self._table("skipped_messages", record(MESSAGE, reason=TEXT), "msg_ts")
 
     def events(self, kind: EventKind) -> AppendTable:
         """Decisions or outcomes, each with the message that it came from, if any."""
         schema = record(kind.schema, message_id=LONG)
-        return self._table(f"{kind.name}_events", schema, *EVENT_ORDER)
+        return self._table(f"{kind.name}_events", schema, "ts", *EVENT_ORDER)
 
     def broken_lines(self, kind: EventKind) -> AppendTable:
         """How many lines each batch skipped, by minute of arrival."""
-        return self._table(f"broken_{kind.name}_lines", record(minute=TIME, lines=LONG))
+        return self._table(f"broken_{kind.name}_lines", record(minute=TIME, lines=LONG), "minute")
 
-    def _table(self, name: str, schema: StructType, *sort_by: str) -> AppendTable:
-        return AppendTable(self.spark, table_path(self.path, name), schema, sort_by)
+    def _table(self, name: str, schema: StructType, time: str, *sort_by: str) -> AppendTable:
+        return AppendTable(self.spark, table_path(self.path, name), schema, sort_by, time)
 
 
 def load_events(
@@ -146,9 +146,10 @@ def _load_lines(
 def _check_broken_lines(counts: AppendTable, batch: Batch, limit: int) -> None:
     """Fail if a minute of this batch is over the limit; earlier batches may share the minute."""
     current = counts.read(batch.name)
-    if current.isEmpty():
+    days = [row[0] for row in current.select(utc_day("minute")).distinct().collect()]
+    if not days:
         return
-    minutes = counts.read().join(current, "minute", "left_semi").groupBy("minute")
+    minutes = counts.read_days(days).join(current, "minute", "left_semi").groupBy("minute")
     worst = minutes.agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines")).first()
     logger.warning("Batch %s has broken lines, up to %s in a minute", batch.number, worst.lines)
     if worst.lines > limit:

@@ -1,23 +1,30 @@
 """Live monitoring: dashboard figures, score drift, and decisions matched with their outcomes."""
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimloom.functions.columns import non_empty
 from claimloom.functions.sketches import distinct_estimate, distinct_sketch
-from claimloom.functions.time import EPOCH, HOUR, MINUTE, interval, period_number
+from claimloom.functions.time import EPOCH, HOUR, MINUTE, interval, micros, period_number, utc_day
 from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.drift import drift_measures, score_histograms
 from claimloom.plans.events import DECISIONS, accepted_events, decode_events
+from claimloom.plans.gold import on_days
 from claimloom.plans.outcomes import identified
 from claimloom.plans.traffic import decision_counts
 from claimloom.schemas import DECISION, DOUBLE, INFERENCE_LOG, OUTCOME, TEXT, TIME, record
-from claimloom.sources.tables import UpsertTable, follow, has_table, no_rows, read_table, save
+from claimloom.session import cached
+from claimloom.sources.tables import RewritableTable, follow, has_table, no_rows, read_table, save
 from claimloom.sources.topics import DECISIONS_TOPIC, subscribe
-from claimloom.streaming.runner import for_each_batch, to_folder
+from claimloom.streaming.runner import Batch, batch_bytes, for_each_batch
+from claimloom.streaming.settling import PENDING, SettlingTable
+
+logger = logging.getLogger(__name__)
 
 MATCHED_OUTCOME = record(
     claim_id=TEXT,
@@ -28,11 +35,34 @@ MATCHED_OUTCOME = record(
     outcome=TEXT,
     payout_amount=DOUBLE,
 )
+_DECIDED = ("claim_id", "decision_ts", "decision", "risk_score")
+_SETTLED = ("claim_id", "outcome_ts", "outcome", "payout_amount")
+
+
+class Figures:
+    """Running figures by ``day`` of the last key. A key's newest row is the one that counts most."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], row_count: str) -> None:
+        self.spark, self.path, self.keys, self.row_count = spark, path, keys, row_count
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return read_table(self.spark, self.path).drop("day")
 
+    def upsert(self, figures: DataFrame) -> None:
+        """Rewrite the days on which figures have changed."""
+        table = RewritableTable(self.spark, self.path, partition_by="day")
+        with cached(figures.withColumn("day", utc_day(self.keys[-1]))) as rows:
+            days = {row[0] for row in rows.select(F.unix_date("day")).distinct().collect()}
+            both = rows.unionByName(table.read(on_days(days))) if table.number else rows
+            others = [name for name in rows.columns if name not in (*self.keys, self.row_count)]
+            newest = greatest_per_key(both, self.keys, [self.row_count, *others])
+            table.update(newest.select(*rows.columns))
 
-def dashboard_table(spark: SparkSession, path: str) -> UpsertTable:
+
+def dashboard_table(spark: SparkSession, path: str) -> Figures:
     """The table that ``stream_dashboard`` maintains."""
-    return _figures_table(spark, path, ["window_start"], "requests")
+    return Figures(spark, path, ["window_start"], "requests")
 
 
 def stream_dashboard(
@@ -41,20 +71,19 @@ def stream_dashboard(
     output: str,
     checkpoint: str,
     period: timedelta = 5 * MINUTE,
-    lateness: timedelta = HOUR,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep traffic, decision and latency figures per five minutes current from the prediction log.
 
-    A period's state is a few counters and two sketches, and is dropped ``lateness`` after its end.
+    A period's state is a few counters and two sketches, under 20 KB. That is little enough to keep
+    without a watermark, so no row is ever dropped, however late it comes or however it is dated.
     """
     estimates = [
         distinct_estimate(distinct_sketch(non_empty(f"{entity}_id"))).alias(f"{entity}s_estimate")
         for entity in ("member", "provider")
     ]
     figures = (
-        follow(spark, log, INFERENCE_LOG)
-        .withWatermark("ts", interval(lateness))
+        follow(spark, log, INFERENCE_LOG, batch_bytes(spark))
         .groupBy(F.window("ts", interval(period)))
         .agg(
             F.count("*").alias("requests"),
@@ -69,9 +98,9 @@ def stream_dashboard(
     return _keep_current(dashboard_table(spark, output), figures, checkpoint, every)
 
 
-def drift_table(spark: SparkSession, path: str) -> UpsertTable:
+def drift_table(spark: SparkSession, path: str) -> Figures:
     """The table that ``stream_score_drift`` maintains."""
-    return _figures_table(spark, f"{path}/hourly", ["model_version", "hour_start"], "current_rows")
+    return Figures(spark, f"{path}/hourly", ["model_version", "hour_start"], "current_rows")
 
 
 def stream_score_drift(
@@ -81,19 +110,19 @@ def stream_score_drift(
     output: str,
     checkpoint: str,
     topic: str = DECISIONS_TOPIC,
-    lateness: timedelta = HOUR,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Compare each hour of live decision scores with the model's history in the prediction log.
 
     The history is reduced to histograms once, so the baseline stays the same across restarts.
+    An hour's state is one histogram per model, and is kept, so that no late decision is dropped.
     """
     baseline = f"{output}/baseline"
     if not has_table(spark, baseline):
         history = score_histograms(read_table(spark, log), "model_uri")
         save(history.toDF("model_version", "baseline"), baseline)
-    decoded = decode_events(subscribe(spark, source, [topic]), {topic: DECISIONS})
-    decisions = accepted_events(decoded, DECISIONS).withWatermark("ts", interval(lateness))
+    messages = subscribe(spark, source, [topic], batch_bytes(spark))
+    decisions = accepted_events(decode_events(messages, {topic: DECISIONS}), DECISIONS)
     drift = (
         score_histograms(decisions, "model_version", F.window("ts", interval(HOUR)))
         .join(read_table(spark, baseline), "model_version", "left")
@@ -102,6 +131,11 @@ def stream_score_drift(
     return _keep_current(drift_table(spark, output), drift, checkpoint, every)
 
 
+def outcome_matches(spark: SparkSession, path: str) -> SettlingTable:
+    """The table of ``match_outcomes``. Its pending rows are the decisions that are still waiting."""
+    return SettlingTable(spark, path, MATCHED_OUTCOME)
+
+
 def match_outcomes(
     spark: SparkSession,
     decisions: str,
@@ -115,48 +149,75 @@ def match_outcomes(
     """Pair each decision with every outcome of its claim that follows within an hour.
 
     A decision that finds none is appended with null outcome columns once both streams have moved
-    past its hour; after a restart, that is noticed when both have delivered a row again. The rows
-    have the shape of ``MATCHED_OUTCOME``.
+    past its hour by ``lateness``. How far each has moved is stored with every batch, so a restart
+    changes nothing. A row that arrives behind both is left out, and counted in the batch's note.
     """
-
-    def events(stream: DataFrame, time: str, periods_back: list[int]) -> DataFrame:
-        return (
-            identified(stream)
-            .where(F.col("ts") > F.lit(EPOCH))
-            .withColumn("back", F.explode(F.lit(periods_back)))
-            .withColumn("period", period_number("ts", within) - F.col("back"))
-            .withColumnRenamed("ts", time)
-            .withWatermark(time, interval(lateness))
-        )
-
-    # The join is also keyed by the decision's hour, which is the outcome's or the one before. So a
-    # busy claim's state is divided, and a row is compared only with rows that are near in time.
-    decided = events(follow(spark, decisions, DECISION), "decision_ts", [0])
-    settled = events(follow(spark, outcomes, OUTCOME), "outcome_ts", [0, 1])
-    partners = {"claim_id": "settled_claim", "period": "settled_period"}
-    deadline = F.col("decision_ts") + F.expr(f"INTERVAL {interval(within)}")
-    follows = [
-        *[F.col(key) == F.col(partner) for key, partner in partners.items()],
-        F.col("outcome_ts") >= F.col("decision_ts"),
-        F.col("outcome_ts") <= deadline,
-    ]
-    matched = decided.join(settled.withColumnsRenamed(partners), follows, "left")
-    return to_folder(matched.select(*MATCHED_OUTCOME.names), output, checkpoint, every)
-
-
-def _figures_table(spark: SparkSession, path: str, keys: list[str], row_count: str) -> UpsertTable:
-    """A table of running figures, in which a key's newest row is the one that counts the most."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*keys, row_count)]
-        return greatest_per_key(rows, keys, [row_count, *others]).select(*rows.columns)
-
-    return UpsertTable(spark, path, newest)
+    table, times = outcome_matches(spark, output), ("decision_ts", "outcome_ts")
+    decided_at, settled_at = map(F.unix_micros, times)
+
+    def frontier(note: dict) -> Column:
+        newest = [note.get(time) for time in times]
+        return F.lit(0 if None in newest else min(newest) - micros(lateness))
+
+    def match(events: DataFrame, batch: Batch) -> None:
+        if table.settled.has(batch.name):
+            return
+        carried, before = table.carried_into(batch)
+        is_late = F.coalesce(decided_at, settled_at) < frontier(before)
+        newest = [
+            F.greatest(F.max(F.unix_micros(time)), F.lit(before.get(time)).cast("long")).alias(time)
+            for time in times
+        ]
+        with cached(events):
+            note = events.agg(*newest, F.count_if(is_late).alias("late")).first().asDict()
+            logger.info("Batch %s has %s rows that come too late", batch.number, note["late"])
+            with cached(_matched(carried, events.where(~is_late), within)) as rows:
+                is_pair = decided_at.isNotNull() & settled_at.isNotNull()
+                can_match = F.coalesce(decided_at + micros(within), settled_at) >= frontier(note)
+                waits = ~is_pair & can_match
+                table.commit(batch, rows, final=~waits, carry=waits, note=note)
+
+    def timed_events(path: str, schema: StructType, columns: tuple[str, ...]) -> DataFrame:
+        rows = identified(follow(spark, path, schema)).where(F.col("ts") > F.lit(EPOCH))
+        return rows.withColumnRenamed("ts", columns[1]).select(*columns)
+
+    both = timed_events(decisions, DECISION, _DECIDED).unionByName(
+        timed_events(outcomes, OUTCOME, _SETTLED), allowMissingColumns=True
+    )
+    return for_each_batch(both, match, checkpoint, every)
+
+
+def _matched(carried: DataFrame, new: DataFrame, within: timedelta) -> DataFrame:
+    """The new pairs, and all decisions and outcomes. Pairs and lone decisions are pending."""
+    is_decision = F.col("decision_ts").isNotNull()
+    fresh = new.withColumns({PENDING: is_decision, "is_new": F.lit(True)})
+    events = carried.withColumn("is_new", F.lit(False)).unionByName(fresh)
+    # The join is also keyed by the decision's hour, which is the outcome's or the one before, so a
+    # row is compared only with rows that are near in time.
+    hour = period_number("outcome_ts", within)
+    decided = events.where(is_decision).select(
+        *_DECIDED, "is_new", period_number("decision_ts", within).alias("hour")
+    )
+    settled = events.where(~is_decision).select(
+        *_SETTLED,
+        F.col("is_new").alias("outcome_is_new"),
+        F.explode(F.array(hour, hour - 1)).alias("hour"),
+    )
+    delay = F.unix_micros("outcome_ts") - F.unix_micros("decision_ts")
+    pairs = (
+        decided.join(settled, ["claim_id", "hour"])
+        .where(delay.between(0, micros(within)) & (F.col("is_new") | F.col("outcome_is_new")))
+        .select(*MATCHED_OUTCOME.names, F.lit(True).alias(PENDING))
+    )
+    answered = pairs.select("claim_id", "decision_ts", F.lit(True).alias("answered")).distinct()
+    still_pending = (F.col(PENDING) & F.col("answered").isNull()).alias(PENDING)
+    singles = events.join(answered, ["claim_id", "decision_ts"], "left")
+    return pairs.unionByName(singles.select(*MATCHED_OUTCOME.names, still_pending))
 
 
 def _keep_current(
-    table: UpsertTable, figures: DataFrame, checkpoint: str, every: timedelta | None
+    table: Figures, figures: DataFrame, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
-    if not table.exists():
+    if not has_table(table.spark, table.path):
         table.upsert(no_rows(figures.sparkSession, figures.schema))
     return for_each_batch(figures, lambda rows, _: table.upsert(rows), checkpoint, every, "update")

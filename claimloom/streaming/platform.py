@@ -2,10 +2,11 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from claimloom.functions.time import DAY, EPOCH, HOUR, micros
 from claimloom.plans.classifier import STANDARD_BOOSTING, Boosting, NothingToLearn
 from claimloom.plans.events import DECISIONS, OUTCOMES
+from claimloom.plans.gold import gold_table, read_gold
 from claimloom.plans.registry import MODEL_NAME, PRODUCTION, ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import LOOKBACK, OnlineStore
 from claimloom.plans.training import RETRAIN_AT, train_version
-from claimloom.schemas import BRONZE, DOUBLE, GOLD, INT, ONLINE_FEATURES, TIME, record
+from claimloom.plans.views import ALL_VIEWS
+from claimloom.schemas import BRONZE, DOUBLE, GOLD, INT, TIME, record
 from claimloom.session import side_by_side
 from claimloom.sources.tables import (
     AppendTable,
@@ -27,7 +30,7 @@ from claimloom.sources.tables import (
     single_row,
     table_path,
 )
-from claimloom.streaming.claims import ingest_claims, stream_gold, streamed_gold
+from claimloom.streaming.claims import ingest_claims, stream_gold
 from claimloom.streaming.events import EventTables, load_events
 from claimloom.streaming.runner import finish
 from claimloom.streaming.serving import stream_scores
@@ -47,6 +50,15 @@ CYCLE = record(
 )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How often and how far back the store is refreshed, and the UTC time of the retraining."""
+
+    refresh_every: timedelta = HOUR
+    lookback: timedelta = LOOKBACK
+    retrain_at: timedelta = RETRAIN_AT
+
+
 @dataclass(frozen=True)
 class Platform:
     """Three inputs, the ``root`` of all tables and checkpoints, and any history from before.
@@ -63,6 +75,7 @@ class Platform:
     earlier_bronze: str | None = None
     earlier_gold: str | None = None
     boosting: Boosting = STANDARD_BOOSTING
+    schedule: Schedule = Schedule()
 
     def path(self, name: str) -> str:
         """The location of one of the platform's tables."""
@@ -76,30 +89,38 @@ class Platform:
     def run_cycle(self, now: datetime) -> None:
         """Let all streams catch up side by side, then run what fell due since the last cycle.
 
-        One longer lookback makes up for all missed refreshes; of missed retrainings, the last is
-        run. A cycle is recorded at its end, so the next call completes one that was stopped.
+        The first cycle begins with a refresh, so that no request meets a stale store. Every refresh
+        that fell due is run; of several retrainings, the last. A cycle is recorded at its end, so
+        the next call completes one that was stopped.
         """
-        done = self.cycles.batches()
-        since = datetime.fromisoformat(self.cycles.note(done[-1])["now"]) if done else now - HOUR
+        done, period = self.cycles.batches(), self.schedule.refresh_every
+        since = datetime.fromisoformat(self.cycles.note(done[-1])["now"]) if done else now - period
         if now <= since:
             return
-        store = OnlineStore(self.spark, self.path("online_features"))
-        if not store.table.exists():
-            store.seed(no_rows(self.spark, ONLINE_FEATURES))
+        work = Counter(store_refreshes=0, retrainings=0)
+
+        def refresh(*ends: datetime) -> None:
+            for end in ends:
+                self._refresh(end)
+                work["store_refreshes"] += 1
+
+        def retrain() -> None:
+            for due in due_times(since, now, DAY, self.schedule.retrain_at)[-1:]:
+                work["retrainings"] += self._retrain(due)
 
-        refreshes = due_times(since, now, HOUR)
-        retrainings = due_times(since, now, DAY, RETRAIN_AT)[-1:]
-        seconds = self._side_by_side(
+        if not done:
+            work.update(self._side_by_side(refresh_seconds=partial(refresh, since)))
+        streams = self._side_by_side(
             feature_seconds=self._build_features,
             scoring_seconds=self._answer_requests,
             loading_seconds=partial(self._load_events, self.events, "events"),
         )
-        seconds |= self._side_by_side(
-            refresh_seconds=partial(self._refresh, store, refreshes) if refreshes else None,
-            training_seconds=partial(self._retrain, retrainings[0]) if retrainings else None,
+        scheduled = self._side_by_side(
+            refresh_seconds=partial(refresh, *due_times(since, now, period)),
+            training_seconds=retrain,
         )
-        work = {"cycle_ts": now, "store_refreshes": len(refreshes), "retrainings": len(retrainings)}
-        cycle = single_row(self.spark, CYCLE, **work, **seconds)
+        work.update(streams | scheduled)
+        cycle = single_row(self.spark, CYCLE, cycle_ts=now, **work)
         self.cycles.append(cycle, f"{micros(now - EPOCH):020d}", {"now": now.isoformat()})
 
     def status(self) -> DataFrame:
@@ -108,7 +129,7 @@ class Platform:
         log = ScoringOutput(self.spark, self.root).log.read()
         tables = {
             "bronze_rows": self.spark.read.schema(BRONZE).parquet(self.path("bronze_claims")),
-            "gold_rows": streamed_gold(self.spark, self.path("gold_history")).read(),
+            "gold_rows": gold_table(self.spark, self.path("gold_history")).read(),
             "store_rows": OnlineStore(self.spark, self.path("online_features")).read(),
             "predictions": log,
             "decision_rows": events.events(DECISIONS).read(),
@@ -124,15 +145,15 @@ class Platform:
         last_cycle = self.cycles.read(self.cycles.batches()[-1])
         return last_cycle.withColumns({name: value.scalar() for name, value in figures.items()})
 
-    def _side_by_side(self, **jobs: Callable[[], None] | None) -> dict[str, float]:
-        """Run the jobs that are given concurrently, and time each one."""
+    def _side_by_side(self, **jobs: Callable[[], None]) -> dict[str, float]:
+        """Run the jobs concurrently, and time each one."""
 
         def timed(job: Callable[[], None]) -> float:
             started = time.monotonic()
             job()
             return time.monotonic() - started
 
-        runs = {name: partial(timed, job) for name, job in jobs.items() if job}
+        runs = {name: partial(timed, job) for name, job in jobs.items()}
         return dict(zip(runs, side_by_side(self.spark, list(runs.values()))))
 
     def _build_features(self) -> None:
@@ -150,24 +171,26 @@ class Platform:
     def _load_events(self, source: str, name: str) -> None:
         finish(load_events(self.spark, source, self.root, self._checkpoint(name)))
 
-    def _refresh(self, store: OnlineStore, due: Sequence[datetime]) -> None:
-        store.refresh(self._gold(), due[-1], lookback=due[-1] - due[0] + LOOKBACK)
+    def _refresh(self, end: datetime) -> None:
+        store, lookback = OnlineStore(self.spark, self.path("online_features")), self.schedule.lookback
+        gold = self._gold(lambda path: read_gold(self.spark, path, end - lookback, end))
+        store.refresh(gold, end, lookback, ALL_VIEWS)
 
-    def _retrain(self, due: datetime) -> None:
+    def _retrain(self, due: datetime) -> bool:
         registry = ModelRegistry(self.spark, self.root)
-        known = self._gold().where(F.col("event_ts") < F.lit(due))
+        known = self._gold(partial(read_table, self.spark)).where(F.col("event_ts") < F.lit(due))
         try:
             train_version(known, registry, MODEL_NAME, self.boosting)
         except NothingToLearn as error:
             logger.warning("The retraining due at %s is skipped: %s", due, error)
-        else:
-            registry.promote_highest(MODEL_NAME, due)
+            return False
+        registry.promote_highest(MODEL_NAME, due)
+        return True
 
-    def _gold(self) -> DataFrame:
-        gold = streamed_gold(self.spark, self.path("gold_history")).read()
-        if self.earlier_gold:
-            return gold.unionByName(read_table(self.spark, self.earlier_gold).select(*GOLD.names))
-        return gold
+    def _gold(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        paths = filter(None, (self.path("gold_history"), self.earlier_gold))
+        parts = (read(path).select(*GOLD.names) for path in paths if has_table(self.spark, path))
+        return reduce(DataFrame.unionByName, parts, no_rows(self.spark, GOLD))
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -191,8 +214,12 @@ def run_platform(
     now: datetime,
     earlier_bronze: str | None = None,
     earlier_gold: str | None = None,
+    refresh_every: timedelta = HOUR,
+    lookback: timedelta = LOOKBACK,
+    retrain_at: timedelta = RETRAIN_AT,
 ) -> DataFrame:
     """Run one cycle of the whole platform: all streams, then any refresh or retraining due."""
-    platform = Platform(spark, claims, requests, events, root, earlier_bronze, earlier_gold)
+    locations = (claims, requests, events, root, earlier_bronze, earlier_gold)
+    platform = Platform(spark, *locations, schedule=Schedule(refresh_every, lookback, retrain_at))
     platform.run_cycle(now)
     return platform.cycles.read()

@@ -5,20 +5,31 @@ arrived and stops, to be resumed later from its checkpoint.
 """
 
 import logging
+import threading
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from claimloom.functions.time import interval
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
+
+from claimloom.functions.time import HOUR, interval
 from claimloom.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
+# How long a running stream keeps the state of its earlier batches, for jobs that still read it.
+KEEP_STATE_FOR = 6 * HOUR
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_LISTENER_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -44,11 +55,50 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
+class _BatchCounts(StreamingQueryListener):
+    """Logs and stores, batch by batch, a query's observed counts and what its watermark dropped."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder, self.query_name = folder, f"claimloom-{uuid.uuid4().hex}"
+        self.totals, self.ended, self._run = Counter(), threading.Event(), None
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.query_name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress, counts = event.progress, Counter()
+        if progress.runId != self._run or not progress.numInputRows:
+            return
+        for observed in progress.observedMetrics.values():
+            counts.update(observed if isinstance(observed, dict) else observed.asDict())
+        dropped = (state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        counts["dropped_by_watermark"] = sum(dropped)
+        self.totals.update(counts)
+        logger.info("Stream %s, batch %s: %s", progress.id, progress.batchId, dict(counts))
+        name = f"{Batch(str(progress.id), progress.batchId).name}.json"
+        if not (self.folder / name).exists():
+            self.folder.write_json(name, counts)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run:
+            self.ended.set()
+
+
+_COUNTED_QUERIES: dict[str, _BatchCounts] = {}
+
+
 def to_folder(
-    stream: DataFrame, path: str, checkpoint: str, every: timedelta | None
+    stream: DataFrame, path: str, checkpoint: str, every: timedelta | None, counts: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder, exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
+    """Append a stream to a Parquet folder, exactly once; ``counts`` gets a JSON file per batch."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    if counts:
+        listener = _BatchCounts(Folder(stream.sparkSession, counts))
+        stream.sparkSession.streams.addListener(listener)
+        _COUNTED_QUERIES[listener.query_name] = listener
+        writer = writer.queryName(listener.query_name)
+    return _start(writer, checkpoint, every)
 
 
 def for_each_batch(
@@ -68,15 +118,15 @@ def for_each_batch(
 
 
 def finish(query: StreamingQuery) -> dict[str, int]:
-    """Wait for a query to stop; log and return the counts observed in its recent batches."""
-    query.awaitTermination()
-    totals = Counter()
-    for progress in query.recentProgress:
-        for counts in progress.observedMetrics.values():
-            totals.update(counts if isinstance(counts, dict) else counts.asDict())
-    if totals:
-        logger.info("Stream %s observed %s", query.id, dict(totals))
-    return dict(totals)
+    """Wait for a query to stop, and return the totals of the counts that this run has stored."""
+    listener = _COUNTED_QUERIES.pop(query.name, None)
+    try:
+        query.awaitTermination()
+    finally:
+        if listener:
+            listener.ended.wait(_LISTENER_SECONDS)
+            listener.folder.spark.streams.removeListener(listener)
+    return dict(listener.totals) if listener else {}
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """The serving streams: keeping the online store current, and answering scoring requests."""
 
 import logging
+import time
 from datetime import timedelta
 from functools import reduce
 
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.risk import SERVING, Thresholds
-from claimloom.plans.registry import MODEL_NAME, MissingModel, ModelRegistry, production_terms
+from claimloom.plans.events import FEATURES_VERSION
+from claimloom.plans.registry import (
+    PRODUCTION_URI,
+    MissingModel,
+    ModelRegistry,
+    parse_model_uri,
+    production_terms,
+)
 from claimloom.plans.scoring import (
     FALLBACK,
     RiskModel,
@@ -18,7 +26,6 @@ from claimloom.plans.scoring import (
     serving_model,
 )
 from claimloom.plans.store import OnlineStore
-from claimloom.plans.views import MODEL_VIEWS
 from claimloom.schemas import GOLD, REQUEST
 from claimloom.session import cached
 from claimloom.sources.tables import follow
@@ -26,9 +33,6 @@ from claimloom.streaming.runner import Batch, batch_bytes, for_each_batch
 
 logger = logging.getLogger(__name__)
 
-MAX_BROADCAST_ID_BYTES = 32 * 2**20
-_BYTES_PER_ROW = 32
-
 
 def stream_into_store(
     spark: SparkSession, gold: str, store: str, checkpoint: str, every: timedelta | None = None
@@ -47,7 +51,8 @@ def stream_scores(
     output: str,
     checkpoint: str,
     decisions: str | None = None,
-    model_name: str = MODEL_NAME,
+    model_uri: str = PRODUCTION_URI,
+    features_version: str = FEATURES_VERSION,
     thresholds: Thresholds = SERVING,
     by_promotion_time: bool = False,
     every: timedelta | None = None,
@@ -58,31 +63,26 @@ def stream_scores(
     With ``by_promotion_time``, each request gets the version that was in Production when it was
     received, and so the same answer however late it is processed.
     """
-    answers = ScoringOutput(spark, output, decisions)
+    answers = ScoringOutput(spark, output, decisions, features_version)
     online, models = OnlineStore(spark, store), ModelRegistry(spark, registry)
+    model_name, _ = parse_model_uri(model_uri)
 
     def answer(pending: DataFrame, batch: Batch) -> None:
-        inputs = request_inputs(pending, _store_rows_for(pending, online))
-        if not by_promotion_time:
-            model = serving_model(models, model_name)
-            answers.write(pending, model.decide(inputs, thresholds), batch.name)
-            return
-        with cached(inputs):
-            decided = _decide_as_promoted(inputs, models, model_name, thresholds)
-            answers.write(pending, decided, batch.name)
+        picked_up = time.monotonic()
+        with cached(pending):
+            inputs = request_inputs(pending, online.read_for(pending))
+            if not by_promotion_time:
+                decided = serving_model(models, model_uri).decide(inputs, thresholds)
+                answers.write(pending, decided, batch.name, picked_up)
+                return
+            with cached(inputs):
+                decided = _decide_as_promoted(inputs, models, model_name, thresholds)
+                answers.write(pending, decided, batch.name, picked_up)
 
     stream = follow(spark, requests, REQUEST, batch_bytes(spark))
     return for_each_batch(stream, answer, checkpoint, every)
 
 
-def _store_rows_for(requests: DataFrame, store: OnlineStore) -> DataFrame:
-    """For a small batch, only its entities' rows, which spares a shuffle of the whole store."""
-    keys = F.array(*[view.key for view in MODEL_VIEWS])
-    ids = requests.select(F.explode(keys).alias("entity_id")).dropna()
-    size = ids.agg(F.sum(F.octet_length("entity_id") + _BYTES_PER_ROW)).first()[0] or 0
-    return store.read(F.broadcast(ids) if size <= MAX_BROADCAST_ID_BYTES else None)
-
-
 def _decide_as_promoted(
     inputs: DataFrame, registry: ModelRegistry, name: str, thresholds: Thresholds
 ) -> DataFrame:

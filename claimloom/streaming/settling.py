@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
 from claimloom.schemas import record
+from claimloom.sources.files import Leftovers
+from claimloom.sources.journal import BATCH
 from claimloom.sources.tables import AppendTable, no_rows
-from claimloom.streaming.runner import Batch
+from claimloom.streaming.runner import KEEP_STATE_FOR, Batch
 
 # Marks a row that belongs to the output and has not been appended yet.
 PENDING = "pending"
@@ -28,6 +30,7 @@ class SettlingTable:
         self.settled = AppendTable(spark, path, schema)
         carried = record(schema, **also_carried, **{PENDING: BooleanType()})
         self._carried = AppendTable(spark, f"{path}/_carried", carried)
+        self._leftovers = Leftovers(KEEP_STATE_FOR)
 
     def carried_into(self, batch: Batch) -> tuple[DataFrame, dict[str, Any]]:
         """The rows and the note that the batch before left behind."""
@@ -44,9 +47,11 @@ class SettlingTable:
 
         Appending comes last and completes the batch, so readers never see half of one.
         """
-        pending = F.col(PENDING)
+        pending, is_retry = F.col(PENDING), self._carried.has(batch.name)
         self._carried.append(rows.where(carry).withColumn(PENDING, pending & ~final), batch.name)
         self.settled.append(rows.where(pending & final), batch.name, note)
+        if not is_retry:
+            self._leftovers.add(self._carried.folder / f"{BATCH}{batch.name}")
 
     def note(self) -> dict[str, Any]:
         """The note of the newest batch."""
@@ -56,11 +61,9 @@ class SettlingTable:
     def read(self) -> DataFrame:
         """The settled rows, and the pending ones as they stand."""
         # A batch that lands while the files are listed would show its rows as settled and pending.
-        while True:
-            batches, settled = self.settled.batches(), self.settled.read()
+        while (batches := self.settled.batches()) and self.settled.has(batches[-1]):
+            settled = self.settled.read()
             if batches == self.settled.batches():
-                break
-        if not batches:
-            return settled
-        pending = self._carried.read(batches[-1]).where(PENDING)
-        return settled.unionByName(pending.select(*settled.columns))
+                pending = self._carried.read(batches[-1]).where(PENDING)
+                return settled.unionByName(pending.select(*settled.columns))
+        return no_rows(self.spark, self.settled.schema)

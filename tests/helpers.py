@@ -12,10 +12,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimloom.queries.definitions import definition
+from claimloom.sources.files import Folder
 
 NOON = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
 
@@ -73,6 +76,22 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def failing_to_publish(where, error=StreamingQueryException):
+    """Expect a job to fail at the moment when it would publish a folder."""
+    publish = Folder.publish_as
+
+    def refuse(draft, target):
+        if where in target.path:
+            raise OSError("made to fail")
+        publish(draft, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_as", refuse)
+        with pytest.raises(error, match="made to fail"):
+            yield
+
+
 def run_sql(data_dir, statement):
     """The rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -115,6 +134,18 @@ def assert_sorted_within_files(table):
         assert order == sorted(order)
 
 
+def physical_plan(result):
+    with setting(result.sparkSession, "spark.sql.maxMetadataStringLength", "2000"):
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_scanned(result):
+    """How many files the scans of a plan have left after pruning partitions."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
 def pairwise_auc(scored):
     """The area under the ROC curve of ``(score, is_positive)`` pairs, by comparing all of them."""
     scored = list(scored)

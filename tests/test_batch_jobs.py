@@ -4,8 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimloom.plans import gold, housekeeping, scoring, store
+from claimloom.operators.ordering import MIN_RANGE_ROWS_SETTING
+from claimloom.plans import gold, housekeeping, scoring, store, views
 from claimloom.plans.claims import parse_claims
 from claimloom.plans.current_claims import merge_current_claims
 from claimloom.plans.quality import validate_bronze
@@ -24,9 +26,12 @@ from tests.helpers import (
     column,
     defined_rows,
     deliver,
+    files_scanned,
     frame,
     message,
+    physical_plan,
     rows_of,
+    setting,
     stored_rows,
 )
 
@@ -53,10 +58,39 @@ def test_gold_features_worked_by_hand(spark):
     }
 
 
-def test_a_huge_amount_leaves_no_trace_in_later_windows(spark):
-    claims = [claim("typo", 0, 1e20), claim("later", 60, 0.01)]
-    built = gold.build_gold(frame(spark, BRONZE, claims))
-    assert column(built, "claim_id", "member_claim_amount_sum_30m") == {"typo": 1e20, "later": 0.01}
+@pytest.mark.parametrize("range_rows", ["3", "20000"], ids=["cut", "whole"])
+def test_huge_amounts_count_and_leave_no_trace_in_later_windows(spark, range_rows):
+    amounts = {0: 1e20, 60: 0.01, 120: 1e24, 121: 10.0, 140: 1e300, 141: -1e300, 150: 5.0, 180: 0.02}
+    claims = [claim(str(minute), minute, amount) for minute, amount in amounts.items()]
+    with setting(spark, MIN_RANGE_ROWS_SETTING, range_rows):
+        built = rows_of(gold.build_gold(frame(spark, BRONZE, claims)))
+    built.sort(key=lambda row: row["event_ts"])
+    sums, counts = [1e20, 0.01, 1e24, 1e24, 1e300, 1e24, 15.0, 0.02], [1, 1, 1, 2, 3, 4, 4, 1]
+    assert [row["member_claim_amount_sum_30m"] for row in built] == sums
+    means = [total / count for total, count in zip(sums, counts)]
+    assert [row["provider_claim_amount_avg_30m"] for row in built] == means
+
+
+def test_gold_with_cut_keys_is_one_scan_and_two_shuffles(spark, awkward_tables, tiny_ranges):
+    plan = physical_plan(gold.build_gold(load(spark, awkward_tables, "bronze_claims")))
+    assert "BroadcastExchange" in plan
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 2)
+
+
+def test_a_point_in_time_join_pushes_its_time_bounds_down(spark, awkward_tables):
+    requests = frame(spark, REQUEST, [{"received_ts": at(minute)} for minute in (0, 10)])
+    history = load(spark, awkward_tables, "gold_history")
+    plan = physical_plan(views.with_historical_features(requests, history, views.ALL_VIEWS))
+    assert plan.count("GreaterThanOrEqual(event_ts") == plan.count("LessThanOrEqual(event_ts") == 3
+
+
+def test_a_small_lookup_reads_only_the_buckets_of_its_ids(spark, tables, tmp_path):
+    store.seed_store(spark, table_path(tables, "online_features"), str(tmp_path))
+    online = store.OnlineStore(spark, str(tmp_path))
+    wanted = online.read().where(F.col("feature_view") == "member_features").first()
+    found = online.read_for(frame(spark, REQUEST, [{"member_id": wanted.entity_id}]))
+    assert found.collect() == [wanted]
+    assert (files_scanned(found), files_scanned(online.read())) == (1, store.BUCKETS)
 
 
 def test_a_backfill_reports_unreadable_times_and_replaces_its_output(spark, tmp_path):
@@ -64,13 +98,14 @@ def test_a_backfill_reports_unreadable_times_and_replaces_its_output(spark, tmp_
     bronze, output = deliver(tmp_path / "bronze", BRONZE, claims), str(tmp_path / "gold")
     for _ in range(2):
         assert gold.backfill_gold(spark, bronze, output) == {"gold_rows": 2, "rows_without_time": 1}
+        assert spark.read.parquet(output).count() == 2
 
 
 def test_a_merge_equals_a_backfill_and_can_be_repeated(spark, awkward_tables, tmp_path):
     gold.backfill_gold(spark, table_path(awkward_tables, "bronze_claims"), tmp_path)
     for _ in range(2):
         gold.merge_into_gold(spark, table_path(awkward_tables, "claim_messages"), tmp_path)
-    assert gold.gold_table(spark, tmp_path).version() == 2
+    assert gold.gold_table(spark, tmp_path).number == 2
     new = parse_claims(load(spark, awkward_tables, "claim_messages")).drop("message_id")
     everything = load(spark, awkward_tables, "bronze_claims").unionByName(new)
     assert_same_rows(read_table(spark, tmp_path).select(*GOLD.names), gold.build_gold(everything))
@@ -201,7 +236,7 @@ def test_a_view_without_its_columns_fails_before_writing(spark, tmp_path):
 
 def test_one_hour_of_snapshots_can_be_read_alone(spark, awkward_tables, tmp_path):
     written = store.backfill_snapshots(spark, table_path(awkward_tables, "gold_history"), tmp_path)
-    (folder,) = Path(tmp_path).glob("*/snapshot_hour=2025-06-30T12")
+    (folder,) = Path(tmp_path).glob("snapshot_hour=2025-06-30T12/*")
     expected = written.where(written.snapshot_ts == at()).drop("snapshot_hour")
     assert_same_rows(spark.read.parquet(str(folder)), expected)
 
@@ -233,6 +268,24 @@ def test_scoring_falls_back_without_a_model_and_answers_once(spark, empty_tables
     assert [row.reject_reason for row in written.rejected.read().collect()] == ["missing_member_id"]
 
 
+def test_a_deployment_can_be_pinned_to_a_version(spark, awkward_tables, tmp_path):
+    request = {**claim("c", 0), "request_id": 1, "received_ts": at()}
+    inputs = deliver(tmp_path / "in", REQUEST, [request]), table_path(awkward_tables, "online_features")
+
+    def published(uri):
+        output = str(tmp_path / uri.rpartition("/")[2])
+        served = {"model_uri": uri, "features_version": "fv-2"}
+        scoring.score_requests(spark, *inputs, awkward_tables, output, "run", **served)
+        answers = scoring.ScoringOutput(spark, output)
+        sent = json.loads(read_messages(spark, answers.decisions).first().msg_value)
+        return answers.log.read().first().version_no, sent["model_version"], sent["features_version"]
+
+    assert published("models:/claim-risk/10") == (10, "models:/claim-risk/10", "fv-2")
+    assert published("models:/claim-risk/production") == (None, "fallback", "fv-2")
+    with pytest.raises(ValueError, match="models:/NAME"):
+        published("claim-risk")
+
+
 def test_a_damaged_registry_leaves_the_fallback(spark, tmp_path):
     # Deliberately not Parquet.
     (tmp_path / "model_versions.parquet").write_text("made up for the test")
@@ -243,7 +296,7 @@ def test_batch_predictions_need_a_production_model(spark, awkward_tables, tmp_pa
     history = table_path(awkward_tables, "gold_history")
     for name in ("unserved", "unknown"):
         with pytest.raises(MissingModel):
-            scoring.predict_gold(spark, history, awkward_tables, tmp_path, model_name=name)
+            scoring.predict_gold(spark, history, awkward_tables, tmp_path, f"models:/{name}/Production")
 
 
 def test_the_whole_path_can_be_run_again(spark, awkward_tables, tmp_path):

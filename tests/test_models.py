@@ -1,6 +1,7 @@
 """Training, the registry and the experiments, checked by held-out accuracy and by reloading."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -14,7 +15,8 @@ from claimloom.plans.classifier import Boosting, Classifier, NothingToLearn, lab
 from claimloom.plans.registry import MissingModel, ModelRegistry
 from claimloom.plans.training import retrain_model
 from claimloom.queries import feedback, training
-from claimloom.schemas import GOLD
+from claimloom.queries.catalog import QUERIES
+from claimloom.schemas import GOLD, MODEL_TREE
 from claimloom.sources.tables import load, table_path
 from tests.helpers import (
     assert_same_rows,
@@ -22,6 +24,7 @@ from tests.helpers import (
     column,
     defined_rows,
     deliver,
+    frame,
     pairwise_auc,
     rows_of,
     stored_rows,
@@ -120,10 +123,47 @@ def test_a_weak_model_is_registered_but_not_promoted(spark, awkward_tables, tmp_
         registry.promote_highest("unknown")
 
 
-def test_an_oversized_model_is_not_fetched(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="nodes"):
-        ModelRegistry(spark, awkward_tables).production()
+def test_a_very_large_model_scores_like_a_plain_walk_of_its_trees(spark):
+    draw = random.Random(0)
+
+    def node(place):
+        test = {"feature": draw.randrange(2), "threshold": draw.random()}
+        children = {"left_child": 2 * place + 1, "right_child": 2 * place + 2}
+        leaf = {"feature": -1} if place >= 1023 else {}
+        return {**test, **children, **leaf, "prediction": draw.uniform(-1, 1)}
+
+    def walk(nodes, inputs):
+        here = nodes[0]
+        while here["feature"] != -1:
+            goes_left = (inputs[here["feature"]] or 0) <= here["threshold"]
+            here = nodes[here["left_child" if goes_left else "right_child"]]
+        return here["prediction"]
+
+    forest = [
+        {"tree_id": n, "tree_no": n, "weight": 0.1, "nodes": list(map(node, range(2047)))}
+        for n in range(30)
+    ]
+    model = trees.TreeEnsemble.load(frame(spark, MODEL_TREE, forest), ["a", "b"])
+    rows = [(draw.random(), draw.random()) for _ in range(50)] + [(None, 0.5)]
+    for *inputs, score in model.score(spark.createDataFrame(rows, "a double, b double")).collect():
+        margin = sum(0.1 * walk(tree["nodes"], inputs) for tree in forest)
+        assert score == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+
+
+@pytest.mark.parametrize("name", ["decision_reasons", "score_requests_stream"])
+def test_trees_as_arrays_give_the_same_rows(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(trees, "MAX_PLAN_NODES", 0)
+    assert_same_rows(QUERIES[name](spark, awkward_tables), defined_rows(awkward_tables, name))
+
+
+def test_a_reloaded_extended_model_scores_bronze_alike(spark, small_tables, tmp_path):
+    bronze, registry = table_path(small_tables, "bronze_claims"), str(tmp_path / "registry")
+    locations = (bronze, registry, str(tmp_path / "features"))
+    compared = experiments.compare_feature_sets(spark, *locations, at(days=-1), QUICK)
+    run = ModelRegistry(spark, registry).runs().where("purpose = 'extended features'").first()
+    again = experiments.score_extended(spark, bronze, registry, run.run_id)
+    before = compared.select("claim_id", "event_ts", "extended_score")
+    assert not before.isEmpty() and before.exceptAll(again).isEmpty()
 
 
 def test_versions_can_be_evaluated_in_several_jobs(spark, awkward_tables, monkeypatch):

@@ -1,6 +1,7 @@
 """The platform as a whole, and the command line that runs its jobs."""
 
 import json
+import math
 from datetime import timedelta
 
 import pytest
@@ -10,12 +11,12 @@ from claimloom.functions.risk import STRICT
 from claimloom.functions.time import DAY, HOUR
 from claimloom.plans.classifier import Boosting
 from claimloom.plans.scoring import ScoringOutput
-from claimloom.plans.store import load_store
+from claimloom.plans.store import OnlineStore, load_store
 from claimloom.queries.catalog import QUERIES
 from claimloom.queries.platform import scheduled_platform_run
 from claimloom.schemas import BRONZE, MESSAGE, REQUEST
 from claimloom.sources.tables import read_table
-from claimloom.streaming.platform import Platform, due_times
+from claimloom.streaming.platform import Platform, Schedule, due_times
 from tests.helpers import assert_same_rows, at, claim, column, defined_rows, deliver, message
 
 
@@ -25,9 +26,17 @@ def test_due_times():
     assert due_times(at(), at(hours=14), DAY, 2 * HOUR) == [at(hours=14)]
 
 
-def test_a_day_of_the_platform_loses_and_doubles_nothing(spark, small_tables):
+def test_a_day_of_the_platform_loses_and_doubles_nothing(spark, small_tables, monkeypatch):
+    refreshed_at, refresh = [], OnlineStore.refresh
+
+    def recording(store, gold, end, *settings):
+        refreshed_at.append(end)
+        refresh(store, gold, end, *settings)
+
+    monkeypatch.setattr(OnlineStore, "refresh", recording)
     cycles = sorted(scheduled_platform_run(spark, small_tables).collect())
-    assert sum(cycle.store_refreshes for cycle in cycles) == 24
+    assert refreshed_at == [at(hours=hour) for hour in range(25)]
+    assert sum(cycle.store_refreshes for cycle in cycles) == 25
     assert [(cycle.retrainings, cycle.production_version) for cycle in cycles] == [
         (0, 11),
         (1, 13),
@@ -55,7 +64,7 @@ def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_p
     platform = Platform(spark, claims, ask(1), events, root, boosting=Boosting(2, 2))
     platform.run_cycle(at(60))
     store = load_store(spark, root)
-    assert column(store, "entity_id", "claim_count_30m") == {"m1": 40, "p1": 40}
+    assert column(store, "entity_id", "claim_count_30m") == {"m1": 40, "p1": 40, "pol": 40}
 
     platform.run_cycle(at(hours=14))
     platform.run_cycle(at(hours=14))
@@ -74,6 +83,24 @@ def test_a_new_platform_starts_on_the_fallback_and_learns_overnight(spark, tmp_p
     assert keys == {"member_features": 1, "provider_features": 1}
 
 
+def test_a_refresh_changes_the_score_of_a_later_request(spark, tmp_path):
+    def ask(request_id):
+        request = {**claim("asked", 0, 1.0), "request_id": request_id, "received_ts": at()}
+        return deliver(tmp_path / "requests", REQUEST, [request])
+
+    topic = [message(n, "claims_raw", claim(f"c{n}", 5), at(5)) for n in range(3)]
+    claims, events = deliver(tmp_path / "claims", MESSAGE, topic), deliver(tmp_path / "e", MESSAGE, [])
+    root, schedule = str(tmp_path / "root"), Schedule(refresh_every=timedelta(minutes=10))
+    platform = Platform(spark, claims, ask(1), events, root, schedule=schedule)
+    platform.run_cycle(at(10))
+    ask(2)
+    platform.run_cycle(at(11))
+    scores = column(ScoringOutput(spark, root).log.read(), "request_id", "risk_score")
+    log_odds = [math.log(scores[n] / (1 - scores[n])) for n in (1, 2)]
+    assert log_odds[1] - log_odds[0] == pytest.approx(3 * 0.15 + 3 * 0.08)
+    assert column(platform.cycles.read(), "cycle_ts", "store_refreshes") == {at(10): 2, at(11): 0}
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_command_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -3,21 +3,25 @@
 Broken payloads in these tests are made up.
 """
 
-from contextlib import contextmanager
+import json
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimloom.plans import gold, store
+from claimloom.plans.classifier import Boosting
 from claimloom.plans.events import DECISIONS, OUTCOMES, published_decisions
 from claimloom.plans.registry import ModelRegistry
 from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import OnlineStore, seed_store
+from claimloom.plans.training import train_model
 from claimloom.queries.definitions import fragment
-from claimloom.schemas import BRONZE, DECISION, MESSAGE, OUTCOME, REQUEST, TABLES
-from claimloom.sources.files import Folder
-from claimloom.sources.tables import table_path
+from claimloom.schemas import BRONZE, DECISION, GOLD, INFERENCE_LOG, MESSAGE, OUTCOME, REQUEST, TABLES
+from claimloom.sources import tables
+from claimloom.sources.tables import read_table, table_path
 from claimloom.sources.topics import read_messages
 from claimloom.streaming import claims, events, monitors, serving
 from claimloom.streaming.runner import finish
@@ -29,6 +33,8 @@ from tests.helpers import (
     column,
     defined_rows,
     deliver,
+    failing_to_publish,
+    frame,
     message,
     run_sql,
     stored_rows,
@@ -59,22 +65,6 @@ def expected(awkward_tables):
     return lambda name: defined_rows(awkward_tables, name)
 
 
-@contextmanager
-def failing_to_publish(where):
-    """Expect a stream to fail at the moment when it would publish a folder."""
-    publish = Folder.publish_as
-
-    def refuse(draft, target):
-        if where in target.path:
-            raise OSError("made to fail")
-        publish(draft, target)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_as", refuse)
-        with pytest.raises(StreamingQueryException, match="made to fail"):
-            yield
-
-
 def test_ingest(spark, paths, arriving, expected):
     for _ in arriving("claim_messages", paths[0]):
         finish(claims.ingest_claims(spark, *paths))
@@ -96,13 +86,13 @@ def test_ingest_runs_on_a_timer(spark, paths):
 
 def test_gold(spark, paths, arriving, expected, awkward_tables):
     for number, _ in enumerate(arriving("bronze_claims", paths[0], "ingest_ts", count=5)):
-        if number == 2:
-            with failing_to_publish("output/batch="):
+        if number in (2, 3):
+            with failing_to_publish("output/_rewrites" if number == 2 else "output/event_day="):
                 finish(claims.stream_gold(spark, *paths))
         finish(claims.stream_gold(spark, *paths))
-    table = claims.streamed_gold(spark, paths[1])
-    assert_same_rows(table.read(), expected("gold_features_stream"))
-    counts = [table.note()[name] for name in claims.ARRIVALS]
+    table = gold.gold_table(spark, paths[1])
+    assert_same_rows(table.read().select(*GOLD.names), expected("gold_features_stream"))
+    counts = [table.note()[name] for name in gold.ARRIVALS]
     assert all(counts) and sum(counts) == len(stored_rows(awkward_tables, "bronze_claims"))
 
 
@@ -110,9 +100,9 @@ def test_gold_revises_a_row_until_it_is_settled(spark, paths):
     def after(*arrivals):
         deliver(paths[0], BRONZE, arrivals)
         finish(claims.stream_gold(spark, *paths))
-        table = claims.streamed_gold(spark, paths[1])
-        counts = column(table.read(), "claim_id", "member_claim_count_30m")
-        return counts, {row.claim_id for row in table.settled.read().collect()}
+        plain, table = spark.read.schema(GOLD).parquet(paths[1]), gold.gold_table(spark, paths[1])
+        counts = column(plain, "claim_id", "member_claim_count_30m")
+        return counts, {row.claim_id for row in table.settled().collect()}
 
     assert after(claim("unreadable", 0, submit_ts="n/a")) == ({}, set())
     assert after(claim("a", 10)) == ({"a": 1}, set())
@@ -120,6 +110,57 @@ def test_gold_revises_a_row_until_it_is_settled(spark, paths):
     assert after(claim("c", 39)) == ({"a": 2, "b": 1, "c": 2}, {"a", "b"})
 
 
+def test_all_jobs_share_one_gold_table(spark, paths, tmp_path):
+    bronze, output, _ = paths
+    known = []
+
+    def arrive(*rows):
+        known.extend({**row, "label_should_decline": len(known) % 2} for row in rows)
+        deliver(bronze, BRONZE, known[-len(rows) :])
+
+    def assert_complete(left_out=()):
+        rows = frame(spark, BRONZE, [row for row in known if row["claim_id"] not in left_out])
+        assert_same_rows(spark.read.parquet(output).select(*GOLD.names), gold.build_gold(rows))
+
+    arrive(claim("a", 0), claim("dated ahead", 30, ingest_ts=at(1)))
+    gold.backfill_gold(spark, bronze, output)
+    arrive(claim("b", 10), claim("late", 5, ingest_ts=at(20)), claim("c", 20))
+    finish(claims.stream_gold(spark, *paths))
+    assert_complete(left_out=["late"])
+
+    topic = [message(n, "claims_raw", row, row["ingest_ts"]) for n, row in enumerate(known[2:])]
+    gold.merge_into_gold(spark, deliver(tmp_path / "topic", MESSAGE, topic), output)
+    assert_complete()
+    arrive(claim("d", 18, ingest_ts=at(21)), claim("newest", 22, member="m2"))
+    finish(claims.stream_gold(spark, *paths))
+    assert_complete()
+
+    served = {"m1": 5, "m2": 1, "p1": 6}
+    refreshed = store.refresh_store(spark, output, str(tmp_path / "refreshed"), at(60))
+    assert column(refreshed, "entity_id", "claim_count_30m") == served
+    followed = str(tmp_path / "followed")
+    finish(serving.stream_into_store(spark, output, followed, f"{followed}-checkpoint"))
+    assert column(OnlineStore(spark, followed).read(), "entity_id", "claim_count_30m") == served
+    trained = train_model(spark, output, str(tmp_path / "registry"), boosting=Boosting(1, 1))
+    assert trained.count() == len(known)
+
+
+def test_a_gold_batch_opens_no_earlier_day(spark, paths, monkeypatch):
+    deliver(paths[0], BRONZE, [claim(f"day {day}", 24 * 60 * day) for day in range(-5, 1)])
+    finish(claims.stream_gold(spark, *paths))
+    opened, read_folders = [], tables._read_folders
+
+    def recording(table, folders, schema):
+        opened.extend(folders)
+        return read_folders(table, folders, schema)
+
+    monkeypatch.setattr(tables, "_read_folders", recording)
+    for minute in (10, 20):
+        deliver(paths[0], BRONZE, [claim("new", minute)])
+        finish(claims.stream_gold(spark, *paths))
+    assert {folder.partition("/")[0] for folder in opened} == {"event_day=2025-06-30"}
+
+
 def test_gold_refuses_a_new_checkpoint_for_an_old_table(spark, paths):
     deliver(paths[0], BRONZE, [claim("a", 0)])
     finish(claims.stream_gold(spark, *paths))
@@ -135,6 +176,8 @@ def test_windows(spark, paths, arriving, expected, awkward_tables, entity):
         query = claims.stream_windows(spark, source, entity, output, checkpoint)
         reported += sum(finish(query).values())
     assert reported == len(stored_rows(awkward_tables, "bronze_claims"))
+    stored = (json.loads(file.read_text()) for file in Path(output, "_counts").glob("*.json"))
+    assert sum(sum(counts.values()) for counts in stored) == reported
     written = claims.read_windows(spark, entity, output)
     assert_same_rows(written, expected(f"{entity}_windows_stream"))
 
@@ -143,6 +186,10 @@ def test_windows(spark, paths, arriving, expected, awkward_tables, entity):
     finish(query)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 6
 
+    deliver(source, BRONZE, [claim("delivered out of order", 0)])
+    query = claims.stream_windows(spark, source, entity, output, checkpoint)
+    assert finish(query)["dropped_by_watermark"] > 0
+
 
 def test_event_loader(spark, paths, arriving, expected):
     for number, _ in enumerate(arriving("event_messages", paths[0], count=3)):
@@ -150,14 +197,14 @@ def test_event_loader(spark, paths, arriving, expected):
             with failing_to_publish("outcome_events"):
                 finish(events.load_events(spark, *paths))
         finish(events.load_events(spark, *paths))
-    tables = events.EventTables(spark, paths[1])
+    loaded = events.EventTables(spark, paths[1])
     for kind in (DECISIONS, OUTCOMES):
-        written = tables.events(kind).read()
+        written = loaded.events(kind).read()
         assert_sorted_within_files(written)
         wanted = [row for row in expected("event_loader_stream") if row["kind"] == kind.name]
         assert_same_rows(written, [{name: row[name] for name in written.columns} for row in wanted])
     bad = [row for row in expected("event_message_quarantine") if row["reason"] != "other_topic"]
-    reported = column(tables.skipped.read(), "message_id", "reason")
+    reported = column(loaded.skipped.read(), "message_id", "reason")
     assert reported == column(bad, "message_id", "reason")
 
 
@@ -229,13 +276,13 @@ def test_online_store(spark, paths, arriving, expected, awkward_tables):
 
 def test_log_and_messages_agree_across_a_failure_and_a_promotion(spark, paths, awkward_tables):
     source, output, checkpoint = paths
-    store, models = table_path(awkward_tables, "online_features"), f"{output}-registry"
+    features, models = table_path(awkward_tables, "online_features"), f"{output}-registry"
     registry = ModelRegistry(spark, awkward_tables).copy_to(models)
 
     def score(request_id):
         request = {**claim("c", 0), "request_id": request_id, "received_ts": at()}
         deliver(source, REQUEST, [request])
-        finish(serving.stream_scores(spark, source, store, models, output, checkpoint))
+        finish(serving.stream_scores(spark, source, features, models, output, checkpoint))
 
     with failing_to_publish("decision_messages"):
         score(1)
@@ -249,10 +296,29 @@ def test_log_and_messages_agree_across_a_failure_and_a_promotion(spark, paths, a
     assert logged[0].risk_score != logged[1].risk_score
 
 
+def test_a_running_stream_picks_up_a_promotion(spark, paths, awkward_tables):
+    source, output, checkpoint = paths
+    features, models = table_path(awkward_tables, "online_features"), f"{output}-registry"
+    registry = ModelRegistry(spark, awkward_tables).copy_to(models)
+    asked = [{**claim("c", 0), "request_id": n, "received_ts": at(days=n)} for n in (100, 102)]
+    deliver(source, REQUEST, asked[:1])
+    settings = {"by_promotion_time": True, "every": timedelta(milliseconds=100)}
+    query = serving.stream_scores(spark, source, features, models, output, checkpoint, **settings)
+    try:
+        query.processAllAvailable()
+        promoted = registry.promote_highest("claim-risk", at(days=101))
+        deliver(source, REQUEST, asked[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    versions = column(ScoringOutput(spark, output).log.read(), "request_id", "version_no")
+    assert versions[100] != versions[102] == promoted
+
+
 def test_model_swap_without_broadcasting_ids(
     spark, paths, arriving, expected, awkward_tables, monkeypatch
 ):
-    monkeypatch.setattr(serving, "MAX_BROADCAST_ID_BYTES", 0)
+    monkeypatch.setattr(store, "MAX_BROADCAST_ID_BYTES", 0)
     source, output, checkpoint = paths
     locations = (source, table_path(awkward_tables, "online_features"), awkward_tables)
     for _ in arriving("score_requests", source, count=2):
@@ -268,7 +334,27 @@ def test_outcome_matching(spark, paths, arriving, expected):
     outcomes = arriving("outcome_events", f"{source}/outcomes", "ts", count=3)
     for folders in zip(decisions, outcomes):
         finish(monitors.match_outcomes(spark, *folders, output, checkpoint))
-    assert_same_rows(spark.read.parquet(output), expected("decision_outcome_join_stream"))
+    written = spark.read.parquet(output).drop("batch")
+    assert_same_rows(written, expected("decision_outcome_join_stream"))
+
+
+@pytest.mark.parametrize("lagging", ["decisions", "outcomes"])
+def test_one_stream_alone_releases_a_decision_after_a_restart(spark, paths, lagging):
+    source, output, checkpoint = paths
+    schemas = {"decisions": DECISION, "outcomes": OUTCOME}
+
+    def after(**minutes):
+        for name, minute in minutes.items():
+            row = {"claim_id": f"{name} at {minute}", "ts": at(minute)}
+            deliver(f"{source}/{name}", schemas[name], [row])
+        finish(monitors.match_outcomes(spark, *(f"{source}/{n}" for n in schemas), output, checkpoint))
+        return [row.claim_id for row in spark.read.parquet(output).collect()]
+
+    assert after(decisions=0, outcomes=1) == []
+    assert after(**{name: 300 for name in schemas if name != lagging}) == []
+    assert after(**{lagging: 301}) == ["decisions at 0"]
+    assert after(**{lagging: 2}) == ["decisions at 0"]
+    assert monitors.outcome_matches(spark, output).note()["late"] == 1
 
 
 def test_an_unmatched_decision_waits_for_exactly_65_minutes(spark, paths):
@@ -297,3 +383,11 @@ def test_dashboard(spark, paths, arriving, awkward_tables):
     # With so few distinct ids, the sketches still count exactly.
     exact = run_sql(awkward_tables, fragment("exact_dashboard"))
     assert_same_rows(monitors.dashboard_table(spark, paths[1]).read(), exact)
+
+
+def test_a_future_dated_row_does_not_blind_the_dashboard(spark, paths):
+    for time in (at(), at(days=3650), at(1), at(6)):
+        deliver(paths[0], INFERENCE_LOG, [{"ts": time}])
+        finish(monitors.stream_dashboard(spark, *paths))
+    requests = column(read_table(spark, paths[1]), "window_start", "requests")
+    assert requests == {at(): 2, at(5): 1, at(days=3650): 1}

@@ -1,24 +1,28 @@
 """Tables stay whole when a write fails and single when it is repeated."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimloom.operators.latest import greatest_per_key
 from claimloom.schemas import LONG, TIME, record
 from claimloom.session import scratch_folder, shared_folder
-from claimloom.sources.files import Folder
+from claimloom.sources.files import Folder, Leftovers
 from claimloom.sources.replay import Feed, replay
 from claimloom.sources.tables import (
     AppendTable,
+    RewritableTable,
     UpsertTable,
     VersionedTable,
     follow,
     read_table,
     save,
 )
-from claimloom.sources.topics import from_kafka_records, to_kafka_records
-from tests.helpers import at, deliver, frame
+from claimloom.sources.topics import from_kafka_records, kafka_options, to_kafka_records
+from tests.helpers import at, deliver, failing_to_publish, frame
 
 PAIR = record(key=LONG, value=LONG)
 
@@ -51,27 +55,82 @@ def test_a_batch_is_appended_once_and_whole(spark, tmp_path, pairs):
     assert table.note("first") == {"rows": 1}
 
 
-def test_replacing_disturbs_neither_readers_nor_a_table_on_failure(spark, tmp_path, pairs):
-    earlier = save(pairs((1, 1)), tmp_path)
+def test_a_new_version_disturbs_neither_readers_nor_a_table_on_failure(spark, tmp_path, pairs):
+    table = VersionedTable(spark, tmp_path)
+    table.replace(pairs((1, 1)))
+    earlier = table.read()
     with pytest.raises(SparkRuntimeException):
-        save(failing_midway(spark), tmp_path)
+        table.replace(failing_midway(spark))
     assert content(read_table(spark, tmp_path)) == [(1, 1)]
-    save(earlier.withColumn("value", F.col("value") + 1), tmp_path)
+    table.replace(earlier.withColumn("value", F.col("value") + 1))
     assert content(read_table(spark, tmp_path)) == [(1, 2)]
     assert content(earlier) == [(1, 1)]
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_saved_table_is_plain_parquet_after_failures_and_reruns(spark, tmp_path, pairs):
+    earlier = save(pairs((1, 1)), tmp_path)
+    with pytest.raises(SparkRuntimeException):
+        save(failing_midway(spark), tmp_path)
+    assert content(spark.read.parquet(str(tmp_path))) == [(1, 1)]
+    save(earlier.withColumn("value", F.col("value") + 1), tmp_path)
+    assert content(spark.read.parquet(str(tmp_path))) == [(1, 2)]
+    assert pq.read_table(tmp_path)["value"].to_pylist() == [2]
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path, pairs):
-    table = VersionedTable(spark, tmp_path, partition_by="key")
+    table = RewritableTable(spark, tmp_path, partition_by="key")
     table.replace(pairs((1, 10), (2, 20), (2, 21)))
     untouched = {name for name in table.read().inputFiles() if "key=1" in name}
-    table.replace_partitions(pairs((2, 22), (3, 30)))
+    table.update(pairs((2, 22), (3, 30)))
     assert content(table.read()) == [(1, 10), (2, 22), (3, 30)]
     assert untouched and untouched <= set(table.read().inputFiles())
     table.replace(pairs())
     assert content(table.read()) == []
 
 
+@pytest.mark.parametrize("where", ["replaced/key=2", "/key=1/", "/key=2/"])
+def test_the_next_reader_finishes_a_rewrite_that_was_stopped(spark, tmp_path, pairs, where):
+    table = RewritableTable(spark, tmp_path, partition_by="key")
+    table.replace(pairs((1, 10), (2, 20)))
+    with failing_to_publish(where, OSError):
+        table.replace(pairs((1, 11), (2, 21)))
+    assert content(read_table(spark, tmp_path)) == [(1, 11), (2, 21)]
+    assert content(spark.read.parquet(str(tmp_path))) == [(1, 11), (2, 21)]
+
+
+def test_provisional_rows_are_replaced_without_disturbing_a_reader(spark, tmp_path, pairs):
+    table = RewritableTable(spark, tmp_path, partition_by="key")
+    table.update(pairs((1, 10)), provisional=pairs((1, 11), (2, 20)))
+    earlier, outdated = read_table(spark, tmp_path), RewritableTable(spark, tmp_path)
+    table.update(pairs((1, 12)), lambda key: False, provisional=pairs((3, 30)))
+    assert content(spark.read.parquet(str(tmp_path))) == [(1, 10), (1, 12), (3, 30)]
+    assert content(earlier) == content(outdated.read()) == [(1, 10), (1, 11), (2, 20)]
+    with pytest.raises(FileExistsError):
+        outdated.replace(pairs((4, 40)))
+
+
+def test_one_day_of_an_appended_table_is_read_alone(spark, tmp_path):
+    schema = record(key=LONG, ts=TIME)
+    table = AppendTable(spark, tmp_path, schema, by_day_of="ts")
+    for batch in range(3):
+        rows = [{"key": batch, "ts": at(days=day)} for day in (batch, batch + 1)]
+        table.append(frame(spark, schema, rows), str(batch))
+    day = table.read_days([at(days=1).date(), at(days=9).date()])
+    assert sorted(row.key for row in day.collect()) == [0, 1] and len(day.inputFiles()) == 2
+    assert (table.read("2").count(), spark.read.parquet(str(tmp_path)).count()) == (2, 6)
+
+
+def test_only_outdated_folders_of_the_same_run_are_removed(spark, tmp_path):
+    leftovers = Leftovers(timedelta(0))
+    for name in "abcd":
+        (tmp_path / name).mkdir()
+    for name in "bcd":
+        leftovers.add(Folder(spark, tmp_path / name))
+    assert Folder(spark, tmp_path).names() == ["a", "c", "d"]
+
+
 def test_foreign_data_is_not_taken_over(spark, tmp_path, pairs):
     deliver(tmp_path, PAIR, [{"key": 1, "value": 1}])
     with pytest.raises(FileExistsError):
@@ -80,7 +139,7 @@ def test_foreign_data_is_not_taken_over(spark, tmp_path, pairs):
 
 
 def test_a_versioned_table_cannot_be_followed(spark, tmp_path, pairs):
-    save(pairs((1, 1)), tmp_path)
+    VersionedTable(spark, tmp_path).replace(pairs((1, 1)))
     with pytest.raises(ValueError, match="versioned"):
         follow(spark, tmp_path, PAIR)
 
@@ -141,3 +200,8 @@ def test_kafka_records_become_messages_and_back(spark):
     messages = from_kafka_records(records)
     assert messages.select("message_id").distinct().count() == 4
     assert set(to_kafka_records(messages).collect()) == {("claims_raw", b"k", b"v")}
+
+
+def test_a_kafka_batch_is_bounded(spark):
+    options = kafka_options(spark, "kafka://broker:9092", ["claims_raw"], 2**20, "earliest")
+    assert options["maxOffsetsPerTrigger"] == 1024
