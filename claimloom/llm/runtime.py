@@ -1,13 +1,12 @@
 """What the corpus jobs share: Arrow tasks, intermediate tables, and results per input row."""
 
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.session import scratch_folder
+from claimloom.session import importable_on_workers, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -18,14 +17,11 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def prepare_workers(spark: SparkSession) -> None:
     """Make a session fit for Python tasks over long texts, keeping every setting it has made.
 
-    Tasks expand a batch many times over, so batches are kept to 8 MB. Local workers find this
-    package where it was imported from; a cluster gets it by ``--py-files`` or installation.
+    Tasks expand a batch many times over, so batches are kept to 8 MB.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
-    context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
-        context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    importable_on_workers(spark)
 
 
 def group_count(spark: SparkSession, total: int, smallest: int, largest: int) -> int:
