@@ -157,13 +157,17 @@ def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     postings = _unsettled(_prefixes(sets, percent), 0)
     verified: list[DataFrame] = []
     merges: list[DataFrame] = []
-    crowds: list[float] = []
+    askers: list[int] = []
     for attempt in count(1):
         crowded = postings.where(F.col("pairs_per_set") > _CROWDED)
-        crowds.append(crowded.agg(F.sum("pairs_per_set")).first()[0] or 0)
-        # Pivots only save work. Once two attempts fail to halve it, the join takes what is left.
-        if not crowds[-1] or (len(crowds) > 2 and crowds[-1] > crowds[-3] / 2):
+        fitting = F.approx_count_distinct(F.when(_fits_pivot(), F.col("node")))
+        crowd, asking = crowded.agg(F.count("*"), fitting).first()
+        # Pivots only save work. Once few sets fit them, or two attempts fail to halve those, the
+        # join takes what is left.
+        has_stalled = len(askers) >= 2 and asking > askers[-2] / 2
+        if not crowd or (askers and asking <= _CROWDED) or has_stalled:
             break
+        askers.append(asking)
         verified.append(_verify(_pivot_pairs(crowded), verified, sets, percent))
         merges.append(component_roots(verified[-1].where("linked"), "left_group", "right_group"))
         regrouped = postings.join(merges[-1].withColumnRenamed("node", "group"), "group", "left")
@@ -206,14 +210,19 @@ def _is_indexed() -> Column:
     return F.col("reach") >= F.col("size")
 
 
+def _fits_pivot() -> Column:
+    pivot = F.col("pivot")
+    is_in_reach = (pivot["reach"] >= F.col("size")) & (F.col("reach") >= pivot["size"])
+    return is_in_reach & (pivot["group"] != F.col("group"))
+
+
 def _pivot_pairs(crowded: DataFrame) -> DataFrame:
     """At most one pair for each set: with the pivot of its most crowded token."""
     pivot = F.col("pivot")
     own = F.struct("size", "node", "group")
     other = F.struct(*(pivot[name].alias(name) for name in ("size", "node", "group")))
     chosen = (
-        crowded.where(pivot["group"] != F.col("group"))
-        .where((pivot["reach"] >= F.col("size")) & (F.col("reach") >= pivot["size"]))
+        crowded.where(_fits_pivot())
         .groupBy(own.alias("own"))
         .agg(F.max(F.struct("pairs_per_set", other.alias("other")))["other"].alias("other"))
     )
