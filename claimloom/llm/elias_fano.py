@@ -1,4 +1,4 @@
-"""Elias-Fano coding: ``n`` sorted integers in a range ``u`` take about ``2 + log2(u / n)`` bits each.
+"""Elias-Fano coding: ``n`` sorted integers below ``u`` take about ``2 + log2(u / n)`` bits each.
 
 The low bits of the values are packed side by side. Value ``i`` with high bits ``h`` sets bit
 ``h + i`` of a bit vector, so finding the ``i``-th set bit, a select, gives them back. A directory

@@ -29,7 +29,8 @@ BLOCKS = PARAGRAPHS | _tags(
 )
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _tags(
-    "audio canvas datalist iframe noembed noframes noscript rp script style svg template title video"
+    "audio canvas datalist iframe noembed noframes noscript rp script style svg template "
+    "title video"
 )
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
@@ -82,7 +83,7 @@ class Element:
 def parse_page(html: str) -> tuple[str | None, Element]:
     """The text of the page's title, if it has one, and the root of its visible content."""
     tree, position = _TreeBuilder(), 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         tree.text(unescape(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()

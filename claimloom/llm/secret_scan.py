@@ -25,7 +25,7 @@ class Signature:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ASCII ``alphabet`` is suspect if ``window`` characters in a row have ``min_bits``."""
+    """A run of ASCII ``alphabet`` is suspect if any ``window`` characters have ``min_bits``."""
 
     kind: str
     alphabet: str

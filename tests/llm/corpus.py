@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "one",
     "one",
     "It's  we'll\n\n  they've 12345 ok?!   ",
-    "Ünïcödé ÉTÉ straße 日本語のテキスト 😀😀 a b   c 　\u0085d \x1c\x1f e\x00f",
+    "Ünïcödé ÉTÉ straße 日本語のテキスト 😀😀 a\u00a0b \u2003 c \u3000\u0085d \x1c\x1f e\x00f",
     "<|endoftext|> is only text",
     "x" * 20_000,
 ]

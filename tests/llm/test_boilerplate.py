@@ -17,7 +17,8 @@ def cleaned(spark, rows, **settings):
 
 def test_the_share_is_relative_to_the_host_and_must_be_exceeded(spark):
     def site(name, first_id, pages, with_menu):
-        return [(first_id + n, f"page {n}" + "\nmenu" * (n < with_menu), name) for n in range(pages)]
+        texts = (f"page {n}" + "\nmenu" * (n < with_menu) for n in range(pages))
+        return [(doc_id, text, name) for doc_id, text in enumerate(texts, first_id)]
 
     rows = [*site("above", 0, 10, 4), *site("at", 100, 10, 3), *site("small", 200, 2, 2)]
     expected = [(n, f"page {n}", 1) if n < 4 else (n, text, 0) for n, text, _ in rows]

@@ -49,7 +49,7 @@ def test_the_queue_pops_like_a_heap_while_it_is_filled(ranks):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from([*WHITE_SPACE, *"        \n\n''stlre1.-é€日😀́"]))))
+@given(st.lists(st.text(st.sampled_from([*WHITE_SPACE, *"        \n\n''stlre1.-é€日😀\u0301"]))))
 def test_white_space_and_contractions_split_as_in_the_library(texts):
     assert encode(CODEC, texts) == [EXPECTED(text) for text in texts]
 

@@ -69,7 +69,8 @@ def test_the_probabilities_after_a_context_add_up_to_one(context):
 def test_odd_rows_in_any_blocks(spark, order, block_bytes):
     rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS[:7], *(prose(n, 150) for n in range(20))]))
     rows += [rows[-1], (3, "same id"), (None, "no id: not trained on"), (300, "unseen ☃ bytes")]
-    scored = score_language(documents(spark, rows), F.col("doc_id") % 3 != 0, order, 0.1, block_bytes)
+    training = F.col("doc_id") % 3 != 0
+    scored = score_language(documents(spark, rows), training, order, block_bytes=block_bytes)
     expected = by_the_book(rows, lambda doc_id: doc_id and doc_id % 3, order)
     assert_same_rows(scored.select(*COLUMNS), list(expected))
 

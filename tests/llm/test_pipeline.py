@@ -12,7 +12,8 @@ FOOTER = "Ber co da el an fi."
 
 def folder(spark, path, rows, labels, items):
     documents(spark, rows).write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{path}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)

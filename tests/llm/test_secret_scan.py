@@ -55,7 +55,8 @@ def test_hand_worked_spans(spark):
         "token=12345 passwd=123456": [(12, 25, "assign")],
         # The first match fails for its short value, and takes the second keyword with it.
         "token=token: abcdefg": [],
-        "toKen=abcdef ſecret=abcdef".replace("K", "K"): [],
+        # The Kelvin sign and the long s are no case variants of ASCII letters.
+        "to\u212aen=abcdef ſecret=abcdef": [],
         "AKIA" + "A" * 15 + " xAKIA" + "A" * 16: [(21, 41, "access")],
         "secret=" + "ab" * 12: [(0, 31, "assign"), (7, 31, "hex")],
     }

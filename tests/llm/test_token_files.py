@@ -65,7 +65,7 @@ def test_boundaries_take_close_to_the_least_space_even_with_a_huge_gap():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from([*"     \n\t\x1c\x85\xa0  　''stl1.é日"]))))
+@given(st.lists(st.text(st.sampled_from([*"     \n\t\x1c\x85\xa0\u1680\u2028\u3000''stl1.é日"]))))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert ENCODER.encode(pa.array(texts, pa.string())).to_pylist() == list(map(EXPECTED, texts))
 
