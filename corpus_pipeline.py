@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder that also has ``labels`` and ``benchmark``."""
+    """Apply all stages to the ``documents`` of a folder with ``labels`` and ``benchmark``."""
     docs = read_spread(spark, table_path(sf_dir, "documents"))
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
