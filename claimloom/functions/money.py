@@ -39,11 +39,8 @@ def exact_parts(amount: Column, bands: Sequence[int] = ()) -> list[Column]:
     cents, is_outsized = F.rint(amount * 100), F.abs(amount) >= _OUTSIZED
     plain = (F.abs(amount) < _LARGEST_PLAIN_AMOUNT) & (cents / 100 == amount)
     rest = F.when(~plain & ~is_outsized, amount.try_cast("decimal(28,10)"))
-    scaled = [
-        F.when(is_outsized & (_band(amount) == band), amount / _unit(band)).try_cast("decimal(28,0)")
-        for band in bands
-    ]
-    return [F.when(plain, cents), rest, *scaled]
+    scaled = [F.when(is_outsized & (_band(amount) == band), amount / _unit(band)) for band in bands]
+    return [F.when(plain, cents), rest, *(part.try_cast("decimal(28,0)") for part in scaled)]
 
 
 def from_parts(cents: Column, rest: Column, *scaled: Column, bands: Sequence[int] = ()) -> Column:

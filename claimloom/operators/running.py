@@ -81,9 +81,11 @@ def accumulate(
     return attached.withColumns(combined).drop(*(_CARRIED + name for name in columns))
 
 
-def carry_table(located: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
+def carry_table(
+    located: DataFrame, ordering: Ordering, columns: Mapping[str, Running]
+) -> DataFrame:
     """One row for each range of a hot key, with what the other ranges add to its aggregates."""
-    carried = {_CARRIED + name: _carried(name, column, ordering) for name, column in columns.items()}
+    carried = {_CARRIED + name: _carried(name, each, ordering) for name, each in columns.items()}
     return (
         located.where(F.col(HOT))
         .withColumns({name: column.value for name, column in columns.items()})

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -21,7 +20,7 @@ from claimloom.plans.claims import parse_claims, with_event_time
 from claimloom.schemas import GOLD, LONG, TEXT, record
 from claimloom.session import checkpointed
 from claimloom.sources.files import Folder
-from claimloom.sources.tables import Partitions, RewritableTable, read_spread, read_table
+from claimloom.sources.tables import RewritableTable, on_days, read_spread, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -150,15 +149,13 @@ def gold_table(spark: SparkSession, path: str) -> RewritableTable:
 def as_stored(gold: DataFrame, loaded_by: str) -> DataFrame:
     """Gold rows with the table's columns. Those without a lineage are ``loaded_by`` this job."""
     absent = {f.name: F.lit(None).cast(f.dataType) for f in _LINEAGE if f.name not in gold.columns}
-    filled = {"loaded_by": F.coalesce("loaded_by", F.lit(loaded_by)), "event_day": utc_day("event_ts")}
+    filled = {
+        "loaded_by": F.coalesce("loaded_by", F.lit(loaded_by)),
+        "event_day": utc_day("event_ts"),
+    }
     return gold.withColumns(absent).withColumns(filled).select(*_STORED.names)
 
 
-def on_days(days: range | set[int]) -> Partitions:
-    """Pick the partitions of numbered days."""
-    return lambda day: int(np.datetime64(day.replace("%2B", "")).astype(int)) in days
-
-
 def days_between(start: int, end: int) -> range:
     """The numbers of the days that a closed range of microseconds touches."""
     return range(start // micros(DAY), end // micros(DAY) + 1)

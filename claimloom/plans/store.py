@@ -76,7 +76,9 @@ class OnlineStore:
             return _served(self.table.read(narrow))
         return _served(narrow(read_table(self.spark, self.path).withColumn("bucket", _bucket())))
 
-    def read_for(self, requests: DataFrame, views: Sequence[FeatureView] = MODEL_VIEWS) -> DataFrame:
+    def read_for(
+        self, requests: DataFrame, views: Sequence[FeatureView] = MODEL_VIEWS
+    ) -> DataFrame:
         """At least the rows of the requests' entities, at a cost that follows their number."""
         keys = F.array(*[view.key for view in views])
         ids = requests.select(F.explode(keys).alias("entity_id")).dropna()

@@ -20,7 +20,7 @@ class FeatureView:
     """An entity's served fields and their lifetime.
 
     Gold holds each field under the entity's prefix. A view whose fields are not in gold names
-    the columns that it is ``derived_from``, how to ``derive`` them, and how far that ``looks_back``.
+    the columns that it is ``derived_from``, how to ``derive`` them and how far it ``looks_back``.
     """
 
     entity: str
@@ -93,6 +93,7 @@ POLICY_VIEW = FeatureView(
     record(claim_count_30m=LONG, claim_amount_sum_30m=FLOAT),
     derived_from=("claim_amount",),
     derive=with_policy_activity,
+    looks_back=HORIZON,
 )
 
 MODEL_VIEWS = (MEMBER_VIEW, PROVIDER_VIEW)
@@ -135,7 +136,9 @@ def with_historical_features(
     for view in views:
         bounds = ((first or 0) - micros(view.lifetime), last or 0)
         history = view.history_between(gold, *(F.timestamp_micros(F.lit(at)) for at in bounds))
-        matched = asof_join(requests, history, view.key, time, view.recency, "_match", view.lifetime)
+        matched = asof_join(
+            requests, history, view.key, time, view.recency, "_match", view.lifetime
+        )
         values = {name: F.col("_match")[name] for name in view.columns}
         values[view.time_column] = F.col("_match.event_ts")
         requests = matched.withColumns(values).drop("_match")

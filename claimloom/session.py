@@ -41,7 +41,7 @@ def build_session(
 
 
 def importable_on_workers(spark: SparkSession) -> None:
-    """Let local Python workers find this package. A cluster gets it by ``--py-files`` or ``pip``."""
+    """Let local Python workers find this package. A cluster gets it by ``--py-files``."""
     if _is_local(spark):
         package_root = str(Path(__file__).resolve().parents[1])
         spark.sparkContext.environment.setdefault("PYTHONPATH", package_root)

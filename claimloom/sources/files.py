@@ -41,6 +41,8 @@ class Folder:
 
     def extent(self) -> tuple[int, int]:
         """The number of files at or below this location, and their bytes."""
+        if not self.exists():
+            return 0, 0
         summary = self._file_system.getContentSummary(self._hadoop_path)
         return summary.getFileCount(), summary.getLength()
 

@@ -11,7 +11,9 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +38,11 @@ def every_partition(value: str) -> bool:
     return True
 
 
+def on_days(days: range | set[int]) -> Partitions:
+    """Pick the partitions of days that are numbered from 1970. Years may have any digits."""
+    return lambda day: int(np.datetime64(unquote(day)).astype(int)) in days
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the named one."""
     return f"{data_dir}/{name}.parquet"
@@ -47,14 +54,17 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return any(name[0] not in "_." for name in names) or _written_table(spark, path) is not None
 
 
-def read_table(spark: SparkSession, path: str, partitions: Partitions = every_partition) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, partitions: Partitions = every_partition
+) -> DataFrame:
     """Read plain Parquet or any table of this module. ``partitions`` may spare some listing."""
     table = _written_table(spark, path)
     if table is None:
         return spark.read.parquet(str(path))
     if isinstance(table, RewritableTable):
         return table.read(partitions)
-    if isinstance(table, VersionedTable) and (table.folder / f"{_CHANGES}/{table.version()}").exists():
+    changes = table.folder / _CHANGES
+    if isinstance(table, VersionedTable) and (changes / str(table.version())).exists():
         raise ValueError(f"{path} has unmerged changes; read it as the UpsertTable that it is")
     return table.read()
 
@@ -271,7 +281,8 @@ class RewritableTable:
             }
             if provisional is not None:
                 write_parquet(provisional, entry.draft / f"{_PROVISIONAL}/copy")
-                entry.facts[_PROVISIONAL] = entry.add(provisional, f"{name}-{_PROVISIONAL}", *layout)
+                batch = f"{name}-{_PROVISIONAL}"
+                entry.facts[_PROVISIONAL] = entry.add(provisional, batch, *layout)
         self.number, self._facts = self.number + 1, entry.facts
 
     def _schema(self) -> StructType:

@@ -20,7 +20,6 @@ from claimloom.plans.gold import (
     days_between,
     feature_names,
     gold_table,
-    on_days,
     prepared,
     with_arrival,
     with_trailing_features,
@@ -29,7 +28,7 @@ from claimloom.plans.windows import WINDOWS, window_features, window_values
 from claimloom.schemas import BRONZE
 from claimloom.session import cached
 from claimloom.sources.files import Folder, Leftovers
-from claimloom.sources.tables import RewritableTable, follow, no_rows
+from claimloom.sources.tables import RewritableTable, follow, no_rows, on_days
 from claimloom.sources.topics import CLAIMS_TOPIC, subscribe
 from claimloom.streaming.runner import (
     KEEP_STATE_FOR,
@@ -77,7 +76,8 @@ def stream_gold(
     backfilled_until = gold_table(spark, gold).note().get("backfilled_until", {})
 
     def unread(path: str) -> DataFrame:
-        claims, newest = follow(spark, path, BRONZE), backfilled_until.get(Folder(spark, path).uri())
+        claims = follow(spark, path, BRONZE, batch_bytes(spark))
+        newest = backfilled_until.get(Folder(spark, path).uri())
         return claims if newest is None else claims.where(F.unix_micros("ingest_ts") > newest)
 
     def add_batch(rows: DataFrame, batch: Batch) -> None:
@@ -89,7 +89,8 @@ def stream_gold(
             return
         with cached(with_arrival(rows, lateness).select(*OWN_COLUMNS, "arrival")) as arrivals:
             event = F.when(on_time, F.unix_micros("event_ts"))
-            first, last, *found = arrivals.agg(F.min(event), F.max(event), *_arrival_counts()).first()
+            summary = arrivals.agg(F.min(event), F.max(event), *_arrival_counts())
+            first, last, *found = summary.first()
             counts = dict(zip(ARRIVALS, found))
             logger.info("Gold batch %s: %s", batch.number, counts)
             note = note | {name: note.get(name, 0) + count for name, count in counts.items()}
@@ -101,7 +102,9 @@ def stream_gold(
                 _add_claims(table, arrivals.where(on_time), first, last, lateness, note)
         leftovers.add(table.provisional_folder())
 
-    stream = unread(bronze).unionByName(unread(earlier_bronze)) if earlier_bronze else unread(bronze)
+    stream = unread(bronze)
+    if earlier_bronze:
+        stream = stream.unionByName(unread(earlier_bronze))
     return for_each_batch(stream, add_batch, checkpoint, every)
 
 
@@ -145,7 +148,7 @@ def stream_windows(
 ) -> StreamingQuery:
     """Append each member's or provider's sliding windows as the watermark closes them.
 
-    Each batch's ``ARRIVALS``, and what the watermark dropped, are stored in ``_counts`` of the output.
+    The output's folder ``_counts`` gets each batch's ``ARRIVALS`` and what the watermark dropped.
     """
     arrivals = with_arrival(follow(spark, bronze, BRONZE), lateness)
     counted = arrivals.observe("arrivals", *_arrival_counts()).where(F.col("arrival") == "on_time")

@@ -14,12 +14,19 @@ from claimloom.functions.time import EPOCH, HOUR, MINUTE, interval, micros, peri
 from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.drift import drift_measures, score_histograms
 from claimloom.plans.events import DECISIONS, accepted_events, decode_events
-from claimloom.plans.gold import on_days
 from claimloom.plans.outcomes import identified
 from claimloom.plans.traffic import decision_counts
 from claimloom.schemas import DECISION, DOUBLE, INFERENCE_LOG, OUTCOME, TEXT, TIME, record
 from claimloom.session import cached
-from claimloom.sources.tables import RewritableTable, follow, has_table, no_rows, read_table, save
+from claimloom.sources.tables import (
+    RewritableTable,
+    follow,
+    has_table,
+    no_rows,
+    on_days,
+    read_table,
+    save,
+)
 from claimloom.sources.topics import DECISIONS_TOPIC, subscribe
 from claimloom.streaming.runner import Batch, batch_bytes, for_each_batch
 from claimloom.streaming.settling import PENDING, SettlingTable
@@ -40,7 +47,7 @@ _SETTLED = ("claim_id", "outcome_ts", "outcome", "payout_amount")
 
 
 class Figures:
-    """Running figures by ``day`` of the last key. A key's newest row is the one that counts most."""
+    """Running figures by ``day`` of the last key. A key's newest row counts the most rows."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], row_count: str) -> None:
         self.spark, self.path, self.keys, self.row_count = spark, path, keys, row_count
@@ -132,7 +139,7 @@ def stream_score_drift(
 
 
 def outcome_matches(spark: SparkSession, path: str) -> SettlingTable:
-    """The table of ``match_outcomes``. Its pending rows are the decisions that are still waiting."""
+    """The table of ``match_outcomes``. Its pending rows are the decisions that still wait."""
     return SettlingTable(spark, path, MATCHED_OUTCOME)
 
 

@@ -172,7 +172,8 @@ class Platform:
         finish(load_events(self.spark, source, self.root, self._checkpoint(name)))
 
     def _refresh(self, end: datetime) -> None:
-        store, lookback = OnlineStore(self.spark, self.path("online_features")), self.schedule.lookback
+        store = OnlineStore(self.spark, self.path("online_features"))
+        lookback = self.schedule.lookback
         gold = self._gold(lambda path: read_gold(self.spark, path, end - lookback, end))
         store.refresh(gold, end, lookback, ALL_VIEWS)
 

@@ -89,7 +89,11 @@ _COUNTED_QUERIES: dict[str, _BatchCounts] = {}
 
 
 def to_folder(
-    stream: DataFrame, path: str, checkpoint: str, every: timedelta | None, counts: str | None = None
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: timedelta | None,
+    counts: str | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once; ``counts`` gets a JSON file per batch."""
     writer = stream.writeStream.format("parquet").option("path", path)

@@ -60,7 +60,8 @@ def test_gold_features_worked_by_hand(spark):
 
 @pytest.mark.parametrize("range_rows", ["3", "20000"], ids=["cut", "whole"])
 def test_huge_amounts_count_and_leave_no_trace_in_later_windows(spark, range_rows):
-    amounts = {0: 1e20, 60: 0.01, 120: 1e24, 121: 10.0, 140: 1e300, 141: -1e300, 150: 5.0, 180: 0.02}
+    amounts = {0: 1e20, 60: 0.01, 120: 1e24, 121: 10.0, 140: 1e300, 141: -1e300}
+    amounts |= {150: 5.0, 180: 0.02}
     claims = [claim(str(minute), minute, amount) for minute, amount in amounts.items()]
     with setting(spark, MIN_RANGE_ROWS_SETTING, range_rows):
         built = rows_of(gold.build_gold(frame(spark, BRONZE, claims)))
@@ -270,7 +271,8 @@ def test_scoring_falls_back_without_a_model_and_answers_once(spark, empty_tables
 
 def test_a_deployment_can_be_pinned_to_a_version(spark, awkward_tables, tmp_path):
     request = {**claim("c", 0), "request_id": 1, "received_ts": at()}
-    inputs = deliver(tmp_path / "in", REQUEST, [request]), table_path(awkward_tables, "online_features")
+    requests = deliver(tmp_path / "requests", REQUEST, [request])
+    inputs = (requests, table_path(awkward_tables, "online_features"))
 
     def published(uri):
         output = str(tmp_path / uri.rpartition("/")[2])
@@ -278,7 +280,8 @@ def test_a_deployment_can_be_pinned_to_a_version(spark, awkward_tables, tmp_path
         scoring.score_requests(spark, *inputs, awkward_tables, output, "run", **served)
         answers = scoring.ScoringOutput(spark, output)
         sent = json.loads(read_messages(spark, answers.decisions).first().msg_value)
-        return answers.log.read().first().version_no, sent["model_version"], sent["features_version"]
+        logged = answers.log.read().first()
+        return logged.version_no, sent["model_version"], sent["features_version"]
 
     assert published("models:/claim-risk/10") == (10, "models:/claim-risk/10", "fv-2")
     assert published("models:/claim-risk/production") == (None, "fallback", "fv-2")
@@ -294,9 +297,9 @@ def test_a_damaged_registry_leaves_the_fallback(spark, tmp_path):
 
 def test_batch_predictions_need_a_production_model(spark, awkward_tables, tmp_path):
     history = table_path(awkward_tables, "gold_history")
-    for name in ("unserved", "unknown"):
+    for uri in ("models:/unserved/Production", "models:/unknown/Production"):
         with pytest.raises(MissingModel):
-            scoring.predict_gold(spark, history, awkward_tables, tmp_path, f"models:/{name}/Production")
+            scoring.predict_gold(spark, history, awkward_tables, tmp_path, uri)
 
 
 def test_the_whole_path_can_be_run_again(spark, awkward_tables, tmp_path):

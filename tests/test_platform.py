@@ -89,7 +89,8 @@ def test_a_refresh_changes_the_score_of_a_later_request(spark, tmp_path):
         return deliver(tmp_path / "requests", REQUEST, [request])
 
     topic = [message(n, "claims_raw", claim(f"c{n}", 5), at(5)) for n in range(3)]
-    claims, events = deliver(tmp_path / "claims", MESSAGE, topic), deliver(tmp_path / "e", MESSAGE, [])
+    claims = deliver(tmp_path / "claims", MESSAGE, topic)
+    events = deliver(tmp_path / "events", MESSAGE, [])
     root, schedule = str(tmp_path / "root"), Schedule(refresh_every=timedelta(minutes=10))
     platform = Platform(spark, claims, ask(1), events, root, schedule=schedule)
     platform.run_cycle(at(10))

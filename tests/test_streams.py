@@ -19,7 +19,7 @@ from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import OnlineStore, seed_store
 from claimloom.plans.training import train_model
 from claimloom.queries.definitions import fragment
-from claimloom.schemas import BRONZE, DECISION, GOLD, INFERENCE_LOG, MESSAGE, OUTCOME, REQUEST, TABLES
+from claimloom.schemas import BRONZE, DECISION, GOLD, MESSAGE, OUTCOME, REQUEST, TABLES
 from claimloom.sources import tables
 from claimloom.sources.tables import read_table, table_path
 from claimloom.sources.topics import read_messages
@@ -347,7 +347,8 @@ def test_one_stream_alone_releases_a_decision_after_a_restart(spark, paths, lagg
         for name, minute in minutes.items():
             row = {"claim_id": f"{name} at {minute}", "ts": at(minute)}
             deliver(f"{source}/{name}", schemas[name], [row])
-        finish(monitors.match_outcomes(spark, *(f"{source}/{n}" for n in schemas), output, checkpoint))
+        folders = (f"{source}/{name}" for name in schemas)
+        finish(monitors.match_outcomes(spark, *folders, output, checkpoint))
         return [row.claim_id for row in spark.read.parquet(output).collect()]
 
     assert after(decisions=0, outcomes=1) == []
@@ -387,7 +388,7 @@ def test_dashboard(spark, paths, arriving, awkward_tables):
 
 def test_a_future_dated_row_does_not_blind_the_dashboard(spark, paths):
     for time in (at(), at(days=3650), at(1), at(6)):
-        deliver(paths[0], INFERENCE_LOG, [{"ts": time}])
+        deliver(paths[0], TABLES["inference_logs"], [{"ts": time}])
         finish(monitors.stream_dashboard(spark, *paths))
     requests = column(read_table(spark, paths[1]), "window_start", "requests")
     assert requests == {at(): 2, at(5): 1, at(days=3650): 1}
