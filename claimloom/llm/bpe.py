@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -129,17 +130,14 @@ class Codec(SegmentEncoder):
         data, ends = flat_bytes(self._tokens.take(ids))
         return binary_array(data, ends[offsets]).cast(pa.binary())
 
-    def encode_segments(self, segments: list[bytes]) -> Iterator[bytes]:
+    def encode_segments(self, segments: pa.Array) -> pa.LargeBinaryArray:
         """Split segments into pre-tokens and merge each. Invalid UTF-8 keeps its bytes."""
-        remembered = self.remembered
-        for segment in segments:
-            parts = []
-            for match in _PRE_TOKEN.findall(segment.decode("utf-8", "surrogateescape")):
-                piece = match.encode("utf-8", "surrogateescape")
-                if piece not in remembered:
-                    remembered[piece] = array("i", self.merge(piece)).tobytes()
-                parts.append(remembered[piece])
-            yield b"".join(parts)
+        ids, ends = array("i"), [0]
+        for segment in segments.to_numpy(zero_copy_only=False):
+            for piece in _PRE_TOKEN.findall(segment.decode("utf-8", "surrogateescape")):
+                ids.extend(self.merge(piece.encode("utf-8", "surrogateescape")))
+            ends.append(len(ids))
+        return binary_array(np.array(ids), 4 * np.array(ends))
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""

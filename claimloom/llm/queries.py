@@ -6,7 +6,6 @@ unless a query is given another.
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -150,18 +149,14 @@ def token_file_offsets(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in each_list(lists)], pa.int64())
-
     path = scratch_folder(spark, "tokens")
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     write_token_files(_table(spark, data_dir, "documents"), path, vocabulary, END_OF_DOCUMENT_ID)
-    return read_token_files(spark, path).select(
+    return read_token_files(spark, path, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksums, "long")("token_ids").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -1,56 +1,72 @@
 """Byte-level tokenization that encodes each distinct word once.
 
-The split pattern of byte-level BPE always starts a new pre-token at a space that is followed by
-something other than white space, and what precedes such a space splits as it would at the end of
-a text. So a text can be cut there into segments whose ids do not depend on one another.
+At some places the split pattern of byte-level BPE always starts a new pre-token, and splits what
+precedes them as it would at the end of a text: before the last white space ahead of a word, after
+it too unless it is a space, and where letters end. A text can be cut at any of these into segments
+whose ids do not depend on one another. Only the places that ASCII bytes reveal are used.
 """
 
+import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from claimloom.llm.texts import binary_array, flat_bytes, list_array
 
-# The bytes with which the UTF-8 form of a white-space character can begin.
-_WHITE_SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
-_BEGINS_WORD = ~np.isin(np.arange(256), list(_WHITE_SPACE_LEADS))
+# Kinds of bytes. The first four are ASCII; the last begins the UTF-8 form of some white space.
+_SPACE, _BREAK, _SIGN, _LETTER, _OTHER, _MAYBE_SPACE = range(6)
+_KIND_OF = {
+    **dict.fromkeys(range(128), _SIGN),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(b"\t\n\x0b\x0c\r", _BREAK),
+    **dict.fromkeys(b" ", _SPACE),
+    **dict.fromkeys(b"\xc2\xe1\xe2\xe3", _MAYBE_SPACE),
+}
+_KINDS = bytes(_KIND_OF.get(byte, _OTHER) for byte in range(256))
 
-# A remembered segment takes about 150 bytes.
-_MAX_REMEMBERED = 1_000_000
+_MAX_REMEMBERED_BYTES = 2**26
 
 
 class SegmentEncoder(ABC):
     """Encodes batches of texts. Broadcast it, and a worker's tasks share what it has remembered."""
 
     def __init__(self) -> None:
-        self.remembered: dict[bytes, bytes] = {}
+        nothing = pa.array([], pa.large_binary())
+        self.remembered = pa.record_batch({"segment": nothing, "ids": nothing})
 
     @abstractmethod
-    def encode_segments(self, segments: list[bytes]) -> Iterable[bytes]:
+    def encode_segments(self, segments: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each segment, packed as 32-bit integers."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, offsets)
         segments = binary_array(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, ends = flat_bytes(self._look_up(distinct).take(segments.indices))
+        packed, ends = flat_bytes(self._look_up(segments.dictionary).take(segments.indices))
         return list_array(packed.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
-    def _look_up(self, segments: list[bytes]) -> pa.Array:
-        remembered = self.remembered
-        new = [segment for segment in segments if segment not in remembered]
-        remembered.update(zip(new, list(self.encode_segments(new)), strict=True))
-        packed = pa.array([remembered[segment] for segment in segments], pa.large_binary())
-        if len(remembered) > _MAX_REMEMBERED:
-            # Frequent words are met early, so the latest entries are the ones to forget.
-            while len(remembered) > _MAX_REMEMBERED * 3 // 4:
-                remembered.popitem()
-        return packed
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        places, rows = pc.index_in(self.remembered["segment"], segments), np.full(len(segments), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = segments.filter(rows < 0)
+        rows[rows < 0] = len(self.remembered) + np.arange(len(new))
+        learned = pa.record_batch({"segment": new, "ids": self.encode_segments(new)})
+        known = self.remembered = pa.concat_batches([self.remembered, learned])
+        # Frequent words are met early, so the latest entries are the ones to forget.
+        while self.remembered.nbytes > _MAX_REMEMBERED_BYTES:
+            self.remembered = self.remembered[: len(self.remembered) * 3 // 4]
+        return known["ids"].take(rows)
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    this, following, in_same_text = kinds[:-1], kinds[1:], ~is_cut[1:-1]
+    precedes_word = in_same_text & (following >= _SIGN) & (following <= _OTHER)
+    is_cut[:-2] |= precedes_word & (this <= _BREAK)
+    is_cut[1:-1] |= precedes_word & (this == _BREAK) | (this == _LETTER) & (following < _LETTER)
+    return np.flatnonzero(is_cut)

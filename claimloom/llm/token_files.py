@@ -15,25 +15,32 @@ import io
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from claimloom.llm.elias_fano import EliasFano
 from claimloom.llm.runtime import Batches, materialized, prepare_workers
 from claimloom.llm.segments import SegmentEncoder
-from claimloom.llm.texts import flat_lists, list_array, offsets_of, runs_of_size
+from claimloom.llm.texts import (
+    binary_array,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+    runs_of_size,
+)
 from claimloom.sources.files import Folder
 
 _MAGIC = b"TKEF"
-_TEXTS_PER_CALL = 1000
+_SEGMENTS_PER_CALL = 32
 _DOCUMENTS_PER_READ, _IDS_PER_READ = 2**16, 2**21
 _SHARD_ROW = "task long, number long, name string, n_documents long, n_unnamed long, n_tokens long"
 
@@ -48,7 +55,8 @@ def write_token_files(
     through PyArrow. A task starts another shard once one has ``shard_tokens`` ids.
 
     Every row is written. A null text is empty, rows with the same id are ordered by text, and
-    those with a null id come first. An empty table gives an empty manifest.
+    those with a null id come first. Invalid UTF-8 is read as replacement characters. An empty table
+    gives an empty manifest.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -75,7 +83,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row])
 
     shards = materialized(
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         # A text's opening lets the rows of one id fill several tasks, and keeps range bounds small.
         .repartitionByRange("doc_id", F.substring("text", 1, 32))
         .sortWithinPartitions("doc_id", "text")
@@ -88,8 +96,11 @@ def write_token_files(
     manifest.write.parquet(f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, token_ids)`` per document; ``start`` counts the ids of all earlier ones."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """``(doc_id, start, token_ids)`` per document; ``start`` counts the ids of all earlier ones.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers.
+    """
     prepare_workers(spark)
     location = _qualified(spark, path)
 
@@ -98,21 +109,26 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             shard = TokenShard(location, entry["name"])
             for numbers, bounds in shard.runs():
                 is_unnamed = numbers < entry["n_unnamed"]
-                ids = shard.ids(bounds[0], bounds[-1]).astype(np.int32)
+                ids = shard.ids(bounds[0], bounds[-1]).astype("<i4")
+                ends = bounds - bounds[0]
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(shard.doc_ids.at(numbers), mask=is_unnamed),
                         "start": entry["start"] + bounds[:-1],
-                        "token_ids": list_array(ids, bounds - bounds[0]),
+                        "token_ids": _packed(ids, ends) if packed else list_array(ids, ends),
                     }
                 )
 
     manifest = spark.read.parquet(f"{path}/manifest")
     return manifest.repartition(max(1, manifest.count())).mapInArrow(
-        read, "doc_id long, start long, token_ids array<int>"
+        read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
     )
 
 
+def _packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return binary_array(ids, ids.itemsize * ends).cast(pa.binary())
+
+
 class TokenShard:
     """Random access to one shard, for Spark tasks and data loaders alike."""
 
@@ -151,32 +167,48 @@ class LibraryEncoder(SegmentEncoder):
         super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
         self._tokenizer = tokenizer
-        self._splits_at_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
+        self._splits_at_words = _is_plain_byte_level(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; none for a null."""
+        """The ids of each text, which must be valid UTF-8; none for a null."""
         if self._splits_at_words:
             return super().encode(texts)
-        whole = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-        ids = [np.frombuffer(packed, np.int32) for packed in self.encode_segments(whole)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode_segments(self, segments: list[bytes]) -> Iterator[bytes]:
-        """Encode on the task's own core. Invalid UTF-8 is read as replacement characters."""
+        whole = pc.fill_null(texts, "").to_pylist()
+        return pa.array(self._encode_each(whole), pa.list_(pa.int32()))
+
+    def encode_segments(self, segments: pa.Array) -> pa.LargeBinaryArray:
+        """Segments that begin a word are sent in runs, and their ids told apart by their bytes."""
+        data, offsets = flat_bytes(segments)
+        starts_run = ~np.array(pc.match_substring_regex(segments.cast(pa.string()), r"^ \pL"), bool)
+        starts_run[::_SEGMENTS_PER_CALL] = True
+        runs = binary_array(data, offsets[np.append(starts_run, True)]).cast(pa.string())
+        ids = np.fromiter(chain.from_iterable(self._encode_each(runs.to_pylist())), np.int32)
+        return binary_array(ids, 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
+        # The task has one core, so the library is to start no threads.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = True
-        for first in range(0, len(segments), _TEXTS_PER_CALL):
-            texts = [s.decode(errors="replace") for s in segments[first : first + _TEXTS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+        for text in texts:
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and (splitter.use_regex and not splitter.add_prefix_space)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and set(splitter.alphabet()) <= set(tokenizer.get_vocab())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
 
 
 class _ShardWriter:

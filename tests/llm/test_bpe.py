@@ -54,6 +54,12 @@ def test_white_space_and_contractions_split_as_in_the_library(texts):
     assert encode(CODEC, texts) == [EXPECTED(text) for text in texts]
 
 
+def test_a_text_does_not_depend_on_the_next_in_its_batch():
+    ranks = RANKS | {b"  ": len(RANKS)}
+    texts = ["a\n\n", "b  ", "c", "d", "'", "s"]
+    assert encode(Codec(ranks), texts) == list(map(library(ranks), texts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_merge_may_create_one_of_a_lower_rank(seed):
     draw = random.Random(seed)
@@ -70,11 +76,11 @@ def test_very_long_pre_tokens():
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(segments, "_MAX_REMEMBERED", 40)
+    monkeypatch.setattr(segments, "_MAX_REMEMBERED_BYTES", 1000)
     codec = Codec(RANKS)
     for text in (prose(seed, 300) for seed in range(4)):
         assert encode(codec, [text]) == [EXPECTED(text)]
-        assert len(codec.remembered) <= 40
+        assert 0 < codec.remembered.nbytes <= 1000
 
 
 def test_the_multilingual_vocabulary():
