@@ -29,7 +29,7 @@ def score_language(
     training: Column,
     order: int = 4,
     smoothing: float = 0.1,
-    block_bytes: int = 2**25,
+    block_bytes: int = 2**24,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score the ``text`` of every row.
 
