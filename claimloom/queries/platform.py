@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.time import DAY, EPOCH, HOUR, period_number
+from claimloom.plans.classifier import labelled
 from claimloom.plans.gold import backfill_gold, merge_into_gold
 from claimloom.plans.registry import copy_registry
 from claimloom.plans.store import refresh_store, seed_store
@@ -83,9 +84,10 @@ def gold_table_lifecycle(
     seed_store(spark, table_path(data_dir, "online_features"), store)
     refreshed = refresh_store(spark, gold, store, end)
     copy_registry(spark, data_dir, registry)
-    used_rows = train_model(spark, gold, registry).count()
+    rows = read_table(spark, gold)
+    used_rows = 0 if labelled(rows).isEmpty() else train_model(spark, gold, registry).count()
 
-    rows, stored_times = read_table(spark, gold), [f"{v.entity}_stored_ts" for v in MODEL_VIEWS]
+    stored_times = [f"{view.entity}_stored_ts" for view in MODEL_VIEWS]
     for view, name in zip(MODEL_VIEWS, stored_times):
         times = view.stored(refreshed).select(view.key, F.col(view.time_column).alias(name))
         rows = rows.join(times, view.key, "left")

@@ -25,9 +25,6 @@ def write_parquet(
 ) -> None:
     """Write rows into a new folder, sorted within each file."""
     partitions = [partition_by] if partition_by else []
-    if partition_by:
-        # Gathers each partition's rows into few files, and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partitions, *sort_by)
     rows.write.parquet(folder.path, partitionBy=partitions)

@@ -116,6 +116,9 @@ def follow(
     location = Folder(spark, path)
     if location.names(_VERSIONS):
         raise ValueError(f"{path} is a versioned table; a stream would repeat it with each version")
+    if location.names(_REWRITES):
+        # A file may be replaced between listing and reading; its rows then come with the new one.
+        reader = reader.option("ignoreMissingFiles", True)
     if not location.is_file():
         return reader.parquet(location.path)
     # The file source takes a folder or a pattern, but no plain file name.
@@ -134,6 +137,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return single_row(spark, schema).limit(0)
 
 
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows into few files, and spread a large one over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def _read_folders(table: Folder, folders: Iterable[str], schema: StructType) -> DataFrame:
     if not (paths := [f"{table.path}/{folder}" for folder in folders]):
         return no_rows(table.spark, schema)
@@ -269,6 +277,7 @@ class RewritableTable:
         if not self.number and has_table(self.folder.spark, self.folder.path):
             raise FileExistsError(f"{self.folder.path} holds data that another kind of job wrote")
         name, layout = str(self.number + 1), (self.partition_by, self.sort_by)
+        rows = _gathered(rows, self.partition_by)
         with self._journal.recording(name) as entry:
             added = {_partition_value(folder) for folder in entry.add(rows, name, *layout)}
             entry.retire(self._settled_folders(replaced or added.__contains__))
@@ -347,6 +356,7 @@ class VersionedTable:
         current = self.version()
         if not current and has_table(self.folder.spark, self.folder.path):
             raise FileExistsError(f"{self.folder.path} holds data that is not a versioned table")
+        rows = _gathered(rows, self.partition_by)
         with (self.folder / f"{_VERSIONS}/{current + 1}").drafted() as draft:
             write_parquet(rows, draft, self.partition_by, self.sort_by)
             draft.write_json(_SCHEMA, rows.schema.jsonValue())

@@ -1,6 +1,7 @@
 """What the batch jobs write, and that running them again does no harm."""
 
 import json
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -94,6 +95,27 @@ def test_a_small_lookup_reads_only_the_buckets_of_its_ids(spark, tables, tmp_pat
     assert (files_scanned(found), files_scanned(online.read())) == (1, store.BUCKETS)
 
 
+def test_a_lookup_splits_a_hot_member_and_provider(spark, tables):
+    def third_is_hot(name):
+        return F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias(name)
+
+    requests = spark.range(30_000).select(
+        third_is_hot("member_id"), third_is_hot("provider_id"), F.xxhash64("id").alias("request_id")
+    )
+    as_at_scale = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with ExitStack() as settings:
+        for key, value in as_at_scale.items():
+            settings.enter_context(setting(spark, f"spark.sql.{key}", value))
+        found = views.with_stored_features(requests, store.load_store(spark, tables))
+        assert len(found.collect()) == 30_000
+        assert physical_plan(found).count("SortMergeJoin(skew=true)") == 2
+
+
 def test_a_backfill_reports_unreadable_times_and_replaces_its_output(spark, tmp_path):
     claims = [claim("a", 0), claim("b", 1), claim("c", 2, submit_ts="n/a")]
     bronze, output = deliver(tmp_path / "bronze", BRONZE, claims), str(tmp_path / "gold")
