@@ -51,65 +51,65 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     Every row is kept. Rows with a repeated or null id are compared like all others; a component
     in which every id is null has a null ``component_id``.
     """
-    members, links = _components(docs, width, percent)
+    key = F.unhex(F.sha2("text", 256))
+    texts = _distinct_texts(docs, width, percent, key.alias("key"))
+    links, roots = _connect(_ordered_sets(texts, width, percent), percent)
+    members = texts.join(_followers(texts, roots), "node", "left").select(
+        "key", "size", F.coalesce("component_id", "first_id").alias("component_id")
+    )
     documents = with_details(
         docs,
-        _text_key(),
+        key,
         members,
         lambda text: {
             "n_shingles": F.coalesce(text["size"], F.lit(0)),
             "component_id": F.coalesce(text["component_id"], "doc_id"),
         },
     )
-    return NearDuplicates(documents, links)
+    for side, name in (("left", "doc_id"), ("right", "other_id")):
+        ids = texts.select(F.col("node").alias(side), F.col("first_id").alias(name))
+        links = links.join(ids, side)
+    return NearDuplicates(documents, links.select("doc_id", "other_id", "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep every row without words, and of each component one row with its ``component_id``."""
-    members, _ = _components(docs, width, percent)
-    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("key"))
-    # Most texts occur once and lead their component, so only the others need to be looked up.
-    in_doubt = materialized(members.where(~F.col("leads") | (F.col("copies") > 1)))
-    first_copies = (
-        rows.join(in_doubt.where("leads"), "key")
-        .where(F.col("row")["doc_id"].eqNullSafe(F.col("component_id")))
-        .dropDuplicates(["key"])
-    )
-    kept = rows.join(in_doubt, "key", "left_anti").select("row").union(first_copies.select("row"))
-    return kept.select("row.*")
-
+    rest = F.min_by(F.struct(docs.drop("text")["*"]), _nulls_last("doc_id"))
+    texts = _distinct_texts(docs, width, percent, rest.alias("rest"))
+    _, roots = _connect(_ordered_sets(texts, width, percent), percent)
+    followers = materialized(_followers(texts, roots).select("node"))
+    leaders = texts.join(followers, "node", "left_anti").select("text", "rest.*")
+    return docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\S")).unionByName(leaders)
 
-def _text_key() -> Column:
-    return F.unhex(F.sha2("text", 256))
 
-
-def _components(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """One row per distinct text with words, of which one in each component ``leads``; and links."""
+def _distinct_texts(docs: DataFrame, width: int, percent: int, also: Column) -> DataFrame:
+    """Each text with words once, as a numbered ``node`` with its least id and its set's size."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     prepare_workers(docs.sparkSession)
-    texts = materialized(
+    return materialized(
         docs.groupBy("text")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"key": _text_key(), "size": shingle_count("text", width)})
+        .agg(F.min("doc_id").alias("first_id"), also)
+        .withColumn("size", shingle_count("text", width))
         .withColumn("node", F.monotonically_increasing_id())
     ).where(F.col("size") > 0)
-    links, roots = _connect(_ordered_sets(texts, width, percent), percent)
 
-    members = texts.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    precedence = F.struct(F.col("first_id").isNull(), "first_id", "key")
-    leaders = members.groupBy("group").agg(F.min(precedence).alias("leader"))
-    members = join_aggregate(members, leaders, ["group"]).select(
-        "key",
-        "size",
-        "copies",
-        F.col("leader.first_id").alias("component_id"),
-        (F.col("leader.key") == F.col("key")).alias("leads"),
+
+def _followers(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for all linked texts but the first of each component."""
+    linked = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    members = linked.join(texts.select("node", "first_id"), "node")
+    precedence = F.struct(_nulls_last("first_id").alias("id"), "node")
+    leaders = members.groupBy("root").agg(F.min(precedence).alias("leader"))
+    return (
+        join_aggregate(members, leaders, ["root"])
+        .where(F.col("node") != F.col("leader.node"))
+        .select("node", F.col("leader.id.first_id").alias("component_id"))
     )
-    for side, name in (("left", "doc_id"), ("right", "other_id")):
-        ids = texts.select(F.col("node").alias(side), F.col("first_id").alias(name))
-        links = links.join(ids, side)
-    return members, links.select("doc_id", "other_id", "jaccard")
+
+
+def _nulls_last(name: str) -> Column:
+    return F.struct(F.col(name).isNull(), name)
 
 
 def _ordered_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
