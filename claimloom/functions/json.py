@@ -5,6 +5,8 @@ two. So a payload is parsed as an item of an array, next to a *seal* that it can
 own hash. The seal is found in its place only if the payload is one whole value and nothing more.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,11 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
+# A line that is a number, or opens a value that may hold one, as Spark spells JSON.
+_MAY_HOLD_NUMBER = r'(?m)^(-?\d+(\.\d+(E-?\d+)?)?$|["\[{])'
+# In valid JSON: all up to the next number outside of strings, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
 # Maps every byte to one character and back, so text functions can split invalid UTF-8 unharmed.
 _BYTE_CHARSET = "ISO-8859-1"
 
@@ -34,12 +41,13 @@ def is_json(payload: Column) -> Column:
 
 
 def with_json_object(
-    rows: DataFrame, payload: Column, schema: T.StructType, into: str
+    rows: DataFrame, payload: Column, schema: T.StructType, into: str, numeric: Collection[str] = ()
 ) -> DataFrame:
     """Decode bytes that hold exactly one JSON object in UTF-8; anything else gives null.
 
     A wrongly typed field is null and leaves the others intact, except that a text field takes
-    the JSON text of any value. A payload without such a flaw is parsed only once.
+    the JSON text of any value, with its numbers spelled as they were sent. The ``numeric`` text
+    fields keep only a number's value as a double. A payload without a flaw is parsed only once.
     """
     seal = _seal(payload)
     text = _text('{"items":[{"_seal":"', seal, '"},', payload, ',{"_seal":"', seal, '"}]}')
@@ -51,7 +59,33 @@ def with_json_object(
     # A wrong type and a broken string both show up as a flaw; a second parse tells them apart.
     well_formed = F.col(into)["flaw"].isNull() | is_json(payload)
     decoded = F.when(sealed & is_utf8(payload) & well_formed, value)
-    return rows.withColumn(into, evaluated_once(parsed)).withColumn(into, evaluated_once(decoded))
+    rows = rows.withColumn(into, evaluated_once(parsed)).withColumn(into, evaluated_once(decoded))
+    texts = [field.name for field in schema if field.dataType == TEXT and field.name not in numeric]
+    return _with_numbers_as_sent(rows, payload, into, texts) if texts else rows
+
+
+def _with_numbers_as_sent(
+    rows: DataFrame, payload: Column, into: str, names: Sequence[str]
+) -> DataFrame:
+    """Mend the text fields into which Spark put a number, which it rounds to a double on the way.
+
+    These few payloads are parsed again, with every number turned into a string between two seals.
+    """
+    seal, value, again = _seal(payload), F.col(into), f"_{into}_again"
+    sealed_number = _text('$1"<', seal, ":$2:", seal, '>"')
+    seals = _text('"?<', seal, ":|:", seal, '>"?')
+    quoted = F.regexp_replace(payload.cast("string"), _UP_TO_NUMBER, sealed_number)
+    is_affected = F.concat_ws("\n", *(value[name] for name in names)).rlike(_MAY_HOLD_NUMBER)
+    fields = F.from_json(quoted, record(**dict.fromkeys(names, TEXT)), STANDARD_JSON)
+    reparsed = F.when(is_affected, F.struct(fields.alias("fields"), seals.alias("seals")))
+
+    mended = value
+    for name in names:
+        as_sent = F.regexp_replace(F.col(again)["fields"][name], F.col(again)["seals"], "")
+        mended = mended.withField(name, as_sent)
+    chosen = F.when(F.col(again).isNull(), value).otherwise(mended)
+    rows = rows.withColumn(again, evaluated_once(reparsed))
+    return rows.withColumn(into, evaluated_once(chosen)).drop(again)
 
 
 def _seal(payload: Column) -> Column:

@@ -139,4 +139,5 @@ def published_decisions(messages: DataFrame) -> DataFrame:
 
 
 def _with_payload(messages: DataFrame) -> DataFrame:
-    return json.with_json_object(messages, F.col("msg_value"), _PAYLOAD, "payload")
+    numeric = (DECISIONS.number, OUTCOMES.number)
+    return json.with_json_object(messages, F.col("msg_value"), _PAYLOAD, "payload", numeric)

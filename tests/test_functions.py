@@ -91,6 +91,25 @@ def test_a_wrongly_typed_field_spares_the_others(spark):
     assert decoded.select("f.s", "f.d", "f.i").collect() == list(expected.values())
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1e2", "1.50", "12345678901234567890.25", "-0", "-1E+400", "214"]
+    expected = {f'{{"s": {number}, "d": 1.5}}': number for number in numbers} | {
+        '{"d": 1.5, "s": [1.50, "2.50", {"s": -1e-2, "t": false}]}': (
+            '[1.50,"2.50",{"s":-1e-2,"t":false}]'
+        ),
+        '{"n": {"s": 2.50}, "t": "\\" 3 \\\\", "\\u0073"\n:\t0.10 , "d": 15e-1}': "0.10",
+        '{"s": "1.50", "d": 1.5}': "1.50",
+        '{"s": "[\\"1.50\\"]", "d": 1.5}': '["1.50"]',
+        '{"t": "' + "\\n1 " * 20_000 + '", "s": 1.10, "d": 1.5}': "1.10",
+    }
+    rows = frame(spark, record(x=BINARY), [{"x": payload.encode()} for payload in expected])
+    decoded = with_json_object(rows, F.col("x"), record(s=TEXT, t=TEXT, d=DOUBLE), "f")
+    assert decoded.columns == ["x", "f"]
+    assert decoded.select("f.s", "f.t", "f.d").collect() == [
+        (text, json.loads(payload).get("t"), 1.5) for payload, text in expected.items()
+    ]
+
+
 def test_lenient_numbers(spark):
     expected = {None: 0.0, "": 0.0, "0.5": 0.5, "-9.1e-1": -0.91}
     expected.update(dict.fromkeys(["0,4", " 1", "1\n", "+1", ".5", "01", "NaN", "1d", "true"]))
