@@ -20,6 +20,7 @@ from claimloom.sources.tables import read_spread, read_table
 
 ROWS_PER_CORE_AND_PERIOD = 250_000
 MAX_PERIODS = 1_000
+_FILES_PER_CORE_AND_PERIOD = 4
 _PERIOD = "period"
 
 
@@ -42,10 +43,13 @@ def replay(
     ends = _period_ends(spark, feeds) if ends is None else ends
     folders = [Folder(spark, feed.path) for feed in feeds]
     limits = [micros(end - EPOCH) for end in ends]
+    # A table stored in order of arrival would else give a period one file, and so one reading task.
+    file_rows = ROWS_PER_CORE_AND_PERIOD // _FILES_PER_CORE_AND_PERIOD
     for feed, folder in zip(feeds, folders):
         period = edge_bin(F.unix_micros(feed.arrival), limits)
         rows = read_spread(spark, feed.table).withColumn(_PERIOD, period)
-        rows.write.parquet((folder / "_waiting").path, partitionBy=_PERIOD)
+        writer = rows.write.option("maxRecordsPerFile", file_rows)
+        writer.parquet((folder / "_waiting").path, partitionBy=_PERIOD)
 
     for number in range(len(ends) + 1):
         name = f"{_PERIOD}={number}"

@@ -183,6 +183,17 @@ def test_a_replay_releases_every_row_in_order_and_ties_together(spark, tmp_path)
     assert seen == [[1], [1, 2, 5, 5], [1, 2, 5, 5], [1, 2, 5, 5, 9]]
 
 
+def test_all_cores_share_each_period_of_a_table_in_arrival_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimloom.sources.replay.ROWS_PER_CORE_AND_PERIOD", 40)
+    keys = range(2 * 40 * spark.sparkContext.defaultParallelism)
+    schema, rows = record(key=LONG, arrived=TIME), [{"key": n, "arrived": at(n)} for n in keys]
+    feed = Feed(deliver(tmp_path / "table", schema, rows), "arrived", str(tmp_path / "feed"))
+    for number in replay(spark, [feed]):
+        tasks = spark.read.parquet(f"{feed.path}/period={number}").groupBy(F.spark_partition_id())
+        assert max(size for _, size in tasks.count().collect()) <= 60
+    assert sorted(row.key for row in spark.read.parquet(feed.path).collect()) == list(keys)
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     one, other = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert one != other and one.startswith(shared_folder(spark))
