@@ -81,8 +81,9 @@ def score_by_model_uri(
         scoring.score_requests(spark, requests, store, data_dir, output, "waiting", **served)
         answers = scoring.ScoringOutput(spark, output)
         sent = published_decisions(read_messages(spark, answers.decisions))
-        versions = answers.log.read().select("request_id", "version_no")
-        return sent.join(versions, F.col("message_id") == F.col("request_id")).select(
+        # One version answers a whole run, so the messages need not be joined to the log.
+        version = answers.log.read().agg(F.max("version_no")).scalar()
+        return sent.withColumns({"request_id": sent.message_id, "version_no": version}).select(
             F.lit(uri).alias("requested_uri"),
             *("request_id", "claim_id", "version_no", "model_version", "features_version"),
             *("risk_score", "decision"),

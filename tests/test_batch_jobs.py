@@ -15,7 +15,7 @@ from claimloom.plans.quality import validate_bronze
 from claimloom.plans.registry import MissingModel, ModelRegistry
 from claimloom.queries.events import decision_messages_publish
 from claimloom.queries.feedback import provider_outcome_risk
-from claimloom.queries.scoring import score_requests_batch
+from claimloom.queries.scoring import score_by_model_uri, score_requests_batch
 from claimloom.schemas import BRONZE, DECISION, GOLD, INFERENCE_LOG, MESSAGE, OUTCOME, REQUEST
 from claimloom.sources.tables import load, read_table, table_path
 from claimloom.sources.topics import read_messages
@@ -116,6 +116,14 @@ def test_a_lookup_splits_a_hot_member_and_provider(spark, tables):
         assert physical_plan(found).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_the_answers_of_deployments_are_read_without_a_join_or_a_sort(spark, awkward_tables):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        answers = score_by_model_uri(spark, awkward_tables)
+        plan = physical_plan(answers)
+    assert "Join" not in plan and "Sort" not in plan
+    assert_same_rows(answers, defined_rows(awkward_tables, "score_by_model_uri"))
+
+
 def test_a_backfill_reports_unreadable_times_and_replaces_its_output(spark, tmp_path):
     claims = [claim("a", 0), claim("b", 1), claim("c", 2, submit_ts="n/a")]
     bronze, output = deliver(tmp_path / "bronze", BRONZE, claims), str(tmp_path / "gold")
