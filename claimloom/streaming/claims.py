@@ -35,6 +35,7 @@ from claimloom.streaming.runner import (
     Batch,
     batch_bytes,
     for_each_batch,
+    snapshotting_state,
     to_folder,
 )
 
@@ -153,7 +154,8 @@ def stream_windows(
     arrivals = with_arrival(follow(spark, bronze, BRONZE), lateness)
     counted = arrivals.observe("arrivals", *_arrival_counts()).where(F.col("arrival") == "on_time")
     windows = _windows(counted.withWatermark("event_ts", interval(lateness)), entity)
-    return to_folder(windows, output, checkpoint, every, counts=f"{output}/_counts")
+    with snapshotting_state(spark, every):
+        return to_folder(windows, output, checkpoint, every, counts=f"{output}/_counts")
 
 
 def read_windows(spark: SparkSession, entity: str, path: str) -> DataFrame:

@@ -8,7 +8,8 @@ import logging
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -30,6 +31,10 @@ KEEP_STATE_FOR = 6 * HOUR
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _LISTENER_SECONDS = 60
+_SNAPSHOT_SETTINGS = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,24 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
+@contextmanager
+def snapshotting_state(spark: SparkSession, every: timedelta | None) -> Iterator[None]:
+    """Have a stream that is started here, and is soon to stop, store its state as it commits.
+
+    Spark leaves snapshots to a background timer that a short run does not live to see. Each restart
+    would then replay all that the earlier runs added and evicted. The session's own settings stay.
+    """
+    wanted = _SNAPSHOT_SETTINGS if every is None else {}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 class _BatchCounts(StreamingQueryListener):
     """Logs and stores, batch by batch, a query's observed counts and what its watermark dropped."""
 

@@ -191,6 +191,21 @@ def test_windows(spark, paths, arriving, expected, awkward_tables, entity):
     assert finish(query)["dropped_by_watermark"] > 0
 
 
+def test_a_restart_of_the_windows_need_not_replay_the_closed_ones(spark, paths):
+    source, output, checkpoint = paths
+    session, state = spark.newSession(), Path(checkpoint, "state", "0", "0")
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    settings = session.conf.getAll
+    for day in range(2):
+        deliver(source, BRONZE, [claim("a", 60 * (24 * day + hour)) for hour in range(24)])
+        finish(claims.stream_windows(session, source, "provider", output, checkpoint))
+        newest = max(state.glob("[0-9]*.delta"), key=lambda file: int(file.stem))
+        assert newest.with_suffix(".snapshot").stat().st_size < newest.stat().st_size
+    assert claims.read_windows(spark, "provider", output).count() == 6 * 47
+    assert session.conf.getAll == settings
+
+
 def test_event_loader(spark, paths, arriving, expected):
     for number, _ in enumerate(arriving("event_messages", paths[0], count=3)):
         if number == 1:
