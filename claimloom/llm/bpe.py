@@ -61,6 +61,8 @@ class ByteLevelBpe:
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = codec.value.encode(texts)
             fields = [ids, codec.value.decode(ids)]
+            # A worker outlives its task, and would hold on to this memory during all later jobs.
+            pa.default_memory_pool().release_unused()
             return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
 
         return F.arrow_udf(there_and_back, "token_ids array<int>, decoded binary")(text)

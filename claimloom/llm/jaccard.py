@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.runtime import materialized, prepare_workers, with_details
+from claimloom.llm.runtime import group_count, materialized, prepare_workers, with_details
 from claimloom.llm.shingles import SHINGLE_BITS, shared_shingles, shingle_count
 from claimloom.llm.texts import each_list
 from claimloom.operators.components import component_roots
@@ -28,6 +28,7 @@ from claimloom.operators.joins import join_aggregate
 # A prefix shingle is crowded if it would give more than this many pairs for each of its sets.
 _CROWDED = 16
 _SUFFIX_DEPTH = 2
+_MIN_SHINGLES_PER_FILE, _MAX_SHINGLES_PER_FILE = 100_000, 10_000_000
 
 
 class NearDuplicates(NamedTuple):
@@ -53,7 +54,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     key = F.unhex(F.sha2("text", 256))
     texts = _distinct_texts(docs, width, percent, key.alias("key"))
-    links, roots = _connect(_ordered_sets(texts, width, percent), percent)
+    files = _file_count(texts)
+    links, roots = _connect(_ordered_sets(texts, width, percent, files), percent, files)
     members = texts.join(_followers(texts, roots), "node", "left").select(
         "key", "size", F.coalesce("component_id", "first_id").alias("component_id")
     )
@@ -76,8 +78,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """Keep every row without words, and of each component one row with its ``component_id``."""
     rest = F.min_by(F.struct(docs.drop("text")["*"]), _nulls_last("doc_id"))
     texts = _distinct_texts(docs, width, percent, rest.alias("rest"))
-    _, roots = _connect(_ordered_sets(texts, width, percent), percent)
-    followers = materialized(_followers(texts, roots).select("node"))
+    files = _file_count(texts)
+    _, roots = _connect(_ordered_sets(texts, width, percent, files), percent, files)
+    followers = materialized(_followers(texts, roots).select("node"), files)
     leaders = texts.join(followers, "node", "left_anti").select("text", "rest.*")
     return docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\S")).unionByName(leaders)
 
@@ -95,6 +98,15 @@ def _distinct_texts(docs: DataFrame, width: int, percent: int, also: Column) ->
     ).where(F.col("size") > 0)
 
 
+def _file_count(texts: DataFrame) -> int:
+    """In how many files each of the join's dozens of narrow tables is stored.
+
+    With one for each shuffle partition, executors would spend more on the files than on the rows.
+    """
+    total = texts.agg(F.sum("size")).first()[0] or 0
+    return group_count(texts.sparkSession, total, _MIN_SHINGLES_PER_FILE, _MAX_SHINGLES_PER_FILE)
+
+
 def _followers(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """``(node, component_id)`` for all linked texts but the first of each component."""
     linked = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
@@ -112,7 +124,7 @@ def _nulls_last(name: str) -> Column:
     return F.struct(F.col(name).isNull(), name)
 
 
-def _ordered_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _ordered_sets(texts: DataFrame, width: int, percent: int, files: int) -> DataFrame:
     """``(node, size, tokens)`` for the sets that share enough shingles to have a link at all.
 
     A token is a shingle led by its document frequency on a logarithmic scale, so that the rare
@@ -128,7 +140,8 @@ def _ordered_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         .join(texts.select("node", "size"), "node")
-        .where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent)
+        .where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent),
+        files,
     )
 
 
@@ -152,9 +165,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _connect(sets: DataFrame, percent: int, files: int) -> tuple[DataFrame, DataFrame]:
     """The verified links, and ``(node, root)`` for the components that they form."""
-    postings = _unsettled(_prefixes(sets, percent), 0)
+    postings = _unsettled(_prefixes(sets, percent), 0, files)
     verified: list[DataFrame] = []
     merges: list[DataFrame] = []
     askers: list[int] = []
@@ -168,18 +181,20 @@ def _connect(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         if not crowd or (askers and asking <= _CROWDED) or has_stalled:
             break
         askers.append(asking)
-        verified.append(_verify(_pivot_pairs(crowded), verified, sets, percent))
-        merges.append(component_roots(verified[-1].where("linked"), "left_group", "right_group"))
+        verified.append(_verify(_pivot_pairs(crowded), verified, sets, percent, files))
+        linked = verified[-1].where("linked")
+        merges.append(component_roots(linked, "left_group", "right_group", files))
         regrouped = postings.join(merges[-1].withColumnRenamed("node", "group"), "group", "left")
-        postings = _unsettled(regrouped.withColumn("group", F.coalesce("root", "group")), attempt)
+        regrouped = regrouped.withColumn("group", F.coalesce("root", "group"))
+        postings = _unsettled(regrouped, attempt, files)
 
-    verified.append(_verify(_prefix_pairs(postings, percent), verified, sets, percent))
+    verified.append(_verify(_prefix_pairs(postings, percent), verified, sets, percent, files))
     last = verified[-1].where("linked").select("left_group", "right_group").toDF("node", "root")
-    roots = component_roots(reduce(DataFrame.unionByName, merges, last), "node", "root")
+    roots = component_roots(reduce(DataFrame.unionByName, merges, last), "node", "root", files)
     return reduce(DataFrame.unionByName, verified).where("linked"), roots
 
 
-def _unsettled(postings: DataFrame, attempt: int) -> DataFrame:
+def _unsettled(postings: DataFrame, attempt: int, files: int) -> DataFrame:
     """The postings of the tokens that can still link two groups, with each token's pivot.
 
     The first pivot is the set in which the token comes earliest, which tends to be the original
@@ -202,7 +217,7 @@ def _unsettled(postings: DataFrame, attempt: int) -> DataFrame:
         )
         .where((F.col("groups") > 1) & F.col("pivot").isNotNull())
     )
-    return materialized(join_aggregate(postings, tokens.drop("groups"), ["token"]))
+    return materialized(join_aggregate(postings, tokens.drop("groups"), ["token"]), files)
 
 
 def _is_indexed() -> Column:
@@ -275,7 +290,9 @@ def _prefix_pairs(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, earlier: list[DataFrame], sets: DataFrame, percent: int) -> DataFrame:
+def _verify(
+    pairs: DataFrame, earlier: list[DataFrame], sets: DataFrame, percent: int, files: int
+) -> DataFrame:
     """Decide for each pair that no ``earlier`` table holds whether it is ``linked``."""
     for table in earlier:
         pairs = pairs.join(table.where(~F.col("linked")), ["left", "right"], "left_anti")
@@ -297,7 +314,8 @@ def _verify(pairs: DataFrame, earlier: list[DataFrame], sets: DataFrame, percent
             "right_group",
             overlap.isNotNull().alias("linked"),
             (overlap / (F.col("sizes") - overlap)).alias("jaccard"),
-        )
+        ),
+        files,
     )
 
 

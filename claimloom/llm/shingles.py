@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.runtime import Batches, group_count
-from claimloom.llm.texts import flat_words, list_array, offsets_of
+from claimloom.llm.texts import flat_bytes, flat_words, list_array, offsets_of, runs_of_size
 
 SHINGLE_BITS = 56
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_BUCKET, _MAX_BUCKET = 50_000, 1_000_000
+# Splitting and hashing words takes many times their bytes, so it is done for a few texts at a time.
+_BYTES_AT_ONCE = 2**20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,6 +26,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer than ``width`` words is one shingle, and one without words has none.
     """
+    shingles, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start, end in runs_of_size(flat_bytes(texts)[1], _BYTES_AT_ONCE):
+        of_run, text = _shingles_of_run(texts[start:end], width)
+        shingles.append(of_run)
+        numbers.append(text + start)
+    return np.concatenate(shingles), np.concatenate(numbers)
+
+
+def _shingles_of_run(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = flat_words(texts)
     coded, lengths = words.dictionary_encode(), np.diff(offsets)
     vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)

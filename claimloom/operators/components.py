@@ -12,9 +12,18 @@ from claimloom.operators.joins import join_aggregate
 from claimloom.session import checkpointed
 
 
-def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """``(node, root)`` for every node that is not itself the least of its component."""
-    links = checkpointed(
+def component_roots(
+    edges: DataFrame, one_end: str, other_end: str, files: int | None = None
+) -> DataFrame:
+    """``(node, root)`` for every node that is not itself the least of its component.
+
+    Each step is stored in a number of ``files``, by default in one for each of its tasks.
+    """
+
+    def stored(links: DataFrame) -> DataFrame:
+        return checkpointed(links.repartition(files) if files else links)
+
+    links = stored(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(
             F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
@@ -22,7 +31,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
         .distinct()
     )
     while not _are_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
+        links = stored(_small_star(stored(_large_star(links))))
     return links
 
 

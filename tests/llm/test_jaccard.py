@@ -2,15 +2,21 @@
 
 import random
 import re
+import tracemalloc
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimloom.llm import jaccard, queries, shingles
 from claimloom.llm.jaccard import drop_near_duplicates, find_near_duplicates, overlap_bound
+from claimloom.session import shared_folder
 from tests.helpers import setting, stored_rows
 from tests.llm.corpus import documents, odd_rows, ordered, pairs, prose, words
 
@@ -93,6 +99,31 @@ def test_a_large_group_of_near_copies_needs_about_one_link_for_each(spark):
     assert found.links.count() < 2 * len(rows)
 
 
+def test_a_large_batch_is_shingled_in_little_more_memory_than_its_result():
+    distinct = [prose(n, 500) for n in range(8)] + [None, "short"]
+    texts, (once, _) = pa.array(distinct * 300), shingles.shingle_sets(pa.array(distinct), 5)
+    tracemalloc.start()
+    try:
+        found, text = shingles.shingle_sets(texts, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * (found.nbytes + text.nbytes)
+    assert np.array_equal(found, np.tile(once, 300))
+    assert np.bincount(text).tolist() == [len(shingle_set(each)) for each in distinct] * 300
+
+
+def test_only_the_texts_are_stored_in_a_file_per_shuffle_partition(spark):
+    session, folder = spark.newSession(), Path(urlparse(shared_folder(spark)).path)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n, f"{prose(n // 2, 60)} ending{n}") for n in range(80)]
+    earlier = set(folder.glob("*/part-*"))
+    kept = drop_near_duplicates(documents(session, rows))
+    assert pairs(kept, "doc_id", "text") == ordered(rows[::2])
+    files = Counter(file.parent for file in set(folder.glob("*/part-*")) - earlier)
+    assert sum(count > 2 for count in files.values()) == 1
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (20, "ONE\t"), (21, "É"), (22, "é"), (None, "one"), (None, "No  id")]
     found = find_near_duplicates(documents(spark, rows)).documents
