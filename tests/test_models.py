@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimloom.operators import trees
@@ -26,6 +27,7 @@ from tests.helpers import (
     deliver,
     frame,
     pairwise_auc,
+    physical_plan,
     rows_of,
     stored_rows,
 )
@@ -95,6 +97,22 @@ def test_a_model_scores_alike_fitted_saved_and_as_stored_trees(spark, awkward_ta
         assert_same_rows(loaded.score(gold).select("claim_id", "risk_score"), expected)
 
 
+@pytest.mark.parametrize("plan_nodes", [trees.MAX_PLAN_NODES, 0], ids=["in the plan", "as arrays"])
+def test_a_model_scores_as_its_pipeline_does_without_vectors(spark, monkeypatch, plan_nodes):
+    monkeypatch.setattr(trees, "MAX_PLAN_NODES", plan_nodes)
+    rows = spark.range(2000).selectExpr(
+        "sin(id) AS a", "id % 7 AS b", "int(sin(id) + id % 7 / 7 > cos(id * id)) AS label"
+    )
+    fitted = Classifier.fit(rows, QUICK, ["a", "b"])
+    edges = [*fitted.bin_limits[0], *(math.nextafter(x, math.inf) for x in fitted.bin_limits[0])]
+    odd = F.explode(F.lit([*edges, -math.inf, math.nan, None]))
+    scored = fitted.score(rows.limit(7).withColumn("a", odd).unionByName(rows))
+    assert "UDF(" not in physical_plan(scored)
+    both = fitted.pipeline.transform(scored).select("risk_score", vector_to_array("probability")[1])
+    found, expected = zip(*both.collect())
+    assert len(set(expected)) > 10 and found == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_same_rows_give_the_same_model_in_any_layout(spark, tables):
     gold = labelled(load(spark, tables, "gold_history"))
     one, other = (Classifier.fit(rows, QUICK) for rows in (gold, gold.repartition(7)))
