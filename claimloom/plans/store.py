@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.time import EPOCH, HOUR, micros, period_number, period_start, utc_day
 from claimloom.operators.latest import greatest_per_key
 from claimloom.plans.gold import read_gold
-from claimloom.plans.views import ALL_VIEWS, MODEL_VIEWS, FeatureView
+from claimloom.plans.views import ALL_VIEWS, MODEL_VIEWS, FeatureView, with_derived_fields
 from claimloom.schemas import DOUBLE, LONG, ONLINE_FEATURES, TEXT, record
-from claimloom.sources.tables import RewritableTable, UpsertTable, read_table, table_path
+from claimloom.sources.tables import RewritableTable, UpsertTable, read_table, staged_by, table_path
 
 LOOKBACK = 2 * HOUR
 
@@ -67,6 +67,25 @@ class OnlineStore:
         offers = _offers(gold, views, F.lit(end - lookback), F.lit(end))
         self.table.upsert(offers.withColumn("seniority", F.lit(-micros(end - EPOCH)).cast(LONG)))
 
+    def refresh_each(
+        self,
+        gold: DataFrame,
+        ends: Sequence[datetime],
+        lookback: timedelta = LOOKBACK,
+        views: Sequence[FeatureView] = MODEL_VIEWS,
+    ) -> None:
+        """Refresh at each of ``ends`` in turn, reading gold and deriving features only once."""
+        if len(ends) == 1:
+            self.refresh(gold, ends[0], lookback, views)
+            return
+        span = F.lit(min(ends) - lookback), F.lit(max(ends))
+        rows, views = with_derived_fields(gold, views, *span)
+        hours = rows.withColumn("hour", period_number("event_ts", HOUR))
+        with staged_by(hours, "hour", self.table.base.folder) as by_hour:
+            for end in ends:
+                first, last = ((time - EPOCH) // HOUR for time in (end - lookback, end))
+                self.refresh(by_hour.where(by_hour.hour.between(first, last)), end, lookback, views)
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The served rows, of which ``narrow`` may pick some ids before any are merged.
 
@@ -174,7 +193,10 @@ def _offers(gold: DataFrame, views: Sequence[FeatureView], *time_range: Column)
 
 
 def _newest_offers(offers: DataFrame) -> DataFrame:
-    newest = greatest_per_key(offers, _KEY, ["event_ts", "seniority", "claim_id", *_VALUES.names])
+    # The aggregate sorts by its keys, and a hash sorts faster than names that all begin alike.
+    hashed = offers.withColumn("_hash", F.xxhash64(*_KEY))
+    order = ["event_ts", "seniority", "claim_id", *_VALUES.names]
+    newest = greatest_per_key(hashed, ["_hash", *_KEY], order).drop("_hash")
     return newest.withColumn("bucket", _bucket())
 
 

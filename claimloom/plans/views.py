@@ -1,7 +1,7 @@
 """Feature views: which of gold's features are served for each entity, and for how long."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +100,20 @@ MODEL_VIEWS = (MEMBER_VIEW, PROVIDER_VIEW)
 ALL_VIEWS = (*MODEL_VIEWS, POLICY_VIEW)
 
 
+def with_derived_fields(
+    gold: DataFrame, views: Sequence[FeatureView], start: Column, end: Column
+) -> tuple[DataFrame, list[FeatureView]]:
+    """The fields of all views in a closed range of time, and views that read them as they are."""
+    for view in views:
+        view.check(gold)
+    rows = between(gold, start - F.lit(max(view.looks_back for view in views)), end)
+    for view in views:
+        rows = view.derive(rows) if view.derive else rows
+    columns = dict.fromkeys(name for view in views for name in (view.key, *view.recency))
+    plain = [replace(view, derived_from=(), derive=None, looks_back=timedelta(0)) for view in views]
+    return rows.where(F.col("event_ts") >= start).select(*columns), plain
+
+
 def with_stored_features(
     requests: DataFrame, store: DataFrame, views: Sequence[FeatureView] = MODEL_VIEWS
 ) -> DataFrame:

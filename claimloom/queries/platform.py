@@ -15,9 +15,9 @@ from claimloom.plans.training import RETRAIN_AT, train_model
 from claimloom.plans.views import MODEL_VIEWS
 from claimloom.queries import AS_OF
 from claimloom.schemas import GOLD
-from claimloom.session import checkpointed, scratch_folder
+from claimloom.session import PLAIN_TIMESTAMPS, checkpointed, own_session, scratch_folder
 from claimloom.sources.replay import Feed, replay
-from claimloom.sources.tables import load, read_table, table_path
+from claimloom.sources.tables import load, no_rows, read_table, table_path
 from claimloom.streaming.claims import ingest_claims, stream_gold
 from claimloom.streaming.platform import Platform, due_times
 from claimloom.streaming.runner import finish
@@ -41,7 +41,7 @@ def scheduled_platform_run(
         for name, arrival in _INPUTS.items()
     ]
     platform = Platform(
-        spark,
+        own_session(spark, PLAIN_TIMESTAMPS),
         *[feed.path for feed in feeds],
         root=work,
         earlier_bronze=table_path(data_dir, "bronze_claims"),
@@ -61,7 +61,7 @@ def scheduled_platform_run(
     for period in replay(spark, feeds, ends[:-1]):
         platform.run_cycle(ends[period])
         statuses.append(checkpointed(platform.status()))
-    return reduce(DataFrame.unionByName, statuses)
+    return reduce(DataFrame.unionByName, statuses, no_rows(spark, statuses[0].schema))
 
 
 def gold_table_lifecycle(

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Spark's default Parquet timestamps are slow to write, and time filters can skip none of them.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's default Parquet timestamps carry no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PLAIN_TIMESTAMPS,
     # Keeps the state of streaming windows and joins on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +42,16 @@ def build_session(
     return spark
 
 
+def own_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session for one job, with the settings of ``spark`` and ``defaults`` where it has none."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def importable_on_workers(spark: SparkSession) -> None:
     """Let local Python workers find this package. A cluster gets it by ``--py-files``."""
     if _is_local(spark):

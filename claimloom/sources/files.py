@@ -89,6 +89,16 @@ class Folder:
         draft.publish_as(self)
 
 
+@contextmanager
+def temporary_folder(parent: Folder) -> Iterator[Folder]:
+    """A hidden folder under a new random name, which goes when the block ends."""
+    made = parent / f"_scratch-{uuid.uuid4().hex}"
+    try:
+        yield made
+    finally:
+        made._file_system.delete(made._hadoop_path, True)
+
+
 class Leftovers:
     """Working folders that this run of a stream has made, which go once no one can need them."""
 

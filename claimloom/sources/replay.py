@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.histograms import edge_bin
 from claimloom.functions.time import EPOCH, micros
+from claimloom.session import PLAIN_TIMESTAMPS, own_session
 from claimloom.sources.files import Folder
 from claimloom.sources.tables import read_spread, read_table
 
@@ -23,6 +24,17 @@ MAX_PERIODS = 1_000
 _FILES_PER_CORE_AND_PERIOD = 4
 _PERIOD = "period"
 
+# A task sorts its rows by period only if they fall into more periods than it may have files open.
+_WRITING = {"spark.sql.maxConcurrentOutputFileWriters": "8", **PLAIN_TIMESTAMPS}
+
+# The files are read once and whole, so dictionaries and statistics would not repay their making.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,10 +57,11 @@ def replay(
     limits = [micros(end - EPOCH) for end in ends]
     # A table stored in order of arrival would else give a period one file, and so one reading task.
     file_rows = ROWS_PER_CORE_AND_PERIOD // _FILES_PER_CORE_AND_PERIOD
+    session = own_session(spark, _WRITING)
     for feed, folder in zip(feeds, folders):
         period = edge_bin(F.unix_micros(feed.arrival), limits)
-        rows = read_spread(spark, feed.table).withColumn(_PERIOD, period)
-        writer = rows.write.option("maxRecordsPerFile", file_rows)
+        rows = read_spread(session, feed.table).withColumn(_PERIOD, period)
+        writer = rows.write.options(maxRecordsPerFile=file_rows, **_FILE_OPTIONS)
         writer.parquet((folder / "_waiting").path, partitionBy=_PERIOD)
 
     for number in range(len(ends) + 1):

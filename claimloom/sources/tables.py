@@ -8,7 +8,8 @@ scoring reads while other jobs change it, such as the registry and the store, is
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 from urllib.parse import unquote
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from claimloom.functions.time import utc_day
 from claimloom.schemas import TABLES
 from claimloom.session import scratch_folder
-from claimloom.sources.files import Folder
+from claimloom.sources.files import Folder, temporary_folder
 from claimloom.sources.journal import BATCH, Journal, write_parquet
 
 _APPENDS, _REWRITES, _VERSIONS, _CHANGES = "_appends", "_rewrites", "_versions", "_changes"
@@ -369,6 +370,14 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged_by(rows: DataFrame, partition_by: str, within: Folder) -> Iterator[DataFrame]:
+    """A scratch table for the length of a block, in which many jobs each read a few partitions."""
+    with temporary_folder(within) as folder:
+        write_parquet(_gathered(rows, partition_by), folder / "rows", partition_by)
+        yield _read_folders(folder / "rows", [""], rows.schema)
+
+
 class UpsertTable:
     """A table with one row per key, where an upsert writes only the rows that it brings.
 

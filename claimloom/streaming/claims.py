@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.columns import named
-from claimloom.functions.time import MINUTE, interval, micros
+from claimloom.functions.time import DAY, MINUTE, interval, micros
 from claimloom.plans.claims import parse_claims
 from claimloom.plans.gold import (
     ARRIVALS,
@@ -43,6 +43,9 @@ logger = logging.getLogger(__name__)
 
 LATENESS = 5 * MINUTE
 
+# A batch whose claims span more than this is a backlog, of which only a sliver is provisional.
+_BACKLOG = DAY
+
 
 def ingest_claims(
     spark: SparkSession,
@@ -131,11 +134,22 @@ def _add_claims(
 
     is_changed = F.col("event_ts").between(changed_from, until)
     history = between(nearby.unionByName(table.provisional()), since, until).drop(*feature_names())
-    featured = with_trailing_features(history.unionByName(claims, allowMissingColumns=True))
+    known = history.unionByName(claims, allowMissingColumns=True)
     unchanged = table.settled(reopened).unionByName(table.provisional()).where(~is_changed)
-    with cached(as_stored(featured.where(is_changed), "stream").unionByName(unchanged)) as rows:
-        settles = F.col("event_ts") < settles_before
-        table.update(rows.where(settles), reopened, rows.where(~settles), note)
+    settles = F.col("event_ts") < settles_before
+
+    def gold_rows(inputs: DataFrame) -> DataFrame:
+        changed = with_trailing_features(inputs).where(is_changed)
+        return as_stored(changed, "stream").unionByName(unchanged)
+
+    if last - first <= micros(_BACKLOG):
+        with cached(gold_rows(known)) as rows:
+            table.update(rows.where(settles), reopened, rows.where(~settles), note)
+        return
+    # Computing the last windows twice costs less than keeping all rows for the sake of these.
+    newest = known.where(F.col("event_ts") >= settles_before - F.lit(HORIZON))
+    with cached(gold_rows(newest).where(~settles)) as provisional:
+        table.update(gold_rows(known).where(settles), reopened, provisional, note)
 
 
 def stream_windows(

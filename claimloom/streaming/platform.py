@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -100,9 +100,9 @@ class Platform:
         work = Counter(store_refreshes=0, retrainings=0)
 
         def refresh(*ends: datetime) -> None:
-            for end in ends:
-                self._refresh(end)
-                work["store_refreshes"] += 1
+            if ends:
+                self._refresh(ends)
+                work["store_refreshes"] += len(ends)
 
         def retrain() -> None:
             for due in due_times(since, now, DAY, self.schedule.retrain_at)[-1:]:
@@ -171,11 +171,11 @@ class Platform:
     def _load_events(self, source: str, name: str) -> None:
         finish(load_events(self.spark, source, self.root, self._checkpoint(name)))
 
-    def _refresh(self, end: datetime) -> None:
+    def _refresh(self, ends: Sequence[datetime]) -> None:
         store = OnlineStore(self.spark, self.path("online_features"))
         lookback = self.schedule.lookback
-        gold = self._gold(lambda path: read_gold(self.spark, path, end - lookback, end))
-        store.refresh(gold, end, lookback, ALL_VIEWS)
+        gold = self._gold(lambda path: read_gold(self.spark, path, ends[0] - lookback, ends[-1]))
+        store.refresh_each(gold, ends, lookback, ALL_VIEWS)
 
     def _retrain(self, due: datetime) -> bool:
         registry = ModelRegistry(self.spark, self.root)

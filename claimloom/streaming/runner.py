@@ -31,6 +31,7 @@ KEEP_STATE_FOR = 6 * HOUR
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _LISTENER_SECONDS = 60
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 _SNAPSHOT_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
@@ -138,6 +139,9 @@ def for_each_batch(
     """Hand each micro-batch to ``handle``, which gets the same batch again after a failure."""
 
     def named(rows: DataFrame, number: int) -> None:
+        # What a batch caches is gone too soon to be worth compressing. The session is the stream's.
+        settings = rows.sparkSession.conf
+        settings.set(_COMPRESS_CACHE, settings.get(_COMPRESS_CACHE, "false"))
         stream_id = Folder(stream.sparkSession, checkpoint).read_json("metadata")["id"]
         handle(rows, Batch(stream_id, number))
 

@@ -9,9 +9,11 @@ import pytest
 from claimloom import cli
 from claimloom.functions.risk import STRICT
 from claimloom.functions.time import DAY, HOUR
+from claimloom.plans import behaviour
 from claimloom.plans.classifier import Boosting
 from claimloom.plans.scoring import ScoringOutput
 from claimloom.plans.store import OnlineStore, load_store
+from claimloom.plans.views import ALL_VIEWS
 from claimloom.queries.catalog import QUERIES
 from claimloom.queries.platform import scheduled_platform_run
 from claimloom.schemas import BRONZE, MESSAGE, REQUEST
@@ -102,6 +104,40 @@ def test_a_refresh_changes_the_score_of_a_later_request(spark, tmp_path):
     assert column(platform.cycles.read(), "cycle_ts", "store_refreshes") == {at(10): 2, at(11): 0}
 
 
+def test_the_refreshes_of_a_cycle_derive_policy_features_once(spark, tmp_path, monkeypatch):
+    derived, with_activity = [], behaviour.with_activity
+
+    def recording(claims, entities):
+        derived.append(entities)
+        return with_activity(claims, entities)
+
+    # The first claim lies before every lookback, but within the window of the second.
+    owners = {-70: "a", -60: "a", 50: "b", 70: "b", 120: None, 180: "c", 181: "c"}
+    topic = [
+        message(n, "claims_raw", {**claim(f"c{n}", minute), "policy_id": owner}, at(minute))
+        for n, (minute, owner) in enumerate(owners.items())
+    ]
+    claims, root = deliver(tmp_path / "claims", MESSAGE, topic), str(tmp_path / "root")
+    requests = deliver(tmp_path / "requests", REQUEST, [])
+    platform = Platform(spark, claims, requests, deliver(tmp_path / "events", MESSAGE, []), root)
+    monkeypatch.setattr(behaviour, "with_activity", recording)
+    platform.run_cycle(at(-120))
+    derived.clear()
+    platform.run_cycle(at(180))
+    assert derived == [["policy"]]
+    assert not list((tmp_path / "root").rglob("_scratch-*"))
+
+    gold, ends = read_table(spark, platform.path("gold_history")), [at(60), at(120), at(180)]
+    together, singly = (OnlineStore(spark, str(tmp_path / name)) for name in ("together", "singly"))
+    together.refresh_each(gold, ends, views=ALL_VIEWS)
+    for end in ends:
+        singly.refresh(gold, end, views=ALL_VIEWS)
+    for store in (together.read(), load_store(spark, root)):
+        assert sorted(store.collect()) == sorted(singly.read().collect())
+    policies = together.read().where("feature_view = 'policy_features'")
+    assert column(policies, "entity_id", "claim_count_30m") == {"a": 2, "b": 2, "c": 1}
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_command_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):

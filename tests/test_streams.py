@@ -168,6 +168,23 @@ def test_gold_refuses_a_new_checkpoint_for_an_old_table(spark, paths):
         finish(claims.stream_gold(spark, paths[0], paths[1], f"{paths[2]}-new"))
 
 
+def test_a_gold_backlog_caches_only_its_provisional_rows(spark, paths, monkeypatch):
+    kept, cached = [], claims.cached
+
+    def recording(rows):
+        if "event_day" in rows.columns:
+            kept.extend(row.claim_id for row in rows.collect())
+        return cached(rows)
+
+    monkeypatch.setattr(claims, "cached", recording)
+    minutes = [0, 10, 2965, 2966, 2994, 2995, 3000]
+    deliver(paths[0], BRONZE, [claim(str(minute), minute) for minute in minutes])
+    finish(claims.stream_gold(spark, *paths))
+    assert sorted(kept) == ["2995", "3000"]
+    written = read_table(spark, paths[1]).orderBy("event_ts").collect()
+    assert [row.member_claim_count_30m for row in written] == [1, 2, 1, 2, 3, 3, 3]
+
+
 @pytest.mark.parametrize("entity", ["member", "provider"])
 def test_windows(spark, paths, arriving, expected, awkward_tables, entity):
     source, output, checkpoint = paths
