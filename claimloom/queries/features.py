@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.plans import behaviour, gold, reach, windows
 from claimloom.plans.claims import with_event_time
 from claimloom.schemas import GOLD
-from claimloom.session import scratch_folder
-from claimloom.sources.replay import Feed, replay
+from claimloom.session import PLAIN_TIMESTAMPS, own_session, scratch_folder
+from claimloom.sources.replay import Feed, replay, state_partitions
 from claimloom.sources.tables import load, read_table, table_path
 from claimloom.streaming.claims import read_windows, stream_gold, stream_windows
 from claimloom.streaming.runner import finish
@@ -128,6 +128,8 @@ def _bronze_feed(data_dir: str, work: str) -> Feed:
 def _closed_windows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     work = scratch_folder(spark, f"{entity}-windows")
     bronze = _bronze_feed(data_dir, work)
+    session, output = own_session(spark, PLAIN_TIMESTAMPS), f"{work}/windows"
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions(spark))
     for _ in replay(spark, [bronze]):
-        finish(stream_windows(spark, bronze.path, entity, f"{work}/windows", f"{work}/checkpoint"))
-    return read_windows(spark, entity, f"{work}/windows")
+        finish(stream_windows(session, bronze.path, entity, output, f"{work}/checkpoint"))
+    return read_windows(spark, entity, output)

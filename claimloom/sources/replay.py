@@ -22,6 +22,7 @@ from claimloom.sources.tables import read_spread, read_table
 ROWS_PER_CORE_AND_PERIOD = 250_000
 MAX_PERIODS = 1_000
 _FILES_PER_CORE_AND_PERIOD = 4
+_STATE_PARTITIONS_PER_CORE = 2
 _PERIOD = "period"
 
 # A task sorts its rows by period only if they fall into more periods than it may have files open.
@@ -72,6 +73,16 @@ def replay(
         yield number
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions the state of a job needs whose periods have the default size.
+
+    A period's size follows the cores and not the table. Each partition commits files in every
+    batch, so a number that suits the whole table would cost its size once more for each period.
+    """
+    enough = _STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _period_ends(spark: SparkSession, feeds: Sequence[Feed]) -> list[datetime]:
     """The earliest of the feeds' quantiles of arrival."""
     arrivals = [read_table(spark, feed.table).select(F.unix_micros(feed.arrival)) for feed in feeds]
